@@ -20,9 +20,8 @@ from carelake.ml.classifier import DEFAULT_BOOSTING, BoostingParams
 from carelake.ml.features import training_rows
 from carelake.operators.quality import MART_CHECKS, STAGING_CHECKS
 from carelake.settings import RunSettings
-from carelake.sources.csv_files import read_csv
+from carelake.sources.csv_files import read_patient_ids
 from carelake.sources.lake import Lake, Transaction
-from carelake.sources.schemas import SCHEMAS
 from carelake.sources.tables import literal_rows
 
 log = logging.getLogger(__name__)
@@ -91,7 +90,7 @@ class DailyRefresh:
 
     def _ingest(self, transaction: Transaction) -> int:
         folder = self.lake.location(worklist_name(self.settings.run_time))
-        patient_ids = read_csv(self.lake.spark, folder, SCHEMAS["patient_requests"])
+        patient_ids = read_patient_ids(self.lake.spark, folder)
         report = ingest(transaction, self.bundles, self.settings.run_time, patient_ids)
         return report.groupBy().sum("n_appended").first()[0]
 

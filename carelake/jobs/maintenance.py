@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelake.functions.times import read_time
 from carelake.jobs.layout import raw_name
 from carelake.operators.keyed import union_all
-from carelake.operators.raw_audit import latest_versions, reject_counts
+from carelake.operators.raw_audit import latest_versions, reject_counts, with_version_counts
 from carelake.operators.staging import rejected_rows
 from carelake.operators.worklist import stale_patients
 from carelake.session import map_concurrently, materialize
@@ -37,9 +37,9 @@ def compact_raw_tables(transaction: Transaction) -> DataFrame:
 
     def compact(table: RawTable) -> DataFrame:
         name = raw_name(table.name)
-        kept = materialize(latest_versions(transaction.read(name), table).drop("ingested_at"))
-        transaction.replace(name, kept.select(*table.stored_columns))
-        return kept.select(
+        raw = transaction.read(name)
+        kept = transaction.replace(name, latest_versions(raw, table))
+        return with_version_counts(kept, raw, table).select(
             F.lit(table.name).alias("table_name"),
             F.col(table.id_column).alias("resource_id"),
             "patient_id",

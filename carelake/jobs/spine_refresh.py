@@ -1,5 +1,6 @@
 """Keeping the stored spine current without rebuilding it."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -16,27 +17,26 @@ from carelake.settings import RunSettings
 from carelake.sources.lake import Transaction
 from carelake.sources.schemas import CONDITIONS, ENCOUNTERS, MEDICATION_REQUESTS, PATIENTS
 
-# Holds the as-of date of the stored spine, and the load time from which rows may be missing in it.
-PROGRESS = "spine_refresh"
+# The lake marker with the load time from which raw rows may be missing in the stored spine.
+PENDING_FROM = "spine_refresh/pending_from"
 
-_SPINE_SOURCES = tuple(t.name for t in (PATIENTS, CONDITIONS, ENCOUNTERS, MEDICATION_REQUESTS))
+_SPINE_SOURCES = (PATIENTS.name, CONDITIONS.name, ENCOUNTERS.name, MEDICATION_REQUESTS.name)
 
 
 def _loaded_since(moment: datetime) -> Column:
     return F.coalesce(read_time("_ingested_at") >= time_literal(moment), F.lit(False))
 
 
-def _spine_over(transaction: Transaction, settings: RunSettings, narrow) -> DataFrame:
+def _spine_over(
+    transaction: Transaction, settings: RunSettings, narrow: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The spine over those raw rows that ``narrow`` leaves of each table."""
     read = raw_reader(transaction)
-    narrowed = ClinicalModels(
-        lambda name: narrow(read(name)) if name in _SPINE_SOURCES else read(name), settings
-    )
-    return narrowed.patient_spine
 
+    def read_narrowed(name: str) -> DataFrame:
+        return narrow(read(name)) if name in _SPINE_SOURCES else read(name)
 
-def _record_progress(transaction: Transaction, settings: RunSettings, since: datetime) -> None:
-    transaction.mark(PROGRESS, {"as_of": str(settings.as_of), "pending_from": since.isoformat()})
+    return ClinicalModels(read_narrowed, settings).patient_spine
 
 
 def store_spine(transaction: Transaction, settings: RunSettings, loaded_before: datetime) -> None:
@@ -44,7 +44,8 @@ def store_spine(transaction: Transaction, settings: RunSettings, loaded_before:
     is_old = ~_loaded_since(loaded_before)
     spine = _spine_over(transaction, settings, lambda raw: raw.where(is_old))
     transaction.replace(SPINE.lake_name, spine)
-    _record_progress(transaction, settings, loaded_before)
+    transaction.mark(SPINE.as_of_marker, str(settings.as_of))
+    transaction.mark(PENDING_FROM, loaded_before.isoformat())
 
 
 def refresh_spine(transaction: Transaction, settings: RunSettings) -> DataFrame:
@@ -52,12 +53,13 @@ def refresh_spine(transaction: Transaction, settings: RunSettings) -> DataFrame:
 
     A touched patient is recomputed from all their rows, so a resource that is sent again, or a
     load that is applied again, changes nothing. Ages and day counts of the other patients move
-    with the calendar, which is why a refresh must keep the stored spine's as-of date.
+    with the calendar, which is why a refresh must keep the stored spine's as-of date. The first
+    refresh of a fully built spine looks at all loads of that date.
     """
-    progress = transaction.lake.marker(PROGRESS)
-    if not progress or progress["as_of"] != str(settings.as_of):
-        raise ValueError(f"No spine is stored as of {settings.as_of}; store one first")
-    since = datetime.fromisoformat(progress["pending_from"])
+    as_of = str(settings.as_of)
+    if transaction.marker(SPINE.as_of_marker) != as_of:
+        raise ValueError(f"No spine is stored as of {as_of}; build one first")
+    since = datetime.fromisoformat(transaction.marker(PENDING_FROM, as_of))
 
     read = raw_reader(transaction)
     before = transaction.read(SPINE.lake_name)
@@ -71,11 +73,11 @@ def refresh_spine(transaction: Transaction, settings: RunSettings) -> DataFrame:
         .withColumn("change", F.when(F.col("stored"), "refreshed").otherwise("inserted"))
     )
     changes = Lookup(touched.select("patient_id", "change"), ["patient_id"])
+    untouched = changes.join(before, "left_anti")
     recomputed = _spine_over(transaction, settings, changes.matching)
-    after = transaction.replace(
-        SPINE.lake_name, changes.join(before, "left_anti").unionByName(recomputed)
-    )
+    after = transaction.replace(SPINE.lake_name, untouched.unionByName(recomputed))
 
     # The newest load is looked at again next time, in case more rows arrive with its stamp.
-    _record_progress(transaction, settings, touched.agg(F.max("loaded_at")).first()[0] or since)
+    newest_load = touched.agg(F.max("loaded_at")).first()[0] or since
+    transaction.mark(PENDING_FROM, newest_load.isoformat())
     return changes.join(after, "left").fillna("kept", ["change"])

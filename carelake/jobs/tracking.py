@@ -25,16 +25,26 @@ log = logging.getLogger(__name__)
 TRACKED_EVENTS = "events/tracked"
 UNKNOWN_EVENTS = "quarantine/events"
 BATCH_VERDICTS = "audit/event_batches"
-GAP_EVENTS = "events/care_gap_flagged"
+
+
+def gap_events_name(tracked_at: datetime) -> str:
+    return f"events/care_gap_flagged_{tracked_at:%Y%m%d}"
+
+
+def _unseen(transaction: Transaction, events: DataFrame) -> DataFrame:
+    """Each event once, unless an earlier run has written it. Repeats are identical rows."""
+    events = events.distinct()
+    for table in filter(transaction.has, (TRACKED_EVENTS, UNKNOWN_EVENTS)):
+        events = events.join(transaction.read(table), "event_id", "left_anti")
+    return events
 
 
 def track_events(transaction: Transaction, events: DataFrame, tracked_at: datetime) -> DataFrame:
     """Append known events to the tracked output and the others to quarantine, once each.
 
-    Events that lack required properties pass with a warning. Returns the tracked events.
+    Events that lack required properties pass with a warning. Returns the newly tracked events.
     """
-    once = events.dropDuplicates(["event_id"])
-    return route_events(transaction, once, tracked_at)
+    return route_events(transaction, _unseen(transaction, events), tracked_at)
 
 
 def route_events(transaction: Transaction, events: DataFrame, tracked_at: datetime) -> DataFrame:
@@ -54,14 +64,18 @@ def track_events_strictly(
 
     Returns each batch's verdict, which is also stored, and the events written for it.
     """
-    verdicts = transaction.append(BATCH_VERDICTS, judge_batches(events))
+    verdicts = transaction.replace(BATCH_VERDICTS, judge_batches(events))
     accepted = Lookup(verdicts.where("accepted").select(*BATCH_KEY), BATCH_KEY)
-    candidates = tracked_events(inspect_events(events.dropDuplicates(["event_id"])), tracked_at)
-    written = transaction.append(
+    candidates = tracked_events(inspect_events(_unseen(transaction, events)), tracked_at)
+    transaction.append(
         TRACKED_EVENTS, accepted.matching(candidates.select("*", batch_hour())).drop("batch_hour")
     )
-    counts = written.groupBy("distinct_id", batch_hour()).agg(F.count("*").alias("n_written"))
-    return verdicts.join(counts, BATCH_KEY, "left").fillna(0, ["n_written"])
+    written = (
+        transaction.read(TRACKED_EVENTS)
+        .groupBy("distinct_id", batch_hour())
+        .agg(F.count("*").alias("n_written"))
+    )
+    return verdicts.join(written, BATCH_KEY, "left").fillna(0, ["n_written"])
 
 
 def emit_care_gap_events(
@@ -84,7 +98,6 @@ def emit_care_gap_events(
     )
     if not checked.where("NOT is_valid").isEmpty():
         raise ValueError("The care gap events lack properties that the registry requires")
-    transaction.replace(
-        f"{GAP_EVENTS}_{tracked_at:%Y%m%d}", checked.select("event_name", "distinct_id", "properties")
-    )
+    published = checked.select("event_name", "distinct_id", "properties")
+    transaction.replace(gap_events_name(tracked_at), published)
     return checked.drop("is_valid")

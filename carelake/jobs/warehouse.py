@@ -31,6 +31,11 @@ class Model(NamedTuple):
     def lake_name(self) -> str:
         return f"{self.layer}/{self.name}"
 
+    @property
+    def as_of_marker(self) -> str:
+        """The lake marker that holds the as-of date of the stored table."""
+        return f"as_of/{self.name}"
+
     def catalog_name(self, prefix: str) -> str:
         """A table lies in its layer's database; a session view carries the layer in its name."""
         return f"{prefix}_{self.layer}{'__' if self.is_view else '.'}{self.name}"
@@ -82,6 +87,7 @@ def build_tables(
             if table.layer == ANALYTICS:
                 rows = rows.withColumn("_built_at", time_literal(settings.run_time))
             transaction.replace(table.lake_name, rows)
+            transaction.mark(table.as_of_marker, str(settings.as_of))
         if transaction.has(table.lake_name):
             models.use_stored(table.name, transaction.read(table.lake_name).drop("_built_at"))
 

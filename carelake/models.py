@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators import cohorts, diagnoses, gaps, spine, staging, utilization
+from carelake.session import materialize
 from carelake.settings import RunSettings
 from carelake.sources.tables import TableReader
 
@@ -86,8 +87,13 @@ class ClinicalModels:
 
     @cached_property
     def utilization_mart(self) -> DataFrame:
+        # The thresholds and the rows both need the visit counts, so these are computed once.
+        visits = materialize(self.visit_counts)
         return utilization.utilization_mart(
-            self.patient_spine, self.patient_utilization, self.population_stats, self.settings
+            self.patient_spine,
+            utilization.patient_utilization(visits, self.stage_encounters),
+            utilization.population_stats(visits),
+            self.settings,
         )
 
     @cached_property

@@ -11,27 +11,25 @@ from carelake.session import materialize
 from carelake.vocabulary import LOWEST_RISK_TIER, RISK_TIER_DAYS
 
 
-def _with_emergency_use(gaps: DataFrame, utilization: DataFrame) -> DataFrame:
+def with_emergency_use(gaps: DataFrame, utilization: DataFrame) -> DataFrame:
+    """Give each row its patient's emergency visits and tier from the utilization mart."""
     use = utilization.select("patient_id", "ed_visits_12mo", "utilization_tier")
     return gaps.join(use, "patient_id", "left")
 
 
-def gap_facts(gaps: DataFrame, utilization: DataFrame) -> DataFrame:
-    """Each gap's segments and additive measures: the input of the three summaries below.
+def gap_facts(gaps: DataFrame) -> DataFrame:
+    """Add each gap's age band and additive measures: the input of the three summaries below.
 
     The summaries only add these measures up, so they accept pre-summed rows as well.
     """
-    return _with_emergency_use(gaps, utilization).select(
-        "condition_type",
-        AREA,
-        "utilization_tier",
-        age_band().alias("age_band"),
-        "gap_flag",
-        "risk_tier",
-        F.lit(1).alias("gaps"),
-        F.col("days_since_gap_obs").alias("days"),
-        F.col("ed_visits_12mo").alias("ed_visits"),
-        F.col("n_chronic_conditions").alias("comorbidities"),
+    return gaps.withColumns(
+        {
+            "age_band": age_band(),
+            "gaps": F.lit(1),
+            "days": F.col("days_since_gap_obs"),
+            "ed_visits": F.col("n_ed_visits_12mo"),
+            "comorbidities": F.col("n_chronic_conditions"),
+        }
     )
 
 
@@ -65,6 +63,7 @@ def gap_by_cohort(facts: DataFrame) -> DataFrame:
 
 
 def gap_by_utilization_tier(facts: DataFrame) -> DataFrame:
+    """Gap rate and waiting time per condition and tier; needs facts ``with_emergency_use``."""
     return facts.groupBy("condition_type", "utilization_tier").agg(
         F.sum("gaps").alias("patient_count"),
         _gap_rate_pct(),
@@ -73,6 +72,7 @@ def gap_by_utilization_tier(facts: DataFrame) -> DataFrame:
 
 
 def gap_by_age_band(facts: DataFrame) -> DataFrame:
+    """Gap rate and chronic conditions per condition and age band."""
     return facts.groupBy("condition_type", "age_band").agg(
         F.sum("gaps").alias("patient_count"),
         _gap_rate_pct(),
@@ -81,14 +81,16 @@ def gap_by_age_band(facts: DataFrame) -> DataFrame:
 
 
 def gap_report(facts: DataFrame) -> DataFrame:
-    """The three summaries in one table, from a single pass over the gaps."""
-    measures = ["gaps", "days", "ed_visits", "comorbidities"]
-    segments = [name for name in facts.columns if name not in measures]
-    cells = materialize(facts.groupBy(*segments).agg(*[F.sum(m).alias(m) for m in measures]))
+    """The three summaries in one table, from a single pass over facts ``with_emergency_use``."""
+    segments = ("condition_type", AREA, "utilization_tier", "age_band", "gap_flag", "risk_tier")
+    sums = [F.sum(name).alias(name) for name in ("gaps", "days", "ed_visits", "comorbidities")]
+    cells = materialize(facts.groupBy(*segments).agg(*sums))
 
     def section(name: str, summary: DataFrame, segment: str) -> DataFrame:
-        renamed = summary.withColumnsRenamed({segment: "segment", "total_patients": "patient_count"})
-        return renamed.select(F.lit(name).alias("analysis_type"), "*")
+        shared_names = {segment: "segment", "total_patients": "patient_count"}
+        return summary.withColumnsRenamed(shared_names).select(
+            F.lit(name).alias("analysis_type"), "*"
+        )
 
     by_cohort = section("by_cohort", gap_by_cohort(cells), AREA)
     by_tier = section("by_utilization_tier", gap_by_utilization_tier(cells), "utilization_tier")
@@ -101,7 +103,7 @@ def gap_report(facts: DataFrame) -> DataFrame:
 def outreach_worklist(gaps: DataFrame, utilization: DataFrame, scores: DataFrame) -> DataFrame:
     """Every open gap with its place in its state's queue: by tier, score and emergency use."""
     queue = (
-        _with_emergency_use(gaps.where("gap_flag"), utilization)
+        with_emergency_use(gaps.where("gap_flag"), utilization)
         .join(scores, GAP_KEY, "left")
         .select(
             *GAP_KEY,

@@ -143,16 +143,27 @@ def load_volume(raw: DataFrame) -> DataFrame:
 
 
 def latest_versions(raw: DataFrame, table: RawTable) -> DataFrame:
-    """The most recently loaded row of each resource, with ``ingested_at`` and ``n_versions``.
+    """The most recently loaded row of each resource.
 
     Rows without a resource id cannot be told apart and all stay.
     """
-    dated = raw.withColumn("ingested_at", read_time("_ingested_at"))
     has_id = F.col(table.id_column).isNotNull()
     latest = best_per_key(
-        dated.where(has_id),
+        raw.where(has_id).withColumn("loaded_at", read_time("_ingested_at")),
         ["patient_id", table.id_column],
-        [newest_first("ingested_at"), "_raw"],
-        count_as="n_versions",
+        [newest_first("loaded_at"), "_raw"],
+    )
+    return latest.drop("loaded_at").unionByName(raw.where(~has_id))
+
+
+def with_version_counts(kept: DataFrame, raw: DataFrame, table: RawTable) -> DataFrame:
+    """Add to ``latest_versions`` the number of raw rows that each stands for, ``n_versions``."""
+    key = ["patient_id", table.id_column]
+    repeated = raw.groupBy(*key).agg(F.count("*").alias("n_versions")).where("n_versions > 1")
+    has_id = F.col(table.id_column).isNotNull()
+    return (
+        kept.where(has_id)
+        .join(repeated, key, "left")
+        .unionByName(kept.where(~has_id), allowMissingColumns=True)
+        .fillna(1, ["n_versions"])
     )
-    return latest.unionByName(dated.where(~has_id).withColumn("n_versions", F.lit(1)))

@@ -135,15 +135,10 @@ def is_snomed(system: Column) -> Column:
 def flag_listed_codes(conditions: DataFrame, codes: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether ``icd10_code`` is among ``codes``; null for a row without a code.
 
-    There is no hint on the join: the planner broadcasts the list by the size of its files.
+    This becomes a join without a hint: the planner broadcasts the list by the size of its files.
     """
-    listed = codes.select(F.col("icd10_code").alias("_listed")).distinct()
-    code = F.col("icd10_code")
-    return (
-        conditions.join(listed, code == F.col("_listed"), "left")
-        .withColumn(flag, F.when(code.isNotNull(), F.col("_listed").isNotNull()))
-        .drop("_listed")
-    )
+    listed, code = codes.select("icd10_code").dropna(), F.col("icd10_code")
+    return conditions.withColumn(flag, F.when(code.isNotNull(), code.isin(listed)))
 
 
 def stage_conditions(raw: DataFrame, chronic_codes: DataFrame) -> DataFrame:

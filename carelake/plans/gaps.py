@@ -24,8 +24,13 @@ CUSTOMER_RUN = replace(
 
 
 def _gap_facts(spark: SparkSession, data_dir: str, settings: RunSettings) -> DataFrame:
+    return gap_review.gap_facts(models_over(spark, data_dir, settings).care_gaps)
+
+
+def _tiered_gap_facts(spark: SparkSession, data_dir: str, settings: RunSettings) -> DataFrame:
     models = models_over(spark, data_dir, settings)
-    return gap_review.gap_facts(models.care_gaps, models.utilization_mart)
+    facts = gap_review.gap_facts(models.care_gaps)
+    return gap_review.with_emergency_use(facts, models.utilization_mart)
 
 
 def care_gaps(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
@@ -58,7 +63,7 @@ def gap_by_utilization_tier(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_RUN
 ) -> DataFrame:
     """Whether heavy emergency users have more open gaps."""
-    return gap_review.gap_by_utilization_tier(_gap_facts(spark, data_dir, settings))
+    return gap_review.gap_by_utilization_tier(_tiered_gap_facts(spark, data_dir, settings))
 
 
 def gap_by_age_band(
@@ -72,7 +77,7 @@ def care_gap_report(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_RUN
 ) -> DataFrame:
     """Gap rates by area, emergency-use tier and age band in one table."""
-    return gap_review.gap_report(_gap_facts(spark, data_dir, settings))
+    return gap_review.gap_report(_tiered_gap_facts(spark, data_dir, settings))
 
 
 def dashboard_cohort_slices(

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.sources.schemas import SCHEMAS
+
 ROWS_PER_FILE = 2_000_000
 
 WRITE_OPTIONS = {
@@ -32,3 +34,8 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**WRITE_OPTIONS).csv(path)
+
+
+def read_patient_ids(spark: SparkSession, path: str) -> DataFrame:
+    """An id list: CSV with the single column ``patient_id``."""
+    return read_csv(spark, path, SCHEMAS["patient_requests"])

@@ -66,7 +66,8 @@ class Lake:
         before = self._current()
         transaction = Transaction(self, copy.deepcopy(before))
         yield transaction
-        self._commit(before, transaction.state)
+        if transaction.state != before:
+            self._commit(before, transaction.state)
 
     def _entry(self, name: str) -> dict:
         if not self.has(name):
@@ -121,6 +122,9 @@ class Transaction:
     def read(self, name: str) -> DataFrame:
         return _read_entry(self.spark, self._tables[name])
 
+    def marker(self, name: str, default: Any = None) -> Any:
+        return self.state["markers"].get(name, default)
+
     def mark(self, name: str, value: Any) -> None:
         """Record progress together with the data that it describes."""
         self.state["markers"][name] = value

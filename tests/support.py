@@ -4,13 +4,19 @@ import json
 import math
 import os
 from collections.abc import Iterable, Mapping
+from datetime import date
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.ml.features import LABEL
+from carelake.settings import RunSettings
 from carelake.sources.schemas import SCHEMAS
-from carelake.sources.tables import table_path
+from carelake.sources.tables import literal_rows, table_path
+
+RUN = RunSettings.for_date(date(2025, 7, 1))
 
 # Columns of JSON text, which are compared by value.
 JSON_COLUMNS = {"_raw", "resource_json", "properties"}
@@ -31,8 +37,6 @@ def duck_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping]) -> DataFrame:
     """Rows of an input table (by name) or of a DDL schema; columns left out are null."""
-    from carelake.sources.tables import literal_rows
-
     return literal_rows(spark, rows, SCHEMAS.get(schema, schema))
 
 
@@ -40,14 +44,19 @@ def records(rows: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in rows.collect()]
 
 
+def column(rows: DataFrame, key: str, value: str) -> dict:
+    """The values of one column by the values of another."""
+    return dict(rows.select(key, value).collect())
+
+
 def sql_records(data_dir: str, sql: str) -> list[dict]:
     result = duck_over(data_dir).sql(sql)
     return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
 def _comparable(rows: Iterable[Mapping]) -> list[list[tuple]]:
-    def value_of(column: str, value):
-        if column in JSON_COLUMNS and value is not None:
+    def value_of(name: str, value):
+        if name in JSON_COLUMNS and value is not None:
             return json.dumps(json.loads(value), sort_keys=True)
         return value
 
@@ -55,7 +64,7 @@ def _comparable(rows: Iterable[Mapping]) -> list[list[tuple]]:
         exact = [repr(value) for _, value in row if not isinstance(value, float)]
         return exact, [value for _, value in row if isinstance(value, float)]
 
-    listed = [[(column, value_of(column, value)) for column, value in row.items()] for row in rows]
+    listed = [[(name, value_of(name, value)) for name, value in row.items()] for row in rows]
     return sorted(listed, key=sort_key)
 
 
@@ -74,3 +83,12 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
             else:
                 same = a == b and type(a) is type(b)
             assert same, f"{name} is {a!r}, expected {b!r}, in {dict(got_row)}"
+
+
+def pairwise_auc(rows: list[dict], score: str) -> float:
+    """ROC-AUC by comparing every closed gap with every open one; null scores are left out."""
+    positives, negatives = (
+        np.array([r[score] for r in rows if r[LABEL] == label and r[score] is not None])
+        for label in (1, 0)
+    )
+    return float(np.sign(positives[:, None] - negatives).mean() + 1) / 2
