@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +29,7 @@ from carelake.operators.history import month_starts
 from carelake.operators.quality import MART_CHECKS, STAGING_CHECKS
 from carelake.plans.catalog import QUERIES
 from carelake.session import build_session
-from carelake.settings import RunSettings
+from carelake.settings import RunSettings, utc_now
 from carelake.sources.bundle_files import BUNDLE_FORMATS, read_bundles
 from carelake.sources.csv_files import read_patient_ids
 from carelake.sources.lake import Lake
@@ -52,7 +52,7 @@ def _settings(args: Arguments) -> RunSettings:
     }
     if args.run_date:
         return RunSettings.for_date(args.run_date, **rules)
-    return RunSettings(datetime.now(timezone.utc).replace(tzinfo=None), **rules)
+    return RunSettings(utc_now(), **rules)
 
 
 def _show(report: DataFrame) -> None:

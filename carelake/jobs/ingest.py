@@ -158,7 +158,11 @@ def export_json(
 
 
 def read_json_export(spark: SparkSession, folder: str) -> DataFrame:
-    lines = spark.read.schema("resource_json string, resource_type string").text(folder)
+    """The resources of an export, which may be empty, each with the type of its folder."""
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+        F.regexp_extract("_metadata.file_path", r"=(\w+)/[^/]+$", 1).alias("resource_type"),
+        F.col("value").alias("resource_json"),
+    )
     resource = F.col("resource")
     return with_parsed_resource(lines).select(
         "resource_type",

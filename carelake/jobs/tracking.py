@@ -15,6 +15,7 @@ from carelake.operators.events import (
     tracked_events,
     tracked_properties,
     unknown_events,
+    unseen_events,
 )
 from carelake.operators.skew import Lookup
 from carelake.session import materialize
@@ -32,11 +33,8 @@ def gap_events_name(tracked_at: datetime) -> str:
 
 
 def _unseen(transaction: Transaction, events: DataFrame) -> DataFrame:
-    """Each event once, unless an earlier run has written it. Repeats are identical rows."""
-    events = events.distinct()
-    for table in filter(transaction.has, (TRACKED_EVENTS, UNKNOWN_EVENTS)):
-        events = events.join(transaction.read(table), "event_id", "left_anti")
-    return events
+    outputs = filter(transaction.has, (TRACKED_EVENTS, UNKNOWN_EVENTS))
+    return unseen_events(events, [transaction.read(table) for table in outputs])
 
 
 def track_events(transaction: Transaction, events: DataFrame, tracked_at: datetime) -> DataFrame:
@@ -44,13 +42,9 @@ def track_events(transaction: Transaction, events: DataFrame, tracked_at: dateti
 
     Events that lack required properties pass with a warning. Returns the newly tracked events.
     """
-    return route_events(transaction, _unseen(transaction, events), tracked_at)
-
-
-def route_events(transaction: Transaction, events: DataFrame, tracked_at: datetime) -> DataFrame:
-    """``track_events`` for events that are already free of repeats."""
-    transaction.append(UNKNOWN_EVENTS, unknown_events(events))
-    tracked = transaction.append(TRACKED_EVENTS, tracked_events(inspect_events(events), tracked_at))
+    unseen = _unseen(transaction, events)
+    transaction.append(UNKNOWN_EVENTS, unknown_events(unseen))
+    tracked = transaction.append(TRACKED_EVENTS, tracked_events(inspect_events(unseen), tracked_at))
     incomplete = dict(tracked.where("n_missing > 0").groupBy("event_name").count().collect())
     if incomplete:
         log.warning("Tracked events that lack required properties: %s", incomplete)

@@ -99,6 +99,8 @@ def build_tables(
 def _point_table_at(spark: SparkSession, name: str, rows: DataFrame, folder: str) -> None:
     """Switch an external table to ``folder`` in one step, creating it if need be."""
     if spark.catalog.tableExists(name):
+        if spark.table(name).dtypes != rows.dtypes:
+            raise ValueError(f"The columns of {name} have changed; drop it from the catalog first")
         quoted = folder.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
         spark.catalog.refreshTable(name)

@@ -21,12 +21,12 @@ from carelake.sources.files import Files
 from carelake.sources.tables import literal_rows
 
 # Each tree level is a pass over all partitions, so they are sized by rows and not by cores.
-ROWS_PER_PARTITION = 250_000
+ROWS_PER_PARTITION = 100_000
 
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Shallow trees, a slow rate and large leaves keep small patient groups from being memorized."""
+    """Shallow trees, a slow rate and large leaves keep small groups from being memorized."""
 
     trees: int = 300
     depth: int = 4

@@ -15,6 +15,7 @@ from carelake.ml.features import LABEL
 from carelake.operators.gaps import GAP_KEY
 from carelake.operators.ordered import running_sum, with_running
 from carelake.session import materialize
+from carelake.sources.tables import literal_rows
 
 # A gap is flagged from this chance of closing on.
 FLAG_THRESHOLD = 0.65
@@ -75,7 +76,7 @@ def score_metrics(
     positives = F.sum("positives")
     rows = F.zeroifnull(positives + F.sum("negatives"))
     caught, all_flagged = flagged("positives"), flagged("positives") + flagged("negatives")
-    precision_here = F.col("hits") / (F.col("hits") + F.col("alarms"))
+    precision_here = F.try_divide("hits", F.col("hits") + F.col("alarms"))
     average_precision = F.try_divide(F.sum(F.col("positives") * precision_here), positives)
     return (
         _sweep(scored, groups)
@@ -94,8 +95,10 @@ def score_metrics(
 
 def metrics_by_condition(scored: DataFrame) -> DataFrame:
     """``score_metrics`` per condition type, and over all rows under a null type."""
-    own_and_overall = F.explode(F.array("condition_type", F.lit(None)))
-    return score_metrics(scored.withColumn("condition_type", own_and_overall), ["condition_type"])
+    scopes = scored.withColumn("condition_type", F.explode(F.array("condition_type", F.lit(None))))
+    # A row without a label counts for nothing, but gives the overall result a row in any case.
+    blank = literal_rows(scored.sparkSession, [{"score": 0.0}], "score double")
+    return score_metrics(scopes.unionByName(blank, allowMissingColumns=True), ["condition_type"])
 
 
 def threshold_curve(scored: DataFrame) -> DataFrame:

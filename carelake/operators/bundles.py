@@ -24,17 +24,23 @@ def wanted_bundles(bundles: DataFrame, patient_ids: DataFrame) -> DataFrame:
     return Lookup(listed, ["patient_id"]).matching(bundles)
 
 
-def _resource_texts(body: Column) -> Column:
+def _resource_texts(keep_spelling: bool) -> Column:
     """One JSON text per entry, null for an entry without a resource; null for a broken body.
 
-    A regular bundle is parsed once. The later attempts run only for an entry list that holds
-    something other than objects, and for a body that has no entry list.
+    A regular bundle is parsed once. The later attempts run only if its entries are not all
+    objects, if a resource may be mere text that looks like one, or if there is no entry list.
     """
+    body = shield_decimals(F.col("body")) if keep_spelling else F.col("body")
     regular = parse_object(body, "struct<entry:array<struct<resource:string>>>")["entry"]
-    mixed = parse_object(body, "struct<entry:array<string>>")["entry"]
+    irregular = parse_object(body, "struct<entry:array<string>>")["entry"]
+
+    def resource_of(entry: Column) -> Column:
+        is_typed = F.get_json_object(entry, "$.resource.resourceType").isNotNull()
+        return F.when(is_typed, F.get_json_object(entry, "$.resource"))
+
     return F.coalesce(
-        regular["resource"],
-        F.transform(mixed, lambda entry: F.get_json_object(entry, "$.resource")),
+        F.when(~F.col("body").contains('resourceType\\"'), regular["resource"]),
+        F.transform(irregular, resource_of),
         F.when(is_json_object(body), F.array()),
     )
 
@@ -46,9 +52,9 @@ def open_bundles(bundles: DataFrame, keep_spelling: bool = True) -> DataFrame:
     keeps decimal values as the sender wrote them.
     """
     completed = F.col("query_status").eqNullSafe("completed")
-    body = shield_decimals(F.col("body")) if keep_spelling else F.col("body")
     outcome = first_label({"failed": ~completed, "unreadable": F.isnull("resources")}, USABLE)
-    return evaluate_once(bundles, "resources", F.when(completed, _resource_texts(body))).select(
+    resources = F.when(completed, _resource_texts(keep_spelling))
+    return evaluate_once(bundles, "resources", resources).select(
         "bundle_id", "patient_id", outcome.alias("outcome"), "resources"
     )
 
@@ -141,5 +147,6 @@ def consolidation_stats(bundles: DataFrame) -> DataFrame:
                 "dedup_removed"
             ),
         )
-        .withColumns({"final_count": total - removed, "dedup_rate": rounded_ratio(removed, total, 3)})
+        .withColumn("final_count", total - removed)
+        .withColumn("dedup_rate", rounded_ratio(removed, total, 3))
     )

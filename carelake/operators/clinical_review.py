@@ -8,6 +8,7 @@ from carelake.operators.keyed import summarize
 from carelake.vocabulary import ELDERLY_AGE
 
 POLYPHARMACY_DRUGS = 5
+RESULT_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
 def elderly_medication_review(patients: DataFrame, medications: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def observation_quantiles(observations: DataFrame) -> DataFrame:
             F.count("value_quantity").alias("n_values"),
             F.min("value_quantity").alias("min_value"),
             F.max("value_quantity").alias("max_value"),
-            *approx_quantiles("value_quantity", {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}),
+            *approx_quantiles("value_quantity", RESULT_QUANTILES),
         )
         .where(F.col("loinc_code").isNotNull() & (F.col("n_values") > 0))
     )

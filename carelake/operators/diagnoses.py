@@ -1,5 +1,7 @@
 """Diagnoses that several exchanges report: deduplication, chronic burden and code mapping."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,26 +122,24 @@ def snomed_crosswalk(raw_conditions: DataFrame) -> DataFrame:
     """For each SNOMED code, the ICD-10 chapter that doubly coded diagnoses name most often."""
     concept = parse_object(F.col("_raw"), "struct<code:variant>")["code"]
 
-    def code_in(is_system) -> Column:
+    def code_in(is_system: Callable[[Column], Column]) -> Column:
         coding = first_element(
             F.col("concept"), "$.coding", lambda element: is_system(text_at(element, "$.system"))
         )
         return text_at(coding, "$.code")
 
     votes = (
-        evaluate_once(raw_conditions, "concept", concept)
-        .groupBy(
-            F.struct(
-                code_in(is_snomed).alias("snomed_code"),
-                _chapter(code_in(is_icd10)).alias("icd10_chapter"),
-            ).alias("vote")
-        )
+        raw_conditions.transform(evaluate_once, "concept", concept)
+        .transform(evaluate_once, "snomed_code", code_in(is_snomed))
+        .where(F.col("snomed_code").isNotNull())
+        .transform(evaluate_once, "icd10_chapter", _chapter(code_in(is_icd10)))
+        .where(F.col("icd10_chapter").isNotNull())
+        .groupBy("snomed_code", "icd10_chapter")
         .agg(F.count("*").alias("votes"))
-        .select(F.inline(F.array("vote")), "votes")
-        .dropna()
     )
+    most_votes_first = F.struct(-F.col("votes"), "icd10_chapter")
     return votes.groupBy("snomed_code").agg(
-        F.min_by("icd10_chapter", F.struct(-F.col("votes"), "icd10_chapter")).alias("icd10_chapter"),
+        F.min_by("icd10_chapter", most_votes_first).alias("icd10_chapter"),
         F.max("votes").alias("n_votes"),
         F.sum("votes").alias("n_votes_total"),
     )

@@ -1,7 +1,7 @@
 """Product events: the registry of what each must carry, validation and enrichment."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from carelake.functions.json_text import parse_object
 from carelake.functions.text import non_empty
 from carelake.functions.times import hour_start, time_literal
 from carelake.operators.gaps import GAP_KEY
-from carelake.operators.keyed import evaluate_once
+from carelake.operators.keyed import evaluate_once, union_all
 from carelake.sources.tables import literal_rows
 
 RETRIEVED = "patient_record_retrieved"
@@ -55,6 +55,20 @@ def _required_properties() -> Column:
     return F.try_element_at(F.create_map(*pairs), F.col("event_name"))
 
 
+def unseen_events(events: DataFrame, written: Sequence[DataFrame]) -> DataFrame:
+    """Each event once, unless its id is in one of the ``written`` tables.
+
+    Repeats are identical rows, so they collapse before the shuffle. Ids grow with time, so the
+    bounds let the scan skip all but the recent files of a long history.
+    """
+    event_id, unseen = F.col("event_id"), events.distinct()
+    if written:
+        low, high = events.agg(F.min(event_id), F.max(event_id)).first()
+        seen = union_all(table.select(event_id) for table in written)
+        unseen = unseen.join(seen.where(event_id.between(low, high)), "event_id", "left_anti")
+    return unseen
+
+
 def inspect_events(events: DataFrame) -> DataFrame:
     """Judge each event by the registry. Also runs on a stream.
 

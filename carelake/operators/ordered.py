@@ -1,8 +1,8 @@
 """Window functions over groups of any size.
 
-A plain window sorts a whole group in one task. Here the sort order is cut into ranges of similar
-size, the window runs inside each range, and only one summary row per range crosses the borders.
-The results equal those of the plain window.
+A plain window sorts a whole group in one task. Here all tasks sort together, the sorted rows are
+cut into pieces of limited size, the window runs inside each piece, and only a summary of each piece
+crosses the borders. The results equal those of the plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,6 +15,8 @@ from carelake.session import materialize
 
 SortKeys = Sequence[str | Column]
 
+ROWS_PER_PIECE = 50_000
+
 
 class Running(NamedTuple):
     """A running aggregate of ``value``; ``combine`` joins the results of two stretches of rows."""
@@ -33,13 +35,19 @@ def running_min(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
-def _in_ranges(rows: DataFrame, keys: Sequence[str], order: SortKeys) -> DataFrame:
-    """Add ``_range``, which ascends with the sort order. Even identical rows get divided."""
+def _in_pieces(rows: DataFrame, keys: Sequence[str], order: SortKeys) -> DataFrame:
+    """Add ``_place`` and ``_piece``, which both ascend with the sort order.
+
+    The other columns settle ties, so a task that is run again numbers its rows the same way.
+    Identical rows are divided by the partition that they come from.
+    """
+    total_order = [*keys, *order, *rows.columns]
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_origin")
-        .withColumn("_range", F.spark_partition_id())
-        .drop("_origin")
+        .repartitionByRange(*total_order, "_origin")
+        .sortWithinPartitions(*total_order)
+        .select(*rows.columns, F.monotonically_increasing_id().alias("_place"))
+        .withColumn("_piece", F.expr(f"_place DIV {ROWS_PER_PIECE}"))
     )
 
 
@@ -47,22 +55,22 @@ def with_previous(
     rows: DataFrame, keys: Sequence[str], order: SortKeys, column: str, name: str
 ) -> DataFrame:
     """Add ``name``, the value of ``column`` in the group's previous row (``lag``)."""
-    inside = Window.partitionBy(*keys, "_range").orderBy(*order)
-    is_first = F.col("_place") == 1
-    # The first and last row of each range meet in one partition; all others stay with their range.
-    lane = F.when(~is_first & F.col("_has_next"), F.col("_range"))
-    across = Window.partitionBy(*keys, lane).orderBy("_range", "_place")
+    inside = Window.partitionBy(*keys, "_piece").orderBy("_place")
+    is_first, is_last = F.col("_is_first"), F.col("_is_last")
+    # The first and last rows of a group's pieces meet in one lane; the others just pass through.
+    lane = F.when(~is_first & ~is_last, F.col("_piece"))
+    across = Window.partitionBy(*keys, lane).orderBy("_place")
     return (
-        _in_ranges(rows, keys, order)
+        _in_pieces(rows, keys, order)
         .withColumns(
             {
                 name: F.lag(column).over(inside),
-                "_place": F.row_number().over(inside),
-                "_has_next": F.lead("_range").over(inside).isNotNull(),
+                "_is_first": F.lag("_place").over(inside).isNull(),
+                "_is_last": F.lead("_place").over(inside).isNull(),
             }
         )
         .withColumn(name, F.when(is_first, F.lag(column).over(across)).otherwise(F.col(name)))
-        .drop("_range", "_place", "_has_next")
+        .select(*rows.columns, name)
     )
 
 
@@ -70,18 +78,18 @@ def with_running(
     rows: DataFrame, keys: Sequence[str], order: SortKeys, aggregates: Mapping[str, Running]
 ) -> DataFrame:
     """Add each aggregate up to the current row, and over the whole group as ``<name>_overall``."""
-    # Range borders come from a sample, so they are fixed in storage before being used twice.
-    ranged = materialize(_in_ranges(rows, keys, order))
-    piece = F.struct(*keys, "_range").alias("_piece")
+    # The borders between tasks come from a sample, so they are stored before being used twice.
+    pieces = materialize(_in_pieces(rows, keys, order))
+    stretch = F.struct(*keys, "_piece").alias("_stretch")
 
-    group = Window.partitionBy(*keys).orderBy("_range")
+    group = Window.partitionBy(*keys).orderBy("_piece")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (
-        ranged.groupBy(*keys, "_range")
+        pieces.groupBy(*keys, "_piece")
         .agg(*[spec.aggregate(spec.value).alias(name) for name, spec in aggregates.items()])
         .select(
-            piece,
+            stretch,
             *[
                 spec.aggregate(F.col(name)).over(frame).alias(alias)
                 for name, spec in aggregates.items()
@@ -90,11 +98,12 @@ def with_running(
         )
     )
 
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.select("*", piece).withColumns(
+    inside = Window.partitionBy("_stretch").orderBy("_place")
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = pieces.select("*", stretch).withColumns(
         {name: spec.aggregate(spec.value).over(so_far) for name, spec in aggregates.items()}
     )
-    return local.join(carried, "_piece").select(
+    return local.join(carried, "_stretch").select(
         *rows.columns,
         *[
             spec.combine(F.col(f"_earlier_{name}"), F.col(name)).alias(name)

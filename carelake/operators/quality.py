@@ -175,7 +175,8 @@ def failing_rows(read_model: TableReader, checks: Sequence[Check]) -> DataFrame:
         if isinstance(check, UniqueCheck):
             parts.append(_as_failures(check, _repeated_values(rows, check.column)))
         elif isinstance(check, ParentCheck):
-            parts.append(_as_failures(check, _orphans(rows, read_model(check.parent), check.column)))
+            orphans = _orphans(rows, read_model(check.parent), check.column)
+            parts.append(_as_failures(check, orphans))
         else:
             row_checks.setdefault(check.model, []).append(check)
     parts += [_row_failures(read_model(model), group) for model, group in row_checks.items()]

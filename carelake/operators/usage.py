@@ -73,24 +73,22 @@ def customer_usage_daily(events: DataFrame) -> DataFrame:
     )
 
 
-def hourly_counts(events: DataFrame) -> DataFrame:
-    """Timely and late events per hour, customer and name. Also runs on a stream.
-
-    There is no watermark: a late event is counted as late, never dropped.
-    """
+def hourly_slots(events: DataFrame) -> DataFrame:
+    """Each known event's id, hour, customer and name, and whether it arrived late."""
     is_late = F.col("received_at") > F.col("occurred_at") + days(LATE_AFTER_DAYS)
-    return (
-        _with_fields(events, list(REGISTRY), "customer_id string")
-        .select(
-            "event_id",
-            hour_start(F.col("occurred_at")).alias("window_start"),
-            _customer(),
-            "event_name",
-            is_late.alias("is_late"),
-        )
-        .dropDuplicates(["event_id"])
-        .groupBy(*HOURLY_KEY)
-        .agg(F.count_if(~F.col("is_late")).alias("n_events"), F.count_if("is_late").alias("n_late"))
+    return _with_fields(events, list(REGISTRY), "customer_id string").select(
+        "event_id",
+        hour_start(F.col("occurred_at")).alias("window_start"),
+        _customer(),
+        "event_name",
+        is_late.alias("is_late"),
+    )
+
+
+def hourly_counts(slots: DataFrame) -> DataFrame:
+    """Timely and late events per hour, customer and name, from ``hourly_slots`` without repeats."""
+    return slots.groupBy(*HOURLY_KEY).agg(
+        F.count_if(~F.col("is_late")).alias("n_events"), F.count_if("is_late").alias("n_late")
     )
 
 

@@ -69,6 +69,12 @@ def bundle_consolidation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return bundles.consolidation_stats(read_table(spark, data_dir, "fhir_bundles"))
 
 
+def skipped_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that no load can use, with the reason, so that they can be asked for again."""
+    opened = bundles.open_bundles(read_table(spark, data_dir, "fhir_bundles"), keep_spelling=False)
+    return bundles.skipped_bundles(opened)
+
+
 def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the requested patients would bring, bundle by bundle."""
     return preview(_requested_bundles(spark, data_dir))

@@ -1,5 +1,7 @@
 """Queries on the staged records and on what they say about each patient."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import clinical_review, diagnoses, flatten, identity
@@ -57,6 +59,14 @@ def patient_spine(
     return models_over(spark, data_dir, settings).patient_spine
 
 
+def patient_spine_deduped(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_RUN
+) -> DataFrame:
+    """The spine with each diagnosis counted once and subcodes of chronic codes taken as chronic."""
+    strict = replace(settings, count_deduplicated=True, chronic_subcodes=True)
+    return patient_spine(spark, data_dir, strict)
+
+
 def chronic_burden_deduped(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_RUN
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from carelake.ml.classifier import as_published_scores, cross_validate
 from carelake.ml.features import LABEL, FeatureEncoder, training_rows
 from carelake.operators.gaps import GAP_KEY
 from carelake.operators.history import SNAPSHOT_KEY
-from carelake.operators.scores import SCORE_VALUES
+from carelake.operators.scores import SCORE_VALUES, invalid_predictions
 from carelake.plans.context import DEFAULT_RUN, models_over, scratch_lake
 from carelake.plans.history import point_in_time_features
 from carelake.settings import RunSettings, shift_months
@@ -104,6 +104,12 @@ def isotonic_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.calibration_table(_judged_scores(spark, data_dir))
 
 
+def invalid_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each day's predictions file that a merge would refuse as invalid, by reason."""
+    invalid = invalid_predictions(read_table(spark, data_dir, "prediction_drops"))
+    return invalid.groupBy("run_date", "reason").count().withColumnRenamed("count", "n_rows")
+
+
 def export_ranked_predictions(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_RUN
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 SELECT observation_id, patient_id, taken AS effective_datetime, (place - 1)::INT AS component_index,
-       if(contains(part ->> '$.code.coding[0].system', 'loinc'), part ->> '$.code.coding[0].code', NULL)
+       if(contains(part ->> '$.code.coding[0].system', 'loinc'), part ->> '$.code.coding[0].code',
+          NULL)
            AS loinc_code,
        {number:reading} AS value_quantity, part ->> '$.valueQuantity.unit' AS value_unit
 FROM (

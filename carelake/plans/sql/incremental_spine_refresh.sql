@@ -1,6 +1,7 @@
 -- uses: patient_spine, raw_records
 SELECT s.patient_id, last_name, age_years, state, urban_rural_classification, n_conditions_total,
-       n_chronic_conditions, has_diabetes_t2, has_hypertension, n_encounters_total, n_ed_visits_12mo,
+       n_chronic_conditions, has_diabetes_t2, has_hypertension, n_encounters_total,
+       n_ed_visits_12mo,
        days_since_last_encounter, n_unique_encounter_types, n_active_medications,
        if(was_known, if(is_touched, 'refreshed', 'kept'), 'inserted') AS change
 FROM patient_spine s

@@ -4,7 +4,8 @@ WITH loads AS (
     FROM raw_records GROUP BY ALL
 ), calendar AS (
     SELECT table_name,
-           unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date
+           unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE
+               AS load_date
     FROM loads GROUP BY table_name
 ), weeks AS (
     SELECT table_name, load_date, coalesce(n, 0) AS n_rows, list(coalesce(n, 0)) OVER (

@@ -34,9 +34,11 @@ WITH counts(model, found) AS (
         'patient_count between': count(*) FILTER (patient_count NOT BETWEEN 0 AND 100000000)}
     FROM (SELECT *, count(*) OVER (PARTITION BY cohort_id) AS copies FROM population_health)
     UNION ALL
-    SELECT 'patient_spine', MAP {'patient_id unique': count(DISTINCT patient_id) FILTER (copies > 1)}
+    SELECT 'patient_spine',
+    MAP {'patient_id unique': count(DISTINCT patient_id) FILTER (copies > 1)}
     FROM (SELECT patient_id, count(*) OVER (PARTITION BY patient_id) AS copies FROM patient_spine)
 )
 SELECT model, split_part(entry.key, ' ', 1) AS column_name,
-       split_part(entry.key, ' ', 2) AS check_name, entry.value AS n_failed, entry.value = 0 AS passed
+       split_part(entry.key, ' ', 2) AS check_name, entry.value AS n_failed,
+       entry.value = 0 AS passed
 FROM (SELECT model, unnest(map_entries(found)) AS entry FROM counts)

@@ -19,7 +19,8 @@ LATERAL (
            count(DISTINCT recent_id) FILTER (class_code = 'IMP') AS n_ip_visits_12mo,
            count(DISTINCT recent_id) FILTER (class_code = 'AMB') AS n_ambulatory_visits_12mo,
            max(period_start) AS last_encounter_date,
-           coalesce(DATE '2025-07-01' - max(encounter_date), 9999)::INT AS days_since_last_encounter,
+           coalesce(DATE '2025-07-01' - max(encounter_date), 9999)::INT
+               AS days_since_last_encounter,
            count(DISTINCT type_code) AS n_unique_encounter_types
     FROM (SELECT *, if(is_last_12mo, encounter_id, NULL) AS recent_id FROM stage_encounters) f
     WHERE f.patient_id = p.patient_id

@@ -13,7 +13,8 @@ SELECT patient_id,
            AS weekend_visits_12mo,
        avg(encounter_length_hours) FILTER (class_code = 'IMP') AS avg_ip_los_hours,
        max(encounter_length_hours) FILTER (class_code = 'IMP') AS max_ip_los_hours,
-       (SELECT count(*) FROM readmissions_30d r WHERE r.patient_id = e.patient_id AND is_readmission)
+       (SELECT count(*)
+          FROM readmissions_30d r WHERE r.patient_id = e.patient_id AND is_readmission)
            AS ip_30d_readmissions,
        max(encounter_date) FILTER (class_code = 'EMER') AS last_ed_date,
        max(encounter_date) FILTER (class_code = 'IMP') AS last_ip_date,

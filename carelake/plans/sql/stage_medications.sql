@@ -17,7 +17,8 @@ SELECT medication_request_id, patient_id, lower(r.status) AS status, lower(r.int
            WHERE regexp_matches(drug, ingredients)
        ), 'other') AS medication_class,
        regexp_matches(
-           drug, 'benzodiazepine|diazepam|alprazolam|lorazepam|diphenhydramine|zolpidem|amitriptyline'
+           drug,
+           'benzodiazepine|diazepam|alprazolam|lorazepam|diphenhydramine|zolpidem|amitriptyline'
        ) AS is_beers_criteria_med,
        {time:r._ingested_at} AS _ingested_at
 FROM (

@@ -1,5 +1,6 @@
 SELECT patient_id, last_name, first_name, birth_date, (2025 - year(birth_date))::INT AS age_years,
-       gender, postal_code, left(postal_code, 3) AS zip3, city, state, area AS urban_rural_classification,
+       gender, postal_code, left(postal_code, 3) AS zip3, city, state,
+       area AS urban_rural_classification,
        active, loaded AS _ingested_at
 FROM (
     SELECT r.patient_id, r.active,

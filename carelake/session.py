@@ -3,8 +3,10 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,6 +35,7 @@ SESSION_DEFAULTS = {
 
 _scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.RLock()
+_scope_root: ContextVar[str | None] = ContextVar("scope_root", default=None)
 
 
 def build_session(
@@ -61,14 +64,29 @@ def shared_folder(spark: SparkSession) -> str:
         return configured or context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path in this application's own part of the shared folder, dropped when it ends."""
+def _scratch_root(spark: SparkSession) -> str:
     with _scratch_lock:
         shared = shared_folder(spark)
         owner = (spark.sparkContext.applicationId, shared)
         if owner not in _scratch_roots:
             _scratch_roots[owner] = Files(spark).make_temporary_folder(shared)
-        return f"{_scratch_roots[owner]}/{label}-{uuid.uuid4().hex}"
+        return _scratch_roots[owner]
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path in this application's own part of the shared folder, dropped when it ends."""
+    return f"{_scope_root.get() or _scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the scratch tables made inside the block when it ends, as a lasting stream must."""
+    with Files(spark).short_lived_folder(_scratch_root(spark)) as folder:
+        token = _scope_root.set(folder)
+        try:
+            yield
+        finally:
+            _scope_root.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -89,5 +107,8 @@ def map_concurrently(
     """Submit independent Spark actions side by side, so that none leaves the cluster idle."""
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

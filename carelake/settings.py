@@ -3,12 +3,16 @@
 import calendar
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timezone
 
 DAILY_RUN_TIME = time(12, 0)
 DEFAULT_GAP_DAYS = 365
 
 
+def utc_now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def shift_months(day: date, months: int) -> date:
     """The same day of the month ``months`` later, or that month's last day if it is shorter."""
     year, month = divmod(day.year * 12 + day.month - 1 + months, 12)

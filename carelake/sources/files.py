@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -58,8 +60,19 @@ class Files:
         if system.exists(path) or not system.rename(self._path_class(source), path):
             raise FileExistsError(target)
 
+    @contextmanager
+    def short_lived_folder(self, parent: str) -> Iterator[str]:
+        """Create a uniquely named folder below ``parent`` that lasts until the block ends."""
+        location = self.make_temporary_folder(parent)
+        try:
+            yield location
+        finally:
+            system, path = self._locate(location)
+            system.delete(path, True)
+            system.cancelDeleteOnExit(path)
+
     def make_temporary_folder(self, parent: str) -> str:
-        """Create a uniquely named folder below ``parent`` that lasts until the application ends."""
+        """Create a uniquely named folder below ``parent`` for the life of the application."""
         location = f"{parent.rstrip('/')}/carelake-{uuid.uuid4().hex}"
         system, path = self._locate(location)
         system.mkdirs(path)

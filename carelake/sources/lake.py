@@ -52,6 +52,11 @@ class Lake:
         (folder,) = self._entry(name)["folders"]
         return folder
 
+    def folders_in_use(self) -> set[str]:
+        """What a retention policy must keep; all other data folders hold earlier versions."""
+        entries = self._current()["tables"].values()
+        return {folder for entry in entries for folder in entry["folders"] + entry["upserts"]}
+
     def marker(self, name: str, default: Any = None) -> Any:
         return self._current()["markers"].get(name, default)
 
@@ -176,7 +181,7 @@ class Transaction:
         """Let ``write`` fill a new folder, in any format, to replace what ``name`` held before."""
         folder = self._new_folder(name)
         write(folder)
-        self._tables[name] = {"folders": [folder]}
+        self._tables[name] = {"folders": [folder], "upserts": []}
         return folder
 
     def _new_folder(self, name: str) -> str:

@@ -1,7 +1,5 @@
 """Streams of clinical records."""
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +10,7 @@ from carelake.operators.diagnoses import DIAGNOSIS_KEY, dedup_conditions
 from carelake.operators.gaps import GAP_KEY, gap_status, qualifying_observations
 from carelake.operators.skew import Lookup
 from carelake.operators.stays import readmission_counts, recent_stays
-from carelake.settings import RunSettings
+from carelake.settings import RunSettings, utc_now
 from carelake.sources.lake import Lake, Transaction
 from carelake.streaming.runner import keep_current, start_stream
 
@@ -28,7 +26,7 @@ def ingest_bundles(bundles: DataFrame, lake: Lake, interval: str | None = None)
     """Append pushed bundles to the five raw tables, stamped with the time of the write (UTC)."""
 
     def append(transaction: Transaction, batch: DataFrame) -> None:
-        append_to_raw_tables(transaction, batch, datetime.now(timezone.utc).replace(tzinfo=None))
+        append_to_raw_tables(transaction, batch, utc_now())
 
     return start_stream(bundles, lake, "raw/bundles", append, interval=interval)
 

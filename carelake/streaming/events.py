@@ -1,41 +1,53 @@
 """Streams of product events."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelake.functions.times import time_literal
-from carelake.jobs.tracking import TRACKED_EVENTS, route_events
+from carelake.jobs import tracking
 from carelake.operators import usage
-from carelake.operators.events import CONSOLIDATED, RETRIEVED
+from carelake.operators.events import CONSOLIDATED, RETRIEVED, unseen_events
 from carelake.operators.skew import Lookup
+from carelake.settings import utc_now
 from carelake.sources.lake import Lake, Transaction
-from carelake.streaming.runner import keep_current, start_stream
+from carelake.streaming.runner import start_stream
 
 HOURLY_COUNTS = "live/event_counts_hourly"
+COUNTED_EVENTS = "live/counted_events"
 FOLLOWUPS = "live/retrieval_followups"
 STEP_HISTORY = "live/record_step_history"
 
 
 def track_events(events: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Write each event id once, to the tracked output or to quarantine. The state is the ids."""
+    """Write each event id once, however late it repeats, to the tracked output or to quarantine."""
 
-    def route(transaction: Transaction, batch: DataFrame) -> None:
-        batch.persist()
-        try:
-            route_events(transaction, batch, datetime.now(timezone.utc).replace(tzinfo=None))
-        finally:
-            batch.unpersist()
+    def track(transaction: Transaction, batch: DataFrame) -> None:
+        tracking.track_events(transaction, batch, utc_now())
 
-    once = events.dropDuplicates(["event_id"])
-    return start_stream(once, lake, TRACKED_EVENTS, route, interval=interval)
+    return start_stream(events, lake, tracking.TRACKED_EVENTS, track, interval=interval)
 
 
 def hourly_counts(events: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Keep the counts of timely and late events per hour, customer and name."""
-    return keep_current(usage.hourly_counts(events), lake, HOURLY_COUNTS, usage.HOURLY_KEY, interval)
+    """Keep the counts of timely and late events per hour, customer and name.
+
+    A batch's new events are noted as counted and added to their hours in one commit.
+    """
+
+    def add(transaction: Transaction, batch: DataFrame) -> None:
+        is_first = not transaction.has(COUNTED_EVENTS)
+        counted = [] if is_first else [transaction.read(COUNTED_EVENTS)]
+        slots = usage.hourly_slots(unseen_events(batch, counted))
+        counts = usage.hourly_counts(transaction.append(COUNTED_EVENTS, slots))
+        if not is_first:
+            so_far = transaction.read(HOURLY_COUNTS).join(counts, usage.HOURLY_KEY, "left_semi")
+            totals = [F.sum(name).alias(name) for name in ("n_events", "n_late")]
+            counts = counts.unionByName(so_far).groupBy(*usage.HOURLY_KEY).agg(*totals)
+        transaction.upsert(HOURLY_COUNTS, counts, usage.HOURLY_KEY)
+
+    return start_stream(events, lake, HOURLY_COUNTS, add, interval=interval)
 
 
 def retrieval_followups(

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from carelake.session import scratch_scope
 from carelake.sources.csv_files import READ_OPTIONS
 from carelake.sources.lake import Lake, Transaction
 from carelake.sources.schemas import SCHEMAS
@@ -48,7 +49,7 @@ def start_stream(
             # Stateful operators upstream still have to see the batch to bring their state along.
             batch.write.format("noop").mode("append").save()
             return
-        with lake.transaction() as transaction:
+        with scratch_scope(lake.spark), lake.transaction() as transaction:
             apply_batch(transaction, batch)
             transaction.mark(marker, batch_id)
 

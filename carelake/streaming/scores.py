@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelake.operators.gaps import GAP_KEY
 from carelake.operators.scores import invalid_predictions, newest_scores, valid_predictions
+from carelake.session import materialize
 from carelake.sources.lake import Lake, Transaction
 from carelake.streaming.runner import start_stream
 
@@ -27,10 +28,8 @@ def merge_predictions(
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
         transaction.append(REJECTED_DROPS, invalid_predictions(batch))
-        arrivals = valid_predictions(batch)
-        rivals = transaction.read(LIVE_SCORES).join(
-            arrivals.select(*GAP_KEY).distinct(), GAP_KEY, "left_semi"
-        )
+        arrivals = materialize(newest_scores(valid_predictions(batch)))
+        rivals = transaction.read(LIVE_SCORES).join(arrivals, GAP_KEY, "left_semi")
         transaction.upsert(LIVE_SCORES, newest_scores(rivals.unionByName(arrivals)), GAP_KEY)
 
     return start_stream(drops, lake, LIVE_SCORES, merge, interval=interval)

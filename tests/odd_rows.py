@@ -22,8 +22,9 @@ TIMES = [
     None, "", "yesterday", "2025-02-30", "2025-03-01T24:00:00", "2025-3-1", "0000", "2025-01-01Z",
     "2025", "2024-07", "2024-06-30T23:59:59.9999999Z", "2024-07-01", " 2024-07-02 06:59:59\t",
     "2023-07-02", "2023-07-03", "2025-01-02", "2025-01-03", "2025-03-09T02:30:00-05:00",
-    "2025-04-01T08:00:00", "2025-05-01T08:00:00", "2025-05-01T08:00:01", "2025-05-31T18:00:00+14:00",
-    "2025-06-01", "2025-07-01T23:00:00", "2025-07-02", "0001-01-01", "1582-10-10",
+    "2025-04-01T08:00:00", "2025-05-01T08:00:00", "2025-05-01T08:00:01",
+    "2025-05-31T18:00:00+14:00", "2025-06-01", "2025-07-01T23:00:00", "2025-07-02", "0001-01-01",
+    "1582-10-10",
 ]
 LOAD_TIMES = [
     None, "soon", "2025-06-29T23:59:59.999999", "2025-06-30", "2025-06-30T13:00:00",
@@ -83,10 +84,11 @@ _RESOURCES = [
     {**_OBSERVATION, "code": [], "interpretation": {"coding": []}, "subject": "odd3"},
     {"resourceType": "Patient", "id": "odd3", "name": [], "address": {"city": "x"}, "active": None},
     {"resourceType": "Patient", "name": [{"given": ["A", "B"]}], "contained": [_OBSERVATION]},
-    {"resourceType": "Condition", "id": "r1", "onsetDateTime": "", "onsetPeriod": {"start": "2024"}},
+    {"resourceType": "Condition", "onsetDateTime": "", "onsetPeriod": {"start": "2024"}},
     {"resourceType": "Encounter", "class": [{"code": "IMP"}], "type": [7], "period": "2025"},
     {"resourceType": "MedicationRequest", "medicationCodeableConcept": {"coding": [None, 3, {}]}},
     {"resourceType": "patient"},
+    json.dumps(_OBSERVATION),
 ]
 _ENTRIES = [*({"resource": resource} for resource in _RESOURCES), {}, {"resource": []}, None, 7, []]
 BROKEN_JSON = [None, "", "null", "[]", "7", '{"a": 1} x', "{}{}", "{'a': 1}", '{"a": tru}', '{"a":']
@@ -116,7 +118,8 @@ def _raw_rows(rng: random.Random) -> dict[str, list[dict]]:
 def _bundles(rng: random.Random) -> list[dict]:
     bodies = [*BROKEN_JSON, "{}", '{"entry": "none"}', '{"entry": {"resource": {}}}']
     for indent in (None, 1) * 15:
-        bodies.append(json.dumps({"entry": rng.choices(_ENTRIES, k=rng.randrange(6))}, indent=indent))
+        entries = rng.choices(_ENTRIES, k=rng.randrange(6))
+        bodies.append(json.dumps({"entry": entries}, indent=indent))
     return [
         {
             "bundle_id": 10**9 + number,

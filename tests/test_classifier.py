@@ -94,7 +94,8 @@ def test_a_loaded_classifier_scores_like_the_saved_one_and_fills_the_score_table
     lake, run = trained
     saved = lake.location(training.classifier_name(RUN.as_of))
     unseen = labelled.withColumn("gender", F.lit("never seen"))
-    assert_same_rows(GapClassifier.load(spark, saved).predict(unseen), run.classifier.predict(unseen))
+    loaded = GapClassifier.load(spark, saved)
+    assert_same_rows(loaded.predict(unseen), run.classifier.predict(unseen))
 
     with lake.transaction() as transaction:
         scores = training.score_current_gaps(transaction, warehouse.stored_models(lake, RUN), saved)
@@ -117,7 +118,8 @@ def test_cross_validation_judges_each_fold_by_the_other_four(split):
     areas = [fold.roc_auc for fold in folds]
     assert {fold.n_train + fold.n_valid for fold in folds} == {split.where("NOT is_test").count()}
     assert (folds[0].mean_auc, folds[0].stddev_auc) == pytest.approx((fmean(areas), pstdev(areas)))
-    scored = fit_classifier(split.where("fold != 3"), GAP_KEY, TINY).predict(split.where("fold = 3"))
+    classifier = fit_classifier(split.where("fold != 3"), GAP_KEY, TINY)
+    scored = classifier.predict(split.where("fold = 3"))
     assert areas[3] == pytest.approx(pairwise_auc(records(scored), "score"))
 
 

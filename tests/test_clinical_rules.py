@@ -147,7 +147,7 @@ def test_a_zero_threshold_makes_everyone_seen_a_heavy_user_unless_a_visit_is_req
             raw_patients=[{"patient_id": "seen"}, {"patient_id": "absent"}],
             raw_encounters=[visit("seen", "AMB", "2025-01-01")],
         ).utilization_mart
-        return {row.patient_id: (row.utilization_tier, row.ed_visits_zscore) for row in mart.collect()}
+        return {r.patient_id: (r.utilization_tier, r.ed_visits_zscore) for r in mart.collect()}
 
     assert tiers(RUN) == {"seen": ("super_utilizer", 0), "absent": ("no_ed_visits", 0)}
     assert tiers(replace(RUN, tiers_need_a_visit=True))["seen"] == ("no_ed_visits", 0)
@@ -176,4 +176,5 @@ def test_identities_link_through_long_chains_and_crowded_signatures(spark):
     rows += [record("blank1", " "), record("blank2", " "), record(None, "Link0")]
     clusters = identity_clusters(frame(spark, "raw_patients", rows))
     found = clusters.groupBy("master_patient_id", "cluster_size").count().collect()
-    assert sorted(found) == [("blank1", 1, 1), ("blank2", 1, 1), ("c000", 101, 101), ("s000", 300, 300)]
+    sizes = {"blank1": 1, "blank2": 1, "c000": 101, "s000": 300}
+    assert sorted(found) == [(master, size, size) for master, size in sizes.items()]

@@ -30,6 +30,11 @@ def rows(spark):
     return materialize(frame(spark, "key string, rank int, value int", drawn).repartition(8))
 
 
+@pytest.fixture(autouse=True)
+def small_pieces(monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_PIECE", 7)
+
+
 def order():
     return [F.desc_nulls_last("rank"), F.asc("value")]
 

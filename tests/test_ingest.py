@@ -48,7 +48,8 @@ def bundles(spark):
 def test_numbers_keep_their_spelling(spark):
     spellings = ["7.40", "7.0", "1e3", "-0", "12345678.90", "0.00010", "123456789012345678901"]
     entry = '{"resource": {"resourceType": "Observation", "valueQuantity": {"value" : %s }}}'
-    rows = flattened(spark, OBSERVATIONS, '{"entry": [%s]}' % ",".join(entry % s for s in spellings))
+    entries = ",".join(entry % spelled for spelled in spellings)
+    rows = flattened(spark, OBSERVATIONS, f'{{"entry": [{entries}]}}')
     assert [row["value_quantity"] for row in rows] == spellings
     assert all(f'"value":{spelled}}}' in row["_raw"] for row, spelled in zip(rows, spellings))
 
@@ -84,7 +85,7 @@ def test_the_rxnorm_coding_is_chosen_wherever_it_stands(spark):
 
 
 def test_escaped_keys_are_read_like_plain_ones(spark):
-    text = '{"\\u0065ntry": [null, {"resource": {"\\u0069d": "p", "resourceType": "P\\u0061tient"}}]}'
+    text = r'{"\u0065ntry": [null, {"resource": {"\u0069d": "p", "resourceType": "P\u0061tient"}}]}'
     (row,) = flattened(spark, PATIENTS, text)
     assert (row["entry_index"], row["patient_id"]) == (1, "p")
 

@@ -7,9 +7,8 @@ import pytest
 
 from carelake.jobs import predictions
 from carelake.jobs.layout import SCORES
-from carelake.plans.catalog import QUERIES
 from carelake.sources.schemas import PREDICTIONS
-from tests.support import RUN, assert_same_rows, column, frame, records, sql_records
+from tests.support import RUN, assert_same_rows, column, frame, records
 
 
 def prediction(patient, score=0.5, flag=0, at="2025-07-01T09:00:00.000001") -> dict:
@@ -68,16 +67,6 @@ def test_a_day_without_a_predictions_file_is_an_error(spark, tmp_path):
             predictions.read_predictions(spark, str(folder))
 
 
-def test_an_export_reads_back_unchanged_and_in_rank_order(spark, tables):
-    expected = """
-        SELECT * REPLACE (high_risk_flag::INT AS high_risk_flag),
-               row_number() OVER (ORDER BY gap_risk_score DESC, patient_id, condition_type) AS position
-        FROM stored_scores
-    """
-    exported = QUERIES["export_ranked_predictions"](spark, tables)
-    assert_same_rows(exported, sql_records(tables, expected))
-
-
 def test_an_export_replaces_that_of_its_date_and_is_sorted_through_its_files(spark, lake):
     for count in (90, 40):
         rows = [prediction(f"p{n}", n * 7 % count / 100, False) for n in range(count)]

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.session import materialize
+from carelake.session import map_concurrently, materialize, scratch_scope
 from carelake.sources import lake as lake_module
 from carelake.sources.csv_files import read_csv, write_csv
 from carelake.sources.lake import ConcurrentChange, Lake
@@ -41,6 +41,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, lake):
     with lake.transaction() as transaction:
         transaction.replace("a", earlier.select((F.col("id") + 10).alias("id")))
     assert (ids(earlier), ids(lake.read("a"))) == ([0, 1], [10, 11])
+    assert lake.folders_in_use() == {lake.location("a")}
 
 
 def test_overlapping_writers_conflict_only_on_the_same_table(spark, lake):
@@ -83,7 +84,8 @@ def test_rows_of_another_schema_are_refused(spark, lake):
 
 
 def test_csv_files_keep_every_value(spark, tmp_path):
-    texts = [None, "", " ", " a ", '"', 'a,"b"', "a\nb", "a\r\nb", "a\rb", "a\\", "\\N", "#a", "Åsa😀"]
+    texts = [None, "", " ", " a ", '"', 'a,"b"', "a\nb", "a\r\nb", "a\rb"]
+    texts += ["a\\", "\\N", "#a", "Åsa😀"]
     schema = "text string, at timestamp_ntz, score double"
     rows = [{"text": text, "at": "2025-03-09T02:30:00.000001", "score": 1 / 3} for text in texts]
     written = frame(spark, schema, [*rows, {}])
@@ -94,3 +96,11 @@ def test_csv_files_keep_every_value(spark, tmp_path):
 def test_scratch_tables_lie_in_the_configured_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
+
+
+def test_a_scratch_scope_drops_only_the_tables_made_inside_it(spark, lake):
+    lasting = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (passing,) = map_concurrently(spark, materialize, [spark.range(3)])
+    assert not any(map(lake.files.exists, passing.inputFiles()))
+    assert ids(lasting) == [0, 1, 2]

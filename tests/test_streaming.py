@@ -105,7 +105,8 @@ def test_tracked_events(lake, tables, tmp_path):
 
 
 def test_hourly_usage(lake, tables, tmp_path):
-    expected = usage.hourly_counts(replay(lake, tables, "hourly-usage", tmp_path))
+    delivered = replay(lake, tables, "hourly-usage", tmp_path)
+    expected = usage.hourly_counts(usage.hourly_slots(delivered.distinct()))
     assert_same_rows(lake.read(events.HOURLY_COUNTS), expected)
 
 
@@ -124,6 +125,7 @@ def test_a_followup_may_come_at_once_or_after_exactly_ten_minutes(spark):
         for number, clock in clocks.items()
     ]
     steps = frame(spark, "event_id bigint, event_name string, occurred_at timestamp_ntz", rows)
-    matched = usage.retrieval_followups(steps.withColumns(dict.fromkeys(usage.RECORD_KEY, F.lit("x"))))
+    one_record = dict.fromkeys(usage.RECORD_KEY, F.lit("x"))
+    matched = usage.retrieval_followups(steps.withColumns(one_record))
     partners = column(matched, "retrieval_event_id", "consolidation_event_id")
     assert partners == {1: None, 2: 7, 3: 7, 4: None}

@@ -90,7 +90,7 @@ def test_rerunning_one_snapshot_date_rewrites_only_its_files(loaded_lake):
     assert shared and all(str(may) in path for path in shared)
 
 
-def test_the_daily_run_stops_at_the_gate_resumes_and_then_changes_nothing(spark, loaded_lake, tables):
+def test_the_daily_run_stops_at_the_gate_resumes_and_then_rests(spark, loaded_lake, tables):
     def start(stop_after="merge", **options):
         inputs = [read_table(spark, tables, name) for name in ("fhir_bundles", "gap_outcomes")]
         lake = Lake(spark, loaded_lake.root)
@@ -125,11 +125,13 @@ def test_the_daily_run_stops_at_the_gate_resumes_and_then_changes_nothing(spark,
     published.append(training.classifier_name(RUN.as_of))
     assert not any(map(loaded_lake.has, published))
 
-    merged = total("labelled_gaps", clause="FULL JOIN stored_scores USING (patient_id, condition_type)")
+    with_stored = "FULL JOIN stored_scores USING (patient_id, condition_type)"
+    merged = total("labelled_gaps", clause=with_stored)
     counts = [listed, appended, built, failed, total("labelled_gaps"), merged]
     assert start(waive_checks=True) == (["reused"] * 3 + ["waived", "ok", "ok"], counts)
     assert all(map(loaded_lake.has, published))
-    assert (loaded_lake.read(FAILURES).count(), loaded_lake.read(SCORES).count()) == (failed, merged)
+    assert loaded_lake.read(FAILURES).count() == failed
+    assert loaded_lake.read(SCORES).count() == merged
 
     version = loaded_lake.version()
     assert start() == (["reused"] * 6, counts)
