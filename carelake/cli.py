@@ -65,9 +65,12 @@ def _init(spark: SparkSession, args: Arguments) -> None:
 
 
 def _load_codes(spark: SparkSession, args: Arguments) -> None:
-    """Replace the chronic code list from a CSV file."""
+    """Replace the chronic code list with that of a CSV file, or with the standard one."""
     with Lake(spark, args.lake).transaction() as transaction:
-        code_list.load_chronic_codes(transaction, args.csv)
+        if args.csv:
+            code_list.load_chronic_codes(transaction, args.csv)
+        else:
+            code_list.load_standard_codes(transaction)
 
 
 def _worklist(spark: SparkSession, args: Arguments) -> None:
@@ -247,7 +250,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--data", help="folder of <table>.parquet to start from")
 
     option = command("load-codes", _load_codes, lake)
-    option("csv")
+    option("--csv", help="file with the columns icd10_code, condition_name, condition_category")
 
     command("worklist", _worklist, lake, run)
 

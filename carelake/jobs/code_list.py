@@ -10,6 +10,8 @@ from carelake.jobs.layout import CHRONIC_CODES
 from carelake.sources.csv_files import read_csv
 from carelake.sources.lake import Transaction
 from carelake.sources.schemas import SCHEMAS
+from carelake.sources.tables import literal_rows
+from carelake.vocabulary import STANDARD_CHRONIC_CODES
 
 log = logging.getLogger(__name__)
 
@@ -33,3 +35,14 @@ def load_chronic_codes(transaction: Transaction, csv_path: str) -> DataFrame:
     if rejected:
         log.warning("Left out %d rows of the code list; see %s", rejected, REJECTED_CODES)
     return transaction.replace(CHRONIC_CODES, judged.where("reason IS NULL").drop("reason"))
+
+
+def load_standard_codes(transaction: Transaction) -> DataFrame:
+    """Replace the chronic code table with the library's standard list, and return it."""
+    rows = [
+        {"icd10_code": code, "condition_category": category}
+        for category, codes in STANDARD_CHRONIC_CODES.items()
+        for code in codes
+    ]
+    listed = literal_rows(transaction.spark, rows, SCHEMAS["chronic_codes"])
+    return transaction.replace(CHRONIC_CODES, listed)

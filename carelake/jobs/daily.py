@@ -5,6 +5,7 @@ started again for the same date: finished steps are reused, and nothing is loade
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,7 +27,6 @@ from carelake.sources.tables import literal_rows
 
 log = logging.getLogger(__name__)
 
-STEPS = ("worklist", "ingest", "build", "test", "score", "merge")
 REPORT_SCHEMA = "step string, position int, status string, n_rows bigint"
 
 
@@ -48,35 +48,45 @@ class DailyRefresh:
     boosting: BoostingParams = DEFAULT_BOOSTING
     catalog_prefix: str = warehouse.DEFAULT_PREFIX
 
-    def run(self, stop_after: str = STEPS[-1]) -> DataFrame:
+    def run(self, stop_after: str = "merge") -> DataFrame:
         """Run the unfinished steps up to ``stop_after``, and report on all six.
 
         A step's status is ok, reused (finished by an earlier start), skipped or, for the checks,
         failed or waived.
         """
-        last = STEPS.index(stop_after)
+        steps = {
+            "worklist": self._choose_patients,
+            "ingest": self._ingest,
+            "build": self._build,
+            "test": self._check,
+            "score": self._score,
+            "merge": self._merge,
+        }
+        last = list(steps).index(stop_after)
         report, blocked = [], False
-        for place, step in enumerate(STEPS):
+        for place, (step, action) in enumerate(steps.items()):
             if blocked or place > last:
                 outcome = {"status": "skipped", "n_rows": None}
             else:
-                outcome = self._finish(step)
+                outcome = self._finish(step, action)
                 blocked = outcome["status"] == "failed"
             log.info("Daily refresh of %s, %s: %s", self.settings.as_of, step, outcome)
             report.append({"step": step, "position": place + 1, **outcome})
         return literal_rows(self.lake.spark, report, REPORT_SCHEMA)
 
-    def _finish(self, step: str) -> dict:
+    def _finish(self, step: str, action: Callable[[Transaction], int]) -> dict:
+        """Run ``action``, which returns a row count, unless an earlier start has finished it."""
         marker = f"daily_refresh/{self.settings.as_of}/{step}"
         outcome = self.lake.marker(marker)
         if outcome and outcome["status"] != "failed":
             outcome = {**outcome, "status": "reused"}
         else:
             with self.lake.transaction() as transaction:
-                n_rows = getattr(self, f"_{step}")(transaction)
+                n_rows = action(transaction)
                 outcome = {"status": self._status(step, n_rows), "n_rows": n_rows}
                 transaction.mark(marker, outcome)
         if step == "build":
+            # The catalog may name only committed tables, and a new session starts without views.
             warehouse.register(self.lake, self.settings, self.catalog_prefix)
         return outcome
 
@@ -85,7 +95,7 @@ class DailyRefresh:
             return "waived" if self.waive_checks else "failed"
         return "ok"
 
-    def _worklist(self, transaction: Transaction) -> int:
+    def _choose_patients(self, transaction: Transaction) -> int:
         return write_worklist(transaction, self.settings.run_time).count()
 
     def _ingest(self, transaction: Transaction) -> int:
@@ -98,7 +108,7 @@ class DailyRefresh:
         models = warehouse.build_tables(transaction, self.settings)
         return sum(models.get(mart.name).count() for mart in warehouse.MARTS)
 
-    def _test(self, transaction: Transaction) -> int:
+    def _check(self, transaction: Transaction) -> int:
         models = warehouse.stored_models(transaction, self.settings)
         return run_checks(transaction, models, STAGING_CHECKS + MART_CHECKS).n_failed
 

@@ -153,7 +153,8 @@ def export_json(
     lines = _resources(bundle_entries(bundles), date_from, date_to).select(
         "resource_type", "resource_json"
     )
-    writer = lines.write.partitionBy("resource_type").option("extension", "json")
+    # The resources are JSON already, so the text writer gives JSON Lines without respelling them.
+    writer = lines.write.partitionBy("resource_type")
     return read_json_export(transaction.spark, transaction.publish(JSON_EXPORT, writer.text))
 
 

@@ -59,6 +59,8 @@ def track_events_strictly(
     Returns each batch's verdict, which is also stored, and the events written for it.
     """
     verdicts = transaction.replace(BATCH_VERDICTS, judge_batches(events))
+    if refused := verdicts.where("NOT accepted").count():
+        log.warning("Refused %d batches; %s tells why", refused, BATCH_VERDICTS)
     accepted = Lookup(verdicts.where("accepted").select(*BATCH_KEY), BATCH_KEY)
     candidates = tracked_events(inspect_events(_unseen(transaction, events)), tracked_at)
     transaction.append(

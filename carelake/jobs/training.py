@@ -79,7 +79,7 @@ def train_and_score(
     Predictions, metrics and classifier are published under the run date.
     """
     spark = transaction.spark
-    split = stratified_split(labelled, GAP_KEY, seed=params.seed)
+    split = materialize(stratified_split(labelled, GAP_KEY, seed=params.seed))
     classifier = fit_classifier(split.where("NOT is_test"), GAP_KEY, params)
     predicted = materialize(classifier.predict(split).select(*GAP_KEY, LABEL, "is_test", "score"))
     scores = as_published_scores(predicted, settings.run_time)

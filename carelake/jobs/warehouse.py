@@ -4,7 +4,7 @@ import re
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.times import time_literal
@@ -36,9 +36,12 @@ class Model(NamedTuple):
         """The lake marker that holds the as-of date of the stored table."""
         return f"as_of/{self.name}"
 
+    def namespace(self, prefix: str) -> str:
+        return f"{prefix}_{self.layer}"
+
     def catalog_name(self, prefix: str) -> str:
         """A table lies in its layer's database; a session view carries the layer in its name."""
-        return f"{prefix}_{self.layer}{'__' if self.is_view else '.'}{self.name}"
+        return f"{self.namespace(prefix)}{'__' if self.is_view else '.'}{self.name}"
 
 
 VIEWS = (
@@ -96,17 +99,24 @@ def build_tables(
     return models
 
 
-def _point_table_at(spark: SparkSession, name: str, rows: DataFrame, folder: str) -> None:
-    """Switch an external table to ``folder`` in one step, creating it if need be."""
-    if spark.catalog.tableExists(name):
-        if spark.table(name).dtypes != rows.dtypes:
-            raise ValueError(f"The columns of {name} have changed; drop it from the catalog first")
-        quoted = folder.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
+def _sql_text(value: str) -> str:
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def _register_table(lake: Lake, table: Model, prefix: str) -> None:
+    """Switch an external table to its committed folder in one step, creating it if need be."""
+    spark, name = lake.spark, table.catalog_name(prefix)
+    rows, folder = lake.read(table.lake_name), lake.location(table.lake_name)
+    if not spark.catalog.tableExists(name):
+        home = _sql_text(f"{lake.root}/_catalog/{table.layer}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.namespace(prefix)} LOCATION {home}")
+        spark.catalog.createTable(name, folder, "parquet", rows.schema)
+    elif spark.table(name).dtypes == rows.dtypes:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_text(folder)}")
         spark.catalog.refreshTable(name)
     else:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
-        spark.catalog.createTable(name, folder, "parquet", rows.schema)
+        raise ValueError(f"The columns of {name} have changed; drop it from the catalog first")
 
 
 def register(lake: Lake, settings: RunSettings, prefix: str = DEFAULT_PREFIX) -> None:
@@ -118,8 +128,7 @@ def register(lake: Lake, settings: RunSettings, prefix: str = DEFAULT_PREFIX) ->
         models.get(view.name).createOrReplaceTempView(view.catalog_name(prefix))
     for table in TABLES:
         if lake.has(table.lake_name):
-            rows, folder = lake.read(table.lake_name), lake.location(table.lake_name)
-            _point_table_at(lake.spark, table.catalog_name(prefix), rows, folder)
+            _register_table(lake, table, prefix)
     if lake.has(SPINE.lake_name):
         lake.spark.sql(
             f"ANALYZE TABLE {SPINE.catalog_name(prefix)} "

@@ -110,22 +110,21 @@ def _with_margin(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
 def fit_classifier(
     rows: DataFrame, keys: Sequence[str], params: BoostingParams = DEFAULT_BOOSTING
 ) -> GapClassifier:
-    """Fit on labelled ``rows``, which ``keys`` identify. The same rows give the same classifier."""
-    folded = stratified_folds(
-        rows.select(*dict.fromkeys([*keys, *FEATURES, LABEL])),
-        keys,
-        params.calibration_folds,
-        params.seed,
-    )
-    encoder = FeatureEncoder.fit(folded)
-    total, closed = folded.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
+    """Fit on labelled ``rows``, which ``keys`` identify. The same rows give the same classifier.
+
+    The rows are read several times, so they should come from storage.
+    """
+    encoder = FeatureEncoder.fit(rows)
+    total, closed = rows.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
     base_rate = closed / total if total else 0.0
     if min(closed, total - closed) < params.calibration_folds or total < 2 * params.min_leaf_rows:
         return GapClassifier(encoder, [], base_rate)
 
     # The trees sample rows by their position, so the layout is made a function of the keys.
+    needed = rows.select(*dict.fromkeys([*keys, *FEATURES, LABEL]))
     examples = (
-        folded.repartition(math.ceil(total / ROWS_PER_PARTITION), *keys)
+        stratified_folds(needed, keys, params.calibration_folds, params.seed)
+        .repartition(math.ceil(total / ROWS_PER_PARTITION), *keys)
         .sortWithinPartitions(*keys)
         .select(array_to_vector(encoder.values()).alias("features"), LABEL, "fold")
         .checkpoint()
@@ -167,8 +166,8 @@ def cross_validate(
     folds: int = FOLDS,
 ) -> DataFrame:
     """ROC-AUC on each fold of ``split`` of a classifier fitted on the others, mean and spread."""
-    spark = split.sparkSession
-    fold = F.col("fold")
+    spark, fold = split.sparkSession, F.col("fold")
+    split = materialize(split.where(fold.isNotNull()))
 
     def score_unseen(number: int) -> DataFrame:
         classifier = fit_classifier(split.where(fold != number), keys, params)

@@ -1,5 +1,6 @@
 """Declared data checks on the models, and the rows that fail them."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -146,40 +147,41 @@ def _failure(check: Check, rows: DataFrame) -> Column:
     )
 
 
-def _as_failures(check: Check, rows: DataFrame) -> DataFrame:
-    return rows.select(_failure(check, rows).alias("failure"))
+def _repeated_values(rows: DataFrame, check: Check) -> DataFrame:
+    repeated = rows.dropna(subset=check.column).groupBy(check.column).count().where("count > 1")
+    return repeated.select(_failure(check, repeated).alias("failure"))
 
 
-def _row_failures(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
-    """All row checks of one model share a single scan."""
-    verdicts = [F.when(check.fails(F.col(check.column)), _failure(check, rows)) for check in checks]
-    return rows.select(F.explode(F.array(*verdicts)).alias("failure")).where("failure IS NOT NULL")
-
-
-def _repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    return rows.dropna(subset=column).groupBy(column).count().where("count > 1")
-
-
-def _orphans(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-    """Only distinct values meet the parent; the rows are then looked up by those that fail."""
+def _mark_orphans(rows: DataFrame, parent: DataFrame, column: str, flag: str) -> DataFrame:
+    """Only distinct values meet the parent; the rows then look up those that found no match."""
     values = rows.select(column).dropna().distinct()
     unmatched = values.join(parent.select(column), column, "left_anti")
-    return Lookup(unmatched, [column]).matching(rows)
+    return Lookup(unmatched.withColumn(flag, F.lit(True)), [column]).join(rows, "left")
+
+
+def _row_failures(rows: DataFrame, checks: Sequence[Check], read_model: TableReader) -> DataFrame:
+    """The failures of one model's row and parent checks, which share a single scan."""
+    verdicts = []
+    for place, check in enumerate(checks):
+        if isinstance(check, ParentCheck):
+            rows = _mark_orphans(rows, read_model(check.parent), check.column, f"_orphan{place}")
+            fails = F.col(f"_orphan{place}")
+        else:
+            fails = check.fails(F.col(check.column))
+        verdicts.append(F.when(fails, _failure(check, rows)))
+    return rows.select(F.explode(F.array(*verdicts)).alias("failure")).where("failure IS NOT NULL")
 
 
 def failing_rows(read_model: TableReader, checks: Sequence[Check]) -> DataFrame:
     """One row per check and row that fails it; for a unique check, per repeated value."""
-    parts, row_checks = [], {}
+    parts, per_row = [], defaultdict(list)
     for check in checks:
-        rows = read_model(check.model)
         if isinstance(check, UniqueCheck):
-            parts.append(_as_failures(check, _repeated_values(rows, check.column)))
-        elif isinstance(check, ParentCheck):
-            orphans = _orphans(rows, read_model(check.parent), check.column)
-            parts.append(_as_failures(check, orphans))
+            parts.append(_repeated_values(read_model(check.model), check))
         else:
-            row_checks.setdefault(check.model, []).append(check)
-    parts += [_row_failures(read_model(model), group) for model, group in row_checks.items()]
+            per_row[check.model].append(check)
+    for model, own_checks in per_row.items():
+        parts.append(_row_failures(read_model(model), own_checks, read_model))
     return union_all(parts).select("failure.*")
 
 

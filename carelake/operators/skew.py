@@ -40,14 +40,13 @@ class Lookup:
     """
 
     def __init__(
-        self, table: DataFrame, keys: Sequence[str], broadcast_bytes: int | None = None
+        self, table: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
     ):
+        self.stored = materialize(table)
+        self._is_small = _stored_bytes(self.stored) <= broadcast_bytes
         self._keys = list(keys)
         self._own_keys = [f"_lookup_{key}" for key in keys]
-        stored = materialize(table)
-        self._table = stored.withColumnsRenamed(dict(zip(self._keys, self._own_keys)))
-        limit = BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
-        self._is_small = _stored_bytes(stored) <= limit
+        self._table = self.stored.withColumnsRenamed(dict(zip(self._keys, self._own_keys)))
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose key is in the table."""

@@ -126,23 +126,25 @@ def retrieval_funnel(events: DataFrame) -> DataFrame:
     steps = materialize(record_steps(events, [RETRIEVED, CONSOLIDATED, GAP_FLAGGED]))
     moment = F.col("occurred_at")
 
-    def advance(reached: DataFrame, since: str, event_name: str, step: str) -> DataFrame:
+    def advance(reached: Lookup, since: str, event_name: str, step: str) -> DataFrame:
         """Those of the ``reached`` records that go on to ``event_name``, and when they first do."""
-        in_time = moment.between(F.col(since), F.col("retrieved") + days(FUNNEL_DAYS))
-        candidates = Lookup(reached, RECORD_KEY).join(steps.where(_is(event_name)))
-        return candidates.where(in_time).groupBy(*reached.columns).agg(F.min(moment).alias(step))
+        return (
+            reached.join(steps.where(_is(event_name)))
+            .where(moment.between(F.col(since), F.col("retrieved") + days(FUNNEL_DAYS)))
+            .groupBy(*reached.stored.columns)
+            .agg(F.min(moment).alias(step))
+        )
 
-    retrieved = (
-        steps.where(_is(RETRIEVED)).groupBy(*RECORD_KEY).agg(F.min(moment).alias("retrieved"))
-    )
-    consolidated = advance(retrieved, "retrieved", CONSOLIDATED, "consolidated")
+    retrievals = steps.where(_is(RETRIEVED)).groupBy(*RECORD_KEY)
+    retrieved = Lookup(retrievals.agg(F.min(moment).alias("retrieved")), RECORD_KEY)
+    consolidated = Lookup(advance(retrieved, "retrieved", CONSOLIDATED, "consolidated"), RECORD_KEY)
     flagged = advance(consolidated, "consolidated", GAP_FLAGGED, "flagged")
 
-    wait = seconds_between(F.col("retrieved"), F.col("consolidated"))
+    wait = seconds_between(F.col("retrieved"), F.col("consolidated")).alias("wait")
     progress = (
-        retrieved.select("customer_id", "retrieved")
-        .unionByName(consolidated.select("customer_id", wait.alias("wait")), True)
-        .unionByName(flagged.select("customer_id", "flagged"), True)
+        retrieved.stored.select("customer_id", "retrieved")
+        .unionByName(consolidated.stored.select("customer_id", wait), allowMissingColumns=True)
+        .unionByName(flagged.select("customer_id", "flagged"), allowMissingColumns=True)
     )
     return progress.groupBy("customer_id").agg(
         F.count("retrieved").alias("n_retrieved"),

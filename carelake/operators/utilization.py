@@ -142,7 +142,8 @@ def utilization_mart(
 def ed_outliers(mart: DataFrame, gaps: DataFrame, zscore: float = OUTLIER_ZSCORE) -> DataFrame:
     """Patients whose emergency use lies above ``zscore``, ranked, with their open care gaps.
 
-    The rank is taken over the histogram of visit counts, so no task sorts the patients.
+    The rank is taken over the histogram of visit counts, so no task sorts the patients. With n
+    visits in all it has at most sqrt(2n) rows, which makes it safe to broadcast.
     """
     outliers = materialize(
         mart.where(F.col("ed_visits_zscore") > zscore).select(
@@ -166,7 +167,7 @@ def ed_outliers(mart: DataFrame, gaps: DataFrame, zscore: float = OUTLIER_ZSCORE
         .agg(F.sort_array(F.collect_set("condition_type")).alias("open_gaps"))
     )
     return (
-        outliers.join(ranks, "ed_visits_12mo")
+        outliers.join(F.broadcast(ranks), "ed_visits_12mo")
         .join(open_gaps, "patient_id", "left")
         .select(*outliers.columns, "ed_rank", F.coalesce("open_gaps", F.array()).alias("open_gaps"))
     )

@@ -56,7 +56,8 @@ def gap_by_cohort(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_RUN
 ) -> DataFrame:
     """Which areas have the worst gap rates, and whether gaps go with emergency visits."""
-    return gap_review.gap_by_cohort(_gap_facts(spark, data_dir, settings))
+    summary = gap_review.gap_by_cohort(_gap_facts(spark, data_dir, settings))
+    return summary.orderBy(F.desc("gap_rate_pct"))
 
 
 def gap_by_utilization_tier(

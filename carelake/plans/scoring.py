@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.jobs import predictions, training
 from carelake.ml import metrics, split
 from carelake.ml.backtest import backtest
-from carelake.ml.classifier import as_published_scores, cross_validate
+from carelake.ml.classifier import (
+    DEFAULT_BOOSTING,
+    BoostingParams,
+    as_published_scores,
+    cross_validate,
+)
 from carelake.ml.features import LABEL, FeatureEncoder, training_rows
 from carelake.operators.gaps import GAP_KEY
 from carelake.operators.history import SNAPSHOT_KEY
@@ -28,10 +33,12 @@ def _judged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.scored_outcomes(_labelled(spark, data_dir), scores)
 
 
-def _train(lake: Lake, data_dir: str, settings: RunSettings) -> training.TrainingRun:
+def _train(
+    lake: Lake, data_dir: str, settings: RunSettings, params: BoostingParams
+) -> training.TrainingRun:
     labelled = training.read_training_rows(lake.spark, table_path(data_dir, "gap_outcomes"))
     with lake.transaction() as transaction:
-        return training.train_and_score(transaction, labelled, settings)
+        return training.train_and_score(transaction, labelled, settings, params)
 
 
 def encode_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,30 +54,42 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_score_gap_model(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_RUN
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULT_RUN,
+    params: BoostingParams = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Every labelled gap's chance of closing, from a newly trained classifier."""
-    return _train(scratch_lake(spark), data_dir, settings).scores
+    return _train(scratch_lake(spark), data_dir, settings, params).scores
 
 
 def gap_model_holdout_metrics(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_RUN
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULT_RUN,
+    params: BoostingParams = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """How well a newly trained classifier does on the held-out fifth."""
-    return _train(scratch_lake(spark), data_dir, settings).metrics
+    return _train(scratch_lake(spark), data_dir, settings, params).metrics
 
 
-def gap_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_model_cross_validation(
+    spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_BOOSTING
+) -> DataFrame:
     """The classifier's ROC-AUC in five-fold cross-validation."""
-    return cross_validate(split.stratified_split(_labelled(spark, data_dir), GAP_KEY), GAP_KEY)
+    folded = split.stratified_split(_labelled(spark, data_dir), GAP_KEY, seed=params.seed)
+    return cross_validate(folded, GAP_KEY, params)
 
 
 def score_current_gaps(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_RUN
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULT_RUN,
+    params: BoostingParams = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Today's confirmed gaps, scored by a classifier that was saved and loaded again."""
     lake = scratch_lake(spark, data_dir)
-    _train(lake, data_dir, settings)
+    _train(lake, data_dir, settings, params)
     saved = lake.location(training.classifier_name(settings.as_of))
     models = models_over(spark, data_dir, settings)
     with lake.transaction() as transaction:
@@ -80,11 +99,14 @@ def score_current_gaps(
 
 
 def gap_model_backtest(
-    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_RUN
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULT_RUN,
+    params: BoostingParams = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """The last three months' gaps, scored by a classifier trained on the months before."""
     test_from = shift_months(settings.as_of.replace(day=1), -BACKTEST_MONTHS)
-    predicted = backtest(point_in_time_features(spark, data_dir, settings), test_from)
+    predicted = backtest(point_in_time_features(spark, data_dir, settings), test_from, params)
     scores = as_published_scores(predicted, settings.run_time)
     return scores.select(*SNAPSHOT_KEY, LABEL, "gap_risk_score", "high_risk_flag")
 

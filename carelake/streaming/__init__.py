@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep lake tables current as files land.
 
-They apply the batch operators, and their tables end up the same for any batching, arrival order
-or restart. None uses a watermark, because clinical records arrive months late and must count.
+Each job returns a writer that only needs a trigger and ``start()``. The jobs apply the batch
+operators, and their tables end up the same for any batching, arrival order or restart. None uses a
+watermark, because clinical records arrive months late and must count.
 """

@@ -4,10 +4,8 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from carelake.jobs.layout import CHRONIC_CODES, SCORES
-from carelake.jobs.warehouse import stored_models
 from carelake.settings import RunSettings
 from carelake.sources.lake import Lake
 from carelake.streaming import clinical, events, scores
@@ -15,11 +13,10 @@ from carelake.streaming.runner import read_landing
 
 
 class Stream(NamedTuple):
-    """A streaming ``job``, the input whose files it reads, and its other arguments by name."""
+    """A streaming ``job`` and the input (``source``) whose files it reads."""
 
-    job: Callable[..., StreamingQuery]
+    job: Callable[[DataFrame, Lake, RunSettings], DataStreamWriter]
     source: str
-    needs: tuple[str, ...] = ()
     file_format: str = "parquet"
 
     def start(
@@ -30,27 +27,25 @@ class Stream(NamedTuple):
         interval: str | None = None,
         files_per_batch: int | None = None,
     ) -> StreamingQuery:
+        """Poll ``landing`` every ``interval``, or else work off what is there and stop."""
         rows = read_landing(lake.spark, landing, self.source, self.file_format, files_per_batch)
-        arguments = {name: _argument(name, lake, settings) for name in self.needs}
-        return self.job(rows, lake=lake, interval=interval, **arguments)
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return self.job(rows, lake, settings).trigger(**trigger).start()
 
 
-def _argument(name: str, lake: Lake, settings: RunSettings) -> DataFrame | RunSettings:
-    if name == "settings":
-        return settings
-    if name == "gaps":
-        return stored_models(lake, settings).care_gaps
-    return lake.read({"chronic_codes": CHRONIC_CODES, "stored_scores": SCORES}[name])
+def _undated(job: Callable[[DataFrame, Lake], DataStreamWriter]) -> Callable:
+    """Adapt a job whose results do not depend on the run's settings."""
+    return lambda rows, lake, _settings: job(rows, lake)
 
 
 STREAMS = {
-    "bundles": Stream(clinical.ingest_bundles, "fhir_bundles"),
-    "patients": Stream(clinical.latest_patients, "raw_patients", ("settings",)),
-    "diagnoses": Stream(clinical.deduplicated_diagnoses, "raw_conditions", ("chronic_codes",)),
-    "gap-status": Stream(clinical.care_gap_status, "raw_observations", ("gaps", "settings")),
-    "readmissions": Stream(clinical.readmission_monitor, "raw_encounters", ("settings",)),
-    "scores": Stream(scores.merge_predictions, "prediction_drops", ("stored_scores",), "csv"),
-    "events": Stream(events.track_events, "product_events"),
-    "hourly-usage": Stream(events.hourly_counts, "product_events"),
-    "followups": Stream(events.retrieval_followups, "product_events"),
+    "bundles": Stream(_undated(clinical.ingest_bundles), "fhir_bundles"),
+    "patients": Stream(clinical.latest_patients, "raw_patients"),
+    "diagnoses": Stream(_undated(clinical.deduplicated_diagnoses), "raw_conditions"),
+    "gap-status": Stream(clinical.care_gap_status, "raw_observations"),
+    "readmissions": Stream(clinical.readmission_monitor, "raw_encounters"),
+    "scores": Stream(_undated(scores.merge_predictions), "prediction_drops", "csv"),
+    "events": Stream(_undated(events.track_events), "product_events"),
+    "hourly-usage": Stream(_undated(events.hourly_counts), "product_events"),
+    "followups": Stream(_undated(events.retrieval_followups), "product_events"),
 }

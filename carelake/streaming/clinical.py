@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from carelake.jobs.ingest import append_to_raw_tables
+from carelake.jobs.layout import CHRONIC_CODES
+from carelake.jobs.warehouse import stored_models
 from carelake.operators import staging
 from carelake.operators.diagnoses import DIAGNOSIS_KEY, dedup_conditions
 from carelake.operators.gaps import GAP_KEY, gap_status, qualifying_observations
@@ -12,7 +14,7 @@ from carelake.operators.skew import Lookup
 from carelake.operators.stays import readmission_counts, recent_stays
 from carelake.settings import RunSettings, utc_now
 from carelake.sources.lake import Lake, Transaction
-from carelake.streaming.runner import keep_current, start_stream
+from carelake.streaming.runner import into_lake, keep_current
 
 CURRENT_PATIENTS = "live/patients"
 CURRENT_DIAGNOSES = "live/diagnoses"
@@ -22,39 +24,31 @@ READMISSIONS = "live/readmissions"
 STAY_HISTORY = "live/stay_history"
 
 
-def ingest_bundles(bundles: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def ingest_bundles(bundles: DataFrame, lake: Lake) -> DataStreamWriter:
     """Append pushed bundles to the five raw tables, stamped with the time of the write (UTC)."""
 
     def append(transaction: Transaction, batch: DataFrame) -> None:
         append_to_raw_tables(transaction, batch, utc_now())
 
-    return start_stream(bundles, lake, "raw/bundles", append, interval=interval)
+    return into_lake(bundles, lake, "raw/bundles", append)
 
 
-def latest_patients(
-    raw_patients: DataFrame, lake: Lake, settings: RunSettings, interval: str | None = None
-) -> StreamingQuery:
+def latest_patients(raw_patients: DataFrame, lake: Lake, settings: RunSettings) -> DataStreamWriter:
     """Keep each patient's latest record. The state is one row per patient."""
     latest = staging.latest_patients(raw_patients, settings)
-    return keep_current(latest, lake, CURRENT_PATIENTS, ["patient_id"], interval)
+    return keep_current(latest, lake, CURRENT_PATIENTS, ["patient_id"])
 
 
-def deduplicated_diagnoses(
-    raw_conditions: DataFrame, chronic_codes: DataFrame, lake: Lake, interval: str | None = None
-) -> StreamingQuery:
+def deduplicated_diagnoses(raw_conditions: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep the best copy of each diagnosis, and count the copies. The state is one row for each."""
-    best = dedup_conditions(staging.stage_conditions(raw_conditions, chronic_codes))
-    return keep_current(best, lake, CURRENT_DIAGNOSES, list(DIAGNOSIS_KEY), interval)
+    best = dedup_conditions(staging.stage_conditions(raw_conditions, lake.read(CHRONIC_CODES)))
+    return keep_current(best, lake, CURRENT_DIAGNOSES, DIAGNOSIS_KEY)
 
 
 def care_gap_status(
-    raw_observations: DataFrame,
-    gaps: DataFrame,
-    lake: Lake,
-    settings: RunSettings,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Start every one of ``gaps`` as never measured, and close them as results arrive."""
+    raw_observations: DataFrame, lake: Lake, settings: RunSettings
+) -> DataStreamWriter:
+    """Start every gap of the lake's mart as never measured, and close it as results arrive."""
 
     def status(measured: DataFrame) -> DataFrame:
         last = F.col("last_relevant_obs_date")
@@ -63,8 +57,9 @@ def care_gap_status(
         )
 
     if not lake.has(GAP_STATUS):
+        gaps = stored_models(lake, settings).care_gaps.select(*GAP_KEY)
         with lake.transaction() as transaction:
-            unmeasured = transaction.replace(TRACKED_GAPS, gaps.select(*GAP_KEY)).withColumns(
+            unmeasured = transaction.replace(TRACKED_GAPS, gaps).withColumns(
                 {
                     "last_relevant_obs_date": F.lit(None).cast("timestamp_ntz"),
                     "n_qualifying_rows": F.lit(0).cast("bigint"),
@@ -84,12 +79,12 @@ def care_gap_status(
             F.count("*").alias("n_qualifying_rows"),
         )
     )
-    return start_stream(measured, lake, GAP_STATUS, upsert_status, "update", interval)
+    return into_lake(measured, lake, GAP_STATUS, upsert_status).outputMode("update")
 
 
 def readmission_monitor(
-    raw_encounters: DataFrame, lake: Lake, settings: RunSettings, interval: str | None = None
-) -> StreamingQuery:
+    raw_encounters: DataFrame, lake: Lake, settings: RunSettings
+) -> DataStreamWriter:
     """Keep each patient's readmission figures right although stays arrive in any order.
 
     A late stay can fall between any two known ones, so all of them are needed. They are kept in a
@@ -104,4 +99,4 @@ def readmission_monitor(
         transaction.upsert(READMISSIONS, counts, ["patient_id"])
 
     stays = recent_stays(staging.stage_encounters(raw_encounters, settings))
-    return start_stream(stays, lake, READMISSIONS, recount, interval=interval)
+    return into_lake(stays, lake, READMISSIONS, recount)

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from carelake.functions.times import time_literal
 from carelake.jobs import tracking
@@ -13,7 +13,7 @@ from carelake.operators.events import CONSOLIDATED, RETRIEVED, unseen_events
 from carelake.operators.skew import Lookup
 from carelake.settings import utc_now
 from carelake.sources.lake import Lake, Transaction
-from carelake.streaming.runner import start_stream
+from carelake.streaming.runner import into_lake
 
 HOURLY_COUNTS = "live/event_counts_hourly"
 COUNTED_EVENTS = "live/counted_events"
@@ -21,16 +21,16 @@ FOLLOWUPS = "live/retrieval_followups"
 STEP_HISTORY = "live/record_step_history"
 
 
-def track_events(events: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def track_events(events: DataFrame, lake: Lake) -> DataStreamWriter:
     """Write each event id once, however late it repeats, to the tracked output or to quarantine."""
 
     def track(transaction: Transaction, batch: DataFrame) -> None:
         tracking.track_events(transaction, batch, utc_now())
 
-    return start_stream(events, lake, tracking.TRACKED_EVENTS, track, interval=interval)
+    return into_lake(events, lake, tracking.TRACKED_EVENTS, track)
 
 
-def hourly_counts(events: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def hourly_counts(events: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep the counts of timely and late events per hour, customer and name.
 
     A batch's new events are noted as counted and added to their hours in one commit.
@@ -47,12 +47,10 @@ def hourly_counts(events: DataFrame, lake: Lake, interval: str | None = None) ->
             counts = counts.unionByName(so_far).groupBy(*usage.HOURLY_KEY).agg(*totals)
         transaction.upsert(HOURLY_COUNTS, counts, usage.HOURLY_KEY)
 
-    return start_stream(events, lake, HOURLY_COUNTS, add, interval=interval)
+    return into_lake(events, lake, HOURLY_COUNTS, add)
 
 
-def retrieval_followups(
-    events: DataFrame, lake: Lake, interval: str | None = None
-) -> StreamingQuery:
+def retrieval_followups(events: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep each retrieval with its consolidation, or with nulls while it has none.
 
     A stream-stream join could not revise a match when a better or late partner arrives. So the
@@ -76,4 +74,4 @@ def retrieval_followups(
         transaction.upsert(FOLLOWUPS, usage.retrieval_followups(affected), ["retrieval_event_id"])
 
     steps = usage.record_steps(events, [RETRIEVED, CONSOLIDATED])
-    return start_stream(steps, lake, FOLLOWUPS, rematch, interval=interval)
+    return into_lake(steps, lake, FOLLOWUPS, rematch)

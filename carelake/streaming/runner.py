@@ -1,16 +1,16 @@
 """Reading landing folders as streams, and applying each micro-batch to a lake exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from carelake.session import scratch_scope
 from carelake.sources.csv_files import READ_OPTIONS
 from carelake.sources.lake import Lake, Transaction
 from carelake.sources.schemas import SCHEMAS
 
-BatchAction = Callable[[Transaction, DataFrame], object]
+BatchAction = Callable[[Transaction, DataFrame], None]
 
 
 def read_landing(
@@ -29,15 +29,8 @@ def read_landing(
     return reader.load(folder)
 
 
-def start_stream(
-    rows: DataFrame,
-    lake: Lake,
-    name: str,
-    apply_batch: BatchAction,
-    output_mode: str = "append",
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Start a stream that polls every ``interval``, or else works off what is there and stops.
+def into_lake(rows: DataFrame, lake: Lake, name: str, apply_batch: BatchAction) -> DataStreamWriter:
+    """A writer that applies each batch of ``rows`` in one transaction, checkpointed as ``name``.
 
     The number of a batch is committed together with its writes. A batch that Spark offers again
     after a crash is recognized by that number and has no second effect.
@@ -45,7 +38,10 @@ def start_stream(
     marker = f"stream/{name}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= lake.marker(marker, -1):
+        applied = lake.marker(marker, -1)
+        if batch_id < applied:
+            raise RuntimeError(f"The checkpoint of {name} is behind the lake; it has been lost")
+        if batch_id == applied:
             # Stateful operators upstream still have to see the batch to bring their state along.
             batch.write.format("noop").mode("append").save()
             return
@@ -53,22 +49,16 @@ def start_stream(
             apply_batch(transaction, batch)
             transaction.mark(marker, batch_id)
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_once)
-        .option("checkpointLocation", f"{lake.root}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    checkpoint = f"{lake.root}/_streams/{name}"
+    return rows.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
 
 
 def keep_current(
-    aggregate: DataFrame, lake: Lake, table: str, keys: list[str], interval: str | None = None
-) -> StreamingQuery:
-    """Upsert into ``table`` the rows of a streaming aggregate that each batch changes."""
+    aggregate: DataFrame, lake: Lake, table: str, keys: Sequence[str]
+) -> DataStreamWriter:
+    """A writer that upserts into ``table`` the rows of an aggregate that each batch changes."""
 
     def upsert_changes(transaction: Transaction, changes: DataFrame) -> None:
         transaction.upsert(table, changes, keys)
 
-    return start_stream(aggregate, lake, table, upsert_changes, "update", interval)
+    return into_lake(aggregate, lake, table, upsert_changes).outputMode("update")

@@ -2,28 +2,27 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
+from carelake.jobs.layout import SCORES
 from carelake.operators.gaps import GAP_KEY
 from carelake.operators.scores import invalid_predictions, newest_scores, valid_predictions
 from carelake.session import materialize
 from carelake.sources.lake import Lake, Transaction
-from carelake.streaming.runner import start_stream
+from carelake.streaming.runner import into_lake
 
 LIVE_SCORES = "live/gap_scores"
 REJECTED_DROPS = "quarantine/prediction_drops"
 
 
-def merge_predictions(
-    drops: DataFrame, stored_scores: DataFrame, lake: Lake, interval: str | None = None
-) -> StreamingQuery:
-    """Merge predictions into a table that starts from ``stored_scores``; the latest run wins.
+def merge_predictions(drops: DataFrame, lake: Lake) -> DataStreamWriter:
+    """Merge predictions into a table that starts from the lake's scores; the latest run wins.
 
     The table remembers each score's ``run_date``, so a late file never overwrites a newer day.
     """
     if not lake.has(LIVE_SCORES):
         with lake.transaction() as transaction:
-            undated = stored_scores.withColumn("run_date", F.lit(None).cast("date"))
+            undated = lake.read(SCORES).withColumn("run_date", F.lit(None).cast("date"))
             transaction.replace(LIVE_SCORES, undated)
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
@@ -32,4 +31,4 @@ def merge_predictions(
         rivals = transaction.read(LIVE_SCORES).join(arrivals, GAP_KEY, "left_semi")
         transaction.upsert(LIVE_SCORES, newest_scores(rivals.unionByName(arrivals)), GAP_KEY)
 
-    return start_stream(drops, lake, LIVE_SCORES, merge, interval=interval)
+    return into_lake(drops, lake, LIVE_SCORES, merge)

@@ -15,6 +15,7 @@ from carelake.ml.classifier import BoostingParams, GapClassifier, cross_validate
 from carelake.ml.features import LABEL, NUMERIC_FEATURES, training_rows
 from carelake.ml.split import stratified_split
 from carelake.operators.gaps import GAP_KEY
+from carelake.plans.catalog import QUERIES
 from carelake.plans.sql_text import statement
 from carelake.sources.lake import Lake
 from carelake.sources.tables import read_table
@@ -132,3 +133,13 @@ def test_a_backtest_never_sees_the_outcomes_of_the_months_it_scores(labelled):
     scored = records(backtest(months.union(month("2025-07-01", flipped)), RUN.as_of, TINY))
     assert len(scored) == labelled.count()
     assert pairwise_auc(scored, "score") < 0.25
+
+
+def test_the_backtest_query_scores_every_gap_of_the_last_three_labelled_months(spark, tables):
+    scores = QUERIES["gap_model_backtest"](spark, tables, params=TINY)
+    expected = f"""
+        SELECT snapshot_date, patient_id, condition_type, {LABEL}
+        FROM ({statement("gap_closure_labels")}) WHERE snapshot_date >= '2025-04-01'
+    """
+    scored = scores.where(F.col("gap_risk_score").between(0, 1))
+    assert_same_rows(scored.drop("gap_risk_score", "high_risk_flag"), sql_records(tables, expected))

@@ -44,12 +44,14 @@ def test_from_json_files_to_a_checked_mart_under_own_day_limits(spark, tmp_path)
     root = tmp_path / "lake"
 
     assert main(["init", "--lake", str(root)]) == 0
+    assert main(["load-codes", "--lake", str(root)]) == 0
     sources = ["--bundles", str(tmp_path / "in"), "--patient-ids", str(tmp_path / "ids.csv")]
     assert run(root, "ingest", *sources, "--bundle-format", "json") == 0
     assert run(root, "build", "--prefix", "from_cli", "--gap-days", "diabetes=180") == 0
     assert run(root, "check") == 0
     (gap,) = Lake(spark, root).read("analytics/care_gaps").collect()
     assert (gap.patient_id, gap.days_since_gap_obs, gap.gap_flag) == ("p1", 200, True)
+    assert gap.n_chronic_conditions == 1
 
 
 def test_failed_checks_give_a_failing_exit_status(loaded_lake):

@@ -135,7 +135,8 @@ def test_a_json_export_replaces_the_one_before(spark, lake, bundles):
             ingest(transaction, wanted, RUN.run_time, output="json")
     exported = read_json_export(spark, lake.location(JSON_EXPORT))
     assert [row.resource_type for row in exported.collect()] == ["Patient"]
-    assert all("/resource_type=Patient/" in path for path in exported.inputFiles())
+    patients = spark.read.json(f"{lake.location(JSON_EXPORT)}/resource_type=Patient")
+    assert records(patients) == [{"id": "p0", "resourceType": "Patient"}]
     assert sizes(lake) == [0] * 5
 
 
