@@ -16,12 +16,6 @@ def write_gap_snapshots(
     transaction: Transaction, models: ClinicalModels, dates: Sequence[date]
 ) -> DataFrame:
     """Replace the snapshots of ``dates``, and no others, in the history table; return the table."""
-    snapshots = gap_snapshots(
-        models.stage_patients,
-        models.stage_conditions,
-        models.stage_observations,
-        dates,
-        models.settings,
-    )
+    snapshots = gap_snapshots(models.gap_timeline(sorted(set(dates))))
     transaction.replace_partitions(GAP_HISTORY, snapshots, "snapshot_date", dates)
     return transaction.read(GAP_HISTORY)

@@ -1,11 +1,13 @@
 """The clinical models and what each of them is built from."""
 
+from collections.abc import Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators import cohorts, diagnoses, gaps, spine, staging, utilization
+from carelake.operators import cohorts, diagnoses, gaps, history, spine, staging, utilization
 from carelake.session import materialize
 from carelake.settings import RunSettings
 from carelake.sources.tables import TableReader
@@ -99,3 +101,22 @@ class ClinicalModels:
     @cached_property
     def population_health(self) -> DataFrame:
         return cohorts.population_health(self.care_gaps, self.utilization_mart)
+
+    def gap_timeline(self, dates: Sequence[date]) -> DataFrame:
+        return self._timeline(self.stage_patients, dates)
+
+    def point_in_time_features(self, dates: Sequence[date]) -> DataFrame:
+        patients = history.patient_histories(
+            self.stage_patients,
+            self.stage_conditions,
+            self.stage_encounters,
+            self.stage_medications,
+            dates,
+            self.settings,
+        )
+        return history.point_in_time_features(self._timeline(patients, dates))
+
+    def _timeline(self, patients: DataFrame, dates: Sequence[date]) -> DataFrame:
+        return history.gap_timeline(
+            patients, self.stage_conditions, self.stage_observations, dates, self.settings
+        )

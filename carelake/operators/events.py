@@ -104,14 +104,11 @@ def _with_keys(properties: Column, fields: Column, added: Mapping[str, str]) ->
 
     The sender's own text is kept, and rebuilt only if it already has one of the keys.
     """
-    keys = F.map_keys(fields)
-    without_added = F.to_json(
-        F.map_filter(
-            F.from_json(properties, "map<string,variant>"), lambda key, _: ~key.isin(*added)
-        )
-    )
-    own = F.when(F.arrays_overlap(keys, F.lit(list(added))), without_added).otherwise(properties)
-    has_own_keys = F.array_size(F.array_except(keys, F.lit(list(added)))) > 0
+    clashes = sum(F.map_contains_key(fields, key).cast("int") for key in added)
+    typed_fields = F.from_json(properties, "map<string,variant>")
+    without_added = F.to_json(F.map_filter(typed_fields, lambda key, _: ~key.isin(*added)))
+    own = F.when(clashes > 0, without_added).otherwise(properties)
+    has_own_keys = F.size(fields) > clashes
     added_json = json.dumps(added, separators=(",", ":"))
     spliced = F.concat(F.lit(added_json[:-1] + ","), F.substr(own, F.instr(own, "{") + 1))
     return F.when(has_own_keys, spliced).otherwise(added_json)

@@ -1,10 +1,10 @@
 """The gap mart as it stood on past dates, and the labels and features that follow from it.
 
-Facts are never copied per snapshot. Each fact table is aggregated once, with one column per
-snapshot date, and only the per-patient results are spread out into rows.
+Facts are never copied per snapshot. Each fact table is aggregated once into arrays with one value
+per snapshot date, and the arrays are spread out into rows only after the last join.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,16 +26,32 @@ from carelake.vocabulary import EMERGENCY, INPATIENT
 SNAPSHOT_KEY = ["snapshot_date", *GAP_KEY]
 CLOSURE_HORIZON = timedelta(days=30)
 
+# Named figures, each given as its expression for one snapshot date.
+DatedFigures = Mapping[str, Callable[[date], Column]]
+
 
 def month_starts(as_of: date, months_back: int = 12) -> list[date]:
     """The first day of the month of ``as_of`` and of the ``months_back`` months before it."""
     return [shift_months(as_of.replace(day=1), -back) for back in range(months_back, -1, -1)]
 
 
-def _gap_timeline(
-    patients: DataFrame, conditions: DataFrame, observations: DataFrame, dates: Sequence[date]
+def labelled_dates(dates: Sequence[date], as_of: date) -> list[date]:
+    """The snapshot dates whose outcome is known, because the horizon after them has passed."""
+    return [snapshot for snapshot in dates if snapshot + CLOSURE_HORIZON <= as_of]
+
+
+def gap_timeline(
+    patients: DataFrame,
+    conditions: DataFrame,
+    observations: DataFrame,
+    dates: Sequence[date],
+    settings: RunSettings,
 ) -> DataFrame:
-    """Per snapshot and gap: the date ``last_measured`` up to it and ``next_measured`` after it."""
+    """Every gap on each of ``dates``: the input of the snapshots, trend, labels and features.
+
+    A row has the gap's status from what had happened by its ``snapshot_date``, the date on which
+    it was ``next_measured``, the snapshot's ``place`` in ``dates`` and all columns of ``patients``.
+    """
     onset = F.coalesce("onset_datetime", time_literal(datetime.min)).cast("date")
     eligible = qualifying_conditions(conditions).groupBy(*GAP_KEY).agg(F.min(onset).alias("since"))
 
@@ -50,39 +66,32 @@ def _gap_timeline(
     )
     return (
         eligible.join(measured, GAP_KEY, "left")
-        .join(patients, "patient_id", "left_semi")
+        .join(patients, "patient_id")
         .select("*", F.posexplode(F.lit(list(dates))).alias("place", "snapshot_date"))
         .where(F.col("since") <= F.col("snapshot_date"))
         .select(
-            *SNAPSHOT_KEY,
-            F.get("last", "place").alias("last_measured"),
+            *patients.columns,
+            "condition_type",
+            "snapshot_date",
+            "place",
+            *gap_status(F.get("last", "place"), F.col("snapshot_date"), settings),
             F.get("next", "place").alias("next_measured"),
         )
     )
 
 
-def gap_snapshots(
-    patients: DataFrame,
-    conditions: DataFrame,
-    observations: DataFrame,
-    dates: Sequence[date],
-    settings: RunSettings,
-) -> DataFrame:
-    """The status of every gap on each of ``dates``, from what had happened by then."""
-    return _gap_timeline(patients, conditions, observations, dates).select(
-        *SNAPSHOT_KEY, *gap_status(F.col("last_measured"), F.col("snapshot_date"), settings)
-    )
+def gap_snapshots(timeline: DataFrame) -> DataFrame:
+    return timeline.select(*SNAPSHOT_KEY, "days_since_gap_obs", "gap_flag", "risk_tier")
 
 
-def closure_trend(snapshots: DataFrame, patients: DataFrame, first_date: date) -> DataFrame:
-    """How many gaps open, persist and close from each monthly snapshot to the next."""
-    history = Window.partitionBy(*GAP_KEY).orderBy("snapshot_date")
+def closure_trend(timeline: DataFrame) -> DataFrame:
+    """How many gaps open, persist and close from each snapshot to the next, by type and area."""
+    history = Window.partitionBy(*GAP_KEY).orderBy("place")
     is_open, was_open = F.col("gap_flag"), F.col("was_open")
     closed, persisting = F.col("n_closed"), F.col("n_persisting")
     return (
-        snapshots.withColumn("was_open", F.lag("gap_flag", 1, False).over(history))
-        .where(F.col("snapshot_date") > first_date)
-        .join(patients.select("patient_id", AREA), "patient_id")
+        timeline.withColumn("was_open", F.lag("gap_flag", 1, False).over(history))
+        .where(F.col("place") > 0)
         .groupBy("snapshot_date", "condition_type", AREA)
         .agg(
             F.count("*").alias("n_eligible"),
@@ -91,41 +100,23 @@ def closure_trend(snapshots: DataFrame, patients: DataFrame, first_date: date) -
             F.count_if(is_open & was_open).alias("n_persisting"),
             F.count_if(~is_open & was_open).alias("n_closed"),
         )
-        .withColumns(
-            {
-                "gap_rate": F.col("n_open") / F.col("n_eligible"),
-                "closure_rate": F.try_divide(closed, closed + persisting),
-            }
-        )
+        .withColumn("gap_rate", F.col("n_open") / F.col("n_eligible"))
+        .withColumn("closure_rate", F.try_divide(closed, closed + persisting))
     )
 
 
-def labelled_dates(dates: Sequence[date], as_of: date) -> list[date]:
-    """The snapshot dates whose outcome is known, because the horizon after them has passed."""
-    return [snapshot for snapshot in dates if snapshot + CLOSURE_HORIZON <= as_of]
+def _with_outcome(timeline: DataFrame) -> DataFrame:
+    following = F.col("next_measured")
+    closed_on = F.when(F.datediff(following, "snapshot_date") <= CLOSURE_HORIZON.days, following)
+    return timeline.where(is_confirmed()).withColumns(
+        {"closed_on": closed_on, "gap_closed_30d": closed_on.isNotNull().cast("int")}
+    )
 
 
-def closure_labels(
-    patients: DataFrame,
-    conditions: DataFrame,
-    observations: DataFrame,
-    dates: Sequence[date],
-    settings: RunSettings,
-) -> DataFrame:
-    """For each confirmed gap on each of ``dates``, whether a result came within 30 days."""
-    snapshot, following = F.col("snapshot_date"), F.col("next_measured")
-    waited, is_open, _ = gap_status(F.col("last_measured"), snapshot, settings)
-    closed_on = F.when(F.datediff(following, snapshot) <= CLOSURE_HORIZON.days, following)
-    return (
-        _gap_timeline(patients, conditions, observations, dates)
-        .select(
-            *SNAPSHOT_KEY,
-            waited,
-            is_open,
-            closed_on.alias("closed_on"),
-            closed_on.isNotNull().cast("int").alias("gap_closed_30d"),
-        )
-        .where(is_confirmed())
+def closure_labels(timeline: DataFrame) -> DataFrame:
+    """For each confirmed gap of each snapshot, whether a result came within 30 days."""
+    return _with_outcome(timeline).select(
+        *SNAPSHOT_KEY, "days_since_gap_obs", "gap_flag", "closed_on", "gap_closed_30d"
     )
 
 
@@ -133,13 +124,13 @@ def _series(
     rows: DataFrame,
     item: str,
     dates: Sequence[date],
-    distinct: dict[str, Callable[[date], Column]],
-    maxima: dict[str, Callable[[date], Column]] | None = None,
+    distinct: DatedFigures,
+    maxima: DatedFigures | None = None,
 ) -> DataFrame:
     """``summarize`` per patient, with each figure as an array that has one value per date."""
     maxima = maxima or {}
 
-    def per_date(figures: dict[str, Callable[[date], Column]]) -> dict[str, Column]:
+    def per_date(figures: DatedFigures) -> dict[str, Column]:
         return {
             f"{name}_{place}": figure(snapshot)
             for name, figure in figures.items()
@@ -155,8 +146,7 @@ def _series(
     )
 
 
-def point_in_time_features(
-    labels: DataFrame,
+def patient_histories(
     patients: DataFrame,
     conditions: DataFrame,
     encounters: DataFrame,
@@ -164,19 +154,18 @@ def point_in_time_features(
     dates: Sequence[date],
     settings: RunSettings,
 ) -> DataFrame:
-    """The classifier's features for each labelled gap, from facts up to its snapshot only."""
-    visited, kind = F.col("encounter_date"), F.col("class_code")
+    """``patients`` with arrays of their figures on each of ``dates``, from facts up to that day."""
+    visited, kind, dated = F.col("encounter_date"), F.col("class_code"), F.col("dated")
 
     def known_by(snapshot: date) -> Column:
-        return F.col("dated").isNull() | (F.col("dated") <= snapshot)
+        return dated.isNull() | (dated <= snapshot)
 
     def in_lookback(snapshot: date) -> Column:
         return visited.between(shift_months(snapshot, -settings.lookback_months), snapshot)
 
+    onset_day = F.col("onset_datetime").cast("date")
     chronic = _series(
-        conditions.where("is_chronic_condition").withColumn(
-            "dated", F.col("onset_datetime").cast("date")
-        ),
+        conditions.where("is_chronic_condition").withColumn("dated", onset_day),
         "condition_id",
         dates,
         {"n_chronic_conditions": known_by},
@@ -203,32 +192,29 @@ def point_in_time_features(
         {"n_unique_providers_12mo": in_lookback},
         {"last_visit": lambda snapshot: F.when(visited <= snapshot, visited)},
     )
+    for series in (chronic, prescriptions, hospital_use, contacts):
+        patients = patients.join(series, "patient_id", "left")
+    return patients
 
-    place = F.array_position(F.lit(list(dates)), F.col("snapshot_date")).cast("int") - 1
 
-    def count_then(name: str) -> Column:
-        return F.zeroifnull(F.get(name, place)).cast("int").alias(name)
+def point_in_time_features(timeline: DataFrame) -> DataFrame:
+    """The classifier's features and label, from a timeline built on ``patient_histories``."""
 
-    return (
-        labels.join(patients.select("patient_id", "birth_date", "gender", AREA), "patient_id")
-        .join(chronic, "patient_id", "left")
-        .join(prescriptions, "patient_id", "left")
-        .join(hospital_use, "patient_id", "left")
-        .join(contacts, "patient_id", "left")
-        .select(
-            *SNAPSHOT_KEY,
-            (F.year("snapshot_date") - F.year("birth_date")).alias("age"),
-            count_then("n_chronic_conditions"),
-            count_then("n_ed_visits_12mo"),
-            count_then("n_ip_visits_12mo"),
-            days_since(F.get("last_visit", place), F.col("snapshot_date")).alias(
-                "days_since_last_encounter"
-            ),
-            "days_since_gap_obs",
-            count_then("n_active_medications"),
-            count_then("n_unique_providers_12mo"),
-            "gender",
-            AREA,
-            "gap_closed_30d",
-        )
+    def count_then(name: str) -> Column:
+        return F.zeroifnull(F.get(name, "place")).cast("int").alias(name)
+
+    since_visit = days_since(F.get("last_visit", "place"), F.col("snapshot_date"))
+    return _with_outcome(timeline).select(
+        *SNAPSHOT_KEY,
+        (F.year("snapshot_date") - F.year("birth_date")).alias("age"),
+        count_then("n_chronic_conditions"),
+        count_then("n_ed_visits_12mo"),
+        count_then("n_ip_visits_12mo"),
+        since_visit.alias("days_since_last_encounter"),
+        "days_since_gap_obs",
+        count_then("n_active_medications"),
+        count_then("n_unique_providers_12mo"),
+        "gender",
+        AREA,
+        "gap_closed_30d",
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelake.functions.ratios import WIDE_INTEGER
 from carelake.functions.times import newest_first, read_date, read_time
 from carelake.operators.keyed import best_per_key, evaluate_once, summarize
-from carelake.operators.skew import heavy_hitters
+from carelake.operators.skew import Lookup, heavy_hitters
 from carelake.operators.staging import rejected_rows
 from carelake.sources.schemas import ENCOUNTERS, RawTable
 
@@ -46,22 +46,23 @@ def time_text_audit(raw: DataFrame, table: RawTable, as_of: date) -> DataFrame:
 def duplicate_ids(raw: DataFrame, table: RawTable) -> DataFrame:
     """Resource ids that occur more than once, and whether their copies differ.
 
+    Most ids are unique, so a plain count finds the repeated ones before their rows are compared.
     Contents are compared by a 256-bit digest, which keeps the JSON out of the shuffle.
     """
+    copies = raw.select(
+        F.col(table.id_column).alias("resource_id"),
+        "_ingested_at",
+        F.unhex(F.sha2("_raw", 256)).alias("content"),
+    ).where(F.col("resource_id").isNotNull())
+    repeated = copies.groupBy("resource_id").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
     return (
-        raw.select(
-            F.col(table.id_column).alias("resource_id"),
-            "_ingested_at",
-            F.unhex(F.sha2("_raw", 256)).alias("content"),
-        )
-        .where(F.col("resource_id").isNotNull())
-        .groupBy("resource_id")
+        Lookup(repeated, ["resource_id"])
+        .join(copies)
+        .groupBy("resource_id", "n_rows")
         .agg(
-            F.count("*").alias("n_rows"),
             F.count_distinct("_ingested_at").alias("n_loads"),
             F.count_distinct("content").alias("n_contents"),
         )
-        .where("n_rows > 1")
         .withColumn("is_revised", F.col("n_contents") > 1)
     )
 

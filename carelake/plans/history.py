@@ -5,16 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.jobs.snapshots import write_gap_snapshots
-from carelake.models import ClinicalModels
 from carelake.operators import history
 from carelake.plans.context import DEFAULT_RUN, models_over, scratch_lake
 from carelake.settings import RunSettings
 
 
-def _gap_inputs(models: ClinicalModels) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return models.stage_patients, models.stage_conditions, models.stage_observations
-
-
 def _labelled_dates(settings: RunSettings) -> list[date]:
     return history.labelled_dates(history.month_starts(settings.as_of), settings.as_of)
 
@@ -33,9 +28,7 @@ def care_gap_closure_trend(
 ) -> DataFrame:
     """Gaps opened, closed and carried over, per month, condition and area."""
     models = models_over(spark, data_dir, settings)
-    dates = history.month_starts(settings.as_of)
-    snapshots = history.gap_snapshots(*_gap_inputs(models), dates, settings)
-    return history.closure_trend(snapshots, models.stage_patients, dates[0])
+    return history.closure_trend(models.gap_timeline(history.month_starts(settings.as_of)))
 
 
 def gap_closure_labels(
@@ -43,21 +36,11 @@ def gap_closure_labels(
 ) -> DataFrame:
     """Whether each gap of a past snapshot was closed within 30 days."""
     models = models_over(spark, data_dir, settings)
-    return history.closure_labels(*_gap_inputs(models), _labelled_dates(settings), settings)
+    return history.closure_labels(models.gap_timeline(_labelled_dates(settings)))
 
 
 def point_in_time_features(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_RUN
 ) -> DataFrame:
     """The classifier's features and label at each past snapshot, without looking ahead."""
-    models = models_over(spark, data_dir, settings)
-    dates = _labelled_dates(settings)
-    return history.point_in_time_features(
-        history.closure_labels(*_gap_inputs(models), dates, settings),
-        models.stage_patients,
-        models.stage_conditions,
-        models.stage_encounters,
-        models.stage_medications,
-        dates,
-        settings,
-    )
+    return models_over(spark, data_dir, settings).point_in_time_features(_labelled_dates(settings))

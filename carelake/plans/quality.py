@@ -11,6 +11,7 @@ from carelake.operators import raw_audit
 from carelake.operators.keyed import union_all
 from carelake.operators.quality import MART_CHECKS, STAGING_CHECKS
 from carelake.plans.context import DEFAULT_RUN, models_over, scratch_lake
+from carelake.session import map_concurrently
 from carelake.settings import RunSettings
 from carelake.sources.schemas import FACT_TABLES, RAW_TABLES, RawTable
 from carelake.sources.tables import read_table
@@ -26,7 +27,7 @@ def _per_table(
         findings = audit(read_table(spark, data_dir, table.name), table)
         return findings.select(F.lit(table.name).alias("table_name"), "*")
 
-    return union_all(map(labelled, tables))
+    return union_all(map_concurrently(spark, labelled, tables))
 
 
 def _check_staging(spark: SparkSession, data_dir: str, settings: RunSettings) -> CheckReport:

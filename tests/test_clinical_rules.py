@@ -160,8 +160,7 @@ def test_a_result_on_day_thirty_closes_a_gap_and_one_on_the_snapshot_day_is_past
         raw_conditions=[*map(diagnosis, taken), diagnosis("later_onset", onset="2025-03-02")],
         raw_observations=[hba1c(patient, day) for patient, day in taken.items()],
     )
-    staged = models.stage_patients, models.stage_conditions, models.stage_observations
-    labels = history.closure_labels(*staged, [date(2025, 3, 1)], RUN)
+    labels = history.closure_labels(models.gap_timeline([date(2025, 3, 1)]))
     assert column(labels, "patient_id", "gap_closed_30d") == {"day_30": 1, "day_31": 0}
 
 
