@@ -241,8 +241,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="carelake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action: Callable, *shared: argparse.ArgumentParser) -> Callable:
-        added = commands.add_parser(name, help=action.__doc__, parents=shared)
+    def command(name: str, action: Callable, *shared: argparse.ArgumentParser, **extra) -> Callable:
+        added = commands.add_parser(name, help=action.__doc__, parents=shared, **extra)
         added.set_defaults(action=action)
         return added.add_argument
 
@@ -296,8 +296,10 @@ def build_parser() -> argparse.ArgumentParser:
     option("--interval", help="such as '1 minute' (default: work off what is there, then stop)")
     option("--files-per-batch", type=int)
 
-    option = command("query", _query, run)
-    option("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    listing = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
+    verbatim = argparse.RawDescriptionHelpFormatter
+    option = command("query", _query, run, epilog=listing, formatter_class=verbatim)
+    option("name", choices=QUERIES, metavar="name", help="one of the queries below")
     option("--data", required=True, help="folder of <table>.parquet")
     option("--to", help="new folder for the result as Parquet (default: show the first rows)")
     return parser

@@ -14,7 +14,7 @@ _STRICT_OPTIONS = {
 
 # A "value" key and a number whose spelling a pass through floating point could change.
 _DECIMAL_VALUE = (
-    r'("value"\s*:\s*)(-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?|-0)(?=\s*[,}])'
+    r'"value"\s*:\s*(-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?|-0)(?=\s*[,}])'
 )
 _SHIELD = "carelake-decimal:"
 
@@ -48,7 +48,9 @@ def text_at(document: Column, path: str) -> Column:
     """The scalar at ``path`` of a variant, as text. Missing paths and wrong shapes give null."""
     text = F.try_variant_get(document, path, "string")
     is_string = F.schema_of_variant(F.try_variant_get(document, path, "variant")) == "STRING"
-    return F.when(~F.substring(text, 1, 1).isin("{", "[") | is_string, text)
+    is_scalar = ~F.substring(text, 1, 1).isin("{", "[") | is_string
+    # Unlike when(is_scalar, text), this lets Spark share one lookup between the test and the value.
+    return F.concat(text, F.when(is_scalar, ""))
 
 
 def elements_at(document: Column, path: str) -> Column:
@@ -66,7 +68,7 @@ def quote_decimals(text: Column, prefix: str = "") -> Column:
 
     In FHIR 7.40 and 7.4 are different results, but Spark's parsers respell the one as the other.
     """
-    return F.regexp_replace(text, _DECIMAL_VALUE, f'$1"{prefix}$2"')
+    return F.regexp_replace(text, _DECIMAL_VALUE, f'"value":"{prefix}$1"')
 
 
 def shield_decimals(text: Column) -> Column:

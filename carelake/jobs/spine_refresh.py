@@ -77,7 +77,8 @@ def refresh_spine(transaction: Transaction, settings: RunSettings) -> DataFrame:
     recomputed = _spine_over(transaction, settings, changes.matching)
     after = transaction.replace(SPINE.lake_name, untouched.unionByName(recomputed))
 
-    # The newest load is looked at again next time, in case more rows arrive with its stamp.
+    # The newest load is looked at again next time, in case more rows arrive with its stamp. A stamp
+    # from the future must not hide the loads that come before it.
     newest_load = touched.agg(F.max("loaded_at")).first()[0] or since
-    transaction.mark(PENDING_FROM, newest_load.isoformat())
+    transaction.mark(PENDING_FROM, min(newest_load, settings.run_time).isoformat())
     return changes.join(after, "left").fillna("kept", ["change"])

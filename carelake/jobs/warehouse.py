@@ -1,5 +1,6 @@
 """Building the warehouse: staging views, intermediate tables and marts."""
 
+import logging
 import re
 from collections.abc import Collection
 from typing import NamedTuple
@@ -15,6 +16,8 @@ from carelake.session import map_concurrently
 from carelake.settings import RunSettings
 from carelake.sources.lake import Lake, Transaction
 
+log = logging.getLogger(__name__)
+
 STAGING, INTERMEDIATE, ANALYTICS = LAYERS = ("staging", "intermediate", "analytics")
 DEFAULT_PREFIX = "carelake"
 
@@ -69,12 +72,20 @@ def _build_order(settings: RunSettings) -> list[tuple[Model, ...]]:
     return [*intermediate, (CARE_GAPS, UTILIZATION), (POPULATION_HEALTH,)]
 
 
+def _use_if_stored(models: ClinicalModels, source: Lake | Transaction, table: Model) -> None:
+    if not source.has(table.lake_name):
+        return
+    built_for, as_of = source.marker(table.as_of_marker), str(models.settings.as_of)
+    if built_for != as_of:
+        log.warning("The stored %s is as of %s, not %s", table.name, built_for, as_of)
+    models.use_stored(table.name, source.read(table.lake_name).drop("_built_at"))
+
+
 def stored_models(source: Lake | Transaction, settings: RunSettings) -> ClinicalModels:
     """The models of a lake: read from their tables where built, else derived from raw rows."""
     models = ClinicalModels(raw_reader(source), settings)
     for table in TABLES:
-        if source.has(table.lake_name):
-            models.use_stored(table.name, source.read(table.lake_name).drop("_built_at"))
+        _use_if_stored(models, source, table)
     return models
 
 
@@ -91,8 +102,7 @@ def build_tables(
                 rows = rows.withColumn("_built_at", time_literal(settings.run_time))
             transaction.replace(table.lake_name, rows)
             transaction.mark(table.as_of_marker, str(settings.as_of))
-        if transaction.has(table.lake_name):
-            models.use_stored(table.name, transaction.read(table.lake_name).drop("_built_at"))
+        _use_if_stored(models, transaction, table)
 
     for group in _build_order(settings):
         map_concurrently(transaction.spark, build, group)

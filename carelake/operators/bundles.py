@@ -59,6 +59,12 @@ def open_bundles(bundles: DataFrame, keep_spelling: bool = True) -> DataFrame:
     )
 
 
+def _resource_type(text: Column) -> Column:
+    """Nearly all senders write the type first, and then the text need not be parsed for it."""
+    leading = {name: text.startswith(f'{{"resourceType":"{name}"') for name in RESOURCE_TYPES}
+    return F.coalesce(first_label(leading), F.get_json_object(text, "$.resourceType"))
+
+
 def bundle_entries(bundles: DataFrame) -> DataFrame:
     """One row per entry of any type, and one without a resource for a bundle that has none."""
     return (
@@ -69,7 +75,7 @@ def bundle_entries(bundles: DataFrame) -> DataFrame:
             "outcome",
             F.posexplode_outer("resources").alias("entry_index", "text"),
         )
-        .select("*", F.json_tuple("text", "resourceType").alias("resource_type"))
+        .transform(evaluate_once, "resource_type", _resource_type(F.col("text")))
         .withColumn("resource_json", restore_decimals(F.col("text")))
         .drop("text")
     )

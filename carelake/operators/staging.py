@@ -81,6 +81,11 @@ def _load_time() -> Column:
     return read_time("_ingested_at").alias("_ingested_at")
 
 
+def age_years(settings: RunSettings) -> Column:
+    """The age that a patient reaches in the calendar year of the run."""
+    return settings.as_of.year - F.year("birth_date")
+
+
 def latest_patients(raw: DataFrame, settings: RunSettings) -> DataFrame:
     """Each patient's latest record, cleaned, with ``n_records``. Also runs on a stream."""
     first_character = F.substring("postal_code", 1, 1)
@@ -106,7 +111,7 @@ def latest_patients(raw: DataFrame, settings: RunSettings) -> DataFrame:
         "last_name",
         "first_name",
         "birth_date",
-        (settings.as_of.year - F.year("birth_date")).alias("age_years"),
+        age_years(settings).alias("age_years"),
         "gender",
         "postal_code",
         F.substring("postal_code", 1, 3).alias("zip3"),
@@ -120,7 +125,7 @@ def latest_patients(raw: DataFrame, settings: RunSettings) -> DataFrame:
 
 
 def stage_patients(raw: DataFrame, settings: RunSettings) -> DataFrame:
-    """One row per patient id, with the age reached this calendar year and the area class."""
+    """One row per patient id, with age and area class."""
     return latest_patients(raw, settings).drop("n_records")
 
 

@@ -75,9 +75,7 @@ class Lake:
             self._commit(before, transaction.state)
 
     def _entry(self, name: str) -> dict:
-        if not self.has(name):
-            raise LookupError(f"The lake at {self.root} has no table {name!r}")
-        return self._state["tables"][name]
+        return _find(self._current(), name, self.root)
 
     def _commit_file(self, version: int) -> str:
         return f"{self.root}/_commits/{version:012d}.json"
@@ -125,7 +123,7 @@ class Transaction:
         return name in self._tables
 
     def read(self, name: str) -> DataFrame:
-        return _read_entry(self.spark, self._tables[name])
+        return _read_entry(self.spark, _find(self.state, name, self.lake.root))
 
     def marker(self, name: str, default: Any = None) -> Any:
         return self.state["markers"].get(name, default)
@@ -193,6 +191,12 @@ class Transaction:
         return folder
 
 
+def _find(state: dict, name: str, root: str) -> dict:
+    if name not in state["tables"]:
+        raise LookupError(f"The lake at {root} has no table {name!r}")
+    return state["tables"][name]
+
+
 def _new_entry(schema: StructType, folders: list[str]) -> dict:
     return {"schema": schema.jsonValue(), "folders": folders, "upserts": []}
 

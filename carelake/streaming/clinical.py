@@ -1,5 +1,7 @@
 """Streams of clinical records."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -24,6 +26,17 @@ READMISSIONS = "live/readmissions"
 STAY_HISTORY = "live/stay_history"
 
 
+def _bring_to_date(
+    lake: Lake, table: str, settings: RunSettings, restate: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Restate ``table`` when a stream restarts on another as-of date, so that no dates mix."""
+    marker, as_of = f"as_of/{table}", str(settings.as_of)
+    with lake.transaction() as transaction:
+        if transaction.has(table) and transaction.marker(marker) != as_of:
+            transaction.replace(table, restate(transaction.read(table)))
+        transaction.mark(marker, as_of)
+
+
 def ingest_bundles(bundles: DataFrame, lake: Lake) -> DataStreamWriter:
     """Append pushed bundles to the five raw tables, stamped with the time of the write (UTC)."""
 
@@ -35,6 +48,8 @@ def ingest_bundles(bundles: DataFrame, lake: Lake) -> DataStreamWriter:
 
 def latest_patients(raw_patients: DataFrame, lake: Lake, settings: RunSettings) -> DataStreamWriter:
     """Keep each patient's latest record. The state is one row per patient."""
+    age = staging.age_years(settings)
+    _bring_to_date(lake, CURRENT_PATIENTS, settings, lambda rows: rows.withColumn("age_years", age))
     latest = staging.latest_patients(raw_patients, settings)
     return keep_current(latest, lake, CURRENT_PATIENTS, ["patient_id"])
 
@@ -56,6 +71,7 @@ def care_gap_status(
             *GAP_KEY, last, *gap_status(last, settings.as_of, settings), "n_qualifying_rows"
         )
 
+    _bring_to_date(lake, GAP_STATUS, settings, status)
     if not lake.has(GAP_STATUS):
         gaps = stored_models(lake, settings).care_gaps.select(*GAP_KEY)
         with lake.transaction() as transaction:
@@ -68,7 +84,7 @@ def care_gap_status(
             transaction.replace(GAP_STATUS, status(unmeasured))
 
     def upsert_status(transaction: Transaction, changes: DataFrame) -> None:
-        tracked = changes.join(transaction.read(TRACKED_GAPS), GAP_KEY, "left_semi")
+        tracked = Lookup(changes, GAP_KEY).join(transaction.read(TRACKED_GAPS))
         transaction.upsert(GAP_STATUS, status(tracked), GAP_KEY)
 
     measured = (
@@ -92,11 +108,15 @@ def readmission_monitor(
     only the patients that it touches.
     """
 
+    def counts(history: DataFrame) -> DataFrame:
+        return readmission_counts(history.where(F.col("period_start") >= settings.lookback_start))
+
     def recount(transaction: Transaction, batch: DataFrame) -> None:
         added = transaction.append(STAY_HISTORY, batch)
         touched = Lookup(added.select("patient_id").distinct(), ["patient_id"])
-        counts = readmission_counts(touched.matching(transaction.read(STAY_HISTORY)))
-        transaction.upsert(READMISSIONS, counts, ["patient_id"])
+        their_stays = touched.matching(transaction.read(STAY_HISTORY))
+        transaction.upsert(READMISSIONS, counts(their_stays), ["patient_id"])
 
+    _bring_to_date(lake, READMISSIONS, settings, lambda _: counts(lake.read(STAY_HISTORY)))
     stays = recent_stays(staging.stage_encounters(raw_encounters, settings))
     return into_lake(stays, lake, READMISSIONS, recount)

@@ -1,6 +1,7 @@
 """Each stream ends up with the batch result, through shuffled arrival, a restart and a crash."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from carelake.operators import bundles, staging, stays, usage
 from carelake.operators.events import CONSOLIDATED, RETRIEVED, validate_events
 from carelake.operators.flatten import flatten
 from carelake.operators.scores import invalid_predictions, newest_scores, valid_predictions
+from carelake.settings import RunSettings
 from carelake.sources.csv_files import WRITE_OPTIONS
 from carelake.sources.lake import Lake
 from carelake.sources.schemas import RAW_TABLES
@@ -89,6 +91,29 @@ def test_readmissions(lake, tables, tmp_path):
     assert_same_rows(lake.read(clinical.READMISSIONS), expected)
 
 
+@pytest.mark.parametrize(
+    "name, table, model, figure",
+    [
+        ("patients", clinical.CURRENT_PATIENTS, "stage_patients", "age_years"),
+        ("gap-status", clinical.GAP_STATUS, "care_gaps", "days_since_gap_obs"),
+        ("readmissions", clinical.READMISSIONS, "patient_utilization", "ip_30d_readmissions"),
+    ],
+)
+def test_a_restart_on_a_later_date_restates_the_table(
+    spark, loaded_lake, tables, tmp_path, name, table, model, figure
+):
+    stream, landing = STREAMS[name], str(tmp_path / "landing")
+    read_table(spark, tables, stream.source).write.parquet(landing)
+    later = RunSettings.for_date(date(2026, 1, 1))
+    for settings in (RUN, later):
+        stream.start(loaded_lake, landing, settings).awaitTermination()
+    restated, rebuilt = (
+        rows.select("patient_id", figure).where(F.col(figure) != 0)
+        for rows in (loaded_lake.read(table), stored_models(loaded_lake, later).get(model))
+    )
+    assert_same_rows(restated, rebuilt)
+
+
 def test_scores(loaded_lake, tables, tmp_path):
     drops = replay(loaded_lake, tables, "scores", tmp_path)
     candidates = valid_predictions(drops).unionByName(loaded_lake.read(SCORES), True)
