@@ -17,6 +17,9 @@ HOT_SHARE = 0.0005
 # A frequent-items sketch of this size is off by less than 0.025% of the rows.
 _SKETCH_ITEMS = 10_000
 
+# One task merges the sketches, so even the largest scan is held to this many tasks.
+_MAX_SKETCHES = 4096
+
 
 def heavy_hitters(rows: DataFrame, value: Column, share: float) -> DataFrame:
     """The values that hold ``share`` of the rows or more: ``item``, ``approx_rows``, ``all_rows``.
@@ -25,7 +28,8 @@ def heavy_hitters(rows: DataFrame, value: Column, share: float) -> DataFrame:
     """
     top = F.call_function("approx_top_k", value, F.lit(int(2 / share)), F.lit(_SKETCH_ITEMS))
     return (
-        rows.agg(top.alias("top"), F.count("*").alias("all_rows"))
+        rows.coalesce(_MAX_SKETCHES)
+        .agg(top.alias("top"), F.count("*").alias("all_rows"))
         .select(F.inline("top").alias("item", "approx_rows"), "all_rows")
         .where(F.col("approx_rows") >= F.col("all_rows") * share)
     )

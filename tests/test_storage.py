@@ -1,9 +1,11 @@
 """The lake's guarantees, CSV files and shared scratch space."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.session import map_concurrently, materialize, scratch_scope
+from carelake.session import map_concurrently, materialize, scratch_scope, shared_folder
 from carelake.sources import lake as lake_module
 from carelake.sources.csv_files import read_csv, write_csv
 from carelake.sources.lake import ConcurrentChange, Lake
@@ -104,3 +106,9 @@ def test_a_scratch_scope_drops_only_the_tables_made_inside_it(spark, lake):
         (passing,) = map_concurrently(spark, materialize, [spark.range(3)])
     assert not any(map(lake.files.exists, passing.inputFiles()))
     assert ids(lasting) == [0, 1, 2]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
