@@ -1,6 +1,7 @@
 """Finding hot keys, and joining rows that have them."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,5 +78,5 @@ class Lookup:
 
 
 def _stored_bytes(stored: DataFrame) -> int:
-    folders = {path.rsplit("/", 1)[0] for path in stored.inputFiles()}
+    folders = {unquote(path).rsplit("/", 1)[0] for path in stored.inputFiles()}
     return sum(map(Files(stored.sparkSession).size, folders))
