@@ -85,16 +85,18 @@ def care_gaps(spine: DataFrame, observations: DataFrame, settings: RunSettings)
             F.lit(gap.name).alias("condition_type"),
             F.lit(gap.description).alias("gap_description"),
             F.lit(gap.loinc_codes[0]).alias("gap_loinc_code"),
-            F.col(f"last_{gap.name}").alias("last_relevant_obs_date"),
             any_of(F.col(CATEGORY_FLAGS[name]) for name in gap.categories).alias("applies"),
         )
         for gap in GAP_TYPES
     ]
+    kind = F.col("condition_type")
+    last = F.coalesce(*[F.when(kind == gap.name, F.col(f"last_{gap.name}")) for gap in GAP_TYPES])
     waited, is_open, tier = gap_status(F.col("last_relevant_obs_date"), settings.as_of, settings)
     return (
         spine.join(last_measurements(observations), "patient_id", "left")
-        .select("patient_id", *_PATIENT_CONTEXT, F.inline(F.array(*candidates)))
+        .select("*", F.inline(F.array(*candidates)))
         .where("applies")
+        .withColumn("last_relevant_obs_date", last)
         .select(
             surrogate_key(*GAP_KEY).alias("care_gap_id"),
             *GAP_KEY,

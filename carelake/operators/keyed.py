@@ -76,6 +76,12 @@ def summarize(
     )
 
 
+def unmatched_values(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+    """The distinct non-null values of ``column`` that the same column of ``parent`` lacks."""
+    values, known = (table.select(column).dropna().distinct() for table in (rows, parent))
+    return values.join(known, column, "left_anti")
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``target`` with the rows of ``source`` in place of those that have the same key.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake import vocabulary
-from carelake.operators.keyed import union_all
+from carelake.operators.keyed import union_all, unmatched_values
 from carelake.operators.skew import Lookup
 from carelake.operators.utilization import UTILIZATION_TIERS
 from carelake.sources.tables import TableReader, literal_rows
@@ -154,9 +154,8 @@ def _repeated_values(rows: DataFrame, check: Check) -> DataFrame:
 
 def _mark_orphans(rows: DataFrame, parent: DataFrame, column: str, flag: str) -> DataFrame:
     """Only distinct values meet the parent; the rows then look up those that found no match."""
-    values = rows.select(column).dropna().distinct()
-    unmatched = values.join(parent.select(column), column, "left_anti")
-    return Lookup(unmatched.withColumn(flag, F.lit(True)), [column]).join(rows, "left")
+    unmatched = unmatched_values(rows, parent, column).withColumn(flag, F.lit(True))
+    return Lookup(unmatched, [column]).join(rows, "left")
 
 
 def _row_failures(rows: DataFrame, checks: Sequence[Check], read_model: TableReader) -> DataFrame:

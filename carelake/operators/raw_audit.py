@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.ratios import WIDE_INTEGER
 from carelake.functions.times import newest_first, read_date, read_time
-from carelake.operators.keyed import best_per_key, evaluate_once, summarize
+from carelake.operators.keyed import best_per_key, evaluate_once, unmatched_values
 from carelake.operators.skew import Lookup, heavy_hitters
 from carelake.operators.staging import rejected_rows
 from carelake.sources.schemas import ENCOUNTERS, RawTable
@@ -67,22 +67,17 @@ def duplicate_ids(raw: DataFrame, table: RawTable) -> DataFrame:
     )
 
 
-def chart_sizes(raw: DataFrame, table: RawTable) -> DataFrame:
-    """Rows and distinct resources per patient id of a fact table."""
-    sizes = summarize(
-        raw,
-        ["patient_id"],
-        table.id_column,
-        distinct={"n_resources": F.lit(True)},
-        sums={"n_rows": F.lit(1)},
-    )
-    return sizes.select("patient_id", "n_rows", "n_resources")
-
-
 def orphan_charts(raw: DataFrame, table: RawTable, raw_patients: DataFrame) -> DataFrame:
-    """The patient ids of a fact table that no patient record has, with their ``chart_sizes``."""
-    known = raw_patients.select("patient_id").distinct()
-    return chart_sizes(raw, table).join(known, "patient_id", "left_anti")
+    """The patient ids of a fact table that no patient record has, with their rows and resources.
+
+    The ids are found first, so that only the orphans' resource ids are shuffled.
+    """
+    orphans = Lookup(unmatched_values(raw, raw_patients, "patient_id"), ["patient_id"])
+    return (
+        orphans.matching(raw)
+        .groupBy("patient_id")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct(table.id_column).alias("n_resources"))
+    )
 
 
 def oversized_charts(raw: DataFrame, share: float = OVERSIZED_SHARE) -> DataFrame:
