@@ -48,7 +48,7 @@ class Lookup:
         self, table: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
     ):
         self.stored = materialize(table)
-        self._is_small = _stored_bytes(self.stored) <= broadcast_bytes
+        self.is_small = _stored_bytes(self.stored) <= broadcast_bytes
         self._keys = list(keys)
         self._own_keys = [f"_lookup_{key}" for key in keys]
         self._table = self.stored.withColumnsRenamed(dict(zip(self._keys, self._own_keys)))
@@ -60,7 +60,7 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` (on the left) with the table: inner, left, left_semi or left_anti."""
         same_key = [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(self._keys, self._own_keys)]
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self._table), same_key, how).drop(*self._own_keys)
 
         hashed = F.xxhash64(*self._keys)

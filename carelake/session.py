@@ -1,12 +1,15 @@
 """Session set-up, shared scratch space and concurrent actions."""
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,6 +37,7 @@ SESSION_DEFAULTS = {
 }
 
 _scratch_roots: dict[tuple[str, str], str] = {}
+_shipped_to: set[str] = set()
 _scratch_lock = threading.RLock()
 _scope_root: ContextVar[str | None] = ContextVar("scope_root", default=None)
 
@@ -101,6 +105,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, even where it is not installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _scratch_lock:
+        # A package that runs from an archive was submitted with the job and is there already.
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        location = f"{_scratch_root(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
+        Files(spark).create(location, content.getvalue())
+        context.addPyFile(location)
+        _shipped_to.add(context.applicationId)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -35,21 +35,27 @@ class Files:
         return system.makeQualified(path).toString()
 
     def read_json(self, location: str) -> Any:
+        return json.loads(self.read(location))
+
+    def read(self, location: str) -> bytes:
         system, path = self._locate(location)
         stream = system.open(path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def create_json(self, location: str, value: Any) -> None:
-        """Create a JSON file that appears whole or not at all, and never over another file."""
+        self.create(location, json.dumps(value).encode())
+
+    def create(self, location: str, content: bytes) -> None:
+        """Create a file that appears whole or not at all, and never over another file."""
         folder, name = location.rsplit("/", 1)
         draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
         system, path = self._locate(draft)
         stream = system.create(path, False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, location)
