@@ -8,4 +8,4 @@ FROM (
     FROM raw_observations,
          unnest(try_cast(_raw AS JSON) -> '$.component[*]') WITH ORDINALITY parts(part, place)
 )
-WHERE taken IS NOT NULL AND lower(status) NOT SIMILAR TO 'entered-in-error|cancelled'
+WHERE taken IS NOT NULL AND lower(status) NOT IN ('entered-in-error', 'cancelled')

@@ -3,15 +3,17 @@ WITH diagnosed AS (
     SELECT patient_id, icd10_code FROM stage_conditions
     UNION
     SELECT patient_id, code FROM flatten_conditions
-    WHERE regexp_matches(upper(code_system), 'ICD-?10')
-      AND lower(clinical_status) SIMILAR TO 'active|recurrence|relapse|inactive|remission|resolved'
-      AND lower(verification_status) NOT SIMILAR TO 'entered-in-error|refuted'
+    WHERE (upper(code_system) LIKE '%ICD-10%' OR upper(code_system) LIKE '%ICD10%')
+      AND lower(clinical_status) IN
+          ('active', 'recurrence', 'relapse', 'inactive', 'remission', 'resolved')
+      AND lower(verification_status) NOT IN ('entered-in-error', 'refuted')
 ), eligible AS (
-    SELECT DISTINCT patient_id, condition_type
+    SELECT DISTINCT patient_id,
+           CASE WHEN icd10_code LIKE 'E11%' OR icd10_code LIKE 'E10%' THEN 'diabetes'
+                WHEN icd10_code LIKE 'I10%' THEN 'hypertension'
+                WHEN icd10_code LIKE 'F3%' THEN 'depression_screening' END AS condition_type
     FROM diagnosed
-    JOIN (VALUES ('diabetes', '^E1[01]'), ('hypertension', '^I10'), ('depression_screening', '^F3'))
-        prefixes(condition_type, pattern) ON regexp_matches(icd10_code, pattern)
-    WHERE patient_id IN (
+    WHERE condition_type IS NOT NULL AND patient_id IN (
         SELECT patient_id FROM raw_patients UNION SELECT patient_id FROM flatten_patients)
 ), results AS (
     SELECT patient_id, condition_type, effective_datetime AS taken FROM gap_measurements
@@ -27,8 +29,10 @@ WITH diagnosed AS (
 )
 SELECT patient_id, condition_type, measured AS last_relevant_obs_date, waited AS days_since_gap_obs,
        waited >= 365 AS gap_flag,
-       ['low', 'medium', 'high', 'critical'][
-           1 + (waited >= 180)::INT + (waited >= 365)::INT + (waited >= 730)::INT] AS risk_tier,
+       CASE WHEN waited >= 730 THEN 'critical'
+            WHEN waited >= 365 THEN 'high'
+            WHEN waited >= 180 THEN 'medium'
+            ELSE 'low' END AS risk_tier,
        earlier.days_since_gap_obs AS previous_days,
        CASE WHEN previous_days IS NULL THEN 'new'
             WHEN earlier.gap_flag AND waited < 365 THEN 'closed'

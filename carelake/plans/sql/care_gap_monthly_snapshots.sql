@@ -1,8 +1,10 @@
 -- uses: gap_diagnoses, gap_measurements
 SELECT snapshot_date, patient_id, condition_type, waited AS days_since_gap_obs,
        waited >= 365 AS gap_flag,
-       ['low', 'medium', 'high', 'critical'][
-           1 + (waited >= 180)::INT + (waited >= 365)::INT + (waited >= 730)::INT] AS risk_tier
+       CASE WHEN waited >= 730 THEN 'critical'
+            WHEN waited >= 365 THEN 'high'
+            WHEN waited >= 180 THEN 'medium'
+            ELSE 'low' END AS risk_tier
 FROM (
     SELECT g.*, coalesce(snapshot_date - effective_date, 9999)::INT AS waited
     FROM (

@@ -7,10 +7,10 @@ WITH counts(model, found) AS (
         'patient_id relationships': count(patient_id) FILTER (NOT known),
         'condition_type not_null': count(*) - count(condition_type),
         'condition_type accepted_values': count(*) FILTER (
-            condition_type NOT SIMILAR TO 'diabetes|hypertension|depression_screening'),
+            condition_type NOT IN ('diabetes', 'hypertension', 'depression_screening')),
         'gap_flag not_null': count(*) - count(gap_flag),
         'risk_tier accepted_values': count(*) FILTER (
-            risk_tier NOT SIMILAR TO 'critical|high|medium|low'),
+            risk_tier NOT IN ('critical', 'high', 'medium', 'low')),
         'days_since_gap_obs not_null': count(*) - count(days_since_gap_obs),
         'days_since_gap_obs between': count(*) FILTER (days_since_gap_obs NOT BETWEEN 0 AND 10000)}
     FROM (
@@ -23,7 +23,8 @@ WITH counts(model, found) AS (
         'patient_id unique': count(DISTINCT patient_id) FILTER (copies > 1),
         'patient_id not_null': count(*) - count(patient_id),
         'utilization_tier accepted_values': count(*) FILTER (
-            utilization_tier NOT SIMILAR TO '(super|high|moderate|low)_utilizer|no_ed_visits')}
+            utilization_tier NOT IN
+                ('super_utilizer', 'high_utilizer', 'moderate_utilizer', 'low_utilizer', 'no_ed_visits'))}
     FROM (SELECT *, count(*) OVER (PARTITION BY patient_id) AS copies FROM utilization_mart)
     UNION ALL
     SELECT 'population_health', MAP {

@@ -3,8 +3,8 @@ WITH votes AS (
     SELECT [c ->> 'code' FOR c IN codings IF contains(upper(c ->> 'system'), 'SNOMED')][1]
                AS snomed_code,
            [c ->> 'code' FOR c IN codings
-               IF regexp_matches(upper(c ->> 'system'), 'ICD-?10')][1][1:3]
-               AS chapter,
+               IF upper(c ->> 'system') LIKE '%ICD-10%' OR upper(c ->> 'system') LIKE '%ICD10%'
+           ][1][1:3] AS chapter,
            count(*) AS votes
     FROM (SELECT try_cast(_raw AS JSON) -> '$.code.coding[*]' AS codings FROM raw_conditions)
     GROUP BY 1, 2

@@ -1,19 +1,24 @@
 SELECT condition_id, patient_id, lower(clinical_status) AS clinical_status,
        lower(verification_status) AS verification_status, upper(code_system) AS code_system,
        code AS condition_code, display AS condition_display, icd AS icd10_code,
-       if(contains(upper(code_system), 'SNOMED'), code, NULL) AS snomed_code,
+       CASE WHEN upper(code_system) LIKE '%SNOMED%' THEN code END AS snomed_code,
        onset AS onset_datetime, make_date(year(onset), month(onset), 1) AS onset_month,
        ({time:r.recorded_date})::DATE AS recorded_date, {time:r._ingested_at} AS _ingested_at,
-       if(icd IS NULL, NULL, EXISTS (FROM chronic_codes k WHERE k.icd10_code = icd))
+       CASE WHEN icd IS NOT NULL THEN EXISTS (FROM chronic_codes k WHERE k.icd10_code = icd) END
            AS is_chronic_condition,
-       coalesce(
-           MAP {'E11': 'diabetes_t2', 'E10': 'diabetes_t1', 'I10': 'hypertension',
-                'F3': 'mental_health', 'J4': 'asthma_copd', 'N18': 'ckd'
-           }[regexp_extract(icd, '^(E11|E10|I10|F3|J4|N18)')], 'other') AS condition_category
+       CASE WHEN icd LIKE 'E11%' THEN 'diabetes_t2'
+            WHEN icd LIKE 'E10%' THEN 'diabetes_t1'
+            WHEN icd LIKE 'I10%' THEN 'hypertension'
+            WHEN icd LIKE 'F3%' THEN 'mental_health'
+            WHEN icd LIKE 'J4%' THEN 'asthma_copd'
+            WHEN icd LIKE 'N18%' THEN 'ckd'
+            ELSE 'other' END AS condition_category
 FROM (
-    SELECT *, if(regexp_matches(upper(code_system), 'ICD-?10'), code, NULL) AS icd,
-           {time:onset_datetime} AS onset
+    SELECT *, {time:onset_datetime} AS onset,
+           CASE WHEN upper(code_system) LIKE '%ICD-10%' OR upper(code_system) LIKE '%ICD10%'
+                THEN code END AS icd
     FROM raw_conditions
-    WHERE lower(clinical_status) SIMILAR TO 'active|recurrence|relapse|inactive|remission|resolved'
-      AND lower(verification_status) NOT SIMILAR TO 'entered-in-error|refuted'
+    WHERE lower(clinical_status) IN
+        ('active', 'recurrence', 'relapse', 'inactive', 'remission', 'resolved')
+      AND lower(verification_status) NOT IN ('entered-in-error', 'refuted')
 ) r

@@ -9,7 +9,8 @@ SELECT encounter_id, patient_id, 'finished' AS status,
        isodow(began) > 5 AS is_weekend_encounter,
        hour(began) >= 18 OR hour(began) <= 6 AS is_after_hours,
        upper(r.class_code) = 'EMER'
-           AND NOT regexp_matches(lower(r.type_display), 'trauma|cardiac arrest')
+           AND lower(r.type_display) NOT LIKE '%trauma%'
+           AND lower(r.type_display) NOT LIKE '%cardiac arrest%'
            AS is_potentially_preventable_ed,
        began >= TIMESTAMP '2024-07-01' AS is_last_12mo,
        {time:r._ingested_at} AS _ingested_at

@@ -11,8 +11,9 @@ FROM (
            nullif(trim(r.postal_code, ' '), '') AS postal_code,
            nullif(trim(r.city, ' '), '') AS city,
            upper(nullif(trim(r.state, ' '), '')) AS state,
-           if(r.postal_code GLOB '[45]*', 'suburban',
-              if(r.postal_code GLOB '[0-9]*', 'urban', 'rural')) AS area,
+           CASE WHEN left(r.postal_code, 1) IN ('0', '1', '2', '3', '6', '7', '8', '9') THEN 'urban'
+                WHEN left(r.postal_code, 1) IN ('4', '5') THEN 'suburban'
+                ELSE 'rural' END AS area,
            {time:r._ingested_at} AS loaded
     FROM raw_patients r
 )
