@@ -1,81 +1,113 @@
-"""Strict reading of JSON text, and lenient reading of the paths inside it."""
+"""Strict reading of JSON text, and lenient reading of the paths inside it.
 
+Spark's JSON parsers respell numbers, though in FHIR 7.40 and 7.4 are different results, and treat a
+repeated key by a session setting. So a parser only vouches for a text here, and values are cut out
+of it as the sender wrote them. Of a repeated key, the last value counts.
+"""
+
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-    "maxStringLen": str(2**31 - 1),
-}
-
-# A "value" key and a number whose spelling a pass through floating point could change.
-_DECIMAL_VALUE = (
-    r'"value"\s*:\s*(-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?|-0)(?=\s*[,}])'
-)
-_SHIELD = "carelake-decimal:"
-
-
-def parse_object(text: Column, data_type: str) -> Column:
-    """``text`` as a struct or map, or null unless it is exactly one object that fits the type.
-
-    On its own ``from_json`` ignores whatever follows the first value and salvages parts of broken
-    text. Inside an envelope both show: the parser must reach the envelope's end without an error
-    and find a single value on the way.
-    """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<{data_type}>, closed boolean, corrupt string",
-        _STRICT_OPTIONS,
-    )
+# A text nested deeper than this is not accepted.
+MAX_DEPTH = 200
+
+# Below the top level, a path is followed only past siblings that are nested no deeper than this.
+_PATH_DEPTH = 24
+
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\.)*+"'
+
+
+def _value(depth: int) -> str:
+    """A pattern for one value. It never backtracks, so it takes linear time and little stack."""
+    container = "(?!)"
+    for _ in range(depth):
+        container = rf"""[\[{{](?:[^"'\[\]{{}}]++|{_STRING}|{container})*+[\]}}]"""
+    return rf"(?:{_STRING}|[\w.+-]++|{container})"
 
-    def content(parsed: Column) -> Column:
-        intact = parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1)
-        return F.when(intact, F.get(parsed["values"], 0))
 
-    # The lambda binds the envelope, which would otherwise be parsed once for each mention.
-    return F.get(F.transform(F.array(envelope), content), 0)
+_MEMBER = rf"\G\s*+[{{,]\s*+({_STRING}\s*+:\s*+({_value(MAX_DEPTH)}))"
+_END = r"\G(?:\A\s*+\{)?\s*+\}[ \t\n\r]*+\z"
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` mentions it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def parse_object(text: Column) -> Column:
+    """The ``keys`` and the texts of the ``values``; null unless ``text`` is exactly one object."""
+    parsed = F.struct(
+        F.json_object_keys(text).alias("keys"),
+        F.regexp_extract_all(text, F.lit(f"{_MEMBER}|{_END}"), 2).alias("values"),
+    )
+    # The parser ignores what follows the object. The one further match is the end of the text.
+    return let(parsed, lambda p: F.when(F.array_size(p["values"]) - F.array_size(p["keys"]) == 1, p))
 
 
 def is_json_object(text: Column) -> Column:
-    return parse_object(text, "struct<unused:string>").isNotNull()
+    return parse_object(text).isNotNull()
 
 
-def text_at(document: Column, path: str) -> Column:
-    """The scalar at ``path`` of a variant, as text. Missing paths and wrong shapes give null."""
-    text = F.try_variant_get(document, path, "string")
-    is_string = F.schema_of_variant(F.try_variant_get(document, path, "variant")) == "STRING"
-    is_scalar = ~F.substring(text, 1, 1).isin("{", "[") | is_string
-    # Unlike when(is_scalar, text), this lets Spark share one lookup between the test and the value.
-    return F.concat(text, F.when(is_scalar, ""))
+def member_texts(text: Column) -> Column:
+    """Each ``"key": value`` of a well-formed object, in the order of its ``keys``."""
+    return F.regexp_extract_all(text, F.lit(_MEMBER), 1)
 
 
-def elements_at(document: Column, path: str) -> Column:
-    """The list at ``path`` of a variant, as an array of variants; null if there is no list."""
-    return F.try_variant_get(document, path, "array<variant>")
+def value_of(text: Column, key: str, depth: int = MAX_DEPTH) -> Column:
+    """The JSON text under ``key`` of well-formed ``text``; empty if that has no such key."""
+    spellings = "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in key)
+    value = _value(depth)
+    pair = rf'"{spellings}"\s*+:\s*+({value})|{_STRING}\s*+:\s*+{value}'
+    return F.regexp_extract(text, rf"\A\{{(?:\s*+(?:{pair})\s*+,?)*+\}}", 1)
 
 
-def first_element(document: Column, path: str, wanted: Callable[[Column], Column]) -> Column:
-    """The first ``wanted`` element of the list at ``path``, or null."""
-    return F.get(F.filter(elements_at(document, path), wanted), 0)
+def member(document: Column, key: Column) -> Column:
+    """The JSON text under ``key`` of a parsed object, or null."""
+    keys = document["keys"]
+    from_the_end = F.nullif(F.array_position(F.reverse(keys), key).cast("int"), F.lit(0))
+    return F.get(document["values"], F.array_size(keys) - from_the_end)
 
 
-def quote_decimals(text: Column, prefix: str = "") -> Column:
-    """JSON text with its decimal ``value`` numbers turned into strings.
+def value_at(document: Column, path: str) -> Column:
+    """The JSON text at a path like ``$.name[0].family`` of a parsed object; else empty or null."""
+    key, *steps = re.findall(r"\[0\]|\w+", path)
+    text = member(document, F.lit(key))
+    for step in steps:
+        if step == "[0]":
+            text = F.regexp_extract(text, rf"\A\[\s*+({_value(_PATH_DEPTH)})", 1)
+        else:
+            text = value_of(text, step, _PATH_DEPTH)
+    return text
 
-    In FHIR 7.40 and 7.4 are different results, but Spark's parsers respell the one as the other.
-    """
-    return F.regexp_replace(text, _DECIMAL_VALUE, f'"value":"{prefix}$1"')
 
+def as_text(value: Column) -> Column:
+    """A JSON string's content, or a number or boolean as spelled. Anything else gives null."""
 
-def shield_decimals(text: Column) -> Column:
-    """Hide decimal values from a parser, in a way that ``restore_decimals`` undoes."""
-    return quote_decimals(text, _SHIELD)
+    def read(own: Column) -> Column:
+        is_string = own.startswith('"')
+        return (
+            F.when(is_string & own.contains("\\"), F.get_json_object(own, "$"))
+            .when(is_string, F.btrim(own, F.lit('"')))
+            .when(~F.substring(own, 1, 1).isin("", "{", "[", "n"), own)
+        )
 
+    return let(value, read)
+
+
+def text_at(document: Column, path: str) -> Column:
+    """The scalar at ``path`` of a parsed object. Missing paths and wrong shapes give null."""
+    return as_text(value_at(document, path))
 
-def restore_decimals(text: Column) -> Column:
-    restored = F.regexp_replace(text, f'"{_SHIELD}([-+.\\deE]+)"', "$1")
-    return F.when(text.contains(_SHIELD), restored).otherwise(text)
+
+def elements_at(document: Column, path: str) -> Column:
+    """The JSON texts in the list at ``path`` of a parsed object; none if there is no list."""
+    element = rf"\G\s*+[\[,]\s*+({_value(MAX_DEPTH)})"
+    return F.regexp_extract_all(F.coalesce(value_at(document, path), F.lit("")), F.lit(element), 1)
+
+
+def first_element(document: Column, path: str, wanted: Callable[[Column], Column]) -> Column:
+    """The first ``wanted`` object in the list at ``path``, parsed, or null."""
+    return F.get(F.filter(F.transform(elements_at(document, path), parse_object), wanted), 0)

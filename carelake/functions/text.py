@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+NUMBER_TEXT = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 
 def non_empty(text: Column | str) -> Column:
@@ -22,7 +22,7 @@ def cleaned(text: Column | str) -> Column:
 def read_number(text: Column) -> Column:
     """Plain decimal text as a finite double. ``7,4``, ``<0.1``, ``NaN`` and ``1d`` give null."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+    return F.when(text.rlike(NUMBER_TEXT) & (F.abs(number) < float("inf")), number)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

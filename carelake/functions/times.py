@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 NEVER_DAYS = 9999
 
 # FHIR time text: a year, a month, a day, or a day with a time and an optional zone.
-_TIME_TEXT = (
+TIME_TEXT = (
     r"^\s*(?!0000)(\d{4}(?:-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?|(?:-\d\d){0,2}(?=\s*\z)))"
     r"(?:Z|[+-]\d\d:\d\d)?\s*\z"
 )
@@ -21,7 +21,7 @@ def read_time(text: Column | str) -> Column:
     Missing parts take their earliest value. The zone is dropped and the wall clock kept, because
     "after hours" and "on a weekend" are meant in the clinic's own time.
     """
-    return F.regexp_extract(text, _TIME_TEXT, 1).try_cast("timestamp_ntz")
+    return F.regexp_extract(text, TIME_TEXT, 1).try_cast("timestamp_ntz")
 
 
 def read_date(text: Column | str) -> Column:
@@ -42,12 +42,6 @@ def days_since(moment: Column, as_of: Column | date) -> Column:
     return F.coalesce(F.datediff(F.lit(as_of), moment.cast("date")), F.lit(NEVER_DAYS))
 
 
-def hour_boundaries(start: Column, end: Column) -> Column:
-    """How often the clock strikes the hour from ``start`` to ``end``: 10:59 to 11:01 gives 1."""
-    whole_days = F.datediff(end.cast("date"), start.cast("date")).cast("bigint")
-    return whole_days * 24 + F.hour(end) - F.hour(start)
-
-
 def hour_start(moment: Column) -> Column:
     midnight = moment.cast("date").cast("timestamp_ntz")
     return midnight + F.make_dt_interval(F.lit(0), F.hour(moment))

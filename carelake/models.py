@@ -5,11 +5,11 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carelake.operators import cohorts, diagnoses, gaps, history, spine, staging, utilization
 from carelake.session import materialize
 from carelake.settings import RunSettings
+from carelake.sources.schemas import RawTable
 from carelake.sources.tables import TableReader
 
 
@@ -18,13 +18,17 @@ class ClinicalModels:
 
     By default a model is a plan all the way down to the raw tables, so a query pays only for the
     columns it uses. After ``use_stored``, models defined later read that stored table instead.
+    Each of the ``added`` raw tables has a staging model, and a count in the spine.
     """
 
-    def __init__(self, read: TableReader, settings: RunSettings):
+    def __init__(self, read: TableReader, settings: RunSettings, added: Sequence[RawTable] = ()):
         self.read = read
         self.settings = settings
+        self._added = {table.staged_name: table for table in added}
 
     def get(self, name: str) -> DataFrame:
+        if name in self._added:
+            return staging.stage_resources(self.read(self._added[name].name))
         return getattr(self, name)
 
     def use_stored(self, name: str, table: DataFrame) -> None:
@@ -32,8 +36,7 @@ class ClinicalModels:
 
     @cached_property
     def chronic_subcodes(self) -> DataFrame:
-        in_use = self.read("raw_conditions").select(F.col("code").alias("icd10_code"))
-        return diagnoses.chronic_subcodes(in_use, self.read("chronic_codes"))
+        return diagnoses.chronic_subcodes(self.read("raw_conditions"), self.read("chronic_codes"))
 
     @cached_property
     def stage_patients(self) -> DataFrame:
@@ -63,13 +66,17 @@ class ClinicalModels:
 
     @cached_property
     def patient_spine(self) -> DataFrame:
-        return spine.patient_spine(
+        rows = spine.patient_spine(
             self.stage_patients,
             self.dedup_conditions if self.settings.count_deduplicated else self.stage_conditions,
             self.stage_encounters,
             self.stage_medications,
             self.settings,
         )
+        for name, table in self._added.items():
+            counts = spine.resource_summary(self.get(name), table.count_column)
+            rows = spine.attach_summary(rows, counts)
+        return rows
 
     @cached_property
     def care_gaps(self) -> DataFrame:

@@ -1,19 +1,16 @@
 """FHIR bundles: finding the wanted ones, judging them and splitting them into resources."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.json_text import (
-    is_json_object,
-    parse_object,
-    restore_decimals,
-    shield_decimals,
-)
+from carelake.functions.json_text import as_text, elements_at, let, parse_object, value_of
 from carelake.functions.ratios import rounded_ratio
 from carelake.functions.text import first_label
 from carelake.operators.keyed import evaluate_once
 from carelake.operators.skew import Lookup
-from carelake.sources.schemas import RAW_TABLES, RESOURCE_TYPES, RawTable
+from carelake.sources.schemas import RAW_TABLES, RESOURCE_TYPES
 
 USABLE = "ok"
 
@@ -24,45 +21,29 @@ def wanted_bundles(bundles: DataFrame, patient_ids: DataFrame) -> DataFrame:
     return Lookup(listed, ["patient_id"]).matching(bundles)
 
 
-def _resource_texts(keep_spelling: bool) -> Column:
-    """One JSON text per entry, null for an entry without a resource; null for a broken body.
-
-    A regular bundle is parsed once. The later attempts run only if its entries are not all
-    objects, if a resource may be mere text that looks like one, or if there is no entry list.
-    """
-    body = shield_decimals(F.col("body")) if keep_spelling else F.col("body")
-    regular = parse_object(body, "struct<entry:array<struct<resource:string>>>")["entry"]
-    irregular = parse_object(body, "struct<entry:array<string>>")["entry"]
-
-    def resource_of(entry: Column) -> Column:
-        is_typed = F.get_json_object(entry, "$.resource.resourceType").isNotNull()
-        return F.when(is_typed, F.get_json_object(entry, "$.resource"))
-
-    return F.coalesce(
-        F.when(~F.col("body").contains('resourceType\\"'), regular["resource"]),
-        F.transform(irregular, resource_of),
-        F.when(is_json_object(body), F.array()),
-    )
-
+def _resource_texts(body: Column) -> Column:
+    """The sender's own text of each entry's resource, empty for none; null for a broken body."""
+    resources = F.transform(elements_at(body, "$.entry"), lambda entry: value_of(entry, "resource"))
+    return F.when(body.isNotNull(), resources)
 
-def open_bundles(bundles: DataFrame, keep_spelling: bool = True) -> DataFrame:
-    """Replace each ``body`` by its ``resources`` and an ``outcome``: ok, failed or unreadable.
 
-    Callers that only count can turn ``keep_spelling`` off, and save a pass over the text that
-    keeps decimal values as the sender wrote them.
-    """
+def open_bundles(bundles: DataFrame) -> DataFrame:
+    """Replace each ``body`` by its ``resources`` and an ``outcome``: ok, failed or unreadable."""
     completed = F.col("query_status").eqNullSafe("completed")
     outcome = first_label({"failed": ~completed, "unreadable": F.isnull("resources")}, USABLE)
-    resources = F.when(completed, _resource_texts(keep_spelling))
+    resources = F.when(completed, let(parse_object(F.col("body")), _resource_texts))
     return evaluate_once(bundles, "resources", resources).select(
         "bundle_id", "patient_id", outcome.alias("outcome"), "resources"
     )
 
 
-def _resource_type(text: Column) -> Column:
-    """Nearly all senders write the type first, and then the text need not be parsed for it."""
-    leading = {name: text.startswith(f'{{"resourceType":"{name}"') for name in RESOURCE_TYPES}
-    return F.coalesce(first_label(leading), F.get_json_object(text, "$.resourceType"))
+def resource_type(text: Column) -> Column:
+    return as_text(value_of(text, "resourceType"))
+
+
+def resource_id(text: Column) -> Column:
+    """A resource's id; null if it has none, or a list or an object in its place."""
+    return as_text(value_of(text, "id"))
 
 
 def bundle_entries(bundles: DataFrame) -> DataFrame:
@@ -73,17 +54,15 @@ def bundle_entries(bundles: DataFrame) -> DataFrame:
             "bundle_id",
             "patient_id",
             "outcome",
-            F.posexplode_outer("resources").alias("entry_index", "text"),
+            F.posexplode_outer("resources").alias("entry_index", "resource_json"),
         )
-        .transform(evaluate_once, "resource_type", _resource_type(F.col("text")))
-        .withColumn("resource_json", restore_decimals(F.col("text")))
-        .drop("text")
+        .transform(evaluate_once, "resource_type", resource_type(F.col("resource_json")))
     )
 
 
-def supported_resources(entries: DataFrame) -> DataFrame:
-    """The entries that hold one of the five loaded resource types. Repeats stay."""
-    return entries.where(F.col("resource_type").isin(*RESOURCE_TYPES)).select(
+def supported_resources(entries: DataFrame, types: Sequence[str] = RESOURCE_TYPES) -> DataFrame:
+    """The entries that hold one of the loaded resource ``types``. Repeats stay."""
+    return entries.where(F.col("resource_type").isin(*types)).select(
         "bundle_id", "entry_index", "resource_type", "resource_json"
     )
 
@@ -101,44 +80,43 @@ def explode_bundles(bundles: DataFrame) -> DataFrame:
 
 
 def _with_headers(bundles: DataFrame) -> DataFrame:
-    """Opened bundles with ``headers``: type and id of each supported resource."""
+    """Opened bundles with ``headers``: type and text of each supported resource."""
+
+    def header(text: Column) -> Column:
+        return F.struct(resource_type(text).alias("resourceType"), text.alias("text"))
+
     headers = F.filter(
-        F.transform("resources", lambda text: F.from_json(text, "resourceType string, id string")),
-        lambda header: header["resourceType"].isin(*RESOURCE_TYPES),
+        F.transform("resources", header), lambda own: own["resourceType"].isin(*RESOURCE_TYPES)
     )
-    return evaluate_once(open_bundles(bundles, keep_spelling=False), "headers", headers)
+    return evaluate_once(open_bundles(bundles), "headers", headers)
 
 
 def _length(array: Column | str) -> Column:
     return F.zeroifnull(F.array_size(array)).cast("bigint")
 
 
-def count_column(table: RawTable) -> str:
-    """The column of ``bundle_inventory`` that counts the resources bound for ``table``."""
-    return table.name.replace("raw_", "n_")
-
-
 def bundle_inventory(bundles: DataFrame) -> DataFrame:
     """Per bundle: its outcome, its resources by type and the entries that a load ignores."""
 
-    def count(resource_type: str) -> Column:
-        return _length(F.filter("headers", lambda header: header["resourceType"] == resource_type))
+    def count(kind: str) -> Column:
+        return _length(F.filter("headers", lambda header: header["resourceType"] == kind))
 
     return _with_headers(bundles).select(
         "bundle_id",
         "patient_id",
         "outcome",
-        *[count(table.resource_type).alias(count_column(table)) for table in RAW_TABLES],
+        *[count(table.resource_type).alias(table.count_column) for table in RAW_TABLES],
         (_length("resources") - _length("headers")).alias("n_ignored"),
     )
 
 
 def consolidation_stats(bundles: DataFrame) -> DataFrame:
     """Per usable bundle, how many of its resources repeat the type and id of another one."""
-    identities = F.transform(
-        F.filter("headers", lambda header: header["id"].isNotNull()),
-        lambda header: F.concat_ws("/", header["resourceType"], header["id"]),
-    )
+
+    def identity(header: Column) -> Column:
+        return F.concat(header["resourceType"], F.lit("/"), resource_id(header["text"]))
+
+    identities = F.array_compact(F.transform("headers", identity))
     total, removed = F.col("source_count"), F.col("dedup_removed")
     return (
         _with_headers(bundles)

@@ -5,10 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.json_text import first_element, parse_object, text_at
+from carelake.functions.json_text import first_element, let, parse_object, text_at
+from carelake.functions.sql import run_over
 from carelake.functions.times import newest_first
 from carelake.operators.keyed import best_per_key, evaluate_once, summarize
-from carelake.operators.staging import flag_listed_codes, is_icd10, is_snomed
+from carelake.operators.staging import is_icd10, is_snomed, subcodes_sql
 from carelake.session import materialize
 
 DIAGNOSIS_KEY = ("patient_id", "icd10_chapter", "onset_month")
@@ -67,30 +68,17 @@ def dedup_conditions(conditions: DataFrame) -> DataFrame:
     )
 
 
-def chronic_subcodes(codes_in_use: DataFrame, chronic_codes: DataFrame) -> DataFrame:
+def chronic_subcodes(raw_conditions: DataFrame, chronic_codes: DataFrame) -> DataFrame:
     """The ``icd10_code`` values in use that start with a listed chronic code.
 
-    Matching by prefix is no equi-join. Cutting each distinct code into its prefixes makes it one,
-    and leaves the diagnoses themselves to a plain lookup in the stored result.
+    They are stored, so that the planner knows their size and the diagnoses need only a lookup.
     """
-    listed = chronic_codes.select(F.col("icd10_code").alias("prefix")).where("prefix != ''")
-    longest = listed.agg(F.max(F.length("prefix"))).first()[0] or 1
-    prefixes = F.transform(
-        F.sequence(F.lit(1), F.lit(longest)), lambda length: F.left("icd10_code", length)
-    )
-    return materialize(
-        codes_in_use.select("icd10_code")
-        .distinct()
-        .withColumn("prefix", F.explode(prefixes))
-        .join(listed, "prefix", "left_semi")
-        .select("icd10_code")
-        .distinct()
-    )
+    return materialize(run_over(subcodes_sql, raw_conditions, chronic_codes))
 
 
 def chronic_burden(spine: DataFrame, deduplicated: DataFrame, subcodes: DataFrame) -> DataFrame:
     """Per patient, chronic diagnoses counted once each, beside the spine's count of all copies."""
-    diagnoses = flag_listed_codes(deduplicated, subcodes, "has_chronic_prefix")
+    diagnoses = deduplicated.withColumn("has_chronic_prefix", F.col("icd10_code").isin(subcodes))
     counts = summarize(
         diagnoses,
         ["patient_id"],
@@ -120,16 +108,15 @@ def chronic_burden(spine: DataFrame, deduplicated: DataFrame, subcodes: DataFram
 
 def snomed_crosswalk(raw_conditions: DataFrame) -> DataFrame:
     """For each SNOMED code, the ICD-10 chapter that doubly coded diagnoses name most often."""
-    concept = parse_object(F.col("_raw"), "struct<code:variant>")["code"]
 
     def code_in(is_system: Callable[[Column], Column]) -> Column:
         coding = first_element(
-            F.col("concept"), "$.coding", lambda element: is_system(text_at(element, "$.system"))
+            F.col("resource"), "$.code.coding", lambda own: is_system(text_at(own, "$.system"))
         )
-        return text_at(coding, "$.code")
+        return let(coding, lambda chosen: text_at(chosen, "$.code"))
 
     votes = (
-        raw_conditions.transform(evaluate_once, "concept", concept)
+        raw_conditions.transform(evaluate_once, "resource", parse_object(F.col("_raw")))
         .transform(evaluate_once, "snomed_code", code_in(is_snomed))
         .where(F.col("snomed_code").isNotNull())
         .transform(evaluate_once, "icd10_chapter", _chapter(code_in(is_icd10)))

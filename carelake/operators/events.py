@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.json_text import parse_object
+from carelake.functions.json_text import member, member_texts, parse_object, text_at, value_at
 from carelake.functions.text import non_empty
 from carelake.functions.times import hour_start, time_literal
 from carelake.operators.gaps import GAP_KEY
 from carelake.operators.keyed import evaluate_once, union_all
+from carelake.operators.skew import Lookup
 from carelake.sources.tables import literal_rows
 
 RETRIEVED = "patient_record_retrieved"
@@ -69,17 +70,29 @@ def unseen_events(events: DataFrame, written: Sequence[DataFrame]) -> DataFrame:
     return unseen
 
 
+def with_fields(events: DataFrame) -> DataFrame:
+    """Add ``fields``: the parsed properties, or null unless they are one JSON object."""
+    return evaluate_once(events, "fields", parse_object(F.col("properties")))
+
+
+def property_text(name: str) -> Column:
+    """A property from ``fields``: a string's content, any other value as spelled, null for null."""
+    spelled = value_at(F.col("fields"), name)
+    return F.coalesce(text_at(F.col("fields"), name), F.nullif(spelled, F.lit("null")))
+
+
+def event_date() -> Column:
+    return F.col("occurred_at").cast("date")
+
+
 def inspect_events(events: DataFrame) -> DataFrame:
     """Judge each event by the registry. Also runs on a stream.
 
-    Adds ``fields`` (the top-level properties as text; null unless they are one JSON object),
-    ``is_known``, ``missing`` (null for unknown events), ``is_valid`` and ``sender``.
+    Adds ``fields``, ``is_known``, ``missing`` (null if unknown), ``is_valid`` and ``sender``.
     """
-    parsed = parse_object(F.col("properties"), "map<string,string>")
-    present = F.coalesce(F.map_keys("fields"), F.array())
-    customer = F.try_element_at("fields", F.lit("customer_id"))
+    present, customer = F.coalesce("fields.keys", F.array()), property_text("customer_id")
     return (
-        evaluate_once(events, "fields", parsed)
+        with_fields(events)
         .withColumns(
             {
                 "is_known": is_known(),
@@ -102,16 +115,11 @@ def validate_events(events: DataFrame) -> DataFrame:
 def _with_keys(properties: Column, fields: Column, added: Mapping[str, str]) -> Column:
     """The JSON object ``properties`` plus the ``added`` keys, which replace any earlier values.
 
-    The sender's own text is kept, and rebuilt only if it already has one of the keys.
+    The sender's own members keep their spelling. Broken properties count as having none.
     """
-    clashes = sum(F.map_contains_key(fields, key).cast("int") for key in added)
-    typed_fields = F.from_json(properties, "map<string,variant>")
-    without_added = F.to_json(F.map_filter(typed_fields, lambda key, _: ~key.isin(*added)))
-    own = F.when(clashes > 0, without_added).otherwise(properties)
-    has_own_keys = F.size(fields) > clashes
-    added_json = json.dumps(added, separators=(",", ":"))
-    spliced = F.concat(F.lit(added_json[:-1] + ","), F.substr(own, F.instr(own, "{") + 1))
-    return F.when(has_own_keys, spliced).otherwise(added_json)
+    own = F.filter(member_texts(properties), lambda _, at: ~F.get(fields["keys"], at).isin(*added))
+    members = F.concat_ws(",", own, F.lit(json.dumps(added, separators=(",", ":"))[1:-1]))
+    return F.concat(F.lit("{"), members, F.lit("}"))
 
 
 def tracked_properties(tracked_at: datetime) -> Column:
@@ -163,12 +171,19 @@ def judge_batches(events: DataFrame) -> DataFrame:
     )
 
 
+def resendable_events(events: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The valid events of refused batches, which would be accepted if they were sent alone."""
+    refused = verdicts.where("NOT accepted").select(*BATCH_KEY).toDF("sender", "batch_hour")
+    valid = inspect_events(events).where("is_valid").select(*events.columns, "sender", batch_hour())
+    return Lookup(refused, refused.columns).matching(valid).select(*events.columns)
+
+
 def schema_violations(events: DataFrame) -> DataFrame:
     """For every required property of every event name, how often it is omitted or null.
 
     Events are first counted by their pattern of faults; only those few rows meet the registry.
     """
-    null_keys = F.map_keys(F.map_filter("fields", lambda _, value: value.isNull()))
+    nulls = F.filter(_required_properties(), lambda key: member(F.col("fields"), key) == "null")
     patterns = (
         inspect_events(events.where(is_known()))
         .select(
@@ -176,7 +191,7 @@ def schema_violations(events: DataFrame) -> DataFrame:
             "event_name",
             "occurred_at",
             "missing",
-            F.array_intersect(_required_properties(), null_keys).alias("nulls"),
+            nulls.alias("nulls"),
         )
         .distinct()
         .groupBy("event_name", "missing", "nulls")

@@ -1,6 +1,6 @@
 """From FHIR resources to the flat text columns of the raw tables.
 
-Each resource is parsed once into a variant. Every path is then read on its own, so a field of the
+Each resource is split once into its fields. Every path is then read on its own, so a field of the
 wrong shape gives one null and spoils no other column.
 """
 
@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.json_text import (
+    as_text,
     elements_at,
     first_element,
+    let,
     parse_object,
-    quote_decimals,
     text_at,
+    value_at,
 )
 from carelake.functions.text import non_empty, read_number
 from carelake.functions.times import read_date
@@ -41,15 +43,13 @@ def _subject_id(resource: Column) -> Column:
 
 
 def _given_names(patient: Column) -> Column:
-    names = F.transform(elements_at(patient, "$.name[0].given"), lambda name: text_at(name, "$"))
-    return F.concat_ws(" ", names)
+    return F.concat_ws(" ", F.transform(elements_at(patient, "$.name[0].given"), as_text))
 
 
 def _is_active(patient: Column) -> Column:
     """A record is active unless it says otherwise; an explicit null stays unknown."""
-    stated = F.try_variant_get(patient, "$.active", "variant")
-    is_boolean = F.schema_of_variant(stated) == "BOOLEAN"
-    return F.when(stated.isNull(), True).when(is_boolean, stated.try_cast("boolean"))
+    stated = F.coalesce(value_at(patient, "$.active"), F.lit("true"))
+    return F.when(stated.isin("true", "false"), stated == "true")
 
 
 def _onset(condition: Column) -> Column:
@@ -68,7 +68,7 @@ def _rxnorm_field(request: Column, field: str) -> Column:
         "$.medicationCodeableConcept.coding",
         lambda element: F.lower(text_at(element, "$.system")).contains("rxnorm"),
     )
-    return text_at(coding, f"$.{field}")
+    return let(coding, lambda chosen: text_at(chosen, f"$.{field}"))
 
 
 def _medication_name(request: Column) -> Column:
@@ -135,37 +135,27 @@ COLUMN_SOURCES: dict[RawTable, dict[str, Source]] = {
     },
 }
 
+_ADDED_TYPE_SOURCES: dict[str, Source] = {"resource_id": "$.id", "patient_id": _subject_id}
+
 
 def _flat_column(table: RawTable, name: str) -> Column:
-    source, resource = COLUMN_SOURCES[table][name], F.col("resource")
+    source, resource = COLUMN_SOURCES.get(table, _ADDED_TYPE_SOURCES)[name], F.col("resource")
     return text_at(resource, source) if isinstance(source, str) else source(resource)
 
 
-def with_parsed_resource(resources: DataFrame, text: Column | str = "resource_json") -> DataFrame:
-    """Add ``resource``, the JSON text as a variant."""
-    return evaluate_once(resources, "resource", F.try_parse_json(text))
-
-
-def with_resource_id(resources: DataFrame) -> DataFrame:
-    """Add ``resource_id``, without building the rest of the resource."""
-    header = F.from_json("resource_json", "id variant")["id"]
-    return evaluate_once(resources, "resource_id", header).withColumn(
-        "resource_id", text_at(F.col("resource_id"), "$")
-    )
+def with_parsed_resource(resources: DataFrame) -> DataFrame:
+    """Add ``resource``, the parsed form of ``resource_json``."""
+    return evaluate_once(resources, "resource", parse_object(F.col("resource_json")))
 
 
 def flatten(resources: DataFrame, table: RawTable) -> DataFrame:
     """The resources bound for ``table``: their place in the bundle, flat columns and ``_raw``."""
-    text = F.col("resource_json")
-    parsed = with_parsed_resource(
-        resources.where(F.col("resource_type") == table.resource_type),
-        quote_decimals(text) if table == OBSERVATIONS else text,
-    )
+    parsed = with_parsed_resource(resources.where(F.col("resource_type") == table.resource_type))
     return parsed.select(
         "bundle_id",
         "entry_index",
         *[_flat_column(table, name).alias(name) for name in table.columns],
-        text.alias("_raw"),
+        F.col("resource_json").alias("_raw"),
     )
 
 
@@ -203,11 +193,12 @@ def observation_components(raw_observations: DataFrame) -> DataFrame:
     stored = F.col("_raw")
     # Most results are no panels, and text without the key, plain or escaped, need not be parsed.
     panels = raw_observations.where(stored.contains("component") | stored.contains("\\u00"))
-    components = elements_at(parse_object(stored, "struct<component:variant>")["component"], "$")
+    components = let(parse_object(stored), lambda panel: elements_at(panel, "$.component"))
     component = F.col("component")
     return (
         admitted_rows(panels, OBSERVATIONS)
         .select("*", F.posexplode(components).alias("component_index", "component"))
+        .transform(evaluate_once, "component", parse_object(component))
         .select(
             "observation_id",
             "patient_id",

@@ -131,6 +131,15 @@ MART_CHECKS = (
 )
 
 
+def resource_checks(model: str) -> tuple[Check, ...]:
+    """The checks on the staging model of an added resource type."""
+    return (
+        not_null(model, "resource_id"),
+        unique(model, "resource_id"),
+        relationships(model, "patient_id", "stage_patients"),
+    )
+
+
 def _failure(check: Check, rows: DataFrame) -> Column:
     """One failure record, filled from whichever of its columns ``rows`` has."""
 
@@ -141,7 +150,7 @@ def _failure(check: Check, rows: DataFrame) -> Column:
         F.lit(check.model).alias("model"),
         F.lit(check.column).alias("column_name"),
         F.lit(check.name).alias("check_name"),
-        text_of(_RECORD_IDS[check.model]).alias("record_id"),
+        text_of(_RECORD_IDS.get(check.model, "resource_id")).alias("record_id"),
         text_of("patient_id").alias("patient_id"),
         text_of(check.column).alias("failing_value"),
     )

@@ -76,6 +76,11 @@ def medication_summary(medications: DataFrame) -> DataFrame:
     )
 
 
+def resource_summary(resources: DataFrame, name: str) -> DataFrame:
+    """Each patient's distinct resources of an added type, as the column ``name``."""
+    return summarize(resources, ["patient_id"], "resource_id", distinct={name: F.lit(True)})
+
+
 def attach_summary(patients: DataFrame, summary: DataFrame) -> DataFrame:
     """Left-join a one-row-per-patient summary; a patient without one gets zeros and false."""
     blanks = {"bigint": 0, "boolean": False}

@@ -1,12 +1,19 @@
-"""Staging: raw text becomes typed, cleaned and classified columns, and unusable rows drop out."""
+"""Staging: raw text becomes typed, cleaned and classified columns, and unusable rows drop out.
+
+Each model is defined once, as SQL over named tables. The catalog's views hold that text, and the
+``stage_`` functions apply it to DataFrames and streams.
+"""
+
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake import vocabulary
-from carelake.functions.text import cleaned, contains_any, first_label, read_number
-from carelake.functions.times import hour_boundaries, newest_first, read_date, read_time
-from carelake.operators.keyed import best_per_key, evaluate_once
+from carelake.functions import sql
+from carelake.functions.text import contains_any, first_label
+from carelake.functions.times import read_time
+from carelake.operators.keyed import evaluate_once
 from carelake.settings import RunSettings
 from carelake.sources.schemas import (
     CONDITIONS,
@@ -25,39 +32,49 @@ _PATIENT_TIE_BREAK = (
     "urban_rural_classification", "active",
 )
 
+_LOAD_TIME = f"{sql.read_time('_ingested_at')} AS _ingested_at"
+
 
-def _status_rules(table: RawTable) -> dict[str, Column]:
+def _status_rules(table: RawTable) -> dict[str, str]:
     """What each status column must hold for a row to be staged, in the order of checking."""
-    status = F.lower(table.status_column)
+    status = f"lower({table.status_column})"
     if table == CONDITIONS:
-        withdrawn = F.lower("verification_status").isin(*vocabulary.WITHDRAWN_VERIFICATIONS)
+        withdrawn = sql.one_of("lower(verification_status)", vocabulary.WITHDRAWN_VERIFICATIONS)
         return {
-            "clinical_status": status.isin(*vocabulary.CLINICAL_STATUSES),
-            "verification_status": ~withdrawn,
+            "clinical_status": sql.one_of(status, vocabulary.CLINICAL_STATUSES),
+            "verification_status": f"NOT {withdrawn}",
         }
     if table == OBSERVATIONS:
-        return {"status": ~status.isin(*vocabulary.WITHDRAWN_OBSERVATION_STATUSES)}
+        return {"status": f"NOT {sql.one_of(status, vocabulary.WITHDRAWN_OBSERVATION_STATUSES)}"}
     if table == ENCOUNTERS:
-        return {"status": status == "finished"}
+        return {"status": f"{status} = 'finished'"}
     return {
-        "intent": F.lower("intent").isin(*vocabulary.ORDER_INTENTS),
-        "status": status.isin(*vocabulary.MEDICATION_STATUSES),
+        "intent": sql.one_of("lower(intent)", vocabulary.ORDER_INTENTS),
+        "status": sql.one_of(status, vocabulary.MEDICATION_STATUSES),
     }
 
 
+def _admitted(raw: str, table: RawTable) -> str:
+    rules = " AND ".join(_status_rules(table).values())
+    if table not in _NEEDS_TIME:
+        return f"SELECT * FROM {raw} WHERE {rules}"
+    column = table.time_columns[0]
+    # Exploding an array of one keeps the optimizer from parsing the time again in every filter.
+    return f"""
+        SELECT * EXCEPT ({column}, moment), moment AS {column}
+        FROM {raw} LATERAL VIEW explode(array({sql.read_time(column)})) parsed AS moment
+        WHERE {rules} AND moment IS NOT NULL
+    """
+
+
 def admitted_rows(raw: DataFrame, table: RawTable) -> DataFrame:
     """The raw rows that staging keeps. A required clinical time comes back as a timestamp."""
-    for rule in _status_rules(table).values():
-        raw = raw.where(rule)
-    if table in _NEEDS_TIME:
-        column = table.time_columns[0]
-        raw = evaluate_once(raw, column, read_time(column)).where(F.col(column).isNotNull())
-    return raw
+    return sql.run_over(partial(_admitted, table=table), raw)
 
 
 def rejected_rows(raw: DataFrame, table: RawTable) -> DataFrame:
     """All other raw rows, with the first column that fails (``reason``) and its ``raw_value``."""
-    rules = _status_rules(table)
+    rules = {column: F.expr(rule) for column, rule in _status_rules(table).items()}
     if table in _NEEDS_TIME:
         rules[table.time_columns[0]] = read_time(table.time_columns[0]).isNotNull()
     reason = first_label({column: ~rule.eqNullSafe(True) for column, rule in rules.items()})
@@ -69,64 +86,66 @@ def rejected_rows(raw: DataFrame, table: RawTable) -> DataFrame:
     )
 
 
-def _cleaned(*columns: str) -> list[Column]:
-    return [cleaned(column).alias(column) for column in columns]
+def _cleaned(*columns: str) -> str:
+    return ", ".join(f"{sql.cleaned(column)} AS {column}" for column in columns)
 
 
-def _lowered(*columns: str) -> list[Column]:
-    return [F.lower(column).alias(column) for column in columns]
+def _lowered(*columns: str) -> str:
+    return ", ".join(f"lower({column}) AS {column}" for column in columns)
 
 
-def _load_time() -> Column:
-    return read_time("_ingested_at").alias("_ingested_at")
+def age_sql(settings: RunSettings) -> str:
+    """The age that a patient reaches in the calendar year of the run."""
+    return f"{settings.as_of.year} - year(birth_date)"
 
 
-def age_years(settings: RunSettings) -> Column:
-    """The age that a patient reaches in the calendar year of the run."""
-    return settings.as_of.year - F.year("birth_date")
+def _latest_patients_sql(raw: str, settings: RunSettings) -> str:
+    """An aggregate and not a window, so a hot id sends one row per task and streams can run it."""
+    areas = {
+        name: sql.one_of("left(postal_code, 1)", digits)
+        for name, digits in vocabulary.AREA_DIGITS.items()
+    }
+    records = f"""
+        SELECT patient_id,
+               {sql.cleaned("family_name")} AS last_name,
+               {sql.cleaned("given_name")} AS first_name,
+               {sql.read_date("birth_date")} AS birth_date,
+               {_lowered("gender")},
+               {_cleaned("postal_code", "city")},
+               upper({sql.cleaned("state")}) AS state,
+               {sql.first_label(areas, vocabulary.DEFAULT_AREA)} AS urban_rural_classification,
+               active,
+               {_LOAD_TIME}
+        FROM {raw}
+    """
+    newest_first = "isnull(_ingested_at), TIMESTAMP_NTZ '1970-01-01' - _ingested_at"
+    ties = ", ".join(f"isnull({column}), {column}" for column in _PATIENT_TIE_BREAK)
+    winners = f"""
+        SELECT patient_id, count(*) AS n_records,
+               min(struct({newest_first}, {ties}, _ingested_at)) AS record
+        FROM ({records})
+        GROUP BY patient_id
+    """
+    return f"""
+        SELECT patient_id, last_name, first_name, birth_date, {age_sql(settings)} AS age_years,
+               gender, postal_code, left(postal_code, 3) AS zip3, city, state,
+               urban_rural_classification, active, _ingested_at, n_records
+        FROM (SELECT patient_id, n_records, record.* FROM ({winners}))
+    """
+
+
+def patients_sql(raw: str, settings: RunSettings) -> str:
+    return f"SELECT * EXCEPT (n_records) FROM ({_latest_patients_sql(raw, settings)})"
 
 
 def latest_patients(raw: DataFrame, settings: RunSettings) -> DataFrame:
     """Each patient's latest record, cleaned, with ``n_records``. Also runs on a stream."""
-    first_character = F.substring("postal_code", 1, 1)
-    area = first_label(
-        {name: first_character.isin(*digits) for name, digits in vocabulary.AREA_DIGITS.items()},
-        vocabulary.DEFAULT_AREA,
-    )
-    records = raw.select(
-        "patient_id",
-        cleaned("family_name").alias("last_name"),
-        cleaned("given_name").alias("first_name"),
-        read_date("birth_date").alias("birth_date"),
-        *_lowered("gender"),
-        *_cleaned("postal_code", "city"),
-        F.upper(cleaned("state")).alias("state"),
-        area.alias("urban_rural_classification"),
-        "active",
-        _load_time(),
-    )
-    preference = [newest_first("_ingested_at"), *_PATIENT_TIE_BREAK]
-    return best_per_key(records, ["patient_id"], preference, count_as="n_records").select(
-        "patient_id",
-        "last_name",
-        "first_name",
-        "birth_date",
-        age_years(settings).alias("age_years"),
-        "gender",
-        "postal_code",
-        F.substring("postal_code", 1, 3).alias("zip3"),
-        "city",
-        "state",
-        "urban_rural_classification",
-        "active",
-        "_ingested_at",
-        "n_records",
-    )
+    return sql.run_over(partial(_latest_patients_sql, settings=settings), raw)
 
 
 def stage_patients(raw: DataFrame, settings: RunSettings) -> DataFrame:
     """One row per patient id, with age and area class."""
-    return latest_patients(raw, settings).drop("n_records")
+    return sql.run_over(partial(patients_sql, settings=settings), raw)
 
 
 def is_icd10(system: Column) -> Column:
@@ -137,111 +156,138 @@ def is_snomed(system: Column) -> Column:
     return F.upper(system).contains(vocabulary.SNOMED_SYSTEM_NAME)
 
 
-def flag_listed_codes(conditions: DataFrame, codes: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether ``icd10_code`` is among ``codes``; null for a row without a code.
+def subcodes_sql(raw_conditions: str, chronic_codes: str) -> str:
+    """The codes in use that start with a listed one. Cutting prefixes makes this an equi-join."""
+    return f"""
+        SELECT DISTINCT code AS icd10_code
+        FROM (SELECT DISTINCT code FROM {raw_conditions} WHERE code != '')
+        LATERAL VIEW explode(sequence(1, length(code))) prefixes AS characters
+        WHERE left(code, characters) IN (SELECT icd10_code FROM {chronic_codes})
+    """
+
+
+def conditions_sql(raw: str, chronic_codes: str) -> str:
+    system, onset = "upper(code_system)", sql.read_time("onset_datetime")
+    categories = {
+        name: f"startswith(icd10_code, {sql.quoted(prefix)})"
+        for name, prefix in vocabulary.CONDITION_CATEGORY_PREFIXES.items()
+    }
 
-    This becomes a join without a hint: the planner broadcasts the list by the size of its files.
+    def code_in(*names: str) -> str:
+        return f"CASE WHEN {sql.contains_any(system, names)} THEN code END"
+
+    typed = f"""
+        SELECT condition_id, patient_id,
+               {_lowered("clinical_status", "verification_status")},
+               {system} AS code_system, code AS condition_code, display AS condition_display,
+               {code_in(*vocabulary.ICD10_SYSTEM_NAMES)} AS icd10_code,
+               {code_in(vocabulary.SNOMED_SYSTEM_NAME)} AS snomed_code,
+               {onset} AS onset_datetime,
+               trunc(date({onset}), 'month') AS onset_month,
+               {sql.read_date("recorded_date")} AS recorded_date,
+               {_LOAD_TIME}
+        FROM ({_admitted(raw, CONDITIONS)})
+    """
+    # The planner broadcasts the list by the size of its files.
+    listed = f"SELECT icd10_code FROM {chronic_codes} WHERE icd10_code IS NOT NULL"
+    return f"""
+        SELECT *,
+               CASE WHEN icd10_code IS NOT NULL THEN icd10_code IN ({listed}) END
+                   AS is_chronic_condition,
+               {sql.first_label(categories, vocabulary.OTHER)} AS condition_category
+        FROM ({typed})
     """
-    listed, code = codes.select("icd10_code").dropna(), F.col("icd10_code")
-    return conditions.withColumn(flag, F.when(code.isNotNull(), code.isin(listed)))
 
 
 def stage_conditions(raw: DataFrame, chronic_codes: DataFrame) -> DataFrame:
     """Diagnoses with a valid status, their standard codes, chronic flag and category."""
-    system, code = F.col("code_system"), F.col("code")
-    onset = read_time("onset_datetime")
-    typed = admitted_rows(raw, CONDITIONS).select(
-        "condition_id",
-        "patient_id",
-        *_lowered("clinical_status", "verification_status"),
-        F.upper(system).alias("code_system"),
-        code.alias("condition_code"),
-        F.col("display").alias("condition_display"),
-        F.when(is_icd10(system), code).alias("icd10_code"),
-        F.when(is_snomed(system), code).alias("snomed_code"),
-        onset.alias("onset_datetime"),
-        F.trunc(onset.cast("date"), "month").alias("onset_month"),
-        read_date("recorded_date").alias("recorded_date"),
-        _load_time(),
-    )
-    category = first_label(
-        {
-            name: F.col("icd10_code").startswith(prefix)
-            for name, prefix in vocabulary.CONDITION_CATEGORY_PREFIXES.items()
-        },
-        vocabulary.OTHER,
-    )
-    flagged = flag_listed_codes(typed, chronic_codes, "is_chronic_condition")
-    return flagged.withColumn("condition_category", category)
+    return sql.run_over(conditions_sql, raw, chronic_codes)
+
+
+def observations_sql(raw: str) -> str:
+    def among(column: str, lists: dict) -> dict[str, str]:
+        return {name: sql.one_of(column, values) for name, values in lists.items()}
+
+    categories = {
+        **among("loinc_code", vocabulary.MEASUREMENT_CODES),
+        "sdoh_screening": f"startswith(loinc_code, {sql.quoted(vocabulary.SDOH_CODE_PREFIX)})",
+        **among("value_unit", vocabulary.CATEGORY_UNITS),
+    }
+    return f"""
+        SELECT observation_id, patient_id,
+               {_lowered("status")},
+               {_cleaned("loinc_code", "display")},
+               effective_datetime, date(effective_datetime) AS effective_date,
+               {sql.read_number("value_quantity")} AS value_quantity,
+               {_cleaned("value_unit", "value_code", "value_display")},
+               upper({sql.cleaned("interpretation")}) AS interpretation_code,
+               {sql.first_label(categories, vocabulary.OTHER)} AS observation_category,
+               {_LOAD_TIME}
+        FROM ({_admitted(raw, OBSERVATIONS)})
+    """
 
 
 def stage_observations(raw: DataFrame) -> DataFrame:
     """Lab results, vital signs and screenings that have a clinical time, with their category."""
-    code, unit = F.col("loinc_code"), F.col("value_unit")
-    category = first_label(
-        {
-            **{name: code.isin(*codes) for name, codes in vocabulary.MEASUREMENT_CODES.items()},
-            "sdoh_screening": code.startswith(vocabulary.SDOH_CODE_PREFIX),
-            **{name: unit.isin(*units) for name, units in vocabulary.CATEGORY_UNITS.items()},
-        },
-        vocabulary.OTHER,
-    )
-    return admitted_rows(raw, OBSERVATIONS).select(
-        "observation_id",
-        "patient_id",
-        *_lowered("status"),
-        *_cleaned("loinc_code", "display"),
-        "effective_datetime",
-        F.col("effective_datetime").cast("date").alias("effective_date"),
-        read_number(F.col("value_quantity")).alias("value_quantity"),
-        *_cleaned("value_unit", "value_code", "value_display"),
-        F.upper(cleaned("interpretation")).alias("interpretation_code"),
-        category.alias("observation_category"),
-        _load_time(),
-    )
+    return sql.run_over(observations_sql, raw)
+
+
+def encounters_sql(raw: str, settings: RunSettings) -> str:
+    """A visit's length counts how often the clock strikes the hour: 10:59 to 11:01 gives 1."""
+    day, end = "date(period_start)", sql.read_time("period_end")
+    hours = f"24L * datediff(date({end}), {day}) + hour({end}) - hour(period_start)"
+    is_emergency = f"upper(class_code) = {sql.quoted(vocabulary.EMERGENCY)}"
+    unavoidable = sql.contains_any("lower(type_display)", vocabulary.UNAVOIDABLE_EMERGENCIES)
+    opens, closes = vocabulary.OFFICE_HOURS
+    return f"""
+        SELECT encounter_id, patient_id,
+               {_lowered("status")},
+               upper({sql.cleaned("class_code")}) AS class_code,
+               {_cleaned("class_display", "type_code", "type_display")},
+               period_start, {end} AS period_end, {day} AS encounter_date,
+               {hours} AS encounter_length_hours,
+               weekday({day}) >= 5 AS is_weekend_encounter,
+               hour(period_start) NOT BETWEEN {opens} AND {closes} AS is_after_hours,
+               {is_emergency} AND NOT {unavoidable} AS is_potentially_preventable_ed,
+               {day} >= DATE '{settings.lookback_start}' AS is_last_12mo,
+               {_LOAD_TIME}
+        FROM ({_admitted(raw, ENCOUNTERS)})
+    """
 
 
 def stage_encounters(raw: DataFrame, settings: RunSettings) -> DataFrame:
     """Finished visits with their length and the flags that the utilization figures count."""
-    start, end = F.col("period_start"), read_time("period_end")
-    day = start.cast("date")
-    is_emergency = F.upper("class_code") == vocabulary.EMERGENCY
-    unavoidable = contains_any(F.lower("type_display"), vocabulary.UNAVOIDABLE_EMERGENCIES)
-    return admitted_rows(raw, ENCOUNTERS).select(
-        "encounter_id",
-        "patient_id",
-        *_lowered("status"),
-        F.upper(cleaned("class_code")).alias("class_code"),
-        *_cleaned("class_display", "type_code", "type_display"),
-        start,
-        end.alias("period_end"),
-        day.alias("encounter_date"),
-        hour_boundaries(start, end).alias("encounter_length_hours"),
-        (F.weekday(day) >= 5).alias("is_weekend_encounter"),
-        (~F.hour(start).between(*vocabulary.OFFICE_HOURS)).alias("is_after_hours"),
-        (is_emergency & ~unavoidable).alias("is_potentially_preventable_ed"),
-        (day >= settings.lookback_start).alias("is_last_12mo"),
-        _load_time(),
-    )
+    return sql.run_over(partial(encounters_sql, settings=settings), raw)
+
+
+def medications_sql(raw: str, settings: RunSettings) -> str:
+    name, authored = "lower(medication_display)", sql.read_date("authored_on")
+    classes = {
+        label: sql.contains_any(name, drugs) for label, drugs in vocabulary.DRUG_CLASSES.items()
+    }
+    return f"""
+        SELECT medication_request_id, patient_id,
+               {_lowered("status", "intent")},
+               {_cleaned("rxnorm_code", "medication_display")},
+               {authored} AS authored_on,
+               {authored} >= DATE '{settings.lookback_start}' AS is_last_12mo,
+               {_cleaned("dosage_text")},
+               {sql.first_label(classes, vocabulary.OTHER)} AS medication_class,
+               {sql.contains_any(name, vocabulary.HIGH_RISK_DRUGS)} AS is_beers_criteria_med,
+               {_LOAD_TIME}
+        FROM ({_admitted(raw, MEDICATION_REQUESTS)})
+    """
 
 
 def stage_medications(raw: DataFrame, settings: RunSettings) -> DataFrame:
     """Medication orders with their drug class and whether the drug is risky in old age."""
-    name = F.lower("medication_display")
-    authored = read_date("authored_on")
-    drug_class = first_label(
-        {label: contains_any(name, drugs) for label, drugs in vocabulary.DRUG_CLASSES.items()},
-        vocabulary.OTHER,
-    )
-    return admitted_rows(raw, MEDICATION_REQUESTS).select(
-        "medication_request_id",
-        "patient_id",
-        *_lowered("status", "intent"),
-        *_cleaned("rxnorm_code", "medication_display"),
-        authored.alias("authored_on"),
-        (authored >= settings.lookback_start).alias("is_last_12mo"),
-        *_cleaned("dosage_text"),
-        drug_class.alias("medication_class"),
-        contains_any(name, vocabulary.HIGH_RISK_DRUGS).alias("is_beers_criteria_med"),
-        _load_time(),
-    )
+    return sql.run_over(partial(medications_sql, settings=settings), raw)
+
+
+def resources_sql(raw: str) -> str:
+    return f"SELECT resource_id, patient_id, {_LOAD_TIME}, _raw FROM {raw}"
+
+
+def stage_resources(raw: DataFrame) -> DataFrame:
+    """All rows of a resource type that was added to the five standard ones."""
+    return sql.run_over(resources_sql, raw)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.json_text import parse_object
+from carelake.functions.json_text import value_at
 from carelake.functions.quantiles import approx_quantiles
 from carelake.functions.text import read_number
 from carelake.functions.times import days, hour_start, seconds_between
@@ -16,6 +16,9 @@ from carelake.operators.events import (
     REGISTRY,
     RETRIEVED,
     UNKNOWN_CUSTOMER,
+    event_date,
+    property_text,
+    with_fields,
 )
 from carelake.operators.keyed import evaluate_once
 from carelake.operators.ordered import running_min, with_running
@@ -31,14 +34,12 @@ LATE_AFTER_DAYS = 1
 FOLLOW_UP_SECONDS = 600
 
 
-def _with_fields(events: DataFrame, names: list[str], fields: str) -> DataFrame:
-    """The events with one of ``names``, and only the needed properties parsed into ``fields``."""
-    parsed = parse_object(F.col("properties"), f"struct<{fields}>")
-    return evaluate_once(events.where(F.col("event_name").isin(names)), "fields", parsed)
+def _with_fields(events: DataFrame, names: list[str]) -> DataFrame:
+    return with_fields(events.where(F.col("event_name").isin(names)))
 
 
 def _customer() -> Column:
-    return F.coalesce("fields.customer_id", F.lit(UNKNOWN_CUSTOMER)).alias("customer_id")
+    return F.coalesce(property_text("customer_id"), F.lit(UNKNOWN_CUSTOMER)).alias("customer_id")
 
 
 def _is(event_name: str) -> Column:
@@ -47,15 +48,14 @@ def _is(event_name: str) -> Column:
 
 def customer_usage_daily(events: DataFrame) -> DataFrame:
     """Retrievals, queries, flags, views and exports per customer and day."""
-    fields = "customer_id string, patient_id string, cache_hit variant, record_count string"
-    facts = _with_fields(events, list(REGISTRY), fields).select(
+    facts = _with_fields(events, list(REGISTRY)).select(
         "event_id",
         "event_name",
         _customer(),
-        F.col("occurred_at").cast("date").alias("event_date"),
-        F.when(_is(RETRIEVED), F.col("fields.patient_id")).alias("retrieved_patient"),
-        F.when(_is(QUERIED), F.to_json("fields.cache_hit") == "true").alias("cache_hit"),
-        F.when(_is(EXPORTED), F.col("fields.record_count").try_cast("bigint")).alias("exported"),
+        event_date().alias("event_date"),
+        F.when(_is(RETRIEVED), property_text("patient_id")).alias("retrieved_patient"),
+        F.when(_is(QUERIED), value_at(F.col("fields"), "cache_hit") == "true").alias("cache_hit"),
+        F.when(_is(EXPORTED), property_text("record_count").try_cast("bigint")).alias("exported"),
     )
     return (
         facts.distinct()
@@ -76,7 +76,7 @@ def customer_usage_daily(events: DataFrame) -> DataFrame:
 def hourly_slots(events: DataFrame) -> DataFrame:
     """Each known event's id, hour, customer and name, and whether it arrived late."""
     is_late = F.col("received_at") > F.col("occurred_at") + days(LATE_AFTER_DAYS)
-    return _with_fields(events, list(REGISTRY), "customer_id string").select(
+    return _with_fields(events, list(REGISTRY)).select(
         "event_id",
         hour_start(F.col("occurred_at")).alias("window_start"),
         _customer(),
@@ -94,12 +94,11 @@ def hourly_counts(slots: DataFrame) -> DataFrame:
 
 def latency_percentiles(events: DataFrame) -> DataFrame:
     """Latency of retrievals, queries and exports per customer, and overall (null customer)."""
-    fields = "customer_id string, latency_ms string, duration_ms string"
-    stated = F.when(_is(RETRIEVED), F.col("fields.latency_ms")).otherwise(
-        F.col("fields.duration_ms")
+    stated = F.when(_is(RETRIEVED), property_text("latency_ms")).otherwise(
+        property_text("duration_ms")
     )
     return (
-        _with_fields(events, [RETRIEVED, QUERIED, EXPORTED], fields)
+        _with_fields(events, [RETRIEVED, QUERIED, EXPORTED])
         .select("event_id", "event_name", _customer(), read_number(stated).alias("latency"))
         .where(F.col("latency").isNotNull())
         .distinct()
@@ -114,9 +113,10 @@ def latency_percentiles(events: DataFrame) -> DataFrame:
 
 def record_steps(events: DataFrame, names: list[str]) -> DataFrame:
     """The events with one of ``names`` that tell both their customer and their patient."""
+    record = [property_text(name).alias(name) for name in RECORD_KEY]
     return (
-        _with_fields(events, names, "customer_id string, patient_id string")
-        .select("event_id", "event_name", "fields.*", "occurred_at")
+        _with_fields(events, names)
+        .select("event_id", "event_name", *record, "occurred_at")
         .dropna(subset=RECORD_KEY)
     )
 

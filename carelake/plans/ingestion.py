@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.jobs.ingest import ingest, preview
 from carelake.operators import bundles
-from carelake.operators.flatten import flatten, with_resource_id, within_dates
+from carelake.operators.flatten import flatten, within_dates
 from carelake.plans.context import DEFAULT_RUN, scratch_lake
 from carelake.settings import RunSettings
 from carelake.sources import schemas
@@ -27,7 +27,9 @@ def _requested_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every supported resource of every usable bundle, as JSON."""
-    return with_resource_id(_resources(spark, data_dir)).select(*_RESOURCE_COLUMNS, "resource_json")
+    resources = _resources(spark, data_dir)
+    identified = resources.withColumn("resource_id", bundles.resource_id(resources["resource_json"]))
+    return identified.select(*_RESOURCE_COLUMNS, "resource_json")
 
 
 def flatten_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +73,7 @@ def bundle_consolidation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that no load can use, with the reason, so that they can be asked for again."""
-    opened = bundles.open_bundles(read_table(spark, data_dir, "fhir_bundles"), keep_spelling=False)
+    opened = bundles.open_bundles(read_table(spark, data_dir, "fhir_bundles"))
     return bundles.skipped_bundles(opened)
 
 

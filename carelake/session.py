@@ -25,8 +25,6 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A resource that repeats a JSON key is read with the key's last value.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Stream state grows with the number of keys, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

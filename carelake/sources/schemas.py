@@ -1,5 +1,6 @@
 """Declared schemas of every input. Nothing is inferred from data."""
 
+import re
 from dataclasses import dataclass
 
 
@@ -23,6 +24,15 @@ class RawTable:
     def id_column(self) -> str:
         return self.columns[0]
 
+    @property
+    def staged_name(self) -> str:
+        return self.name.replace("raw_", "stage_", 1)
+
+    @property
+    def count_column(self) -> str:
+        """The name of a column that counts this table's resources."""
+        return self.name.replace("raw_", "n_", 1)
+
     @property
     def stored_columns(self) -> tuple[str, ...]:
         return (*self.columns, "_ingested_at", "_raw")
@@ -89,6 +99,16 @@ FACT_TABLES = (CONDITIONS, OBSERVATIONS, ENCOUNTERS, MEDICATION_REQUESTS)
 RAW_TABLES = (PATIENTS, *FACT_TABLES)
 RESOURCE_TYPES = tuple(table.resource_type for table in RAW_TABLES)
 
+
+def added_table(resource_type: str) -> RawTable:
+    """The raw table of a further resource type, of which only id and patient are flattened."""
+    name = "raw" + re.sub("[A-Z]", lambda capital: f"_{capital[0].lower()}", resource_type)
+    is_taken = resource_type in RESOURCE_TYPES or name in SCHEMAS
+    if is_taken or not re.fullmatch("[A-Z][A-Za-z]*", resource_type):
+        raise ValueError(f"{resource_type!r} cannot be added as a resource type")
+    return RawTable(name, resource_type, ("resource_id", "patient_id"), (), None)
+
+
 PREDICTIONS = (
     "patient_id string, condition_type string, gap_risk_score double, high_risk_flag int, "
     "scored_at timestamp_ntz"
@@ -96,6 +116,7 @@ PREDICTIONS = (
 
 SCHEMAS = {
     **{table.name: table.schema for table in RAW_TABLES},
+    "clinic_encounters": ENCOUNTERS.schema,
     "fhir_bundles": (
         "bundle_id bigint, patient_id string, query_status string, fetched_at timestamp_ntz, "
         "body string"

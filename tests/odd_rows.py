@@ -191,6 +191,7 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         "stored_scores": _keyed_rows(rng, scores),
         "prediction_drops": _with_repeats(_draw(rng, drops, 800)),
         "product_events": _events(rng),
+        "clinic_encounters": [],
     }
 
 

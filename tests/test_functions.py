@@ -5,12 +5,13 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from carelake.functions.json_text import is_json_object, text_at
+from carelake.functions.json_text import is_json_object, parse_object, text_at
 from carelake.functions.ratios import rounded_ratio
 from carelake.functions.text import read_number, surrogate_key
-from carelake.functions.times import hour_boundaries, hour_start, read_time
+from carelake.functions.times import hour_start, read_time
+from carelake.operators.staging import stage_encounters
 from carelake.settings import shift_months
-from tests.support import column, frame
+from tests.support import RUN, column, frame
 
 
 def evaluate(spark, expression, texts) -> dict:
@@ -41,9 +42,11 @@ def test_other_time_text_reads_as_null(spark):
 
 
 def test_hours_are_counted_on_the_wall_clock_across_a_daylight_saving_gap(spark):
-    start = read_time(F.lit("2025-03-09T01:59:00"))
     expected = {"2025-03-09T02:01:00": 1, "2025-03-09T01:59:59": 0, "2025-03-08": -25, None: None}
-    assert evaluate(spark, lambda end: hour_boundaries(start, read_time(end)), expected) == expected
+    visit = {"status": "finished", "period_start": "2025-03-09T01:59:00"}
+    visits = [{**visit, "encounter_id": end, "period_end": end} for end in expected]
+    staged = stage_encounters(frame(spark, "raw_encounters", visits), RUN)
+    assert column(staged, "encounter_id", "encounter_length_hours") == expected
     expected = {"2025-03-09T02:30:00": datetime(2025, 3, 9, 2)}
     assert evaluate(spark, lambda text: hour_start(read_time(text)), expected) == expected
 
@@ -79,7 +82,8 @@ def test_only_exactly_one_well_formed_object_passes(spark):
     bad = [
         None, "", "null", "[]", "[{}]", '"{}"', "7", "{} {}", "{},{}", "{}]", "{}]}", '{"a": 1}}',
         '{"a": 1} x', "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": [tru], "b": 1}',
-        '{"unused": [tru], "b": 1}', '{"a": "\\x"}', '{"a": "cut',
+        '{"unused": [tru], "b": 1}', '{"a": "\\x"}', '{"a": "cut', '{}],"closed":true} junk',
+        '{}],"values":[{}', '{"a": [\'b\']}', '{"a": "\t"}', '{"a": [}]}', "{}\x0b",
     ]
     expected = dict.fromkeys(good, True) | dict.fromkeys(bad, False)
     assert evaluate(spark, is_json_object, expected) == expected
@@ -90,9 +94,13 @@ def test_text_is_read_only_from_scalars(spark):
         '{"a": "[x]"}': "[x]",
         '{"a": ""}': "",
         '{"a": 12}': "12",
+        '{"a": 1.50}': "1.50",
+        '{"a": "first", "b": {"a": 1}, "\\u0061": "\\"last\\"\\n"}': '"last"\n',
+        '{"b": %s, "a": "null"}' % ("[" * 150 + '"]"' + "]" * 150): "null",
+        '{%s"a": true}' % ('"k": "%s", ' % ("\\\\" * 20) * 20_000): "true",
         '{"a": ["x"]}': None,
         '{"a": {"b": 1}}': None,
         '{"a": null}': None,
         "[1]": None,
     }
-    assert evaluate(spark, lambda text: text_at(F.parse_json(text), "$.a"), expected) == expected
+    assert evaluate(spark, lambda text: text_at(parse_object(text), "$.a"), expected) == expected
