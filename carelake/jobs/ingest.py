@@ -1,7 +1,7 @@
 """Loading bundles: into the raw tables, into JSON files, or only counting them."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 
@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.json_text import text_at
-from carelake.jobs.layout import raw_name
+from carelake.jobs.catalog import announce_loads
+from carelake.jobs.layout import raw_name, raw_tables
 from carelake.operators.bundles import (
     bundle_entries,
     bundle_inventory,
-    count_column,
     skipped_bundles,
     supported_resources,
     wanted_bundles,
@@ -56,11 +56,20 @@ def ingest(
         return preview(bundles, date_from, date_to)
     if output == "json":
         return export_json(transaction, bundles, date_from, date_to)
-    return append_to_raw_tables(transaction, bundles, ingested_at, date_from, date_to)
+    before = {table: transaction.read(raw_name(table.name)) for table in raw_tables(transaction)}
+    added = append_to_raw_tables(transaction, bundles, ingested_at, date_from, date_to)
+    return union_all(
+        _load_report(table, rows, added.get(table, rows.limit(0))) for table, rows in before.items()
+    )
 
 
-def _resources(entries: DataFrame, date_from: date | None, date_to: date | None) -> DataFrame:
-    resources = supported_resources(entries)
+def _resources(
+    entries: DataFrame,
+    date_from: date | None,
+    date_to: date | None,
+    tables: Sequence[RawTable] = RAW_TABLES,
+) -> DataFrame:
+    resources = supported_resources(entries, [table.resource_type for table in tables])
     if date_from or date_to:
         return within_dates(resources, date_from, date_to).select(*resources.columns)
     return resources
@@ -84,7 +93,7 @@ def preview(
 ) -> DataFrame:
     """Count each bundle's resources, and log the totals per type that a load would bring."""
     inventory = materialize(bundle_inventory(bundles))
-    sums = [F.zeroifnull(F.sum(count_column(t))).alias(t.resource_type) for t in RAW_TABLES]
+    sums = [F.zeroifnull(F.sum(t.count_column)).alias(t.resource_type) for t in RAW_TABLES]
     log.info("Dry run, resources found: %s", inventory.agg(*sums).first().asDict())
     if date_from or date_to:
         in_range = _resources(bundle_entries(bundles), date_from, date_to)
@@ -98,28 +107,29 @@ def append_to_raw_tables(
     ingested_at: datetime,
     date_from: date | None = None,
     date_to: date | None = None,
-) -> DataFrame:
-    """Flatten the bundles into the five raw tables, and set unusable ones aside with the reason.
+    tables: Sequence[RawTable] = (),
+) -> dict[RawTable, DataFrame]:
+    """Flatten the bundles into ``tables``, or all raw tables, and set unusable ones aside.
 
-    Returns each table's rows before and after, counted from what is stored.
+    Returns the rows added to each table that got any. Earlier loads are neither read nor listed.
     """
+    tables = tables or raw_tables(transaction)
+    for table in tables:
+        transaction.create(raw_name(table.name), table.schema)
+    transaction.after_commit.add(announce_loads)
     with _parsed_once(bundles) as entries:
-        resources = _resources(entries, date_from, date_to)
+        resources = _resources(entries, date_from, date_to, tables)
         found = _count_by_type(resources)
         log.info("Resources to append: %s", found)
 
         def append(table: RawTable) -> DataFrame:
-            name = raw_name(table.name)
-            transaction.create(name, table.schema)
-            before = transaction.read(name)
-            if table.resource_type not in found:
-                return _load_report(table, before, before.limit(0))
-            added = transaction.append(name, raw_rows(resources, table, ingested_at.isoformat()))
-            return _load_report(table, before, added)
-
-        reports = map_concurrently(transaction.spark, append, RAW_TABLES)
+            rows = raw_rows(resources, table, ingested_at.isoformat())
+            return transaction.append(raw_name(table.name), rows)
+
+        filled = [table for table in tables if table.resource_type in found]
+        added = map_concurrently(transaction.spark, append, filled)
         _set_aside(transaction, skipped_bundles(entries))
-    return union_all(reports)
+    return dict(zip(filled, added))
 
 
 def _set_aside(transaction: Transaction, skipped: DataFrame) -> None:
@@ -150,12 +160,20 @@ def export_json(
     date_to: date | None = None,
 ) -> DataFrame:
     """Replace the JSON export: one resource per line, one folder per type. Returns its content."""
+    # In JSON a line break can only stand between tokens, where it means nothing.
     lines = _resources(bundle_entries(bundles), date_from, date_to).select(
-        "resource_type", "resource_json"
+        "resource_type", F.regexp_replace("resource_json", r"[\r\n]", " ")
     )
-    # The resources are JSON already, so the text writer gives JSON Lines without respelling them.
-    writer = lines.write.partitionBy("resource_type")
-    return read_json_export(transaction.spark, transaction.publish(JSON_EXPORT, writer.text))
+    files = transaction.lake.files
+
+    def write(folder: str) -> None:
+        # The text writer gives JSON Lines without respelling them, but under its own extension.
+        lines.write.partitionBy("resource_type").text(folder)
+        for part in files.children(folder):
+            for file in files.children(part) if "=" in part.rpartition("/")[2] else []:
+                files.rename(file, file.removesuffix(".txt") + ".json")
+
+    return read_json_export(transaction.spark, transaction.export(JSON_EXPORT, write))
 
 
 def read_json_export(spark: SparkSession, folder: str) -> DataFrame:

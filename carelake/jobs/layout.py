@@ -2,20 +2,31 @@
 
 from pyspark.sql import DataFrame
 
-from carelake.sources.lake import Lake, Transaction
-from carelake.sources.schemas import RAW_TABLES, SCHEMAS
+from carelake.sources.lake import Lake, Snapshot
+from carelake.sources.schemas import RAW_TABLES, SCHEMAS, RawTable, added_table
 from carelake.sources.tables import TableReader, table_path
 
 CHRONIC_CODES = "raw/chronic_codes"
 SCORES = "analytics/gap_scores"
 
+# The lake marker that lists the resource types loaded beside the five standard ones.
+ADDED_TYPES = "added_resource_types"
+
 
 def raw_name(table_name: str) -> str:
     return f"raw/{table_name}"
 
 
-def raw_reader(source: Lake | Transaction) -> TableReader:
-    """Reads the five raw tables and the chronic code list by their plain names."""
+def added_tables(source: Snapshot) -> list[RawTable]:
+    return [added_table(resource_type) for resource_type in source.marker(ADDED_TYPES, [])]
+
+
+def raw_tables(source: Snapshot) -> list[RawTable]:
+    return [*RAW_TABLES, *added_tables(source)]
+
+
+def raw_reader(source: Snapshot) -> TableReader:
+    """Reads the raw tables and the chronic code list by their plain names."""
 
     def read(table_name: str) -> DataFrame:
         return source.read(raw_name(table_name))

@@ -1,34 +1,55 @@
-"""Upkeep of the raw tables: the refresh work list, compaction and the staging quarantine."""
+"""Upkeep of the lake: the refresh work list, compaction and the staging quarantine."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.times import read_time
+from carelake.jobs.catalog import announce_loads
 from carelake.jobs.layout import raw_name
 from carelake.operators.keyed import union_all
 from carelake.operators.raw_audit import latest_versions, reject_counts, with_version_counts
 from carelake.operators.staging import rejected_rows
-from carelake.operators.worklist import stale_patients
+from carelake.operators.worklist import PATIENTS_PER_RUN, longest_waiting, stale_patients
 from carelake.session import map_concurrently, materialize
 from carelake.sources.csv_files import write_csv
 from carelake.sources.lake import Transaction
 from carelake.sources.schemas import FACT_TABLES, PATIENTS, RawTable
 
+log = logging.getLogger(__name__)
+
+SMALL_FOLDER_BYTES = 128 * 1024 * 1024
+
 
 def worklist_name(now: datetime) -> str:
     return f"worklists/stale_patients_{now:%Y%m%d}"
 
 
-def write_worklist(transaction: Transaction, now: datetime) -> DataFrame:
-    """Publish the ids of the patients to refresh as one CSV file, and return the ranked list."""
-    worklist = materialize(stale_patients(transaction.read(raw_name(PATIENTS.name)), now))
+def write_worklist(
+    transaction: Transaction, now: datetime, limit: int = PATIENTS_PER_RUN
+) -> DataFrame:
+    """Export the ids of up to ``limit`` patients to refresh as one CSV file; return the list."""
+    stale = materialize(stale_patients(transaction.read(raw_name(PATIENTS.name)), now))
+    if (backlog := stale.count() - limit) > 0:
+        log.warning("%d stale patients exceed the limit of %d and must wait", backlog, limit)
+    worklist = materialize(longest_waiting(stale, limit))
     ids = worklist.coalesce(1).sortWithinPartitions("position").select("patient_id")
-    transaction.publish(worklist_name(now), lambda folder: write_csv(ids, folder))
+    transaction.export(worklist_name(now), lambda folder: write_csv(ids, folder))
     return worklist
 
 
+def merge_small_folders(
+    transaction: Transaction, name: str, small_bytes: int = SMALL_FOLDER_BYTES
+) -> None:
+    """Merge the small folders that loads and micro-batches have left in a table."""
+    size = transaction.lake.files.size
+    small = [folder for folder in transaction.folders(name) if size(folder) < small_bytes]
+    transaction.merge_folders(name, small)
+    transaction.after_commit.add(announce_loads)
+
+
 def compact_raw_tables(transaction: Transaction) -> DataFrame:
     """Shrink the four fact tables to each resource's latest version.
 
@@ -48,6 +69,7 @@ def compact_raw_tables(transaction: Transaction) -> DataFrame:
             "n_versions",
         )
 
+    transaction.after_commit.add(announce_loads)
     return union_all(map_concurrently(transaction.spark, compact, FACT_TABLES))
 
 

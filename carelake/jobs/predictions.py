@@ -43,7 +43,7 @@ def export_predictions(transaction: Transaction, scores: DataFrame, run_date: da
     The highest score comes first, and the order runs through the files by name.
     """
     ranked = as_predictions(scores).orderBy(F.desc_nulls_last("gap_risk_score"), *GAP_KEY)
-    folder = transaction.publish(export_name(run_date), lambda path: write_csv(ranked, path))
+    folder = transaction.export(export_name(run_date), lambda path: write_csv(ranked, path))
     rows, flagged = scores.agg(F.count("*"), F.count_if("high_risk_flag")).first()
     log.info("Exported %d predictions, %d of them flagged, to %s", rows, flagged, folder)
     return folder
@@ -77,22 +77,24 @@ def read_ranked_predictions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def merge_predictions(transaction: Transaction, predictions: DataFrame) -> DataFrame:
+def merge_predictions(transaction: Transaction, predictions: DataFrame, run_date: date) -> DataFrame:
     """Upsert one day's predictions into the score table; return it with each row's ``action``.
 
     Invalid rows, and all rows of a key that was scored in two ways, are set aside with the reason.
+    They and the log of the merge are kept by ``run_date``; merging a day again replaces its own.
     """
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("run_date", F.lit(run_date))
+        return transaction.replace_partitions(name, dated, "run_date", [run_date]).drop("run_date")
+
     stored, valid = transaction.read(SCORES), valid_predictions(predictions)
-    plan = transaction.replace(MERGE_LOG, plan_merge(stored, valid))
+    plan = keep(MERGE_LOG, plan_merge(stored, valid))
     in_conflict = F.col("action") == "conflict"
 
     conflicting = Lookup(plan.where(in_conflict).select(*GAP_KEY), GAP_KEY).matching(valid)
-    transaction.replace(
-        REJECTED_PREDICTIONS,
-        invalid_predictions(predictions).unionByName(
-            as_predictions(conflicting).withColumn("reason", F.lit("conflict"))
-        ),
-    )
+    conflicts = as_predictions(conflicting).withColumn("reason", F.lit("conflict"))
+    keep(REJECTED_PREDICTIONS, invalid_predictions(predictions).unionByName(conflicts))
 
     accepted = plan.where(~in_conflict)
     merged = transaction.replace(SCORES, upsert(stored, accepted.drop("action"), GAP_KEY))

@@ -10,16 +10,18 @@ from carelake.operators.events import (
     BATCH_KEY,
     batch_hour,
     care_gap_events,
+    event_date,
     inspect_events,
     judge_batches,
     tracked_events,
     tracked_properties,
     unknown_events,
     unseen_events,
+    validate_events,
 )
 from carelake.operators.skew import Lookup
 from carelake.session import materialize
-from carelake.sources.lake import Transaction
+from carelake.sources.lake import Lake, Snapshot, Transaction, partitions_of
 
 log = logging.getLogger(__name__)
 
@@ -27,14 +29,28 @@ TRACKED_EVENTS = "events/tracked"
 UNKNOWN_EVENTS = "quarantine/events"
 BATCH_VERDICTS = "audit/event_batches"
 
+# The lake marker that counts the calls of strict tracking.
+ATTEMPTS = "strict_tracking/attempts"
+
+
+class BatchesRefused(RuntimeError):
+    """Strict tracking has refused batches. ``missing`` is None if the event's name is unknown."""
+
+    def __init__(self, n_batches: int, event_id: int, missing: list[str] | None):
+        fault = "has an unknown name" if missing is None else f"lacks {', '.join(missing)}"
+        super().__init__(f"Refused {n_batches} batches; the first bad event, {event_id}, {fault}")
+        self.n_batches, self.event_id, self.missing = n_batches, event_id, missing
+
 
 def gap_events_name(tracked_at: datetime) -> str:
     return f"events/care_gap_flagged_{tracked_at:%Y%m%d}"
 
 
 def _unseen(transaction: Transaction, events: DataFrame) -> DataFrame:
-    outputs = filter(transaction.has, (TRACKED_EVENTS, UNKNOWN_EVENTS))
-    return unseen_events(events, [transaction.read(table) for table in outputs])
+    """A repeat has the date of its original, so only the partitions of these dates are read."""
+    outputs = list(filter(transaction.has, (TRACKED_EVENTS, UNKNOWN_EVENTS)))
+    dates = partitions_of(events, event_date()) if outputs else []
+    return unseen_events(events, [transaction.read(table, dates) for table in outputs])
 
 
 def track_events(transaction: Transaction, events: DataFrame, tracked_at: datetime) -> DataFrame:
@@ -43,35 +59,50 @@ def track_events(transaction: Transaction, events: DataFrame, tracked_at: dateti
     Events that lack required properties pass with a warning. Returns the newly tracked events.
     """
     unseen = _unseen(transaction, events)
-    transaction.append(UNKNOWN_EVENTS, unknown_events(unseen))
-    tracked = transaction.append(TRACKED_EVENTS, tracked_events(inspect_events(unseen), tracked_at))
+    transaction.append(UNKNOWN_EVENTS, unknown_events(unseen), event_date())
+    known = tracked_events(inspect_events(unseen), tracked_at)
+    tracked = transaction.append(TRACKED_EVENTS, known, event_date())
     incomplete = dict(tracked.where("n_missing > 0").groupBy("event_name").count().collect())
     if incomplete:
         log.warning("Tracked events that lack required properties: %s", incomplete)
     return tracked
 
 
-def track_events_strictly(
-    transaction: Transaction, events: DataFrame, tracked_at: datetime
-) -> DataFrame:
+def track_events_strictly(lake: Lake, events: DataFrame, tracked_at: datetime) -> None:
     """Track a sender's hourly batch only if every event in it is known and complete.
 
-    Returns each batch's verdict, which is also stored, and the events written for it.
+    The accepted batches and all verdicts, numbered by ``attempt``, are committed first. Then
+    ``BatchesRefused`` is raised if any batch was refused.
     """
-    verdicts = transaction.replace(BATCH_VERDICTS, judge_batches(events))
-    if refused := verdicts.where("NOT accepted").count():
-        log.warning("Refused %d batches; %s tells why", refused, BATCH_VERDICTS)
-    accepted = Lookup(verdicts.where("accepted").select(*BATCH_KEY), BATCH_KEY)
-    candidates = tracked_events(inspect_events(_unseen(transaction, events)), tracked_at)
-    transaction.append(
-        TRACKED_EVENTS, accepted.matching(candidates.select("*", batch_hour())).drop("batch_hour")
-    )
+    with lake.transaction() as transaction:
+        attempt = F.lit(transaction.next_number(ATTEMPTS))
+        judged = judge_batches(events).withColumn("attempt", attempt)
+        verdicts = transaction.append(BATCH_VERDICTS, judged, attempt)
+        accepted = Lookup(verdicts.where("accepted").select(*BATCH_KEY), BATCH_KEY)
+        known = tracked_events(inspect_events(_unseen(transaction, events)), tracked_at)
+        passed = accepted.matching(known.select("*", batch_hour())).drop("batch_hour")
+        transaction.append(TRACKED_EVENTS, passed, event_date())
+
+    bad = F.col("first_bad_event_id")
+    refused, first_bad = verdicts.agg(F.count(bad), F.min(bad)).first()
+    if refused:
+        verdict = validate_events(events.where(F.col("event_id") == first_bad)).first()
+        raise BatchesRefused(refused, first_bad, verdict["missing"])
+
+
+def latest_verdicts(source: Snapshot) -> DataFrame:
+    """The verdicts of the last call of strict tracking."""
+    return source.read(BATCH_VERDICTS, [source.marker(ATTEMPTS)]).drop("attempt")
+
+
+def batch_report(source: Snapshot) -> DataFrame:
+    """``latest_verdicts``, with the events that the output holds for each batch."""
     written = (
-        transaction.read(TRACKED_EVENTS)
+        source.read(TRACKED_EVENTS)
         .groupBy("distinct_id", batch_hour())
         .agg(F.count("*").alias("n_written"))
     )
-    return verdicts.join(written, BATCH_KEY, "left").fillna(0, ["n_written"])
+    return latest_verdicts(source).join(written, BATCH_KEY, "left").fillna(0, ["n_written"])
 
 
 def emit_care_gap_events(

@@ -58,12 +58,16 @@ def plan_merge(stored: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
 
-def newest_scores(candidates: DataFrame) -> DataFrame:
-    """Per key, the score of the latest run; a row without a ``run_date`` loses to any other."""
-    preference = [
+def newest_run_first() -> list[Column]:
+    """The order among a key's scores; a row without a ``run_date`` comes after any other."""
+    return [
         newest_first("run_date"),
         newest_first("scored_at"),
         -F.col("gap_risk_score"),
         ~F.col("high_risk_flag"),
     ]
-    return best_per_key(candidates, GAP_KEY, preference)
+
+
+def newest_scores(candidates: DataFrame) -> DataFrame:
+    """Per key, the score of the latest run."""
+    return best_per_key(candidates, GAP_KEY, newest_run_first())

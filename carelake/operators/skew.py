@@ -18,8 +18,8 @@ HOT_SHARE = 0.0005
 # A frequent-items sketch of this size is off by less than 0.025% of the rows.
 _SKETCH_ITEMS = 10_000
 
-# One task merges the sketches, so even the largest scan is held to this many tasks.
-_MAX_SKETCHES = 4096
+# The tasks' sketches are merged in this many groups, side by side, before they are added up.
+_SKETCH_GROUPS = 256
 
 
 def heavy_hitters(rows: DataFrame, value: Column, share: float) -> DataFrame:
@@ -27,12 +27,18 @@ def heavy_hitters(rows: DataFrame, value: Column, share: float) -> DataFrame:
 
     One pass fills a fixed-size sketch per task; the values themselves are never shuffled.
     """
-    top = F.call_function("approx_top_k", value, F.lit(int(2 / share)), F.lit(_SKETCH_ITEMS))
+    group = F.spark_partition_id() % _SKETCH_GROUPS
+    top = F.call_function("approx_top_k", "value", F.lit(_SKETCH_ITEMS), F.lit(_SKETCH_ITEMS))
     return (
-        rows.coalesce(_MAX_SKETCHES)
-        .agg(top.alias("top"), F.count("*").alias("all_rows"))
-        .select(F.inline("top").alias("item", "approx_rows"), "all_rows")
+        rows.select(value.alias("value"), group.alias("group"))
+        .groupBy("group")
+        .agg(top.alias("top"), F.count("*").alias("rows"))
+        .agg(F.flatten(F.collect_list("top")).alias("top"), F.sum("rows").alias("all_rows"))
+        .select(F.inline("top").alias("item", "rows"), "all_rows")
+        .groupBy("item", "all_rows")
+        .agg(F.sum("rows").alias("approx_rows"))
         .where(F.col("approx_rows") >= F.col("all_rows") * share)
+        .select("item", "approx_rows", "all_rows")
     )
 
 

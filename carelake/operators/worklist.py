@@ -15,20 +15,20 @@ PATIENTS_PER_RUN = 5000
 
 
 def stale_patients(
-    raw_patients: DataFrame,
-    now: datetime,
-    stale_after: timedelta = STALE_AFTER,
-    limit: int = PATIENTS_PER_RUN,
+    raw_patients: DataFrame, now: datetime, stale_after: timedelta = STALE_AFTER
 ) -> DataFrame:
-    """The ``limit`` stale patients who have waited longest, numbered by ``position``."""
+    """All patients whose latest load is too old or unknown."""
     loaded = F.col("last_ingested_at")
-    longest_first = [loaded.asc_nulls_first(), F.col("patient_id")]
     return (
         raw_patients.where("patient_id != ''")
         .groupBy("patient_id")
         .agg(F.max(read_time("_ingested_at")).alias("last_ingested_at"))
         .where(loaded.isNull() | (loaded < time_literal(now - stale_after)))
-        .orderBy(*longest_first)
-        .limit(limit)
-        .withColumn("position", F.row_number().over(Window.orderBy(*longest_first)))
     )
+
+
+def longest_waiting(stale: DataFrame, limit: int = PATIENTS_PER_RUN) -> DataFrame:
+    """The ``limit`` stale patients who have waited longest, numbered by ``position``."""
+    order = [F.asc_nulls_first("last_ingested_at"), F.col("patient_id")]
+    position = F.row_number().over(Window.orderBy(*order))
+    return stale.orderBy(*order).limit(limit).withColumn("position", position)

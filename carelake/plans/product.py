@@ -1,12 +1,15 @@
 """Queries on product events."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.jobs import tracking
 from carelake.operators import events, usage
 from carelake.plans.context import DEFAULT_RUN, models_over, scratch_lake
 from carelake.settings import RunSettings
-from carelake.sources.tables import read_table
+from carelake.sources.tables import literal_rows, read_table
 
 DEMO_CUSTOMER = "cx_demo"
 
@@ -38,9 +41,47 @@ def track_events_strict(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_RUN
 ) -> DataFrame:
     """Each sender's hourly batches, and whether strict tracking accepted them."""
-    batch = _events(spark, data_dir)
-    with scratch_lake(spark).transaction() as transaction:
-        return tracking.track_events_strictly(transaction, batch, settings.run_time)
+    lake = scratch_lake(spark)
+    with suppress(tracking.BatchesRefused):
+        tracking.track_events_strictly(lake, _events(spark, data_dir), settings.run_time)
+    return tracking.batch_report(lake)
+
+
+def strict_tracking_recovery(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_RUN
+) -> DataFrame:
+    """Two attempts at strict tracking: all events, then the valid ones of the refused batches."""
+    lake, sent = scratch_lake(spark), _events(spark, data_dir)
+
+    def attempt(number: int, batch: DataFrame) -> dict:
+        outcome = {"attempt": number, "failed": False}
+        try:
+            tracking.track_events_strictly(lake, batch, settings.run_time)
+        except tracking.BatchesRefused as error:
+            outcome |= {"failed": True, "event_id": error.event_id, "missing": error.missing}
+        return outcome | {"n_stored": lake.read(tracking.TRACKED_EVENTS).count()}
+
+    outcomes = [attempt(1, sent)]
+    outcomes.append(attempt(2, events.resendable_events(sent, tracking.latest_verdicts(lake))))
+    counts = {
+        "n_events": F.sum("n_events"),
+        "n_batches": F.count("*"),
+        "n_refused_batches": F.count_if(~F.col("accepted")),
+    }
+    verdicts = lake.read(tracking.BATCH_VERDICTS).groupBy("attempt")
+    schema = "attempt int, failed boolean, event_id bigint, missing array<string>, n_stored bigint"
+    return (
+        literal_rows(spark, outcomes, schema)
+        .join(verdicts.agg(*[count.alias(name) for name, count in counts.items()]), "attempt", "left")
+        .select(
+            "attempt",
+            "failed",
+            F.col("event_id").alias("first_bad_event_id"),
+            F.col("missing").alias("first_bad_missing"),
+            *[F.zeroifnull(name).alias(name) for name in counts],
+            "n_stored",
+        )
+    )
 
 
 def emit_care_gap_events(

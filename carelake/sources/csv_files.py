@@ -1,6 +1,8 @@
 """CSV files that round-trip: spaces, quotes, line breaks, empty text and microseconds survive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from carelake.sources.schemas import SCHEMAS
 
@@ -26,10 +28,51 @@ READ_OPTIONS = {
     "nullValue": "\0",
 }
 
+# A line that is no whole record: it is blank, or it leaves a quoted value open.
+_PARTIAL_LINE = r'^\s*+$|^(?:[^"]*+"[^"]*+")*+[^"]*+"[^"]*+$'
+
+
+class UnreadableValues(ValueError):
+    """CSV files hold values that do not fit the types of their columns."""
+
+
+def as_text_columns(schema: str) -> StructType:
+    return StructType([StructField(name, StringType()) for name in StructType.fromDDL(schema).names])
+
+
+def _typed(field: StructField) -> Column:
+    text = F.col(field.name)
+    if isinstance(field.dataType, IntegralType):
+        # Tools that hold integers with gaps as floating-point numbers write 1 as 1.0.
+        text = F.regexp_replace(text, r"(?<=[0-9])\.0*\s*$", "")
+    return text.try_cast(field.dataType)
+
+
+def with_types(texts: DataFrame, schema: str) -> DataFrame:
+    return texts.select(*[_typed(field).alias(field.name) for field in StructType.fromDDL(schema)])
+
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """CSV files with a header. A value that does not fit its declared type reads as null."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    """CSV files with a header. A value that does not fit reads as null, for the caller to reject."""
+    texts = spark.read.schema(as_text_columns(schema)).options(**READ_OPTIONS).csv(path)
+    return with_types(texts, schema)
+
+
+def read_csv_strictly(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """CSV files of any size with a header, in which every value fits its column or is empty.
+
+    A large file is shared among tasks, unless a quoted line break makes that impossible.
+    """
+    is_splittable = spark.read.text(path).where(F.col("value").rlike(_PARTIAL_LINE)).isEmpty()
+    options = {**READ_OPTIONS, "multiLine": not is_splittable}
+    texts = spark.read.schema(as_text_columns(schema)).options(**options).csv(path)
+    counts = [
+        F.count_if((F.trim(field.name) != "") & _typed(field).isNull()).alias(field.name)
+        for field in StructType.fromDDL(schema)
+    ]
+    if unreadable := {name: n for name, n in texts.agg(*counts).first().asDict().items() if n}:
+        raise UnreadableValues(f"Unreadable values per column in {path}: {unreadable}")
+    return with_types(texts, schema)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -29,6 +29,10 @@ class Files:
         system, path = self._locate(location)
         return system.getContentSummary(path).getLength()
 
+    def children(self, location: str) -> list[str]:
+        system, path = self._locate(location)
+        return sorted(f"{location}/{item.getPath().getName()}" for item in system.listStatus(path))
+
     def qualify(self, location: str) -> str:
         """``location`` as an absolute path with its scheme."""
         system, path = self._locate(location)

@@ -9,19 +9,18 @@ and nothing is changed in place or deleted.
 import copy
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carelake.operators.keyed import best_per_key, union_all, upsert
 from carelake.sources.files import Files
 
-# An upsert writes only its own rows. This many are merged on read before the table is rewritten.
-MAX_PENDING_UPSERTS = 16
+_PART = "part"
 
 _commit_lock = threading.Lock()
 
@@ -30,35 +29,69 @@ class ConcurrentChange(RuntimeError):
     """Another writer changed a table while this transaction was changing it."""
 
 
-class Lake:
-    """The tables, published files and progress markers below one root folder."""
+class Snapshot:
+    """What can be read from a lake, or through a transaction on it."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.files = Files(spark)
-        self.root = self.files.qualify(str(root))
-        self._version = 0
-        self._state = {"tables": {}, "markers": {}}
+    spark: SparkSession
+    root: str
+
+    def _current(self) -> dict:
+        raise NotImplementedError
+
+    def _entry(self, name: str) -> dict:
+        tables = self._current()["tables"]
+        if name not in tables:
+            raise LookupError(f"The lake at {self.root} has no table {name!r}")
+        return tables[name]
 
     def has(self, name: str) -> bool:
         return name in self._current()["tables"]
 
-    def read(self, name: str) -> DataFrame:
-        """The table as committed now; later commits do not change the returned frame."""
-        return _read_entry(self.spark, self._entry(name))
+    def table_names(self) -> list[str]:
+        """The Parquet tables, without exports and models."""
+        return [name for name, entry in self._current()["tables"].items() if "schema" in entry]
+
+    def folders(self, name: str) -> list[str]:
+        return list(self._entry(name)["folders"])
+
+    def read(self, name: str, partitions: Collection[Any] | None = None) -> DataFrame:
+        """The table, or only some partitions of it. Later commits do not change the frame."""
+        folders = self.folders(name)
+        if partitions is not None:
+            wanted = set(map(str, partitions))
+            folders = [folder for folder in folders if _partition_of(folder) in wanted]
+        return self.read_folders(name, folders)
+
+    def read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._entry(name)["schema"])
+        if not folders:
+            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(*blanks)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def location(self, name: str) -> str:
         """The folder of something written in one piece: a replaced table, export or model."""
-        (folder,) = self._entry(name)["folders"]
+        (folder,) = self.folders(name)
         return folder
 
+    def marker(self, name: str, default: Any = None) -> Any:
+        return self._current()["markers"].get(name, default)
+
+
+class Lake(Snapshot):
+    """The tables, published files and progress markers below one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.files = Files(spark)
+        self.root = self.files.qualify(str(root))
+        self._version = 0
+        self._state = {"tables": {}, "markers": {}}
+
     def folders_in_use(self) -> set[str]:
         """What a retention policy must keep; all other data folders hold earlier versions."""
         entries = self._current()["tables"].values()
-        return {folder for entry in entries for folder in entry["folders"] + entry["upserts"]}
-
-    def marker(self, name: str, default: Any = None) -> Any:
-        return self._current()["markers"].get(name, default)
+        return {folder for entry in entries for folder in entry["folders"]}
 
     def version(self) -> int:
         """The number of commits so far."""
@@ -73,9 +106,8 @@ class Lake:
         yield transaction
         if transaction.state != before:
             self._commit(before, transaction.state)
-
-    def _entry(self, name: str) -> dict:
-        return _find(self._current(), name, self.root)
+        for action in transaction.after_commit:
+            action(self)
 
     def _commit_file(self, version: int) -> str:
         return f"{self.root}/_commits/{version:012d}.json"
@@ -110,28 +142,23 @@ class Lake:
             self.files.create_json(self._commit_file(self._version + 1), merged)
 
 
-class Transaction:
+class Transaction(Snapshot):
     """Writes that become visible together. Reads through it see its own writes."""
 
     def __init__(self, lake: Lake, state: dict):
-        self.lake = lake
-        self.spark = lake.spark
+        self.lake, self.spark, self.root = lake, lake.spark, lake.root
         self.state = state
+        self.after_commit: set[Callable[[Lake], None]] = set()
         self._tables = state["tables"]
 
-    def has(self, name: str) -> bool:
-        return name in self._tables
-
-    def read(self, name: str) -> DataFrame:
-        return _read_entry(self.spark, _find(self.state, name, self.lake.root))
-
-    def marker(self, name: str, default: Any = None) -> Any:
-        return self.state["markers"].get(name, default)
-
     def mark(self, name: str, value: Any) -> None:
         """Record progress together with the data that it describes."""
         self.state["markers"][name] = value
 
+    def next_number(self, counter: str) -> int:
+        self.mark(counter, self.marker(counter, 0) + 1)
+        return self.marker(counter)
+
     def create(self, name: str, schema: str, adopt: str | None = None) -> None:
         """Create a table unless it exists: empty, or starting from the Parquet files at ``adopt``.
 
@@ -144,61 +171,87 @@ class Transaction:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._tables[name] = _new_entry(rows.schema, [self._write(name, rows)])
+        self._tables[name] = _new_entry(rows.schema, self._write(name, rows))
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return just these rows as stored."""
+    def append(self, name: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
+        """Add ``rows``, divided by a date or number ``partition``; return just these as stored."""
         entry = self._tables.setdefault(name, _new_entry(rows.schema, []))
-        folder = self._write(name, _conform(rows, entry))
-        entry["folders"].append(folder)
-        return _read_folders(self.spark, entry, [folder])
-
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Overwrite or insert ``rows``, which hold each key once, at a cost set by their number."""
-        entry = self._tables.setdefault(name, _new_entry(rows.schema, []))
-        entry["keys"] = list(keys)
-        entry["upserts"].append(self._write(name, _conform(rows, entry)))
-        if len(entry["upserts"]) > MAX_PENDING_UPSERTS:
-            self.replace(name, self.read(name))
+        written = self._write(name, _conform(rows, entry), partition)
+        entry["folders"] += written
+        return self.read_folders(name, written)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, values: Sequence[Any]
-    ) -> None:
-        """Replace the rows that have one of ``values`` (dates or numbers) in ``column``."""
-        entry = self._tables.setdefault(name, _new_entry(rows.schema, []))
-        folder = self._new_folder(name)
-        tagged = _conform(rows, entry).withColumn("part", F.col(column))
-        tagged.write.partitionBy("part").parquet(folder)
-        endings = tuple(f"/part={value}" for value in set(values))
-        kept = [path for path in entry["folders"] if not path.endswith(endings)]
-        written = [folder + end for end in sorted(endings) if self.lake.files.exists(folder + end)]
-        entry["folders"] = kept + written
+    ) -> DataFrame:
+        """Put ``rows`` in place of those that have one of ``values`` in ``column``."""
+        if self.has(name):
+            replaced = set(map(str, values))
+            kept = [path for path in self.folders(name) if _partition_of(path) not in replaced]
+            self._tables[name]["folders"] = kept
+        return self.append(name, rows, F.col(column))
+
+    def merge_folders(self, name: str, folders: Sequence[str]) -> None:
+        """Rewrite some folders of a table as one per partition. Its rows stay the same."""
+        by_partition = defaultdict(list)
+        for folder in folders:
+            by_partition[_partition_of(folder)].append(folder)
+        merged = {folder for group in by_partition.values() if len(group) > 1 for folder in group}
+        if merged:
+            rows, partition = self.read_folders(name, sorted(merged)), None
+            if None in by_partition:
+                rows = rows.hint("rebalance")
+            else:
+                partition = F.regexp_extract("_metadata.file_path", f"/{_PART}=([^/]+)/[^/]+$", 1)
+            kept = [folder for folder in self.folders(name) if folder not in merged]
+            self._tables[name]["folders"] = kept + self._write(name, rows, partition)
 
     def publish(self, name: str, write: Callable[[str], None]) -> str:
         """Let ``write`` fill a new folder, in any format, to replace what ``name`` held before."""
         folder = self._new_folder(name)
         write(folder)
-        self._tables[name] = {"folders": [folder], "upserts": []}
+        self._tables[name] = {"folders": [folder]}
         return folder
 
+    def export(self, name: str, write: Callable[[str], None]) -> str:
+        """Like ``publish``, for readers who only know the path ``<root>/<name>``.
+
+        That path holds one whole export, from the moment it is written and not only from the commit.
+        The export before it is kept below ``_superseded``.
+        """
+        files, target = self.lake.files, f"{self.root}/{name}"
+        draft = self._new_folder(f"_drafts/{name}")
+        write(draft)
+        if files.exists(target):
+            files.rename(target, self._new_folder(f"_superseded/{name}"))
+        files.rename(draft, target)
+        self._tables[name] = {"folders": [target]}
+        return target
+
+    def _current(self) -> dict:
+        return self.state
+
     def _new_folder(self, name: str) -> str:
-        return f"{self.lake.root}/{name}/{uuid.uuid4().hex}"
+        return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, partition: Column | None = None) -> list[str]:
         folder = self._new_folder(name)
-        rows.write.parquet(folder)
-        return folder
+        if partition is None:
+            rows.write.parquet(folder)
+            return [folder]
+        # Rebalancing gathers a small partition in one file, and splits a large one over many.
+        tagged = rows.withColumn(_PART, partition).hint("rebalance", _PART)
+        tagged.write.partitionBy(_PART).parquet(folder)
+        return [path for path in self.lake.files.children(folder) if _partition_of(path)]
 
 
-def _find(state: dict, name: str, root: str) -> dict:
-    if name not in state["tables"]:
-        raise LookupError(f"The lake at {root} has no table {name!r}")
-    return state["tables"][name]
+def _partition_of(folder: str) -> str | None:
+    name, _, value = folder.rpartition("/")[2].partition("=")
+    return value if name == _PART else None
 
 
 def _new_entry(schema: StructType, folders: list[str]) -> dict:
-    return {"schema": schema.jsonValue(), "folders": folders, "upserts": []}
+    return {"schema": schema.jsonValue(), "folders": folders}
 
 
 def _conform(rows: DataFrame, entry: dict) -> DataFrame:
@@ -210,20 +263,6 @@ def _conform(rows: DataFrame, entry: dict) -> DataFrame:
     return rows.select(*expected)
 
 
-def _read_folders(spark: SparkSession, entry: dict, folders: Sequence[str]) -> DataFrame:
-    schema = StructType.fromJson(entry["schema"])
-    if not folders:
-        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
-    return spark.read.schema(schema).parquet(*folders)
-
-
-def _read_entry(spark: SparkSession, entry: dict) -> DataFrame:
-    table = _read_folders(spark, entry, entry["folders"])
-    if not entry["upserts"]:
-        return table
-    changes = union_all(
-        _read_folders(spark, entry, [folder]).withColumn("_age", F.lit(age))
-        for age, folder in enumerate(reversed(entry["upserts"]))
-    )
-    newest = best_per_key(changes, entry["keys"], ["_age"]).drop("_age")
-    return upsert(table, newest, entry["keys"])
+def partitions_of(rows: DataFrame, partition: Column) -> list:
+    """The partitions that ``rows`` fall into: calendar days, or a fixed number of buckets."""
+    return [value for (value,) in rows.select(partition).distinct().collect()]

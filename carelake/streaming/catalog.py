@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from carelake.jobs.maintenance import merge_small_folders
 from carelake.settings import RunSettings
 from carelake.sources.lake import Lake
 from carelake.streaming import clinical, events, scores
@@ -49,3 +50,30 @@ STREAMS = {
     "hourly-usage": Stream(_undated(events.hourly_counts), "product_events"),
     "followups": Stream(_undated(events.retrieval_followups), "product_events"),
 }
+
+LIVE_TABLES = {
+    table.name: table
+    for table in (
+        clinical.CURRENT_PATIENTS,
+        clinical.CURRENT_DIAGNOSES,
+        clinical.GAP_STATUS,
+        clinical.READMISSIONS,
+        scores.LIVE_SCORES,
+        events.HOURLY_COUNTS,
+        events.FOLLOWUPS,
+    )
+}
+
+
+def tidy(lake: Lake) -> None:
+    """Drop the superseded rows of the live tables, and merge the small folders of all others.
+
+    Nothing changes for readers. Run it between a stream's runs: of two writers to one table, the
+    later to commit fails and has to start again.
+    """
+    with lake.transaction() as transaction:
+        for name in transaction.table_names():
+            if name in LIVE_TABLES:
+                LIVE_TABLES[name].drop_superseded(transaction)
+            else:
+                merge_small_folders(transaction, name)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,31 +14,47 @@ from carelake.operators.diagnoses import DIAGNOSIS_KEY, dedup_conditions
 from carelake.operators.gaps import GAP_KEY, gap_status, qualifying_observations
 from carelake.operators.skew import Lookup
 from carelake.operators.stays import readmission_counts, recent_stays
+from carelake.session import materialize
 from carelake.settings import RunSettings, utc_now
-from carelake.sources.lake import Lake, Transaction
+from carelake.sources.lake import Lake, Transaction, partitions_of
+from carelake.streaming.live_table import LiveTable
 from carelake.streaming.runner import into_lake, keep_current
 
-CURRENT_PATIENTS = "live/patients"
-CURRENT_DIAGNOSES = "live/diagnoses"
-GAP_STATUS = "live/gap_status"
+CURRENT_PATIENTS = LiveTable("live/patients", ["patient_id"])
+CURRENT_DIAGNOSES = LiveTable("live/diagnoses", DIAGNOSIS_KEY)
+GAP_STATUS = LiveTable("live/gap_status", GAP_KEY)
+READMISSIONS = LiveTable("live/readmissions", ["patient_id"])
 TRACKED_GAPS = "live/tracked_gaps"
-READMISSIONS = "live/readmissions"
 STAY_HISTORY = "live/stay_history"
 
+# The lake marker with the number of patient buckets, which must not change once it is in use.
+BUCKETS = "live/patient_buckets"
+
+
+def _patient_bucket(lake: Lake) -> Column:
+    """The partition of a patient's rows, so that a batch reads only those of its own patients.
+
+    A lake has as many as there were shuffle partitions when it first needed them.
+    """
+    with lake.transaction() as transaction:
+        default = int(lake.spark.conf.get("spark.sql.shuffle.partitions"))
+        transaction.mark(BUCKETS, transaction.marker(BUCKETS, default))
+    return F.pmod(F.xxhash64("patient_id"), F.lit(lake.marker(BUCKETS)))
+
 
 def _bring_to_date(
-    lake: Lake, table: str, settings: RunSettings, restate: Callable[[DataFrame], DataFrame]
+    lake: Lake, table: LiveTable, settings: RunSettings, restate: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Restate ``table`` when a stream restarts on another as-of date, so that no dates mix."""
-    marker, as_of = f"as_of/{table}", str(settings.as_of)
+    marker, as_of = f"as_of/{table.name}", str(settings.as_of)
     with lake.transaction() as transaction:
-        if transaction.has(table) and transaction.marker(marker) != as_of:
-            transaction.replace(table, restate(transaction.read(table)))
+        if transaction.has(table.name) and transaction.marker(marker) != as_of:
+            table.replace(transaction, restate(table.read(transaction)))
         transaction.mark(marker, as_of)
 
 
 def ingest_bundles(bundles: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Append pushed bundles to the five raw tables, stamped with the time of the write (UTC)."""
+    """Append pushed bundles to the raw tables, stamped with the time of the write (UTC)."""
 
     def append(transaction: Transaction, batch: DataFrame) -> None:
         append_to_raw_tables(transaction, batch, utc_now())
@@ -48,7 +64,7 @@ def ingest_bundles(bundles: DataFrame, lake: Lake) -> DataStreamWriter:
 
 def latest_patients(raw_patients: DataFrame, lake: Lake, settings: RunSettings) -> DataStreamWriter:
     """Keep each patient's latest record. The state is one row per patient."""
-    age = staging.age_years(settings)
+    age = F.expr(staging.age_sql(settings))
     _bring_to_date(lake, CURRENT_PATIENTS, settings, lambda rows: rows.withColumn("age_years", age))
     latest = staging.latest_patients(raw_patients, settings)
     return keep_current(latest, lake, CURRENT_PATIENTS, ["patient_id"])
@@ -72,20 +88,22 @@ def care_gap_status(
         )
 
     _bring_to_date(lake, GAP_STATUS, settings, status)
-    if not lake.has(GAP_STATUS):
+    bucket = _patient_bucket(lake)
+    if not lake.has(GAP_STATUS.name):
         gaps = stored_models(lake, settings).care_gaps.select(*GAP_KEY)
         with lake.transaction() as transaction:
-            unmeasured = transaction.replace(TRACKED_GAPS, gaps).withColumns(
+            unmeasured = transaction.append(TRACKED_GAPS, gaps, bucket).withColumns(
                 {
                     "last_relevant_obs_date": F.lit(None).cast("timestamp_ntz"),
                     "n_qualifying_rows": F.lit(0).cast("bigint"),
                 }
             )
-            transaction.replace(GAP_STATUS, status(unmeasured))
+            GAP_STATUS.replace(transaction, status(unmeasured))
 
-    def upsert_status(transaction: Transaction, changes: DataFrame) -> None:
-        tracked = Lookup(changes, GAP_KEY).join(transaction.read(TRACKED_GAPS))
-        transaction.upsert(GAP_STATUS, status(tracked), GAP_KEY)
+    def upsert_status(transaction: Transaction, batch: DataFrame) -> None:
+        changes = Lookup(batch, GAP_KEY)
+        tracked = transaction.read(TRACKED_GAPS, partitions_of(changes.stored, bucket))
+        GAP_STATUS.upsert(transaction, status(changes.join(tracked)))
 
     measured = (
         qualifying_observations(staging.stage_observations(raw_observations))
@@ -95,7 +113,7 @@ def care_gap_status(
             F.count("*").alias("n_qualifying_rows"),
         )
     )
-    return into_lake(measured, lake, GAP_STATUS, upsert_status).outputMode("update")
+    return into_lake(measured, lake, GAP_STATUS.name, upsert_status).outputMode("update")
 
 
 def readmission_monitor(
@@ -105,18 +123,19 @@ def readmission_monitor(
 
     A late stay can fall between any two known ones, so all of them are needed. They are kept in a
     table and not in per-key state, which one oversized chart would burst, and each batch recounts
-    only the patients that it touches.
+    only the patients that it touches, from their buckets.
     """
+    bucket = _patient_bucket(lake)
 
     def counts(history: DataFrame) -> DataFrame:
         return readmission_counts(history.where(F.col("period_start") >= settings.lookback_start))
 
     def recount(transaction: Transaction, batch: DataFrame) -> None:
-        added = transaction.append(STAY_HISTORY, batch)
+        added = transaction.append(STAY_HISTORY, batch, bucket)
         touched = Lookup(added.select("patient_id").distinct(), ["patient_id"])
-        their_stays = touched.matching(transaction.read(STAY_HISTORY))
-        transaction.upsert(READMISSIONS, counts(their_stays), ["patient_id"])
+        history = transaction.read(STAY_HISTORY, partitions_of(touched.stored, bucket))
+        READMISSIONS.upsert(transaction, counts(materialize(touched.matching(history))))
 
     _bring_to_date(lake, READMISSIONS, settings, lambda _: counts(lake.read(STAY_HISTORY)))
     stays = recent_stays(staging.stage_encounters(raw_encounters, settings))
-    return into_lake(stays, lake, READMISSIONS, recount)
+    return into_lake(stays, lake, READMISSIONS.name, recount)

@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from carelake.functions.times import time_literal
 from carelake.jobs import tracking
 from carelake.operators import usage
-from carelake.operators.events import CONSOLIDATED, RETRIEVED, unseen_events
+from carelake.operators.events import CONSOLIDATED, RETRIEVED, event_date
 from carelake.operators.skew import Lookup
 from carelake.settings import utc_now
-from carelake.sources.lake import Lake, Transaction
-from carelake.streaming.runner import into_lake
+from carelake.sources.lake import Lake, Transaction, partitions_of
+from carelake.streaming.live_table import LiveTable
+from carelake.streaming.runner import into_lake, keep_current
 
-HOURLY_COUNTS = "live/event_counts_hourly"
-COUNTED_EVENTS = "live/counted_events"
-FOLLOWUPS = "live/retrieval_followups"
+HOURLY_COUNTS = LiveTable("live/event_counts_hourly", usage.HOURLY_KEY)
+FOLLOWUPS = LiveTable("live/retrieval_followups", ["retrieval_event_id"])
 STEP_HISTORY = "live/record_step_history"
 
 
@@ -33,45 +32,30 @@ def track_events(events: DataFrame, lake: Lake) -> DataStreamWriter:
 def hourly_counts(events: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep the counts of timely and late events per hour, customer and name.
 
-    A batch's new events are noted as counted and added to their hours in one commit.
+    The ids seen and the counts are keyed state, so a batch touches only its own and reads no table.
     """
-
-    def add(transaction: Transaction, batch: DataFrame) -> None:
-        is_first = not transaction.has(COUNTED_EVENTS)
-        counted = [] if is_first else [transaction.read(COUNTED_EVENTS)]
-        slots = usage.hourly_slots(unseen_events(batch, counted))
-        counts = usage.hourly_counts(transaction.append(COUNTED_EVENTS, slots))
-        if not is_first:
-            so_far = transaction.read(HOURLY_COUNTS).join(counts, usage.HOURLY_KEY, "left_semi")
-            totals = [F.sum(name).alias(name) for name in ("n_events", "n_late")]
-            counts = counts.unionByName(so_far).groupBy(*usage.HOURLY_KEY).agg(*totals)
-        transaction.upsert(HOURLY_COUNTS, counts, usage.HOURLY_KEY)
-
-    return into_lake(events, lake, HOURLY_COUNTS, add)
+    slots = usage.hourly_slots(events).dropDuplicates(["event_id"])
+    return keep_current(usage.hourly_counts(slots), lake, HOURLY_COUNTS)
 
 
 def retrieval_followups(events: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep each retrieval with its consolidation, or with nulls while it has none.
 
     A stream-stream join could not revise a match when a better or late partner arrives. So the
-    events are kept in a table, and each batch matches again the records and times that it touches.
+    events are kept in a table by date, and each batch matches again the records that it touches, on
+    the days that it touches.
     """
     reach = F.lit(timedelta(seconds=usage.FOLLOW_UP_SECONDS))
-    moment = F.col("occurred_at")
+    reached_days = F.explode(F.array(event_date(), (F.col("occurred_at") - reach).cast("date")))
 
     def rematch(transaction: Transaction, batch: DataFrame) -> None:
-        added = transaction.append(STEP_HISTORY, batch)
-        first, last = added.agg(F.min(moment), F.max(moment)).first()
-        affected = added
-        if first is not None:
-            # Later retrievals cannot have changed, and their own partners may lie out of range.
-            nearby = transaction.read(STEP_HISTORY).where(
-                moment.between(time_literal(first) - reach, time_literal(last) + reach)
-                & ((F.col("event_name") == CONSOLIDATED) | (moment <= time_literal(last)))
-            )
-            touched = Lookup(added.select(*usage.RECORD_KEY).distinct(), usage.RECORD_KEY)
-            affected = touched.matching(nearby)
-        transaction.upsert(FOLLOWUPS, usage.retrieval_followups(affected), ["retrieval_event_id"])
+        added = transaction.append(STEP_HISTORY, batch, event_date())
+        days = partitions_of(added, reached_days)
+        # A retrieval just before midnight may have its partner on the next day.
+        nearby = transaction.read(STEP_HISTORY, {*days, *(day + timedelta(1) for day in days)})
+        relevant = nearby.where((F.col("event_name") == CONSOLIDATED) | event_date().isin(days))
+        touched = Lookup(added.select(*usage.RECORD_KEY).distinct(), usage.RECORD_KEY)
+        FOLLOWUPS.upsert(transaction, usage.retrieval_followups(touched.matching(relevant)))
 
     steps = usage.record_steps(events, [RETRIEVED, CONSOLIDATED])
-    return into_lake(steps, lake, FOLLOWUPS, rematch)
+    return into_lake(steps, lake, FOLLOWUPS.name, rematch)

@@ -1,14 +1,15 @@
 """Reading landing folders as streams, and applying each micro-batch to a lake exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from carelake.session import scratch_scope
-from carelake.sources.csv_files import READ_OPTIONS
+from carelake.sources.csv_files import READ_OPTIONS, as_text_columns, with_types
 from carelake.sources.lake import Lake, Transaction
 from carelake.sources.schemas import SCHEMAS
+from carelake.streaming.live_table import LiveTable
 
 BatchAction = Callable[[Transaction, DataFrame], None]
 
@@ -21,12 +22,13 @@ def read_landing(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The files that land in ``folder``, with the declared schema of the input ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).format(file_format)
-    if file_format == "csv":
-        reader = reader.options(**READ_OPTIONS)
+    reader, schema = spark.readStream.format(file_format), SCHEMAS[name]
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+    if file_format == "csv":
+        texts = reader.schema(as_text_columns(schema)).options(**READ_OPTIONS).load(folder)
+        return with_types(texts, schema)
+    return reader.schema(schema).load(folder)
 
 
 def into_lake(rows: DataFrame, lake: Lake, name: str, apply_batch: BatchAction) -> DataStreamWriter:
@@ -53,12 +55,6 @@ def into_lake(rows: DataFrame, lake: Lake, name: str, apply_batch: BatchAction)
     return rows.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
 
 
-def keep_current(
-    aggregate: DataFrame, lake: Lake, table: str, keys: Sequence[str]
-) -> DataStreamWriter:
+def keep_current(aggregate: DataFrame, lake: Lake, table: LiveTable) -> DataStreamWriter:
     """A writer that upserts into ``table`` the rows of an aggregate that each batch changes."""
-
-    def upsert_changes(transaction: Transaction, changes: DataFrame) -> None:
-        transaction.upsert(table, changes, keys)
-
-    return into_lake(aggregate, lake, table, upsert_changes).outputMode("update")
+    return into_lake(aggregate, lake, table.name, table.upsert).outputMode("update")

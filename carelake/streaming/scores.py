@@ -6,29 +6,33 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from carelake.jobs.layout import SCORES
 from carelake.operators.gaps import GAP_KEY
-from carelake.operators.scores import invalid_predictions, newest_scores, valid_predictions
-from carelake.session import materialize
+from carelake.operators.scores import (
+    invalid_predictions,
+    newest_run_first,
+    newest_scores,
+    valid_predictions,
+)
 from carelake.sources.lake import Lake, Transaction
+from carelake.streaming.live_table import LiveTable
 from carelake.streaming.runner import into_lake
 
-LIVE_SCORES = "live/gap_scores"
+LIVE_SCORES = LiveTable("live/gap_scores", GAP_KEY, newest_run_first)
 REJECTED_DROPS = "quarantine/prediction_drops"
 
 
 def merge_predictions(drops: DataFrame, lake: Lake) -> DataStreamWriter:
     """Merge predictions into a table that starts from the lake's scores; the latest run wins.
 
-    The table remembers each score's ``run_date``, so a late file never overwrites a newer day.
+    The table ranks a key's scores by ``run_date`` and not by arrival. So a late file never
+    overwrites a newer day, and a batch need not look at what is stored.
     """
-    if not lake.has(LIVE_SCORES):
+    if not lake.has(LIVE_SCORES.name):
         with lake.transaction() as transaction:
             undated = lake.read(SCORES).withColumn("run_date", F.lit(None).cast("date"))
-            transaction.replace(LIVE_SCORES, undated)
+            LIVE_SCORES.replace(transaction, undated)
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
         transaction.append(REJECTED_DROPS, invalid_predictions(batch))
-        arrivals = materialize(newest_scores(valid_predictions(batch)))
-        rivals = transaction.read(LIVE_SCORES).join(arrivals, GAP_KEY, "left_semi")
-        transaction.upsert(LIVE_SCORES, newest_scores(rivals.unionByName(arrivals)), GAP_KEY)
+        LIVE_SCORES.upsert(transaction, newest_scores(valid_predictions(batch)))
 
-    return into_lake(drops, lake, LIVE_SCORES, merge)
+    return into_lake(drops, lake, LIVE_SCORES.name, merge)

@@ -9,7 +9,7 @@ from carelake.jobs import ingest as ingest_job
 from carelake.jobs.code_list import REJECTED_CODES, load_chronic_codes
 from carelake.jobs.ingest import JSON_EXPORT, SKIPPED_BUNDLES, ingest, read_json_export
 from carelake.jobs.layout import CHRONIC_CODES, raw_name
-from carelake.operators.bundles import explode_bundles
+from carelake.operators.bundles import consolidation_stats, explode_bundles, resource_id
 from carelake.operators.flatten import flatten
 from carelake.sources.bundle_files import read_bundles
 from carelake.sources.schemas import MEDICATION_REQUESTS, OBSERVATIONS, PATIENTS, RAW_TABLES
@@ -42,7 +42,8 @@ def bundles(spark):
     patient = {"resourceType": "Patient", "id": "p0"}
     old = {"resourceType": "Observation", "id": "o1", "effectiveDateTime": "2020"}
     new = {"resourceType": "Observation", "id": "o2", "effectiveDateTime": "2025-06-30T23:00:00"}
-    return deliveries(spark, body(patient, old, new, new), body(patient)[:-3], body(patient))
+    spread_out = body(patient).replace(", ", ",\r\n")
+    return deliveries(spark, body(patient, old, new, new), body(patient)[:-3], spread_out)
 
 
 def test_numbers_keep_their_spelling(spark):
@@ -51,7 +52,38 @@ def test_numbers_keep_their_spelling(spark):
     entries = ",".join(entry % spelled for spelled in spellings)
     rows = flattened(spark, OBSERVATIONS, f'{{"entry": [{entries}]}}')
     assert [row["value_quantity"] for row in rows] == spellings
-    assert all(f'"value":{spelled}}}' in row["_raw"] for row, spelled in zip(rows, spellings))
+    assert all(f'"value" : {spelled} ' in row["_raw"] for row, spelled in zip(rows, spellings))
+
+
+def test_a_resource_is_kept_as_the_sender_wrote_it(spark):
+    resource = (
+        '{"resourceType": "Observation", "valueDecimal": 0.12345678901234567890123, "big": 1e400,'
+        ' "status": "carelake-decimal:1.50", "note": "}]\\""}'
+    )
+    (row,) = flattened(spark, OBSERVATIONS, f'{{"entry": [{{"resource": {resource}}}]}}')
+    assert (row["_raw"], row["status"]) == (resource, "carelake-decimal:1.50")
+
+
+def test_nothing_may_follow_the_body_and_a_resource_is_no_string(spark):
+    patient = {"resourceType": "Patient"}
+    bodies = [body(patient) + '],"closed":true} junk', body(patient) * 2, body(json.dumps(patient))]
+    assert explode_bundles(deliveries(spark, *bodies)).isEmpty()
+
+
+@pytest.mark.parametrize("allowed", [True, False])
+def test_the_last_value_of_a_repeated_key_counts_in_any_session(spark, allowed):
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", allowed)
+    text = body({"resourceType": "Patient", "id": "p", "name": [{"family": "A", "again": "B"}]})
+    (row,) = flattened(session, PATIENTS, text.replace("again", "family"))
+    assert (row["patient_id"], row["family_name"]) == ("p", "B")
+
+
+def test_an_object_is_no_id_and_so_duplicates_nothing(spark):
+    bundles = deliveries(spark, body(*[{"resourceType": "Patient", "id": {"a": 1}}] * 2))
+    resources = explode_bundles(bundles)
+    assert resources.select(resource_id(resources["resource_json"])).collect() == [(None,)] * 2
+    assert consolidation_stats(bundles).first()["dedup_removed"] == 0
 
 
 def test_a_wrong_shape_spoils_no_other_column(spark):
@@ -133,9 +165,10 @@ def test_a_json_export_replaces_the_one_before(spark, lake, bundles):
     for wanted in (bundles, bundles.where("patient_id = 'p2'")):
         with lake.transaction() as transaction:
             ingest(transaction, wanted, RUN.run_time, output="json")
-    exported = read_json_export(spark, lake.location(JSON_EXPORT))
+    exported = read_json_export(spark, f"{lake.root}/{JSON_EXPORT}")
+    assert all(path.endswith(".json") for path in exported.inputFiles())
     assert [row.resource_type for row in exported.collect()] == ["Patient"]
-    patients = spark.read.json(f"{lake.location(JSON_EXPORT)}/resource_type=Patient")
+    patients = spark.read.json(f"{lake.root}/{JSON_EXPORT}/resource_type=Patient")
     assert records(patients) == [{"id": "p0", "resourceType": "Patient"}]
     assert sizes(lake) == [0] * 5
 

@@ -1,6 +1,7 @@
 """Exporting scores and merging predictions files."""
 
 import csv
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -21,9 +22,9 @@ def prediction(patient, score=0.5, flag=0, at="2025-07-01T09:00:00.000001") -> d
     }
 
 
-def merge(lake, rows):
+def merge(lake, rows, day=RUN.as_of):
     with lake.transaction() as transaction:
-        return predictions.merge_predictions(transaction, frame(lake.spark, PREDICTIONS, rows))
+        return predictions.merge_predictions(transaction, frame(lake.spark, PREDICTIONS, rows), day)
 
 
 def test_a_merge_updates_inserts_keeps_and_rejects(lake):
@@ -60,6 +61,16 @@ def test_a_merge_updates_inserts_keeps_and_rejects(lake):
     assert_same_rows(lake.read(SCORES), once)
 
 
+def test_rejects_and_the_merge_log_are_kept_for_each_day(lake):
+    first, second = date(2025, 7, 1), date(2025, 7, 2)
+    for day in (first, second, second):
+        merge(lake, [prediction("a"), prediction(f"bad on {day}", 1.5)], day)
+    rejected = lake.read(predictions.REJECTED_PREDICTIONS).select("run_date", "patient_id")
+    assert sorted(rejected.collect()) == [(day, f"bad on {day}") for day in (first, second)]
+    actions = column(lake.read(predictions.MERGE_LOG), "run_date", "action")
+    assert actions == {first: "inserted", second: "updated"}
+
+
 def test_a_day_without_a_predictions_file_is_an_error(spark, tmp_path):
     (tmp_path / "_SUCCESS").touch()
     for folder in (tmp_path, tmp_path / "absent"):
@@ -73,8 +84,8 @@ def test_an_export_replaces_that_of_its_date_and_is_sorted_through_its_files(spa
         scores = frame(spark, "stored_scores", rows).repartition(3)
         with lake.transaction() as transaction:
             predictions.export_predictions(transaction, scores, RUN.as_of)
-    folder = lake.location(predictions.export_name(RUN.as_of))
-    files = sorted(Path(folder.removeprefix("file:")).glob("*.csv"))
+    folder = f"{lake.root}/exports/care_gap_predictions_20250701"
+    files = sorted(Path(folder.removeprefix("file:")).rglob("*.csv"))
     lines = [line for file in files for line in csv.DictReader(file.read_text().splitlines())]
-    assert "20250701" in folder and len(files) > 1
+    assert len(files) > 1
     assert [float(line["gap_risk_score"]) for line in lines] == [n / 100 for n in range(39, -1, -1)]

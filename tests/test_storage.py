@@ -5,10 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from carelake.jobs.maintenance import merge_small_folders
 from carelake.session import map_concurrently, materialize, scratch_scope, shared_folder
-from carelake.sources import lake as lake_module
-from carelake.sources.csv_files import read_csv, write_csv
+from carelake.sources.csv_files import read_csv, read_csv_strictly, write_csv
 from carelake.sources.lake import ConcurrentChange, Lake
+from carelake.streaming.live_table import LiveTable
 from tests.support import assert_same_rows, column, frame
 
 
@@ -60,16 +61,30 @@ def test_overlapping_writers_conflict_only_on_the_same_table(spark, lake):
     assert ids(lake.read("a")) == [0, 7]
 
 
-def test_upserts_read_the_same_before_and_after_they_are_folded_in(spark, lake, monkeypatch):
-    monkeypatch.setattr(lake_module, "MAX_PENDING_UPSERTS", 2)
-    expected = {}
+def test_upserts_read_the_same_before_and_after_superseded_rows_are_dropped(spark, lake):
+    table, expected = LiveTable("t", ["k"]), {}
     for version, keys in enumerate([["a", None], ["a", "b"], [None], ["b", "c"]]):
         rows = frame(spark, "k string, v int", [{"k": key, "v": version} for key in keys])
         with lake.transaction() as transaction:
-            transaction.upsert("t", rows, ["k"])
+            table.upsert(transaction, rows)
+            if version == 2:
+                table.drop_superseded(transaction)
         expected |= dict.fromkeys(keys, version)
-        assert lake.read("t").count() == len(expected)
-        assert column(lake.read("t"), "k", "v") == expected
+        assert table.read(lake).count() == len(expected)
+        assert column(table.read(lake), "k", "v") == expected
+    assert lake.read("t").count() == 5
+
+
+def test_small_folders_are_merged_within_their_partitions(spark, lake):
+    with lake.transaction() as transaction:
+        for start in (0, 4, 8):
+            transaction.append("plain", spark.range(start, start + 4))
+            transaction.append("parted", spark.range(start, start + 4), F.col("id") % 2)
+        merge_small_folders(transaction, "plain")
+        merge_small_folders(transaction, "parted")
+    assert (len(lake.folders("plain")), len(lake.folders("parted"))) == (1, 2)
+    assert ids(lake.read("plain")) == ids(lake.read("parted")) == list(range(12))
+    assert ids(lake.read("parted", [1])) == [1, 3, 5, 7, 9, 11]
 
 
 def test_replacing_partitions_touches_only_those_named(spark, lake):
@@ -92,7 +107,8 @@ def test_csv_files_keep_every_value(spark, tmp_path):
     rows = [{"text": text, "at": "2025-03-09T02:30:00.000001", "score": 1 / 3} for text in texts]
     written = frame(spark, schema, [*rows, {}])
     write_csv(written, str(tmp_path / "csv"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "csv"), schema), written)
+    for read in (read_csv, read_csv_strictly):
+        assert_same_rows(read(spark, str(tmp_path / "csv"), schema), written)
 
 
 def test_scratch_tables_lie_in_the_configured_shared_folder(spark):

@@ -1,7 +1,8 @@
 """Each stream ends up with the batch result, through shuffled arrival, a restart and a crash."""
 
+import json
 import random
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,11 +20,11 @@ from carelake.operators.flatten import flatten
 from carelake.operators.scores import invalid_predictions, newest_scores, valid_predictions
 from carelake.settings import RunSettings
 from carelake.sources.csv_files import WRITE_OPTIONS
-from carelake.sources.lake import Lake
+from carelake.sources.lake import Lake, Snapshot, Transaction
 from carelake.sources.schemas import RAW_TABLES
 from carelake.sources.tables import read_table, table_path
 from carelake.streaming import clinical, events, scores
-from carelake.streaming.catalog import STREAMS
+from carelake.streaming.catalog import STREAMS, tidy
 from tests.support import RUN, assert_same_rows, column, frame
 
 
@@ -70,25 +71,25 @@ def test_bundles(lake, tables, tmp_path):
 
 def test_patients(lake, tables, tmp_path):
     raw = replay(lake, tables, "patients", tmp_path)
-    assert_same_rows(lake.read(clinical.CURRENT_PATIENTS), staging.latest_patients(raw, RUN))
+    assert_same_rows(clinical.CURRENT_PATIENTS.read(lake), staging.latest_patients(raw, RUN))
 
 
 def test_diagnoses(loaded_lake, tables, tmp_path):
     replay(loaded_lake, tables, "diagnoses", tmp_path)
     expected = stored_models(loaded_lake, RUN).dedup_conditions
-    assert_same_rows(loaded_lake.read(clinical.CURRENT_DIAGNOSES), expected)
+    assert_same_rows(clinical.CURRENT_DIAGNOSES.read(loaded_lake), expected)
 
 
 def test_gap_status(loaded_lake, tables, tmp_path):
     replay(loaded_lake, tables, "gap-status", tmp_path)
-    status = loaded_lake.read(clinical.GAP_STATUS).drop("n_qualifying_rows")
+    status = clinical.GAP_STATUS.read(loaded_lake).drop("n_qualifying_rows")
     assert_same_rows(status, stored_models(loaded_lake, RUN).care_gaps.select(*status.columns))
 
 
 def test_readmissions(lake, tables, tmp_path):
     raw = replay(lake, tables, "readmissions", tmp_path)
     expected = stays.readmission_counts(stays.recent_stays(staging.stage_encounters(raw, RUN)))
-    assert_same_rows(lake.read(clinical.READMISSIONS), expected)
+    assert_same_rows(clinical.READMISSIONS.read(lake), expected)
 
 
 @pytest.mark.parametrize(
@@ -109,7 +110,7 @@ def test_a_restart_on_a_later_date_restates_the_table(
         stream.start(loaded_lake, landing, settings).awaitTermination()
     restated, rebuilt = (
         rows.select("patient_id", figure).where(F.col(figure) != 0)
-        for rows in (loaded_lake.read(table), stored_models(loaded_lake, later).get(model))
+        for rows in (table.read(loaded_lake), stored_models(loaded_lake, later).get(model))
     )
     assert_same_rows(restated, rebuilt)
 
@@ -117,7 +118,7 @@ def test_a_restart_on_a_later_date_restates_the_table(
 def test_scores(loaded_lake, tables, tmp_path):
     drops = replay(loaded_lake, tables, "scores", tmp_path)
     candidates = valid_predictions(drops).unionByName(loaded_lake.read(SCORES), True)
-    assert_same_rows(loaded_lake.read(scores.LIVE_SCORES), newest_scores(candidates))
+    assert_same_rows(scores.LIVE_SCORES.read(loaded_lake), newest_scores(candidates))
     assert_same_rows(loaded_lake.read(scores.REJECTED_DROPS), invalid_predictions(drops))
 
 
@@ -132,13 +133,44 @@ def test_tracked_events(lake, tables, tmp_path):
 def test_hourly_usage(lake, tables, tmp_path):
     delivered = replay(lake, tables, "hourly-usage", tmp_path)
     expected = usage.hourly_counts(usage.hourly_slots(delivered.distinct()))
-    assert_same_rows(lake.read(events.HOURLY_COUNTS), expected)
+    assert_same_rows(events.HOURLY_COUNTS.read(lake), expected)
 
 
 def test_followups(lake, tables, tmp_path):
     delivered = replay(lake, tables, "followups", tmp_path)
     expected = usage.retrieval_followups(usage.record_steps(delivered, [RETRIEVED, CONSOLIDATED]))
-    assert_same_rows(lake.read(events.FOLLOWUPS), expected)
+    assert_same_rows(events.FOLLOWUPS.read(lake), expected)
+
+
+def _row_of_day(day: int) -> dict:
+    """One made-up row that fits the input of any stream."""
+    moment = f"{date(2025, 1, 1) + timedelta(day)}T09:00:00"
+    stay = {"patient_id": f"p{day % 3}", "status": "finished", "class_code": "IMP"}
+    record = json.dumps(dict.fromkeys(usage.RECORD_KEY, "x"))
+    event = {"event_id": day, "event_name": RETRIEVED, "properties": record}
+    return stay | event | dict.fromkeys(["period_start", "occurred_at", "received_at"], moment)
+
+
+@pytest.mark.parametrize("name, most_files", [("events", 0), ("readmissions", 11)])
+def test_forty_batches_read_a_bounded_number_of_files_and_replace_no_table(
+    spark, lake, tmp_path, monkeypatch, name, most_files
+):
+    stream, landing, files_read = STREAMS[name], str(tmp_path / "landing"), []
+
+    def counted_read(self, *arguments):
+        rows = Snapshot.read(self, *arguments)
+        files_read.append(len(rows.inputFiles()))
+        return rows
+
+    for first_day in range(0, 40, 10):
+        rows = frame(spark, stream.source, map(_row_of_day, range(first_day, first_day + 10)))
+        rows.write.mode("append").option("maxRecordsPerFile", 1).parquet(landing)
+        with monkeypatch.context() as patch:
+            patch.setattr(Transaction, "read", counted_read)
+            patch.delattr(Transaction, "replace")
+            stream.start(lake, landing, RUN, files_per_batch=1).awaitTermination()
+        tidy(lake)
+    assert len(files_read) >= 40 and max(files_read) <= most_files
 
 
 def test_a_followup_may_come_at_once_or_after_exactly_ten_minutes(spark):

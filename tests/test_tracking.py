@@ -2,7 +2,10 @@
 
 import json
 
+import pytest
+
 from carelake.jobs import tracking
+from carelake.operators import usage
 from carelake.operators.events import DASHBOARD_VIEWED, REGISTRY
 from tests.support import RUN, column, frame
 
@@ -38,11 +41,29 @@ def test_lenient_tracking_warns_quarantines_and_never_writes_an_event_twice(spar
     assert json.loads(properties["unknown"]) == metadata
 
 
+def test_properties_keep_their_spelling_and_are_read_alike_everywhere(spark, lake):
+    texts = [
+        '{"_schema_version":"0","n":{"a":1,"a":2},"k":1}',
+        '{"customer_id": 1.50}',
+        '{"customer_id":"first","customer_id":"last"}',
+    ]
+    rows = [{**event(number), "properties": text} for number, text in enumerate(texts)]
+    events = frame(spark, "product_events", rows)
+    with lake.transaction() as transaction:
+        tracked = tracking.track_events(transaction, events, RUN.run_time)
+    customers = {0: "unknown", 1: "1.50", 2: "last"}
+    assert column(tracked, "event_id", "distinct_id") == customers
+    assert column(usage.hourly_slots(events), "event_id", "customer_id") == customers
+    assert column(tracked, "event_id", "properties")[0] == (
+        '{"n":{"a":1,"a":2},"k":1,"_schema_version":"1.0","_tracked_at":"2025-07-01T12:00:00"}'
+    )
+
+
 def test_strict_tracking_writes_nothing_of_a_refused_batch(spark, lake):
     rows = [event(1), event(2, {"customer_id": "cx"}), event(3, hour=10)]
     events = frame(spark, "product_events", rows)
-    with lake.transaction() as transaction:
-        tracking.track_events_strictly(transaction, events, RUN.run_time)
+    with pytest.raises(tracking.BatchesRefused, match="2, lacks dashboard_type, patient_count"):
+        tracking.track_events_strictly(lake, events, RUN.run_time)
     assert written_ids(lake, tracking.TRACKED_EVENTS) == [3]
     verdicts = column(lake.read(tracking.BATCH_VERDICTS), "accepted", "first_bad_event_id")
     assert verdicts == {False: 2, True: None}
