@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.jobs.layout import SCORES
-from carelake.jobs.predictions import export_predictions
+from carelake.jobs.predictions import export_predictions, read_predictions
 from carelake.ml.classifier import (
     DEFAULT_BOOSTING,
     BoostingParams,
     GapClassifier,
     as_published_scores,
+    cross_validate,
     fit_classifier,
 )
 from carelake.ml.features import LABEL, current_gap_features, training_rows
@@ -25,7 +26,7 @@ from carelake.operators.keyed import upsert
 from carelake.operators.scores import SCORE_COLUMNS
 from carelake.session import materialize
 from carelake.settings import RunSettings
-from carelake.sources.csv_files import read_csv
+from carelake.sources.csv_files import read_csv_strictly
 from carelake.sources.lake import Transaction
 from carelake.sources.schemas import SCHEMAS
 from carelake.sources.tables import read_parquet
@@ -43,12 +44,19 @@ def metrics_name(run_date: date) -> str:
     return f"exports/gap_closure_metrics_{run_date:%Y%m%d}"
 
 
+def record_name(run_date: date) -> str:
+    return f"exports/gap_closure_training_{run_date:%Y%m%d}"
+
+
 def read_training_rows(spark: SparkSession, source: str, kind: str = "parquet") -> DataFrame:
-    """The labelled, confirmed gaps of Parquet files, CSV files or a catalog table."""
+    """The labelled, confirmed gaps of Parquet files, CSV files or a catalog table.
+
+    A CSV value that does not fit its column is an error, since it would quietly cost a row.
+    """
     if kind == "parquet":
         outcomes = read_parquet(spark, source, "gap_outcomes")
     elif kind == "csv":
-        outcomes = read_csv(spark, source, SCHEMAS["gap_outcomes"])
+        outcomes = read_csv_strictly(spark, source, SCHEMAS["gap_outcomes"])
     elif kind == "table":
         outcomes = spark.table(source)
     else:
@@ -61,11 +69,43 @@ def read_training_rows(spark: SparkSession, source: str, kind: str = "parquet")
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """The classifier, its scores for all labelled gaps, and one row of held-out metrics."""
+    """The classifier, its scores for all labelled gaps, and one row of held-out metrics.
+
+    ``record`` is one row with the cross-validated and the held-out figures, if there are both.
+    """
 
     classifier: GapClassifier
     scores: DataFrame
     metrics: DataFrame
+    record: DataFrame | None
+
+
+def _export_row(transaction: Transaction, name: str, row: DataFrame) -> DataFrame:
+    """Export a single row as a JSON object, and return it as read back."""
+    folder = transaction.export(name, row.coalesce(1).write.option("ignoreNullFields", False).json)
+    saved = materialize(transaction.spark.read.schema(row.schema).json(folder))
+    log.info("Saved %s: %s", name, saved.first().asDict())
+    return saved
+
+
+def _training_record(
+    folds: DataFrame, metrics: DataFrame, predictions: DataFrame, run_date: date
+) -> DataFrame:
+    in_order = F.array_sort(F.collect_list(F.struct("fold", "roc_auc")))
+    summary = F.struct(
+        in_order["roc_auc"].alias("fold_aucs"),
+        F.max("mean_auc").alias("cv_mean_auc"),
+        F.max("stddev_auc").alias("cv_stddev_auc"),
+    )
+    return metrics.withColumn("folds", folds.agg(summary).scalar()).select(
+        F.lit(run_date).alias("run_date"),
+        "n_rows",
+        (F.col("n_rows") - F.col("n_test")).alias("n_train"),
+        "n_test",
+        F.lit(predictions.count()).cast("bigint").alias("n_predictions"),
+        "folds.*",
+        F.col("roc_auc").alias("holdout_auc"),
+    )
 
 
 def train_and_score(
@@ -73,16 +113,18 @@ def train_and_score(
     labelled: DataFrame,
     settings: RunSettings,
     params: BoostingParams = DEFAULT_BOOSTING,
+    with_cross_validation: bool = True,
 ) -> TrainingRun:
-    """Fit on four fifths of ``labelled``, judge on the rest and score all of them.
+    """Fit and cross-validate on four fifths of ``labelled``, judge on the rest, and score all.
 
-    Predictions, metrics and classifier are published under the run date.
+    Predictions, figures and classifier are published under the run date.
     """
-    spark = transaction.spark
+    spark, day = transaction.spark, settings.as_of
     split = materialize(stratified_split(labelled, GAP_KEY, seed=params.seed))
     classifier = fit_classifier(split.where("NOT is_test"), GAP_KEY, params)
     predicted = materialize(classifier.predict(split).select(*GAP_KEY, LABEL, "is_test", "score"))
     scores = as_published_scores(predicted, settings.run_time)
+    transaction.publish(classifier_name(day), lambda path: classifier.save(spark, path))
 
     held_out = score_metrics(predicted.where("is_test"))
     metrics = held_out.select(
@@ -91,23 +133,22 @@ def train_and_score(
         F.lit(FLAG_THRESHOLD).alias("threshold"),
         *held_out.drop("n_rows").columns,
     )
-    metrics_folder = transaction.publish(metrics_name(settings.as_of), metrics.write.json)
-    saved_metrics = spark.read.schema(metrics.schema).json(metrics_folder)
-    log.info("Held-out metrics: %s", saved_metrics.first().asDict())
-
-    export_predictions(transaction, scores, settings.as_of)
-    transaction.publish(classifier_name(settings.as_of), lambda path: classifier.save(spark, path))
-    return TrainingRun(classifier, scores, saved_metrics)
+    metrics = _export_row(transaction, metrics_name(day), metrics)
+    exported, record = export_predictions(transaction, scores, day), None
+    if with_cross_validation:
+        folds = cross_validate(split, GAP_KEY, params)
+        figures = _training_record(folds, metrics, read_predictions(spark, exported), day)
+        record = _export_row(transaction, record_name(day), figures)
+    return TrainingRun(classifier, scores, metrics, record)
 
 
 def score_current_gaps(
-    transaction: Transaction, models: ClinicalModels, classifier_folder: str
+    transaction: Transaction, models: ClinicalModels, classifier: GapClassifier
 ) -> DataFrame:
-    """Score the confirmed gaps of the mart with a saved classifier, into the score table.
+    """Score the confirmed gaps of the mart with a classifier, into the score table.
 
     Returns the new scores together with the features that they rest on.
     """
-    classifier = GapClassifier.load(transaction.spark, classifier_folder)
     features = current_gap_features(models.care_gaps, models.patient_spine)
     scores = materialize(
         as_published_scores(classifier.predict(features), models.settings.run_time)

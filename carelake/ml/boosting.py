@@ -5,6 +5,7 @@ a few hundred trees cost thousands of jobs. So one model is fitted in one place,
 Spark runs many such fits side by side and applies the result to any number of rows.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,24 +33,29 @@ class TreeParams:
 class Trees:
     """Complete binary trees whose leaves add up to the log-odds of the label being 1.
 
-    Node ``n`` sends a row to ``2n + 2`` if its feature exceeds the cut, else to ``2n + 1``.
-    A node with feature -1 does not split and sends every row to ``2n + 1``.
+    Node ``n`` sends a row to ``2n + 2`` if its feature exceeds the cut or, for a ``categorical``
+    feature, equals it. All other rows go to ``2n + 1``, as do those of a node with feature -1.
     """
 
     bias: float
+    categorical: list[int]
     features: list[list[int]]
     cuts: list[list[float]]
     leaves: list[list[float]]
 
     def margins(self, values: np.ndarray) -> np.ndarray:
         """The log-odds of each row of a matrix of features."""
-        total, rows = np.full(len(values), self.bias), np.arange(len(values))
-        for features, cuts, leaves in zip(*map(np.array, (self.features, self.cuts, self.leaves))):
-            cuts = np.where(features < 0, np.inf, cuts)
+        total, starts = np.full(len(values), self.bias), np.arange(len(values)) * values.shape[1]
+        features, cuts = np.array(self.features), np.array(self.cuts)
+        is_category = np.isin(features, self.categorical)
+        above = np.where(features < 0, np.inf, cuts - is_category / 2)
+        up_to = np.where(is_category, cuts, np.inf)
+        for feature, low, high, leaves in zip(features.clip(0), above, up_to, np.array(self.leaves)):
             node = np.zeros(len(values), np.intp)
-            for _ in range(len(features).bit_length()):
-                node = 2 * node + 1 + (values[rows, features[node]] > cuts[node])
-            total += leaves[node - len(features)]
+            for _ in range(len(feature).bit_length()):
+                value = values.take(starts + feature[node])
+                node = 2 * node + 1 + ((value > low[node]) & (value <= high[node]))
+            total += leaves[node - len(feature)]
         return total
 
     def margin_sql(self, array: str) -> str:
@@ -59,73 +65,92 @@ class Trees:
             features = self.features[tree]
             if node >= len(features):
                 return f"{self.leaves[tree][node - len(features)]!r}D"
-            low = branch(tree, 2 * node + 1)
+            otherwise = branch(tree, 2 * node + 1)
             if features[node] < 0:
-                return low
-            exceeds = f"{array}[{features[node]}] > {self.cuts[tree][node]!r}D"
-            return f"IF({exceeds}, {branch(tree, 2 * node + 2)}, {low})"
+                return otherwise
+            operator = "=" if features[node] in self.categorical else ">"
+            test = f"{array}[{features[node]}] {operator} {self.cuts[tree][node]!r}D"
+            return f"IF({test}, {branch(tree, 2 * node + 2)}, {otherwise})"
 
         steps = ", ".join(branch(tree, 0) for tree in range(len(self.leaves)))
         return f"aggregate(array({steps}), {self.bias!r}D, (total, step) -> total + step)"
 
 
-def _candidate_cuts(values: np.ndarray) -> np.ndarray:
-    """``_CUTS`` ascending midpoints between neighbouring values, padded with infinity."""
-    levels = np.unique(values)
-    cuts = (levels[:-1] + levels[1:]) / 2
-    if len(cuts) > _CUTS:
-        quantiles = np.quantile(values, np.linspace(0, 1, _CUTS + 2)[1:-1], method="lower")
-        cuts = np.unique(cuts[np.searchsorted(cuts, quantiles).clip(max=len(cuts) - 1)])
-    return np.pad(cuts, (0, _CUTS - len(cuts)), constant_values=np.inf)
-
-
-def _best_splits(
-    bins: np.ndarray, node: np.ndarray, nodes: int, residuals: np.ndarray, min_rows: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the feature (-1 for none) and the bin whose cut removes the most squared error."""
-    width = bins.shape[1]
-    shape = (nodes, width, _CUTS + 1)
-    cells = ((node[:, None] * width + np.arange(width)) * (_CUTS + 1) + bins).ravel()
-    low_rows, low_sum = (
-        np.bincount(cells, weights, np.prod(shape)).reshape(shape).cumsum(axis=2)
-        for weights in (None, residuals.repeat(width))
-    )
-    high_rows, high_sum = low_rows[..., -1:] - low_rows, low_sum[..., -1:] - low_sum
-    gain = (low_sum * high_rows - high_sum * low_rows) ** 2 / np.maximum(low_rows * high_rows, 1)
-    gain = np.where(np.minimum(low_rows, high_rows) >= min_rows, gain, 0).reshape(nodes, -1)
-    feature, last_bin = np.divmod(gain.argmax(axis=1), _CUTS + 1)
-    splits = gain.max(axis=1) > 1e-12
-    return np.where(splits, feature, -1), np.where(splits, last_bin, _CUTS)
-
-
-def fit_trees(values: np.ndarray, labels: np.ndarray, params: TreeParams) -> Trees:
-    """Stochastic gradient boosting of the logistic loss (Friedman, 2002) on labels of 0 and 1."""
-    cut_table = [_candidate_cuts(column) for column in values.T]
-    bins = np.column_stack([np.searchsorted(*pair) for pair in zip(cut_table, values.T)])
+def _bin_edges(values: np.ndarray, is_category: bool) -> np.ndarray:
+    """The upper end of each bin: a category's code, or a midpoint between neighbouring numbers."""
+    edges = np.unique(values)
+    if not is_category:
+        edges = (edges[:-1] + edges[1:]) / 2
+        if len(edges) > _CUTS:
+            quantiles = np.quantile(values, np.linspace(0, 1, _CUTS + 2)[1:-1], method="lower")
+            edges = np.unique(edges[np.searchsorted(edges, quantiles).clip(max=len(edges) - 1)])
+    return np.append(edges, np.inf)
+
+
+class _Bins:
+    """The bins of all features, numbered consecutively. Each is one possible split."""
+
+    def __init__(self, values: np.ndarray, categorical: Sequence[int]):
+        edges = [_bin_edges(column, at in categorical) for at, column in enumerate(values.T)]
+        self.cut = np.concatenate(edges)
+        self.feature = np.repeat(np.arange(len(edges)), [len(own) for own in edges])
+        self.is_category = np.isin(self.feature, categorical)
+        places = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, values.T)])
+        self.of_rows = places + np.searchsorted(self.feature, np.arange(len(edges)))
+
+    def best(
+        self, bins: np.ndarray, node: np.ndarray, nodes: int, residuals: np.ndarray, min_rows: int
+    ) -> np.ndarray:
+        """Per node, the split that removes the most squared error, or -1 if none removes any."""
+        cells = (bins + len(self.cut) * node[:, None]).ravel()
+
+        def sides(weights: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+            own = np.bincount(cells, weights, nodes * len(self.cut)).reshape(nodes, -1)
+            total = own[:, self.feature == 0].sum(axis=1, keepdims=True)
+            taken = np.where(self.is_category, own, total * (self.feature + 1) - own.cumsum(axis=1))
+            return taken, total - taken
+
+        rows, other_rows = sides(None)
+        sums, other_sums = sides(residuals.repeat(bins.shape[1]))
+        gain = (sums * other_rows - other_sums * rows) ** 2 / np.maximum(rows * other_rows, 1)
+        gain = np.where(np.minimum(rows, other_rows) >= min_rows, gain, 0)
+        return np.where(gain.max(axis=1) > 1e-12, gain.argmax(axis=1), -1)
+
+    def takes(self, splits: np.ndarray) -> np.ndarray:
+        """Whether each row goes to the second child of its split."""
+        own = self.of_rows[np.arange(len(splits)), self.feature[splits]]
+        return (splits >= 0) & np.where(self.is_category[splits], own == splits, own > splits)
+
+
+def fit_trees(
+    values: np.ndarray, labels: np.ndarray, params: TreeParams, categorical: Sequence[int] = ()
+) -> Trees:
+    """Stochastic gradient boosting of the logistic loss (Friedman, 2002) on labels of 0 and 1.
+
+    The ``categorical`` columns hold whole-numbered codes. Splitting off one code equals a split on
+    its one-hot column, but takes no memory per row and category.
+    """
+    bins = _Bins(values, categorical)
     bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
-    model = Trees(bias, [], [], [])
-    margins = np.full(len(labels), bias)
-    random = np.random.default_rng(params.seed)
+    model = Trees(bias, list(categorical), [], [], [])
+    margins, random = np.full(len(labels), bias), np.random.default_rng(params.seed)
     for _ in range(params.trees):
         drawn = np.flatnonzero(random.random(len(labels)) < params.row_share)
         chances = 1 / (1 + np.exp(-margins[drawn]))
-        residuals, drawn_bins = labels[drawn] - chances, bins[drawn]
-        node, features, cuts = np.zeros(len(labels), np.intp), [], []
-        for level in range(params.depth):
-            feature, last_bin = _best_splits(
-                drawn_bins, node[drawn], 2**level, residuals, params.min_leaf_rows
-            )
-            node = 2 * node + (bins[np.arange(len(labels)), feature[node]] > last_bin[node])
-            features += feature.tolist()
-            cuts += [float(cut_table[f][b]) if f >= 0 else 0.0 for f, b in zip(feature, last_bin)]
+        residuals, drawn_bins = labels[drawn] - chances, bins.of_rows[drawn]
+        node, levels = np.zeros(len(labels), np.intp), []
+        for depth in range(params.depth):
+            best = bins.best(drawn_bins, node[drawn], 2**depth, residuals, params.min_leaf_rows)
+            node = 2 * node + bins.takes(best[node])
+            levels.append(best)
         slope, curvature = (
             np.bincount(node[drawn], weights, 2**params.depth)
             for weights in (residuals, chances * (1 - chances))
         )
-        leaves = params.learning_rate * slope / (curvature + _RIDGE)
+        leaves, splits = params.learning_rate * slope / (curvature + _RIDGE), np.concatenate(levels)
         margins += leaves[node]
-        model.features.append(features)
-        model.cuts.append(cuts)
+        model.features.append(np.where(splits < 0, -1, bins.feature[splits]).tolist())
+        model.cuts.append(np.where(splits < 0, 0.0, bins.cut[splits]).tolist())
         model.leaves.append(leaves.tolist())
     return model
 

@@ -1,40 +1,46 @@
-"""Gradient-boosted trees, calibrated isotonically over folds and averaged."""
+"""Gradient-boosted trees, calibrated isotonically over folds and averaged.
 
-import math
+One Spark job fits the members side by side, each on a bounded set of labelled rows. Feature
+preparation, splitting, scoring and metrics are distributed over all rows.
+"""
+
+import json
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegressionModel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.times import time_literal
-from carelake.ml.features import FEATURES, LABEL, FeatureEncoder
-from carelake.ml.metrics import FLAG_THRESHOLD, fit_calibration, roc_auc, score_levels
-from carelake.ml.split import FOLDS, SEED, stratified_folds
+from carelake.ml.boosting import Calibration, TreeParams, Trees, fit_isotonic, fit_trees
+from carelake.ml.features import FEATURES, LABEL, NUMERIC_FEATURES, FeatureEncoder
+from carelake.ml.metrics import FLAG_THRESHOLD, roc_auc
+from carelake.ml.split import FOLDS, stratified_draw
 from carelake.operators.keyed import union_all
-from carelake.session import map_concurrently, materialize
+from carelake.session import map_concurrently, materialize, ship_library
 from carelake.sources.files import Files
 from carelake.sources.tables import literal_rows
 
-# Each tree level is a pass over all partitions, so they are sized by rows and not by cores.
-ROWS_PER_PARTITION = 100_000
+log = logging.getLogger(__name__)
+
+_CATEGORICAL = range(len(NUMERIC_FEATURES), len(FEATURES))
 
 
 @dataclass(frozen=True)
-class BoostingParams:
-    """Shallow trees, a slow rate and large leaves keep small groups from being memorized."""
-
-    trees: int = 300
-    depth: int = 4
-    learning_rate: float = 0.05
-    row_share: float = 0.8
-    min_leaf_rows: int = 20
+class BoostingParams(TreeParams):
+    """The trees' settings, and how their rows are chosen.
+
+    Attributes:
+        max_fit_rows: The labelled rows that a fit uses at most, give or take one for rounding.
+            Of more rows, an equal share of each label is drawn by the hash of their keys.
+    """
+
     calibration_folds: int = FOLDS
-    seed: int = SEED
+    max_fit_rows: int = 500_000
 
 
 DEFAULT_BOOSTING = BoostingParams()
@@ -44,67 +50,89 @@ DEFAULT_BOOSTING = BoostingParams()
 class CalibratedTrees:
     """Trees fitted without one fold, and the calibration of their margins on that fold."""
 
-    trees: GBTClassificationModel
-    calibration: IsotonicRegressionModel
+    trees: Trees
+    calibration: Calibration
+
+    @classmethod
+    def from_dict(cls, saved: dict) -> "CalibratedTrees":
+        return cls(Trees(**saved["trees"]), Calibration(**saved["calibration"]))
+
+    def chances(self, values: np.ndarray) -> np.ndarray:
+        return self.calibration(self.trees.margins(values))
 
-    def with_chance(self, rows: DataFrame, name: str) -> DataFrame:
-        calibrated = self.calibration.transform(_with_margin(self.trees, rows))
-        return calibrated.select(*rows.columns, F.col("prediction").alias(name))
+
+def _matrix(features: pa.Array) -> np.ndarray:
+    return features.flatten().to_numpy().reshape(-1, len(FEATURES))
 
 
 @dataclass(frozen=True)
 class GapClassifier:
     """A fitted classifier with its feature preparation.
 
-    Without ``members``, because there was too little to learn from, it predicts ``base_rate``.
+    ``missing_labels`` are the outcomes that did not occur in fitting. With any, every score is the
+    same, and the classifier should not be used.
     """
 
     encoder: FeatureEncoder
     members: Sequence[CalibratedTrees]
-    base_rate: float
+    missing_labels: Sequence[int]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the unrounded chance that the gap is closed within 30 days."""
-        if not self.members:
-            return rows.withColumn("score", F.lit(self.base_rate))
-        scored = rows.withColumn("features", array_to_vector(self.encoder.values()))
-        chances = [f"_chance{place}" for place in range(len(self.members))]
-        for member, name in zip(self.members, chances):
-            scored = member.with_chance(scored, name)
-        mean = sum(map(F.col, chances)) / len(chances)
-        return scored.select(*rows.columns, mean.alias("score"))
+        ship_library(rows.sparkSession)
+        members = self.members
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the classifier into a new ``folder``."""
+        @F.arrow_udf("double")
+        def chance(features: pa.Array) -> pa.Array:
+            values, total = _matrix(features), np.zeros(len(features))
+            for member in members:
+                total += member.chances(values)
+            return pa.array(total / max(len(members), 1))
 
-        def save_member(place: int) -> None:
-            self.members[place].trees.save(f"{folder}/trees-{place}")
-            self.members[place].calibration.save(f"{folder}/calibration-{place}")
+        return self.encoder.with_values(rows).select(*rows.columns, chance("values").alias("score"))
 
-        map_concurrently(spark, save_member, range(len(self.members)))
-        description = {
-            "encoder": asdict(self.encoder),
-            "members": len(self.members),
-            "base_rate": self.base_rate,
-        }
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the classifier into a new ``folder``."""
+        self.encoder.save(f"{folder}/encoder")
+        members = [asdict(member) for member in self.members]
+        description = {"missing_labels": list(self.missing_labels), "members": members}
         Files(spark).create_json(f"{folder}/classifier.json", description)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "GapClassifier":
-        def load_member(place: int) -> CalibratedTrees:
-            return CalibratedTrees(
-                GBTClassificationModel.load(f"{folder}/trees-{place}"),
-                IsotonicRegressionModel.load(f"{folder}/calibration-{place}"),
-            )
-
         description = Files(spark).read_json(f"{folder}/classifier.json")
-        members = map_concurrently(spark, load_member, range(description["members"]))
-        return cls(FeatureEncoder(**description["encoder"]), members, description["base_rate"])
+        return cls(
+            FeatureEncoder.load(spark, f"{folder}/encoder"),
+            [CalibratedTrees.from_dict(member) for member in description["members"]],
+            description["missing_labels"],
+        )
 
 
-def _with_margin(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
-    margin = vector_to_array(F.col("rawPrediction"))[1]
-    return trees.transform(rows).select(*rows.columns, margin.alias("score"))
+def _fit_members(examples: DataFrame, params: BoostingParams) -> list[CalibratedTrees]:
+    """One member per calibration fold that has rows. ``examples`` are numbered by ``draw``."""
+    folds = params.calibration_folds
+
+    def fit_member(rows: pa.Table) -> pa.Table:
+        # The trees sample rows by their position, so the order is made a function of the keys.
+        rows = rows.sort_by([("draw", "ascending"), (LABEL, "ascending")])
+        values, labels = _matrix(rows["values"].combine_chunks()), rows[LABEL].to_numpy()
+        fold, fitted = rows["fold"][0].as_py(), []
+        unseen = (rows["draw"].to_numpy() - 1) % folds == fold
+        if unseen.any():
+            trees = fit_trees(values[~unseen], labels[~unseen], params, _CATEGORICAL)
+            calibration = fit_isotonic(trees.margins(values[unseen]), labels[unseen])
+            member = json.dumps(asdict(CalibratedTrees(trees, calibration)))
+            fitted.append({"fold": fold, "member": member})
+        return pa.Table.from_pylist(fitted, pa.schema({"fold": pa.int32(), "member": pa.string()}))
+
+    ship_library(examples.sparkSession)
+    members = (
+        examples.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
+        .repartitionById(folds, "fold")
+        .groupBy("fold")
+        .applyInArrow(fit_member, "fold int, member string")
+    )
+    return [CalibratedTrees.from_dict(json.loads(text)) for _, text in sorted(members.collect())]
 
 
 def fit_classifier(
@@ -115,36 +143,17 @@ def fit_classifier(
     The rows are read several times, so they should come from storage.
     """
     encoder = FeatureEncoder.fit(rows)
-    total, closed = rows.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
-    base_rate = closed / total if total else 0.0
-    if min(closed, total - closed) < params.calibration_folds or total < 2 * params.min_leaf_rows:
-        return GapClassifier(encoder, [], base_rate)
+    counts = dict(rows.groupBy(LABEL).count().collect())
+    missing_labels = [label for label in (0, 1) if label not in counts]
+    if missing_labels:
+        log.warning("No row to fit on has the label %s; all scores will be equal", missing_labels)
+    share = min(params.max_fit_rows / max(sum(counts.values()), 1), 1.0)
+    log.info("Fitting on %.1f%% of %d labelled rows", 100 * share, sum(counts.values()))
 
-    # The trees sample rows by their position, so the layout is made a function of the keys.
     needed = rows.select(*dict.fromkeys([*keys, *FEATURES, LABEL]))
-    examples = (
-        stratified_folds(needed, keys, params.calibration_folds, params.seed)
-        .repartition(math.ceil(total / ROWS_PER_PARTITION), *keys)
-        .sortWithinPartitions(*keys)
-        .select(array_to_vector(encoder.values()).alias("features"), LABEL, "fold")
-        .checkpoint()
-    )
-
-    def fit_member(fold: int) -> CalibratedTrees:
-        trees = GBTClassifier(
-            labelCol=LABEL,
-            maxIter=params.trees,
-            maxDepth=params.depth,
-            stepSize=params.learning_rate,
-            subsamplingRate=params.row_share,
-            minInstancesPerNode=params.min_leaf_rows,
-            seed=params.seed,
-        ).fit(examples.where(F.col("fold") != fold))
-        unseen = _with_margin(trees, examples.where(F.col("fold") == fold))
-        return CalibratedTrees(trees, fit_calibration(score_levels(unseen)))
-
-    members = map_concurrently(rows.sparkSession, fit_member, range(params.calibration_folds))
-    return GapClassifier(encoder, members, base_rate)
+    drawn = stratified_draw(needed, keys, share, params.seed)
+    examples = encoder.with_values(drawn).select("draw", "values", LABEL)
+    return GapClassifier(encoder, _fit_members(examples, params), missing_labels)
 
 
 def as_published_scores(predicted: DataFrame, scored_at: datetime) -> DataFrame:

@@ -1,13 +1,17 @@
 """The classifier's inputs: which rows, which features, and how they become numbers."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.ratios import WIDE_INTEGER
 from carelake.operators.gaps import is_confirmed
+from carelake.operators.ordered import with_position
+from carelake.operators.skew import Lookup
+from carelake.sources.files import Files
 
 LABEL = "gap_closed_30d"
 
@@ -20,15 +24,14 @@ NUMERIC_FEATURES = (
 CATEGORICAL_FEATURES = ("gender", "condition_type", "urban_rural_classification")
 FEATURES = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
 
+_CATEGORY_KEY = ("feature", "value")
+
 _ONE_HOT_NAMES = {
     "gender": "gender_onehot",
     "condition_type": "condition_onehot",
     "urban_rural_classification": "area_onehot",
 }
 
-# More categories than this mean that free text has got into a categorical column.
-MAX_CATEGORIES = 10_000
-
 
 def training_rows(outcomes: DataFrame) -> DataFrame:
     """The confirmed gaps whose outcome is known."""
@@ -51,35 +54,61 @@ class FeatureEncoder:
     """Standardizes the numeric features and one-hot encodes the categorical ones.
 
     A null number becomes the mean, a null category is a value of its own, and a category that was
-    not seen in fitting sets no place. So no row is ever refused.
+    not seen in fitting sets no place. So no row is ever refused. The categories stay in a table
+    (``feature``, ``value``, ``place`` from 1) that is joined, so there may be any number of them.
     """
 
     means: dict[str, float | None]
     deviations: dict[str, float]
-    categories: dict[str, list[str | None]]
+    categories: Lookup
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "FeatureEncoder":
-        return cls(*_fit_scales(rows), _fit_categories(rows))
-
-    def standardized(self) -> list[Column]:
-        def z_score(name: str) -> Column:
-            centred = F.col(name) - F.lit(self.means[name]).cast("double")
-            return F.coalesce(centred / self.deviations[name], F.lit(0.0))
-
-        return [z_score(name).alias(f"{name}_z") for name in NUMERIC_FEATURES]
-
-    def one_hot(self) -> list[Column]:
-        def places(name: str) -> Column:
-            matches = [F.col(name).eqNullSafe(F.lit(value)) for value in self.categories[name]]
-            return F.array(*matches).cast("array<int>")
+        seen = rows.unpivot([], list(CATEGORICAL_FEATURES), *_CATEGORY_KEY).distinct()
+        placed = with_position(seen, ["feature"], [F.asc_nulls_last("value")], "place")
+        return cls(*_fit_scales(rows), Lookup(placed, _CATEGORY_KEY))
 
-        return [places(name).alias(_ONE_HOT_NAMES[name]) for name in CATEGORICAL_FEATURES]
+    def save(self, folder: str) -> None:
+        stored = self.categories.stored
+        stored.write.parquet(f"{folder}/categories")
+        scales = {"means": self.means, "deviations": self.deviations}
+        Files(stored.sparkSession).create_json(f"{folder}/scales.json", scales)
 
-    def values(self) -> Column:
-        """All encoded features of a row in one array of doubles."""
-        indicators = [places.cast("array<double>") for places in self.one_hot()]
-        return F.concat(F.array(*self.standardized()), *indicators)
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "FeatureEncoder":
+        categories = Lookup(spark.read.parquet(f"{folder}/categories"), _CATEGORY_KEY)
+        return cls(**Files(spark).read_json(f"{folder}/scales.json"), categories=categories)
+
+    def encode(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``keys`` of each row, its z-scores, and an array of zeros and a one per category."""
+        widths = dict(self.categories.stored.groupBy("feature").count().collect())
+
+        def one_hot(name: str) -> Column:
+            place, zeros = F.col(f"{name}_place"), F.array_repeat(F.lit(0), widths.get(name, 0))
+            return F.transform(zeros, lambda _, at: (at + 1 == place).cast("int"))
+
+        return self._with_places(rows).select(
+            *keys,
+            *[self._z_score(name).alias(f"{name}_z") for name in NUMERIC_FEATURES],
+            *[one_hot(name).alias(_ONE_HOT_NAMES[name]) for name in CATEGORICAL_FEATURES],
+        )
+
+    def with_values(self, rows: DataFrame) -> DataFrame:
+        """Add ``values``: the z-scores, then the place of each category's one, or 0 for none."""
+        places = [F.col(f"{name}_place").cast("double") for name in CATEGORICAL_FEATURES]
+        values = F.array(*map(self._z_score, NUMERIC_FEATURES), *places)
+        return self._with_places(rows).select(*rows.columns, values.alias("values"))
+
+    def _z_score(self, name: str) -> Column:
+        centred = F.col(name) - F.lit(self.means[name]).cast("double")
+        return F.coalesce(centred / self.deviations[name], F.lit(0.0))
+
+    def _with_places(self, rows: DataFrame) -> DataFrame:
+        for name in CATEGORICAL_FEATURES:
+            keyed = rows.withColumns({"feature": F.lit(name), "value": F.col(name)})
+            place = F.zeroifnull("place").alias(f"{name}_place")
+            rows = self.categories.join(keyed, "left").select(*rows.columns, place)
+        return rows
 
 
 def _fit_scales(rows: DataFrame) -> tuple[dict[str, float | None], dict[str, float]]:
@@ -97,18 +126,3 @@ def _fit_scales(rows: DataFrame) -> tuple[dict[str, float | None], dict[str, flo
         means[name] = total / count if count else None
         deviations[name] = math.sqrt(spread) / count if spread else 1.0
     return means, deviations
-
-
-def _fit_categories(rows: DataFrame) -> dict[str, list[str | None]]:
-    seen = (
-        rows.unpivot([], list(CATEGORICAL_FEATURES), "feature", "value")
-        .distinct()
-        .take(MAX_CATEGORIES + 1)
-    )
-    if len(seen) > MAX_CATEGORIES:
-        raise ValueError(f"The categorical features have more than {MAX_CATEGORIES} values")
-    seen.sort(key=lambda row: (row["value"] is None, row["value"] or ""))
-    return {
-        name: [row["value"] for row in seen if row["feature"] == name]
-        for name in CATEGORICAL_FEATURES
-    }

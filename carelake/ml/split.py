@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.ml.features import LABEL
-from carelake.operators.ordered import with_position
+from carelake.operators.ordered import running_sum, with_running
 
 SEED = 42
 FOLDS = 5
@@ -14,9 +14,9 @@ TEST_PERCENT = 20
 
 
 def _shuffled(rows: DataFrame, keys: Sequence[str], seed: int, purpose: str) -> DataFrame:
-    """Add ``_draw``: each label's rows numbered in a pseudo-random order."""
+    """Add ``_draw``: each label's rows numbered pseudo-randomly, up to ``_draw_overall``."""
     order = [F.xxhash64(F.lit(seed), F.lit(purpose), *keys), *keys]
-    return with_position(rows, [LABEL], order, "_draw")
+    return with_running(rows, [LABEL], order, {"_draw": running_sum(F.lit(1))})
 
 
 def stratified_split(
@@ -32,12 +32,17 @@ def stratified_split(
     is_test = held_out_so_far > F.floor((draw - 1) * test_percent / 100)
     fold = F.when(~is_test, (draw - 1 - held_out_so_far) % folds).cast("int")
     dealt = _shuffled(rows, keys, seed, "split").withColumns({"is_test": is_test, "fold": fold})
-    return dealt.drop("_draw")
+    return dealt.drop("_draw", "_draw_overall")
 
 
-def stratified_folds(
-    rows: DataFrame, keys: Sequence[str], folds: int = FOLDS, seed: int = SEED
+def stratified_draw(
+    rows: DataFrame, keys: Sequence[str], share: float, seed: int = SEED
 ) -> DataFrame:
-    """Deal all rows into folds (``fold``), independently of any ``stratified_split``."""
-    fold = ((F.col("_draw") - 1) % folds).cast("int")
-    return _shuffled(rows, keys, seed, "folds").withColumn("fold", fold).drop("_draw")
+    """That ``share`` of each label's rows, rounded up and numbered from 1 as ``draw``.
+
+    The order is independent of any ``stratified_split``.
+    """
+    drawn = _shuffled(rows, keys, seed, "folds").where(
+        F.col("_draw") <= F.ceil(F.col("_draw_overall") * share)
+    )
+    return drawn.select(*rows.columns, F.col("_draw").alias("draw"))

@@ -8,6 +8,7 @@ from carelake.ml.backtest import backtest
 from carelake.ml.classifier import (
     DEFAULT_BOOSTING,
     BoostingParams,
+    GapClassifier,
     as_published_scores,
     cross_validate,
 )
@@ -34,18 +35,23 @@ def _judged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train(
-    lake: Lake, data_dir: str, settings: RunSettings, params: BoostingParams
+    lake: Lake,
+    data_dir: str,
+    settings: RunSettings,
+    params: BoostingParams,
+    with_cross_validation: bool = False,
 ) -> training.TrainingRun:
     labelled = training.read_training_rows(lake.spark, table_path(data_dir, "gap_outcomes"))
     with lake.transaction() as transaction:
-        return training.train_and_score(transaction, labelled, settings, params)
+        return training.train_and_score(
+            transaction, labelled, settings, params, with_cross_validation
+        )
 
 
 def encode_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gap's features as the classifier sees them, with scales from the labelled gaps."""
     encoder = FeatureEncoder.fit(_labelled(spark, data_dir))
-    outcomes = read_table(spark, data_dir, "gap_outcomes")
-    return outcomes.select(*GAP_KEY, *encoder.standardized(), *encoder.one_hot())
+    return encoder.encode(read_table(spark, data_dir, "gap_outcomes"), GAP_KEY)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +79,16 @@ def gap_model_holdout_metrics(
     return _train(scratch_lake(spark), data_dir, settings, params).metrics
 
 
+def gap_model_training_record(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULT_RUN,
+    params: BoostingParams = DEFAULT_BOOSTING,
+) -> DataFrame:
+    """The cross-validated and held-out figures that a whole training run saves."""
+    return _train(scratch_lake(spark), data_dir, settings, params, with_cross_validation=True).record
+
+
 def gap_model_cross_validation(
     spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_BOOSTING
 ) -> DataFrame:
@@ -90,7 +106,7 @@ def score_current_gaps(
     """Today's confirmed gaps, scored by a classifier that was saved and loaded again."""
     lake = scratch_lake(spark, data_dir)
     _train(lake, data_dir, settings, params)
-    saved = lake.location(training.classifier_name(settings.as_of))
+    saved = GapClassifier.load(spark, lake.location(training.classifier_name(settings.as_of)))
     models = models_over(spark, data_dir, settings)
     with lake.transaction() as transaction:
         scores = training.score_current_gaps(transaction, models, saved)

@@ -1,9 +1,10 @@
-"""Splits, metrics, calibration and the classifier. A short ensemble keeps these tests quick."""
+"""Splits, metrics, calibration and the classifier."""
 
 import random
 from collections import Counter
 from statistics import fmean, pstdev
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,16 +13,26 @@ from carelake.jobs.layout import SCORES, initialize
 from carelake.ml import metrics
 from carelake.ml.backtest import backtest
 from carelake.ml.classifier import BoostingParams, GapClassifier, cross_validate, fit_classifier
-from carelake.ml.features import LABEL, NUMERIC_FEATURES, training_rows
-from carelake.ml.split import stratified_split
+from carelake.ml.features import LABEL, NUMERIC_FEATURES, FeatureEncoder, training_rows
+from carelake.ml.split import stratified_draw, stratified_split
 from carelake.operators.gaps import GAP_KEY
+from carelake.operators.history import SNAPSHOT_KEY
 from carelake.plans.catalog import QUERIES
 from carelake.plans.sql_text import statement
+from carelake.sources.csv_files import UnreadableValues
 from carelake.sources.lake import Lake
-from carelake.sources.tables import read_table
-from tests.support import RUN, assert_same_rows, frame, pairwise_auc, records, sql_records
+from carelake.sources.tables import read_table, table_path
+from tests.support import (
+    RUN,
+    assert_same_rows,
+    column,
+    frame,
+    pairwise_auc,
+    records,
+    sample_tables,
+    sql_records,
+)
 
-SHORT = BoostingParams(trees=20)
 TINY = BoostingParams(trees=2)
 
 
@@ -39,7 +50,16 @@ def split(labelled):
 def trained(spark, tables, labelled, tmp_path_factory):
     lake = initialize(Lake(spark, tmp_path_factory.mktemp("trained")), tables)
     with lake.transaction() as transaction:
-        return lake, training.train_and_score(transaction, labelled, RUN, SHORT)
+        return lake, training.train_and_score(transaction, labelled, RUN)
+
+
+def best_single_feature(rows: list[dict]) -> float:
+    singles = [pairwise_auc(rows, name) for name in NUMERIC_FEATURES]
+    return max(max(singles), 1 - min(singles))
+
+
+def rank_correlation(rows, first: str, second: str) -> float:
+    return pd.DataFrame(records(rows.select(first, second))).rank().corr().iloc[0, 1]
 
 
 def test_the_split_is_exact_within_each_label_and_ignores_the_layout(labelled, split):
@@ -74,8 +94,7 @@ def test_held_out_scores_beat_every_single_feature_and_match_the_saved_metrics(l
     _, run = trained
     held_out = records(run.scores.where("is_test").drop(LABEL).join(labelled, GAP_KEY))
     area = pairwise_auc(held_out, "gap_risk_score")
-    singles = [pairwise_auc(held_out, name) for name in NUMERIC_FEATURES]
-    assert area >= max(0.75, max(singles), 1 - min(singles))
+    assert area >= max(0.75, best_single_feature(held_out))
     assert abs(fmean(row["gap_risk_score"] - row[LABEL] for row in held_out)) < 0.08
 
     (saved,) = run.metrics.collect()
@@ -85,7 +104,7 @@ def test_held_out_scores_beat_every_single_feature_and_match_the_saved_metrics(l
 
 def test_the_classifier_depends_only_on_the_rows_that_are_not_held_out(labelled, split, trained):
     _, run = trained
-    refitted = fit_classifier(split.where("NOT is_test").repartition(5, "age"), GAP_KEY, SHORT)
+    refitted = fit_classifier(split.where("NOT is_test").repartition(5, "age"), GAP_KEY)
     assert_same_rows(refitted.predict(labelled), run.classifier.predict(labelled))
 
 
@@ -99,19 +118,34 @@ def test_a_loaded_classifier_scores_like_the_saved_one_and_fills_the_score_table
     assert_same_rows(loaded.predict(unseen), run.classifier.predict(unseen))
 
     with lake.transaction() as transaction:
-        scores = training.score_current_gaps(transaction, warehouse.stored_models(lake, RUN), saved)
+        scores = training.score_current_gaps(transaction, warehouse.stored_models(lake, RUN), loaded)
     gaps = sql_records(tables, statement("care_gaps"))
     confirmed = sum(gap["days_since_gap_obs"] >= 30 for gap in gaps)
     assert scores.where(F.col("gap_risk_score").between(0, 1)).count() == confirmed
+    learned = rank_correlation(labelled, "days_since_gap_obs", LABEL)
+    assert abs(learned) > 0.2
+    assert learned * rank_correlation(scores, "days_since_gap_obs", "gap_risk_score") > 0
     stored = lake.read(SCORES)
     assert scores.select(*stored.columns).exceptAll(stored).isEmpty()
     assert stored.count() == stored.select(*GAP_KEY).distinct().count()
 
 
-@pytest.mark.parametrize("condition, expected", [(f"{LABEL} = 1", 1.0), ("false", 0.0)])
-def test_with_nothing_to_learn_the_score_is_the_base_rate(labelled, condition, expected):
-    scored = fit_classifier(labelled.where(condition), GAP_KEY).predict(labelled)
-    assert scored.select("score").distinct().collect() == [(expected,)]
+@pytest.mark.parametrize(
+    "condition, expected, missing", [(f"{LABEL} = 1", 1.0, [0]), ("false", 0.0, [0, 1])]
+)
+def test_a_missing_label_is_reported_and_scores_the_base_rate(
+    labelled, caplog, condition, expected, missing
+):
+    classifier = fit_classifier(labelled.where(condition), GAP_KEY)
+    assert classifier.missing_labels == missing and f"has the label {missing}" in caplog.text
+    assert classifier.predict(labelled).select("score").distinct().collect() == [(expected,)]
+
+
+def test_two_rows_are_fitted_like_any_others(spark):
+    rows = frame(spark, "gap_outcomes", [{"patient_id": str(n), LABEL: n} for n in (0, 1)])
+    classifier = fit_classifier(rows, GAP_KEY)
+    assert classifier.members and not classifier.missing_labels
+    assert classifier.predict(rows).select("score").collect() == [(0.5,)] * 2
 
 
 def test_cross_validation_judges_each_fold_by_the_other_four(split):
@@ -124,6 +158,58 @@ def test_cross_validation_judges_each_fold_by_the_other_four(split):
     assert areas[3] == pytest.approx(pairwise_auc(records(scored), "score"))
 
 
+def test_the_training_record_holds_an_accurate_cross_validation(split, trained):
+    _, run = trained
+    (record,), folded = run.record.collect(), records(split.where("NOT is_test"))
+    assert (record.n_train, record.n_predictions) == (len(folded), split.count())
+    assert len(folded) >= 600 and record.cv_mean_auc >= best_single_feature(folded) - 0.02
+    assert len(record.fold_aucs) == 5 and record.cv_mean_auc == pytest.approx(fmean(record.fold_aucs))
+    assert record.holdout_auc == run.metrics.first().roc_auc
+
+
+def test_the_backtest_is_accurate_and_calibrated_on_the_later_months(spark):
+    tables = sample_tables("sf0.1")
+    features = QUERIES["point_in_time_features"](spark, tables).drop(LABEL)
+    rows = records(QUERIES["gap_model_backtest"](spark, tables).join(features, SNAPSHOT_KEY))
+    assert pairwise_auc(rows, "gap_risk_score") >= best_single_feature(rows) - 0.03
+    assert abs(fmean(row["gap_risk_score"] - row[LABEL] for row in rows)) < 0.05
+
+
+def test_a_bounded_draw_keeps_the_share_of_each_label(spark):
+    rows = spark.range(1000).withColumn(LABEL, (F.col("id") < 95).cast("int"))
+    drawn = stratified_draw(rows, ["id"], 0.1)
+    assert column(drawn.groupBy(LABEL).count(), LABEL, "count") == {1: 10, 0: 91}
+
+
+def test_any_number_of_categories_is_encoded_and_learned_from(spark):
+    numbers = dict.fromkeys(NUMERIC_FEATURES, F.lit(1))
+    rows = spark.range(12_000).withColumns(
+        {
+            **numbers,
+            "gender": F.format_string("g%05d", F.least("id", F.lit(10_000))),
+            "condition_type": F.lit(None).cast("string"),
+            "urban_rural_classification": F.lit("urban"),
+            LABEL: (F.col("id") >= 10_000).cast("int"),
+        }
+    )
+    (encoded,) = FeatureEncoder.fit(rows).encode(rows.where("id = 7"), ["id"]).collect()
+    assert encoded.gender_onehot == [0] * 7 + [1] + [0] * 9_993 and encoded.condition_onehot == [1]
+    scored = fit_classifier(rows, ["id"], TINY).predict(rows)
+    assert sorted(scored.select(LABEL, "score").distinct().collect()) == [(0, 0.0), (1, 1.0)]
+
+
+def test_a_csv_export_from_pandas_gives_the_same_training_rows(spark, tmp_path):
+    source, export = table_path(sample_tables("sf0.01"), "gap_outcomes"), tmp_path / "outcomes.csv"
+    pd.read_parquet(source).to_csv(export, index=False)
+    assert ",1.0\n" in export.read_text()
+    read = training.read_training_rows(spark, str(export), "csv")
+    assert_same_rows(read, training.read_training_rows(spark, source).replace("", None))
+
+    export.write_text(export.read_text().replace(",1.0\n", ",yes\n", 2).replace(",0.0\n", ",0.5\n", 1))
+    with pytest.raises(UnreadableValues, match="'gap_closed_30d': 3"):
+        training.read_training_rows(spark, str(export), "csv")
+
+
 def test_a_backtest_never_sees_the_outcomes_of_the_months_it_scores(labelled):
     def month(day, label):
         return labelled.withColumns({"snapshot_date": F.lit(day).cast("date"), LABEL: label})
