@@ -12,6 +12,7 @@ from carelake.jobs import (
     code_list,
     layout,
     maintenance,
+    onboarding,
     predictions,
     snapshots,
     spine_refresh,
@@ -22,11 +23,10 @@ from carelake.jobs import (
 from carelake.jobs.checks import run_checks
 from carelake.jobs.daily import DailyRefresh
 from carelake.jobs.ingest import OUTPUT_MODES, ingest
-from carelake.ml.classifier import DEFAULT_BOOSTING, BoostingParams, cross_validate
-from carelake.ml.split import stratified_split
-from carelake.operators.gaps import GAP_KEY
+from carelake.ml.classifier import DEFAULT_BOOSTING, BoostingParams, GapClassifier
 from carelake.operators.history import month_starts
 from carelake.operators.quality import MART_CHECKS, STAGING_CHECKS
+from carelake.operators.worklist import PATIENTS_PER_RUN
 from carelake.plans.catalog import QUERIES
 from carelake.session import build_session
 from carelake.settings import RunSettings, utc_now
@@ -34,7 +34,9 @@ from carelake.sources.bundle_files import BUNDLE_FORMATS, read_bundles
 from carelake.sources.csv_files import read_patient_ids
 from carelake.sources.lake import Lake
 from carelake.sources.tables import read_parquet
-from carelake.streaming.catalog import STREAMS
+from carelake.streaming.catalog import STREAMS, tidy
+
+log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
@@ -55,6 +57,10 @@ def _settings(args: Arguments) -> RunSettings:
     return RunSettings(utc_now(), **rules)
 
 
+def _boosting(args: Arguments) -> BoostingParams:
+    return BoostingParams(trees=args.trees, max_fit_rows=args.max_fit_rows)
+
+
 def _show(report: DataFrame) -> None:
     report.show(_SHOWN_ROWS, truncate=60)
 
@@ -65,19 +71,16 @@ def _init(spark: SparkSession, args: Arguments) -> None:
 
 
 def _load_codes(spark: SparkSession, args: Arguments) -> None:
-    """Replace the chronic code list with that of a CSV file, or with the standard one."""
+    """Replace the chronic code list with that of a CSV file."""
     with Lake(spark, args.lake).transaction() as transaction:
-        if args.csv:
-            code_list.load_chronic_codes(transaction, args.csv)
-        else:
-            code_list.load_standard_codes(transaction)
+        code_list.load_chronic_codes(transaction, args.csv)
 
 
 def _worklist(spark: SparkSession, args: Arguments) -> None:
     """Write the ids of the patients whose records are due for a refresh."""
     lake, now = Lake(spark, args.lake), _settings(args).run_time
     with lake.transaction() as transaction:
-        maintenance.write_worklist(transaction, now)
+        maintenance.write_worklist(transaction, now, args.max_patients)
     print(lake.location(maintenance.worklist_name(now)))
 
 
@@ -98,9 +101,15 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 
 def _build(spark: SparkSession, args: Arguments) -> None:
-    """Build staging views, intermediate tables and marts."""
+    """Build staging views, intermediate tables and marts, or only some of them."""
     lake = Lake(spark, args.lake)
-    _show(warehouse.build_warehouse(lake, _settings(args), args.layers, args.prefix))
+    _show(warehouse.build_warehouse(lake, _settings(args), args.models, args.prefix))
+
+
+def _onboard(spark: SparkSession, args: Arguments) -> None:
+    """Add resource types to the warehouse, filled from bundles."""
+    lake, bundles = Lake(spark, args.lake), read_bundles(spark, args.bundles, args.bundle_format)
+    _show(onboarding.onboard(lake, bundles, args.types, _settings(args), args.prefix))
 
 
 def _refresh_spine(spark: SparkSession, args: Arguments) -> None:
@@ -127,6 +136,11 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
         maintenance.compact_raw_tables(transaction)
 
 
+def _tidy(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small folders that loads and streams leave behind."""
+    tidy(Lake(spark, args.lake))
+
+
 def _check(spark: SparkSession, args: Arguments) -> int:
     """Run the data checks and store the failures; exits with 1 if there are any."""
     with Lake(spark, args.lake).transaction() as transaction:
@@ -136,23 +150,31 @@ def _check(spark: SparkSession, args: Arguments) -> int:
     return 0 if report.passed else 1
 
 
-def _train(spark: SparkSession, args: Arguments) -> None:
-    """Train the gap-closure classifier; publish it with its predictions and metrics."""
+def _train(spark: SparkSession, args: Arguments) -> int:
+    """Train and publish the gap-closure classifier; exits with 1 if an outcome never occurs."""
     labelled = training.read_training_rows(spark, args.outcomes, args.outcome_format)
-    params = BoostingParams(trees=args.trees)
     with Lake(spark, args.lake).transaction() as transaction:
-        run = training.train_and_score(transaction, labelled, _settings(args), params)
+        run = training.train_and_score(
+            transaction, labelled, _settings(args), _boosting(args), args.cross_validate
+        )
     _show(run.metrics)
-    if args.cross_validate:
-        _show(cross_validate(stratified_split(labelled, GAP_KEY), GAP_KEY, params))
+    if run.record is not None:
+        _show(run.record)
+    return 1 if run.classifier.missing_labels else 0
 
 
-def _score(spark: SparkSession, args: Arguments) -> None:
-    """Score the gap mart with a saved classifier, into the score table."""
+def _score(spark: SparkSession, args: Arguments) -> int:
+    """Score the gap mart into the score table; exits with 1 if the classifier is of no use."""
     lake, settings = Lake(spark, args.lake), _settings(args)
     saved = lake.location(training.classifier_name(args.trained_on or settings.as_of))
+    classifier = GapClassifier.load(spark, saved)
+    if classifier.missing_labels:
+        log.error("The classifier never saw the label %s; nothing is scored", classifier.missing_labels)
+        return 1
     with lake.transaction() as transaction:
-        training.score_current_gaps(transaction, warehouse.stored_models(lake, settings), saved)
+        models = warehouse.stored_models(transaction, settings)
+        training.score_current_gaps(transaction, models, classifier)
+    return 0
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
@@ -164,16 +186,23 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
         folder = lake.location(predictions.export_name(day))
     rows = predictions.read_predictions(spark, folder)
     with lake.transaction() as transaction:
-        merged = predictions.merge_predictions(transaction, rows)
+        merged = predictions.merge_predictions(transaction, rows, day)
     _show(merged.groupBy("action").count())
 
 
-def _track(spark: SparkSession, args: Arguments) -> None:
-    """Validate, enrich and write product events."""
-    track = tracking.track_events_strictly if args.strict else tracking.track_events
-    events = read_parquet(spark, args.events, "product_events")
-    with Lake(spark, args.lake).transaction() as transaction:
-        track(transaction, events, _settings(args).run_time)
+def _track(spark: SparkSession, args: Arguments) -> int:
+    """Validate, enrich and write product events; exits with 1 if strict mode refuses a batch."""
+    lake, events = Lake(spark, args.lake), read_parquet(spark, args.events, "product_events")
+    if not args.strict:
+        with lake.transaction() as transaction:
+            tracking.track_events(transaction, events, _settings(args).run_time)
+        return 0
+    try:
+        tracking.track_events_strictly(lake, events, _settings(args).run_time)
+    except tracking.BatchesRefused as refusal:
+        log.error("%s. See %s", refusal, tracking.BATCH_VERDICTS)
+        return 1
+    return 0
 
 
 def _daily(spark: SparkSession, args: Arguments) -> int:
@@ -184,8 +213,9 @@ def _daily(spark: SparkSession, args: Arguments) -> int:
         training.read_training_rows(spark, args.outcomes, args.outcome_format),
         _settings(args),
         args.waive_checks,
-        BoostingParams(trees=args.trees),
+        _boosting(args),
         args.prefix,
+        args.max_patients,
     ).run()
     _show(report)
     return 0 if report.where("status = 'failed'").isEmpty() else 1
@@ -229,7 +259,8 @@ def _run_options() -> argparse.ArgumentParser:
 
 def build_parser() -> argparse.ArgumentParser:
     run = _run_options()
-    lake, catalog, bundles, outcomes = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    lake, catalog, bundles, outcomes, worklist = groups
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     catalog.add_argument("--prefix", default=warehouse.DEFAULT_PREFIX, help="of the namespaces")
     bundles.add_argument("--bundles", required=True, help="path of the delivered bundles")
@@ -237,6 +268,8 @@ def build_parser() -> argparse.ArgumentParser:
     outcomes.add_argument("--outcomes", required=True, help="path or table of labelled gaps")
     outcomes.add_argument("--outcome-format", choices=training.OUTCOME_FORMATS, default="parquet")
     outcomes.add_argument("--trees", type=int, default=DEFAULT_BOOSTING.trees)
+    outcomes.add_argument("--max-fit-rows", type=int, default=DEFAULT_BOOSTING.max_fit_rows)
+    worklist.add_argument("--max-patients", type=int, default=PATIENTS_PER_RUN, help="to refresh")
 
     parser = argparse.ArgumentParser(prog="carelake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -250,9 +283,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--data", help="folder of <table>.parquet to start from")
 
     option = command("load-codes", _load_codes, lake)
-    option("--csv", help="file with the columns icd10_code, condition_name, condition_category")
+    option("--csv", required=True, help="with icd10_code, condition_name and condition_category")
 
-    command("worklist", _worklist, lake, run)
+    command("worklist", _worklist, lake, worklist, run)
 
     option = command("ingest", _ingest, lake, bundles, run)
     option("--patient-ids", help="CSV file with a patient_id column (default: all bundles)")
@@ -262,7 +295,10 @@ def build_parser() -> argparse.ArgumentParser:
     option("--dry-run", action="store_true")
 
     option = command("build", _build, lake, catalog, run)
-    option("--layers", nargs="+", choices=warehouse.LAYERS, default=warehouse.LAYERS)
+    option("--models", "--layers", nargs="+", default=warehouse.LAYERS, help="names, layers or tags")
+
+    option = command("onboard", _onboard, lake, bundles, catalog, run)
+    option("types", nargs="+", help="resource types, such as Procedure")
 
     command("refresh-spine", _refresh_spine, lake, catalog, run)
 
@@ -270,12 +306,13 @@ def build_parser() -> argparse.ArgumentParser:
     option("--dates", nargs="+", type=date.fromisoformat)
 
     command("compact", _compact, lake)
+    command("tidy", _tidy, lake)
 
     option = command("check", _check, lake, run)
     option("--suite", choices=_SUITES, default="all")
 
     option = command("train", _train, lake, outcomes, run)
-    option("--cross-validate", action="store_true")
+    option("--cross-validate", action=argparse.BooleanOptionalAction, default=True)
 
     option = command("score", _score, lake, run)
     option("--trained-on", type=date.fromisoformat, help="run date of the classifier to use")
@@ -287,7 +324,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--events", required=True, help="Parquet files of product events")
     option("--strict", action="store_true", help="refuse whole hourly batches with a bad event")
 
-    option = command("daily", _daily, lake, bundles, outcomes, catalog, run)
+    option = command("daily", _daily, lake, bundles, outcomes, catalog, worklist, run)
     option("--waive-checks", action="store_true", help="score although checks fail")
 
     option = command("stream", _stream, lake, run)

@@ -30,13 +30,13 @@ class CheckReport:
 
 
 def run_checks(
-    transaction: Transaction, models: ClinicalModels, checks: Sequence[Check]
+    transaction: Transaction, models: ClinicalModels, checks: Sequence[Check], table: str = FAILURES
 ) -> CheckReport:
     """Run all ``checks``, whichever fail, and replace the failures of the run before."""
-    failures = transaction.replace(FAILURES, failing_rows(models.get, checks))
+    failures = transaction.replace(table, failing_rows(models.get, checks))
     report = CheckReport(check_results(failures, checks), failures, failures.count())
     if report.passed:
         log.info("All %d checks passed", len(checks))
     else:
-        log.warning("Checks found %d failures; see %s", report.n_failed, FAILURES)
+        log.warning("Checks found %d failures; see %s", report.n_failed, table)
     return report

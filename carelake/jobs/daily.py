@@ -20,6 +20,7 @@ from carelake.jobs.training import train_and_score
 from carelake.ml.classifier import DEFAULT_BOOSTING, BoostingParams
 from carelake.ml.features import training_rows
 from carelake.operators.quality import MART_CHECKS, STAGING_CHECKS
+from carelake.operators.worklist import PATIENTS_PER_RUN
 from carelake.settings import RunSettings
 from carelake.sources.csv_files import read_patient_ids
 from carelake.sources.lake import Lake, Transaction
@@ -38,6 +39,7 @@ class DailyRefresh:
         bundles: The bundles fetched for the day.
         outcomes: Past gaps with their outcomes, to train on.
         waive_checks: Go on to scoring although checks fail. Failures are stored all the same.
+        patients_per_run: The length of the work list. The stale patients beyond it are logged.
     """
 
     lake: Lake
@@ -47,6 +49,7 @@ class DailyRefresh:
     waive_checks: bool = False
     boosting: BoostingParams = DEFAULT_BOOSTING
     catalog_prefix: str = warehouse.DEFAULT_PREFIX
+    patients_per_run: int = PATIENTS_PER_RUN
 
     def run(self, stop_after: str = "merge") -> DataFrame:
         """Run the unfinished steps up to ``stop_after``, and report on all six.
@@ -86,7 +89,7 @@ class DailyRefresh:
                 outcome = {"status": self._status(step, n_rows), "n_rows": n_rows}
                 transaction.mark(marker, outcome)
         if step == "build":
-            # The catalog may name only committed tables, and a new session starts without views.
+            # The catalog may name only committed tables, and a stop may have come in between.
             warehouse.register(self.lake, self.settings, self.catalog_prefix)
         return outcome
 
@@ -96,7 +99,7 @@ class DailyRefresh:
         return "ok"
 
     def _choose_patients(self, transaction: Transaction) -> int:
-        return write_worklist(transaction, self.settings.run_time).count()
+        return write_worklist(transaction, self.settings.run_time, self.patients_per_run).count()
 
     def _ingest(self, transaction: Transaction) -> int:
         folder = self.lake.location(worklist_name(self.settings.run_time))
@@ -118,5 +121,6 @@ class DailyRefresh:
 
     def _merge(self, transaction: Transaction) -> int:
         folder = self.lake.location(export_name(self.settings.as_of))
-        merge_predictions(transaction, read_predictions(self.lake.spark, folder))
+        predictions = read_predictions(self.lake.spark, folder)
+        merge_predictions(transaction, predictions, self.settings.as_of)
         return transaction.read(SCORES).count()

@@ -3,82 +3,74 @@
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.times import read_time, time_literal
-from carelake.jobs.layout import raw_reader
-from carelake.jobs.warehouse import SPINE
+from carelake.jobs.layout import added_tables, raw_name
+from carelake.jobs.warehouse import APPLIED_LOADS, SPINE, record_applied_loads, spine_sources
 from carelake.models import ClinicalModels
 from carelake.operators.keyed import union_all
 from carelake.operators.skew import Lookup
-from carelake.session import materialize
 from carelake.settings import RunSettings
 from carelake.sources.lake import Transaction
-from carelake.sources.schemas import CONDITIONS, ENCOUNTERS, MEDICATION_REQUESTS, PATIENTS
 
-# The lake marker with the load time from which raw rows may be missing in the stored spine.
-PENDING_FROM = "spine_refresh/pending_from"
-
-_SPINE_SOURCES = (PATIENTS.name, CONDITIONS.name, ENCOUNTERS.name, MEDICATION_REQUESTS.name)
-
-
-def _loaded_since(moment: datetime) -> Column:
-    return F.coalesce(read_time("_ingested_at") >= time_literal(moment), F.lit(False))
+# Patients with rows that a spine stored as of some moment leaves out.
+_LEFT_OUT = "intermediate/spine_left_out"
 
 
 def _spine_over(
     transaction: Transaction, settings: RunSettings, narrow: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The spine over those raw rows that ``narrow`` leaves of each table."""
-    read = raw_reader(transaction)
 
-    def read_narrowed(name: str) -> DataFrame:
-        return narrow(read(name)) if name in _SPINE_SOURCES else read(name)
+    def read(name: str) -> DataFrame:
+        rows = transaction.read(raw_name(name))
+        return narrow(rows) if raw_name(name) in spine_sources(transaction) else rows
 
-    return ClinicalModels(read_narrowed, settings).patient_spine
+    return ClinicalModels(read, settings, added_tables(transaction)).patient_spine
 
 
 def store_spine(transaction: Transaction, settings: RunSettings, loaded_before: datetime) -> None:
-    """Build the spine from the rows loaded before a moment, as the start for later refreshes."""
-    is_old = ~_loaded_since(loaded_before)
-    spine = _spine_over(transaction, settings, lambda raw: raw.where(is_old))
+    """Build the spine from the rows loaded before a moment; the next refresh applies the others."""
+    is_new = F.coalesce(read_time("_ingested_at") >= time_literal(loaded_before), F.lit(False))
+    spine = _spine_over(transaction, settings, lambda raw: raw.where(~is_new))
     transaction.replace(SPINE.lake_name, spine)
     transaction.mark(SPINE.as_of_marker, str(settings.as_of))
-    transaction.mark(PENDING_FROM, loaded_before.isoformat())
+    sources = map(transaction.read, spine_sources(transaction))
+    left_out = union_all(rows.where(is_new).select("patient_id") for rows in sources)
+    transaction.replace(_LEFT_OUT, left_out.distinct())
+    record_applied_loads(transaction)
 
 
 def refresh_spine(transaction: Transaction, settings: RunSettings) -> DataFrame:
     """Recompute the patients whom new loads touch, and return the spine with each row's ``change``.
 
-    A touched patient is recomputed from all their rows, so a resource that is sent again, or a
-    load that is applied again, changes nothing. Ages and day counts of the other patients move
-    with the calendar, which is why a refresh must keep the stored spine's as-of date. The first
-    refresh of a fully built spine looks at all loads of that date.
+    A load is new until it has been applied, whatever time its rows are stamped with, and only new
+    loads are searched for patients. A touched patient is recomputed from all their rows, so a
+    resource that is sent again changes nothing. Ages and day counts of the other patients move with
+    the calendar, which is why a refresh must keep the stored spine's as-of date.
     """
     as_of = str(settings.as_of)
     if transaction.marker(SPINE.as_of_marker) != as_of:
         raise ValueError(f"No spine is stored as of {as_of}; build one first")
-    since = datetime.fromisoformat(transaction.marker(PENDING_FROM, as_of))
-
-    read = raw_reader(transaction)
-    before = transaction.read(SPINE.lake_name)
-    stored_ids = before.select(F.col("patient_id").alias("stored_id"), F.lit(True).alias("stored"))
-    touched = materialize(
-        union_all(read(name).select("patient_id", "_ingested_at") for name in _SPINE_SOURCES)
-        .where(_loaded_since(since))
-        .groupBy("patient_id")
-        .agg(F.max(read_time("_ingested_at")).alias("loaded_at"))
-        .join(stored_ids, F.col("patient_id").eqNullSafe(F.col("stored_id")), "left")
-        .withColumn("change", F.when(F.col("stored"), "refreshed").otherwise("inserted"))
-    )
-    changes = Lookup(touched.select("patient_id", "change"), ["patient_id"])
-    untouched = changes.join(before, "left_anti")
-    recomputed = _spine_over(transaction, settings, changes.matching)
+    before, applied = transaction.read(SPINE.lake_name), set(transaction.marker(APPLIED_LOADS, []))
+    tables = list(filter(transaction.has, [*spine_sources(transaction), _LEFT_OUT]))
+    new_loads = {name: sorted(set(transaction.folders(name)) - applied) for name in tables}
+    if not any(new_loads.values()):
+        return before.withColumn("change", F.lit("kept"))
+
+    ids = (transaction.read_folders(*load).select("patient_id") for load in new_loads.items())
+    touched = Lookup(union_all(ids).distinct().withColumn("touched", F.lit(True)), ["patient_id"])
+    recomputed = _spine_over(transaction, settings, touched.matching)
+    untouched = touched.join(before, "left_anti")
     after = transaction.replace(SPINE.lake_name, untouched.unionByName(recomputed))
-
-    # The newest load is looked at again next time, in case more rows arrive with its stamp. A stamp
-    # from the future must not hide the loads that come before it.
-    newest_load = touched.agg(F.max("loaded_at")).first()[0] or since
-    transaction.mark(PENDING_FROM, min(newest_load, settings.run_time).isoformat())
-    return changes.join(after, "left").fillna("kept", ["change"])
+    record_applied_loads(transaction, tables)
+
+    known = before.select(F.col("patient_id").alias("known_id"), F.lit(True).alias("known"))
+    change = F.when(F.isnull("known"), "inserted").when(F.col("touched"), "refreshed")
+    return (
+        touched.join(after, "left")
+        .join(known, F.col("patient_id").eqNullSafe(F.col("known_id")), "left")
+        .select(*after.columns, change.otherwise("kept").alias("change"))
+    )

@@ -1,30 +1,38 @@
 """Building the warehouse: staging views, intermediate tables and marts."""
 
 import logging
-import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.times import time_literal
-from carelake.jobs.layout import raw_reader
+from carelake.jobs import catalog
+from carelake.jobs.layout import added_tables, raw_name, raw_reader, raw_tables
 from carelake.models import ClinicalModels
+from carelake.operators import staging
 from carelake.operators.keyed import union_all
 from carelake.session import map_concurrently
 from carelake.settings import RunSettings
-from carelake.sources.lake import Lake, Transaction
+from carelake.sources.lake import Lake, Snapshot, Transaction
+from carelake.sources.schemas import OBSERVATIONS
 
 log = logging.getLogger(__name__)
 
 STAGING, INTERMEDIATE, ANALYTICS = LAYERS = ("staging", "intermediate", "analytics")
 DEFAULT_PREFIX = "carelake"
 
+# The lake marker that lists the folders of raw rows which the stored spine reflects.
+APPLIED_LOADS = "spine/applied_loads"
+
 
 class Model(NamedTuple):
+    """A model can be selected by its name, its layer or any of its tags."""
+
     name: str
     layer: str
+    tags: tuple[str, ...] = ()
 
     @property
     def is_view(self) -> bool:
@@ -39,40 +47,56 @@ class Model(NamedTuple):
         """The lake marker that holds the as-of date of the stored table."""
         return f"as_of/{self.name}"
 
-    def namespace(self, prefix: str) -> str:
-        return f"{prefix}_{self.layer}"
-
     def catalog_name(self, prefix: str) -> str:
-        """A table lies in its layer's database; a session view carries the layer in its name."""
-        return f"{self.namespace(prefix)}{'__' if self.is_view else '.'}{self.name}"
+        return f"{prefix}_{self.layer}.{self.name}"
 
 
 VIEWS = (
-    Model("stage_patients", STAGING),
-    Model("stage_conditions", STAGING),
-    Model("stage_observations", STAGING),
-    Model("stage_encounters", STAGING),
-    Model("stage_medications", STAGING),
+    Model("stage_patients", STAGING, ("fhir",)),
+    Model("stage_conditions", STAGING, ("fhir",)),
+    Model("stage_observations", STAGING, ("fhir",)),
+    Model("stage_encounters", STAGING, ("fhir",)),
+    Model("stage_medications", STAGING, ("fhir",)),
 )
 DIAGNOSES = Model("dedup_conditions", INTERMEDIATE)
 SPINE = Model("patient_spine", INTERMEDIATE)
-CARE_GAPS = Model("care_gaps", ANALYTICS)
-UTILIZATION = Model("utilization_mart", ANALYTICS)
-POPULATION_HEALTH = Model("population_health", ANALYTICS)
+CARE_GAPS = Model("care_gaps", ANALYTICS, ("mart", "clinical"))
+UTILIZATION = Model("utilization_mart", ANALYTICS, ("mart", "utilization"))
+POPULATION_HEALTH = Model("population_health", ANALYTICS, ("mart",))
 MARTS = (CARE_GAPS, UTILIZATION, POPULATION_HEALTH)
 TABLES = (DIAGNOSES, SPINE, *MARTS)
+MODELS = (*VIEWS, *TABLES)
 
 # The spine's join key and the columns that dashboards filter on.
 _STATISTICS_COLUMNS = "patient_id, age_years, gender, state, urban_rural_classification"
 
 
+def select_models(selection: Collection[str]) -> list[Model]:
+    """The models that match any item. An item that matches none is an error."""
+    labels = {model: {model.name, model.layer, *model.tags} for model in MODELS}
+    unknown = sorted(set(selection).difference(*labels.values()))
+    if unknown or not selection:
+        raise ValueError(f"Select by the names, layers or tags of models, not by {unknown}")
+    return [model for model, own in labels.items() if own.intersection(selection)]
+
+
+def spine_sources(source: Snapshot) -> list[str]:
+    return [raw_name(table.name) for table in raw_tables(source) if table != OBSERVATIONS]
+
+
+def record_applied_loads(transaction: Transaction, tables: Iterable[str] = ()) -> None:
+    """Note that the stored spine reflects all that ``tables``, or its sources, hold now."""
+    folders = map(transaction.folders, tables or spine_sources(transaction))
+    transaction.mark(APPLIED_LOADS, [folder for own in folders for folder in own])
+
+
 def _build_order(settings: RunSettings) -> list[tuple[Model, ...]]:
     """Groups of tables, each of which reads only from earlier groups."""
     intermediate = [(DIAGNOSES,), (SPINE,)] if settings.count_deduplicated else [(DIAGNOSES, SPINE)]
     return [*intermediate, (CARE_GAPS, UTILIZATION), (POPULATION_HEALTH,)]
 
 
-def _use_if_stored(models: ClinicalModels, source: Lake | Transaction, table: Model) -> None:
+def _use_if_stored(models: ClinicalModels, source: Snapshot, table: Model) -> None:
     if not source.has(table.lake_name):
         return
     built_for, as_of = source.marker(table.as_of_marker), str(models.settings.as_of)
@@ -81,9 +105,9 @@ def _use_if_stored(models: ClinicalModels, source: Lake | Transaction, table: Mo
     models.use_stored(table.name, source.read(table.lake_name).drop("_built_at"))
 
 
-def stored_models(source: Lake | Transaction, settings: RunSettings) -> ClinicalModels:
+def stored_models(source: Snapshot, settings: RunSettings) -> ClinicalModels:
     """The models of a lake: read from their tables where built, else derived from raw rows."""
-    models = ClinicalModels(raw_reader(source), settings)
+    models = ClinicalModels(raw_reader(source), settings, added_tables(source))
     for table in TABLES:
         _use_if_stored(models, source, table)
     return models
@@ -93,7 +117,7 @@ def build_tables(
     transaction: Transaction, settings: RunSettings, tables: Collection[Model] = TABLES
 ) -> ClinicalModels:
     """Replace ``tables`` in dependency order, each from the stored results of those before it."""
-    models = ClinicalModels(raw_reader(transaction), settings)
+    models = ClinicalModels(raw_reader(transaction), settings, added_tables(transaction))
 
     def build(table: Model) -> None:
         if table in tables:
@@ -106,64 +130,70 @@ def build_tables(
 
     for group in _build_order(settings):
         map_concurrently(transaction.spark, build, group)
+    if SPINE in tables:
+        record_applied_loads(transaction)
     return models
 
 
-def _sql_text(value: str) -> str:
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+def _view_definitions(lake: Lake, settings: RunSettings, prefix: str) -> dict[str, str]:
+    raw = f"{prefix}_raw"
+    chronic = f"{raw}.chronic_codes"
+    if settings.chronic_subcodes:
+        chronic = f"({staging.subcodes_sql(f'{raw}.raw_conditions', chronic)})"
+    return {
+        "stage_patients": staging.patients_sql(f"{raw}.raw_patients", settings),
+        "stage_conditions": staging.conditions_sql(f"{raw}.raw_conditions", chronic),
+        "stage_observations": staging.observations_sql(f"{raw}.raw_observations"),
+        "stage_encounters": staging.encounters_sql(f"{raw}.raw_encounters", settings),
+        "stage_medications": staging.medications_sql(f"{raw}.raw_medication_requests", settings),
+        **{t.staged_name: staging.resources_sql(f"{raw}.{t.name}") for t in added_tables(lake)},
+    }
 
 
-def _register_table(lake: Lake, table: Model, prefix: str) -> None:
-    """Switch an external table to its committed folder in one step, creating it if need be."""
-    spark, name = lake.spark, table.catalog_name(prefix)
-    rows, folder = lake.read(table.lake_name), lake.location(table.lake_name)
-    if not spark.catalog.tableExists(name):
-        home = _sql_text(f"{lake.root}/_catalog/{table.layer}")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.namespace(prefix)} LOCATION {home}")
-        spark.catalog.createTable(name, folder, "parquet", rows.schema)
-    elif spark.table(name).dtypes == rows.dtypes:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_text(folder)}")
-        spark.catalog.refreshTable(name)
-    else:
-        raise ValueError(f"The columns of {name} have changed; drop it from the catalog first")
+def register(lake: Lake, settings: RunSettings, prefix: str = DEFAULT_PREFIX) -> None:
+    """Make the committed models available to every session, in one namespace per layer.
 
+    The staging views read the raw tables by name, so they show later loads without a rebuild.
+    """
+    spark = lake.spark
+    catalog.register_raw_tables(lake, prefix)
+    for layer in LAYERS:
+        catalog.create_namespace(lake, prefix, layer)
+    views = _view_definitions(lake, settings, prefix)
+    stored = {table.name: table for table in TABLES if lake.has(table.lake_name)}
 
-def register(lake: Lake, settings: RunSettings, prefix: str = DEFAULT_PREFIX) -> None:
-    """Make the committed models available to SQL, in one namespace per layer."""
-    if not re.fullmatch(r"\w+", prefix, re.ASCII):
-        raise ValueError(f"A catalog prefix may hold only letters, digits and _, not {prefix!r}")
-    models = ClinicalModels(raw_reader(lake), settings)
-    for view in VIEWS:
-        models.get(view.name).createOrReplaceTempView(view.catalog_name(prefix))
-    for table in TABLES:
-        if lake.has(table.lake_name):
-            _register_table(lake, table, prefix)
-    if lake.has(SPINE.lake_name):
-        lake.spark.sql(
-            f"ANALYZE TABLE {SPINE.catalog_name(prefix)} "
-            f"COMPUTE STATISTICS FOR COLUMNS {_STATISTICS_COLUMNS}"
-        )
+    def define(name: str) -> None:
+        if name in views:
+            spark.sql(f"CREATE OR REPLACE VIEW {prefix}_{STAGING}.{name} AS {views[name]}")
+            return
+        table = stored[name].catalog_name(prefix)
+        catalog.register_table(lake, stored[name].lake_name, table)
+        if name == SPINE.name:
+            spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {_STATISTICS_COLUMNS}")
+
+    map_concurrently(spark, define, [*views, *stored])
 
 
 def build_warehouse(
     lake: Lake,
     settings: RunSettings,
-    layers: Collection[str] = LAYERS,
+    selection: Collection[str] = LAYERS,
     prefix: str = DEFAULT_PREFIX,
 ) -> DataFrame:
-    """Build and register ``layers``, and return the rows and patients of each of their models."""
-    unknown = set(layers) - set(LAYERS)
-    if unknown or not layers:
-        raise ValueError(f"layers must be some of {LAYERS}, not {list(layers)}")
+    """Build and register the selected models, and return the rows and patients of each.
+
+    Tables that are not selected are read as they stand, and stay unchanged.
+    """
+    selected = select_models(selection)
     with lake.transaction() as transaction:
-        build_tables(transaction, settings, [table for table in TABLES if table.layer in layers])
+        build_tables(transaction, settings, selected)
     register(lake, settings, prefix)
-    return union_all(
-        _size_report(model, lake.spark.table(model.catalog_name(prefix)))
-        for model in (*VIEWS, *TABLES)
-        if model.layer in layers
-    )
+    return model_sizes(lake.spark, prefix, selected)
+
+
+def model_sizes(spark: SparkSession, prefix: str, models: Iterable[Model] = MODELS) -> DataFrame:
+    """The rows and patients of registered models, read by name alone."""
+    return union_all(_size_report(model, spark.table(model.catalog_name(prefix))) for model in models)
 
 
 def _size_report(model: Model, rows: DataFrame) -> DataFrame:

@@ -1,18 +1,42 @@
 """Queries that run the warehouse's scheduled jobs and return their reports."""
 
+from collections.abc import Sequence
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carelake.jobs import maintenance, spine_refresh, warehouse
+from carelake.jobs import maintenance, onboarding, spine_refresh, warehouse
 from carelake.jobs.daily import DailyRefresh
+from carelake.jobs.ingest import append_to_raw_tables
+from carelake.operators.bundles import wanted_bundles
+from carelake.operators.keyed import union_all
 from carelake.plans.context import DEFAULT_RUN, scratch_lake
 from carelake.settings import RunSettings
 from carelake.sources.lake import Lake
-from carelake.sources.tables import read_table
+from carelake.sources.tables import literal_rows, read_table
 
-# Tables of scratch lakes are registered apart from those of a real warehouse.
-SCRATCH_PREFIX = "carelake_scratch"
+FURTHER_RESOURCE_TYPES = ("Procedure", "Immunization", "AllergyIntolerance", "DiagnosticReport")
+
+# For each stored model, a column whose sum shows whether its content has changed.
+_CONTROL_COLUMNS = {
+    warehouse.DIAGNOSES: "source_hie_count",
+    warehouse.SPINE: "n_encounters_total",
+    warehouse.CARE_GAPS: "days_since_gap_obs",
+    warehouse.UTILIZATION: "ed_visits_12mo",
+    warehouse.POPULATION_HEALTH: "patients_with_open_gap",
+}
+
+
+def _prefix(lake: Lake) -> str:
+    """Each scratch lake is registered apart from a real warehouse, and from every other one."""
+    return f"carelake_scratch_{lake.root[-12:]}"
+
+
+def _load_requested_bundles(lake: Lake, data_dir: str, settings: RunSettings) -> None:
+    inputs = [read_table(lake.spark, data_dir, name) for name in ("fhir_bundles", "patient_requests")]
+    with lake.transaction() as transaction:
+        append_to_raw_tables(transaction, wanted_bundles(*inputs), settings.run_time)
 
 
 def _daily_refresh(
@@ -24,7 +48,7 @@ def _daily_refresh(
         read_table(lake.spark, data_dir, "gap_outcomes"),
         settings,
         waive_checks,
-        catalog_prefix=SCRATCH_PREFIX,
+        catalog_prefix=_prefix(lake),
     )
 
 
@@ -50,7 +74,65 @@ def build_warehouse(
 ) -> DataFrame:
     """The rows and patients of all ten models after a full build."""
     lake = scratch_lake(spark, data_dir)
-    return warehouse.build_warehouse(lake, settings, prefix=SCRATCH_PREFIX)
+    return warehouse.build_warehouse(lake, settings, prefix=_prefix(lake))
+
+
+def publish_warehouse(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_RUN
+) -> DataFrame:
+    """What other sessions count in the ten models after a build, and after a further load."""
+    lake = scratch_lake(spark, data_dir)
+
+    def counted(moment: str) -> list[dict]:
+        sizes = warehouse.model_sizes(spark.newSession(), _prefix(lake))
+        return [{"moment": moment, **row.asDict()} for row in sizes.collect()]
+
+    warehouse.build_warehouse(lake, settings, prefix=_prefix(lake))
+    after_build = counted("after_build")
+    _load_requested_bundles(lake, data_dir, settings)
+    schema = "moment string, model string, layer string, n_rows bigint, n_patients bigint"
+    return literal_rows(spark, after_build + counted("after_load"), schema)
+
+
+def build_selected_models(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULT_RUN,
+    selections: Sequence[Sequence[str]] = (
+        ("clinical",),
+        ("utilization_mart", "intermediate", "patient_spine"),
+    ),
+) -> DataFrame:
+    """The stored models after each partial build that follows a full build and a load."""
+    lake = scratch_lake(spark, data_dir)
+    warehouse.build_warehouse(lake, settings, prefix=_prefix(lake))
+    _load_requested_bundles(lake, data_dir, settings)
+    reports = []
+    for number, selection in enumerate(selections, start=1):
+        earlier = lake.folders_in_use()
+        warehouse.build_warehouse(lake, settings, selection, _prefix(lake))
+        reports += [
+            lake.read(model.lake_name).agg(
+                F.lit(number).alias("run_number"),
+                F.lit(model.name).alias("model"),
+                F.lit(lake.location(model.lake_name) not in earlier).alias("rebuilt"),
+                F.count("*").alias("n_rows"),
+                F.zeroifnull(F.sum(column)).alias("control_total"),
+            )
+            for model, column in _CONTROL_COLUMNS.items()
+        ]
+    return union_all(reports)
+
+
+def onboard_resource_types(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RunSettings = DEFAULT_RUN,
+    resource_types: Sequence[str] = FURTHER_RESOURCE_TYPES,
+) -> DataFrame:
+    """The rows, check failures and spine counts of resource types newly added to a warehouse."""
+    lake, bundles = scratch_lake(spark, data_dir), read_table(spark, data_dir, "fhir_bundles")
+    return onboarding.onboard(lake, bundles, resource_types, settings, _prefix(lake))
 
 
 def stale_patient_worklist(

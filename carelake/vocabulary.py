@@ -34,20 +34,6 @@ CONDITION_CATEGORY_PREFIXES = {
     "ckd": "N18",
 }
 
-# The standard list of chronic ICD-10 codes by category, for teams that keep no list of their own.
-STANDARD_CHRONIC_CODES = {
-    "diabetes": ("E10", "E11", "E13"),
-    "hypertension": ("I10", "I11", "I12"),
-    "cardiovascular": ("I25", "I50"),
-    "respiratory": ("J44", "J45"),
-    "renal": ("N18",),
-    "mental_health": ("F31", "F32", "F33", "F41"),
-    "metabolic": ("E66", "E78"),
-    "musculoskeletal": ("M05", "M06"),
-    "neurological": ("G40", "G43"),
-    "gastrointestinal": ("K50", "K51"),
-}
-
 # Observation categories: by LOINC code first, then by code prefix, then by unit.
 MEASUREMENT_CODES = {
     "hba1c": ("4548-4", "17856-6"),

@@ -41,13 +41,16 @@ def test_from_json_files_to_a_checked_mart_under_own_day_limits(spark, tmp_path)
     bundle = {"entry": [{"resource": resource} for resource in RESOURCES]}
     (tmp_path / "in" / "p1.json").write_text(json.dumps(bundle))
     (tmp_path / "ids.csv").write_text("patient_id\np1\n")
+    (tmp_path / "codes.csv").write_text("icd10_code,condition_name,condition_category\nE11,,\n")
     root = tmp_path / "lake"
 
     assert main(["init", "--lake", str(root)]) == 0
-    assert main(["load-codes", "--lake", str(root)]) == 0
+    assert main(["load-codes", "--lake", str(root), "--csv", str(tmp_path / "codes.csv")]) == 0
     sources = ["--bundles", str(tmp_path / "in"), "--patient-ids", str(tmp_path / "ids.csv")]
     assert run(root, "ingest", *sources, "--bundle-format", "json") == 0
     assert run(root, "build", "--prefix", "from_cli", "--gap-days", "diabetes=180") == 0
+    assert run(root, "build", "--prefix", "from_cli", "--models", "utilization") == 0
+    assert main(["tidy", "--lake", str(root)]) == 0
     assert run(root, "check") == 0
     (gap,) = Lake(spark, root).read("analytics/care_gaps").collect()
     assert (gap.patient_id, gap.days_since_gap_obs, gap.gap_flag) == ("p1", 200, True)
@@ -67,6 +70,26 @@ def test_trained_predictions_are_merged_from_the_lakes_own_export(lake, tables):
     assert not lake.read(SCORES).isEmpty()
 
 
+def test_a_classifier_that_lacks_a_label_fails_and_overwrites_no_score(loaded_lake, tables, tmp_path):
+    outcomes = loaded_lake.spark.read.parquet(table_path(tables, "gap_outcomes"))
+    outcomes.where("gap_closed_30d = 0").write.parquet(one_sided := str(tmp_path / "outcomes"))
+    scores = loaded_lake.folders(SCORES)
+    options = ["--outcomes", one_sided, "--trees", "2", "--no-cross-validate"]
+    assert run(loaded_lake.root, "train", *options) == 1
+    assert run(loaded_lake.root, "score") == 1
+    assert loaded_lake.folders(SCORES) == scores
+
+
+def test_strict_tracking_fails_when_it_refuses_a_batch(lake, tables):
+    assert run(lake.root, "track", "--strict", "--events", table_path(tables, "product_events")) == 1
+
+
+def test_the_work_list_reports_whom_it_leaves_out(loaded_lake, caplog):
+    assert run(loaded_lake.root, "worklist", "--max-patients", "7") == 0
+    listed = loaded_lake.spark.read.csv(f"{loaded_lake.root}/worklists/stale_patients_20250701")
+    assert listed.count() == 1 + 7 and "stale patients exceed the limit of 7" in caplog.text
+
+
 def test_a_query_writes_its_result(spark, tables, tmp_path):
     result = str(tmp_path / "audit")
     assert main(["query", "time_text_audit", "--data", tables, "--to", result]) == 0

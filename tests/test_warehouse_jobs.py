@@ -1,22 +1,25 @@
 """The jobs that build and maintain the warehouse, and the daily run that chains them."""
 
+import json
 from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 
-from carelake.jobs import maintenance, spine_refresh, training, warehouse
+from carelake.jobs import maintenance, onboarding, spine_refresh, training, warehouse
 from carelake.jobs.checks import FAILURES
 from carelake.jobs.daily import DailyRefresh
+from carelake.jobs.ingest import ingest
 from carelake.jobs.layout import SCORES, raw_name
 from carelake.jobs.predictions import export_name
 from carelake.jobs.snapshots import GAP_HISTORY, write_gap_snapshots
 from carelake.ml.classifier import BoostingParams
+from carelake.plans.catalog import QUERIES
 from carelake.plans.sql_text import statement
 from carelake.sources.lake import Lake
 from carelake.sources.schemas import FACT_TABLES, RAW_TABLES
 from carelake.sources.tables import read_table
-from tests.support import RUN, assert_same_rows, column, duck_over, sql_records
+from tests.support import RUN, assert_same_rows, column, duck_over, frame, records, sql_records
 
 
 def raw_sizes(lake, tables=RAW_TABLES) -> list[int]:
@@ -37,6 +40,97 @@ def test_layers_build_one_after_the_other_and_are_registered(spark, loaded_lake,
     assert "rows" in column(described, "col_name", "data_type")["Statistics"]
 
 
+def load(lake, moment, *resources):
+    """Load one bundle of made-up resources."""
+    body = json.dumps({"entry": [{"resource": resource} for resource in resources]})
+    bundles = frame(lake.spark, "fhir_bundles", [{"query_status": "completed", "body": body}])
+    with lake.transaction() as transaction:
+        ingest(transaction, bundles, moment)
+
+
+def patient(patient_id) -> dict:
+    return {"resourceType": "Patient", "id": patient_id}
+
+
+@pytest.fixture(scope="module")
+def after_load(tables):
+    """DuckDB over the tables, with the requested patients' bundles appended to the raw ones."""
+    duck = duck_over(tables)
+    requested = f"SELECT bundle_id FROM ({statement('judged_bundles')}) WHERE is_requested"
+    for table in RAW_TABLES:
+        duck.sql(
+            f"""CREATE TABLE loaded_{table.name} AS FROM {table.name} UNION ALL BY NAME
+                SELECT {", ".join(table.columns)}, '2025-07-01T12:00:00' AS _ingested_at
+                FROM ({statement(table.name.replace("raw", "flatten"))})
+                WHERE bundle_id IN ({requested})"""
+        )
+        duck.sql(f"CREATE OR REPLACE VIEW {table.name} AS FROM loaded_{table.name}")
+    return duck
+
+
+def test_other_sessions_see_later_loads_in_the_views_but_not_in_the_tables(spark, tables, after_load):
+    sizes = f"SELECT model, layer, n_rows, n_patients FROM ({statement('build_warehouse')})"
+    before, after = (sorted(duck.sql(sizes).fetchall()) for duck in (duck_over(tables), after_load))
+    mixed = [new if new[1] == "staging" else old for old, new in zip(before, after)]
+    seen = sorted(map(tuple, QUERIES["publish_warehouse"](spark, tables).collect()))
+    assert [row[1:] for row in seen] == before + mixed and mixed != before
+
+
+@pytest.mark.parametrize("subcodes", [False, True])
+def test_the_staging_views_hold_what_the_models_do(spark, loaded_lake, subcodes):
+    settings = replace(RUN, chronic_subcodes=subcodes)
+    warehouse.build_warehouse(loaded_lake, settings, ["fhir"], "viewed")
+    view = spark.newSession().table("viewed_staging.stage_conditions")
+    assert_same_rows(view, warehouse.stored_models(loaded_lake, settings).stage_conditions)
+
+
+def test_a_selection_rebuilds_only_its_own_tables(spark, tables, after_load):
+    def total(duck, model, name):
+        return duck.sql(f"SELECT sum({name}) FROM ({statement(model)})").fetchall()[0][0]
+
+    report = {row[:2]: row for row in QUERIES["build_selected_models"](spark, tables).collect()}
+    assert sorted(key for key, row in report.items() if row.rebuilt) == [
+        (1, "care_gaps"), (2, "dedup_conditions"), (2, "patient_spine"), (2, "utilization_mart"),
+    ]
+    for figure in (("patient_spine", "n_encounters_total"), ("utilization_mart", "ed_visits_12mo")):
+        expected = [total(duck, *figure) for duck in (duck_over(tables), after_load)]
+        assert [report[run, figure[0]].control_total for run in (1, 2)] == expected
+    assert report[1, "care_gaps"][3:] == report[2, "care_gaps"][3:]
+    assert report[1, "care_gaps"].n_rows == total(duck_over(tables), "care_gaps", "1")
+
+
+def test_an_added_resource_type_takes_part_in_later_loads_and_refreshes(spark, lake):
+    load(lake, RUN.run_time, patient("a"), patient("b"))
+    warehouse.build_warehouse(lake, RUN, ["patient_spine"], "extended")
+    onboarding.onboard(lake, frame(spark, "fhir_bundles", []), ["Procedure"], RUN, "extended")
+    procedure = {"resourceType": "Procedure", "id": "x", "subject": {"reference": "Patient/a"}}
+    load(lake, RUN.run_time, procedure, procedure)
+    with lake.transaction() as transaction:
+        spine = spine_refresh.refresh_spine(transaction, RUN)
+    assert column(spine, "patient_id", "n_procedure") == {"a": 1, "b": 0}
+    assert spark.table("extended_staging.stage_procedure").count() == 2
+    assert "n_procedure" in spark.table("extended_intermediate.patient_spine").columns
+    with pytest.raises(ValueError, match="Patient"):
+        onboarding.onboard(lake, frame(spark, "fhir_bundles", []), ["Patient"], RUN)
+
+
+def test_a_refresh_applies_each_load_once_whatever_its_stamp(lake):
+    def refresh() -> dict:
+        with lake.transaction() as transaction:
+            rows = records(spine_refresh.refresh_spine(transaction, RUN))
+        return {row["patient_id"]: row["change"] for row in rows}
+
+    load(lake, RUN.run_time, patient("a"), patient("b"))
+    with lake.transaction() as transaction:
+        warehouse.build_tables(transaction, RUN, [warehouse.SPINE])
+    load(lake, datetime(2025, 7, 1, 15), patient("a"))
+    assert refresh() == {"a": "refreshed", "b": "kept"}
+    load(lake, datetime(2025, 7, 1, 12), patient("c"))
+    assert refresh() == {"a": "kept", "b": "kept", "c": "inserted"}
+    version = lake.version()
+    assert set(refresh().values()) == {"kept"} and lake.version() == version
+
+
 def test_unknown_layers_are_refused(lake):
     with pytest.raises(ValueError, match="layers"):
         warehouse.build_warehouse(lake, RUN, ["gold"])
@@ -50,7 +144,6 @@ def test_a_refreshed_spine_equals_a_rebuilt_one_however_often_it_is_refreshed(lo
         with loaded_lake.transaction() as transaction:
             spine_refresh.refresh_spine(transaction, RUN)
         assert_same_rows(loaded_lake.read(warehouse.SPINE.lake_name), rebuilt)
-        assert loaded_lake.marker(spine_refresh.PENDING_FROM) > "2025-06-30"
 
     with pytest.raises(ValueError, match="2025-07-02"), loaded_lake.transaction() as transaction:
         spine_refresh.refresh_spine(transaction, replace(RUN, run_time=datetime(2025, 7, 2)))
