@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.jobs.snapshots import write_gap_snapshots
-from carelake.operators import history
+from carelake.operators import history, persistence
 from carelake.plans.context import DEFAULT_RUN, models_over, scratch_lake
 from carelake.settings import RunSettings
 
@@ -31,6 +31,15 @@ def care_gap_closure_trend(
     return history.closure_trend(models.gap_timeline(history.month_starts(settings.as_of)))
 
 
+def gap_persistence_curves(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_RUN
+) -> DataFrame:
+    """The share of gaps still open after each number of days, by condition and emergency use."""
+    models = models_over(spark, data_dir, settings)
+    spells = persistence.open_spells(models.stage_observations, settings)
+    return persistence.persistence_curves(spells, models.care_gaps, models.utilization_mart)
+
+
 def gap_closure_labels(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_RUN
 ) -> DataFrame:

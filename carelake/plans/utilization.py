@@ -1,11 +1,19 @@
 """Queries on emergency and inpatient use."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carelake.models import ClinicalModels
 from carelake.operators import cohorts, stays
+from carelake.operators.keyed import union_all
 from carelake.operators.utilization import ed_outliers
 from carelake.plans.context import DEFAULT_RUN, models_over
 from carelake.settings import RunSettings
+from carelake.sources.tables import read_table
+
+ENCOUNTER_FEEDS = ("raw_encounters", "clinic_encounters")
 
 
 def readmissions_30d(
@@ -44,6 +52,21 @@ def utilization_mart(
     return models_over(spark, data_dir, settings).utilization_mart
 
 
+def utilization_mart_visit_required(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_RUN
+) -> DataFrame:
+    """The utilization mart of each encounter feed, where no one is a heavy user without a visit."""
+
+    def mart(feed: str) -> DataFrame:
+        def read(name: str) -> DataFrame:
+            return read_table(spark, data_dir, feed if name == "raw_encounters" else name)
+
+        models = ClinicalModels(read, replace(settings, tiers_need_a_visit=True))
+        return models.utilization_mart.select(F.lit(feed).alias("encounter_table"), "*")
+
+    return union_all(map(mart, ENCOUNTER_FEEDS))
+
+
 def ed_utilization_outliers(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_RUN
 ) -> DataFrame:

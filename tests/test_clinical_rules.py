@@ -6,8 +6,9 @@ from datetime import date, timedelta
 import pytest
 
 from carelake.models import ClinicalModels
-from carelake.operators import history, stays
+from carelake.operators import gap_review, history, stays
 from carelake.operators.identity import identity_clusters
+from carelake.session import materialize
 from tests.support import RUN, column, frame
 
 
@@ -52,6 +53,17 @@ def visit(patient, kind, start, end=None, **columns) -> dict:
     }
 
 
+def order(patient, drug, authored_on=None) -> dict:
+    return {
+        "medication_request_id": f"{patient}/{drug}",
+        "patient_id": patient,
+        "status": "active",
+        "intent": "order",
+        "medication_display": drug,
+        "authored_on": authored_on,
+    }
+
+
 def test_the_latest_record_wins_even_with_its_nulls(spark):
     versions = [
         {"patient_id": "p", "city": "Old", "_ingested_at": "2025-01-01"},
@@ -177,3 +189,173 @@ def test_identities_link_through_long_chains_and_crowded_signatures(spark):
     found = clusters.groupBy("master_patient_id", "cluster_size").count().collect()
     sizes = {"blank1": 1, "blank2": 1, "c000": 101, "s000": 300}
     assert sorted(found) == [(master, size, size) for master, size in sizes.items()]
+
+
+def test_observations_are_classed_by_their_uncleaned_code_and_then_by_unit(spark):
+    cases = {
+        ("17856-6", "mg/dL"): "hba1c",
+        ("8462-4", None): "blood_pressure",
+        ("89204-2", None): "depression_screening",
+        ("718-7", "g/dL"): "sdoh_screening",
+        (" 4548-4", "mmol/L"): "lab_result",
+        (None, "bpm"): "vital_sign",
+        ("1718-7", "KG"): "other",
+    }
+    rows = [
+        {**hba1c(category, "2025"), "loinc_code": code, "value_unit": unit}
+        for (code, unit), category in cases.items()
+    ]
+    staged = models_of(spark, raw_observations=rows).stage_observations
+    assert column(staged, "patient_id", "observation_category") == {c: c for c in cases.values()}
+
+
+def test_weekend_after_hours_and_trailing_year_at_their_limits(spark):
+    expected = {
+        "2024-06-30T23:59:59": (True, True, False),
+        "2024-07-01T00:00:00": (False, True, True),
+        "2025-06-27T06:59:59": (False, True, True),
+        "2025-06-27T07:00:00": (False, False, True),
+        "2025-06-28T17:59:59": (True, False, True),
+        "2026-01-02T18:00:00": (False, True, True),
+    }
+    rows = [visit(start, "AMB", start) for start in expected]
+    assert {
+        row.patient_id: (row.is_weekend_encounter, row.is_after_hours, row.is_last_12mo)
+        for row in models_of(spark, raw_encounters=rows).stage_encounters.collect()
+    } == expected
+
+
+def test_an_emergency_is_preventable_unless_it_is_trauma_or_cardiac_arrest(spark):
+    kinds = {"Cough": "emer", "Head TRAUMA": "EMER", "Cardiac Arrest": "EMER", "Checkup": "AMB"}
+    rows = [visit("p", kind, "2025", type_display=name) for name, kind in kinds.items()]
+    staged = models_of(spark, raw_encounters=[*rows, visit("p", "EMER", "2025")]).stage_encounters
+    assert column(staged, "type_display", "is_potentially_preventable_ed") == {
+        "Cough": True, "Head TRAUMA": False, "Cardiac Arrest": False, "Checkup": False, None: None,
+    }
+
+
+def test_a_drug_gets_the_first_class_that_its_name_fits(spark):
+    expected = {
+        "Lisinopril / METFORMIN": ("antidiabetic", False),
+        "Amlodipine 5 mg and atorvastatin": ("antihypertensive", False),
+        "simvastatin": ("statin", False),
+        "Sertraline with zolpidem": ("antidepressant", True),
+        "Warfarin sodium": ("anticoagulant", False),
+        "tramadol": ("opioid", False),
+        "Diazepam": ("other", True),
+        None: ("other", None),
+    }
+    rows = [order("p", name) for name in expected]
+    assert {
+        row.medication_display: (row.medication_class, row.is_beers_criteria_med)
+        for row in models_of(spark, raw_medication_requests=rows).stage_medications.collect()
+    } == expected
+
+
+@pytest.fixture(scope="module")
+def practice(spark) -> ClinicalModels:
+    """Four patients with diabetes, last measured 400 days ago, never, 10 and 200 days ago."""
+    people = {
+        "a": ("1950", "10001", "NY"),
+        "b": ("1960", "10002", "NY"),
+        "c": ("1991", "40001", "NY"),
+        "d": (None, "10003", None),
+    }
+    encounters = [
+        *[visit("a", "EMER", "2025-01-01", type_display="Cough")] * 2,
+        visit("a", "EMER", "2025-02-01", type_display="Fever"),
+        visit("a", "EMER", "2025-03-01", type_display="Trauma"),
+        visit("b", "EMER", "2025-01-01", type_display="Trauma"),
+        visit("b", "IMP", "2025-01-01T10:59:00", "2025-01-02T11:01:00"),
+        visit("b", "IMP", "2025-05-01T00:00:00", "2025-05-01T10:00:00"),
+        visit("b", "IMP", "2025-06-20"),
+        visit("b", "IMP", "2020-01-01", "2020-02-01"),
+        visit("c", "AMB", "2025-01-01"),
+    ]
+    waits = {"a": 400, "c": 10, "d": 200}
+    models = models_of(
+        spark,
+        raw_patients=[
+            {"patient_id": patient, "birth_date": born, "postal_code": code, "state": state}
+            for patient, (born, code, state) in people.items()
+        ],
+        raw_conditions=list(map(diagnosis, people)),
+        raw_observations=[hba1c(p, RUN.as_of - timedelta(days)) for p, days in waits.items()],
+        raw_encounters=encounters,
+        raw_medication_requests=[order("a", "metformin"), order("a", "insulin")],
+    )
+    for name in ("care_gaps", "utilization_mart"):
+        models.use_stored(name, materialize(models.get(name)))
+    return models
+
+
+def test_stay_lengths_population_figures_and_preventable_rates(practice):
+    (stayed,) = practice.patient_utilization.where("patient_id = 'b'").collect()
+    assert (stayed.avg_ip_los_hours, stayed.max_ip_los_hours) == (17.5, 25)
+    # The three patients seen have 0, 1 and 3 emergency visits, and 0, 0 and 3 stays.
+    assert practice.population_stats.first().asDict() == pytest.approx(
+        {
+            "n_patients": 3, "p50_ed": 1, "p75_ed": 2, "p90_ed": 2.6, "p95_ed": 2.8, "p50_ip": 0,
+            "p90_ip": 2.4, "avg_ed": 1.3333333, "stddev_ed": 1.5275252,
+        }
+    )
+    assert {
+        row.patient_id: (row.utilization_tier, row.ed_visits_zscore, row.preventable_ed_rate)
+        for row in practice.utilization_mart.collect()
+    } == {
+        "a": ("super_utilizer", 1.091, 0.667),
+        "b": ("low_utilizer", -0.218, 0.0),
+        "c": ("no_ed_visits", -0.873, None),
+        "d": ("no_ed_visits", None, None),
+    }
+
+
+def test_population_health_has_four_levels_and_keeps_an_unknown_state_apart(practice):
+    cohorts = practice.population_health.collect()
+    assert len({cohort.cohort_id for cohort in cohorts}) == 8
+    figures = {(cohort.state, cohort.urban_rural_classification): cohort[4:] for cohort in cohorts}
+    assert {key: (own[0], own[3]) for key, own in figures.items()} == {
+        ("NY", "urban"): (2, 1.0),
+        ("NY", "suburban"): (1, 0.0),
+        ("UNKNOWN", "urban"): (1, 0.0),
+        ("NY", "ALL"): (3, 0.6667),
+        ("UNKNOWN", "ALL"): (1, 0.0),
+        ("ALL", "urban"): (3, 0.6667),
+        ("ALL", "suburban"): (1, 0.0),
+        ("ALL", "ALL"): (4, 0.5),
+    }
+    assert figures["ALL", "ALL"] == (4, 2, 2, 0.5, 1, 1, 5199.5, 4, 1.0, 3, 2, 0.5, 1, 1.0, 0.5)
+
+
+def test_the_gap_report_by_area_tier_and_age(practice):
+    joined = gap_review.with_emergency_use(practice.care_gaps, practice.utilization_mart)
+    report = gap_review.gap_report(gap_review.gap_facts(joined)).collect()
+    assert {row.segment: [x for x in row[3:] if x is not None] for row in report} == {
+        "urban": [3, 2, 66.7, 5200, 1, 1.33, 2, 0],
+        "suburban": [1, 0, 0, 0, 0, 0],
+        "super_utilizer": [1, 100, 400],
+        "low_utilizer": [1, 100, 9999],
+        "no_ed_visits": [2, 0, 105],
+        "<35": [1, 0, 1],
+        "65–74": [1, 100, 1],
+        "75+": [2, 50, 1],
+    }
+
+
+def test_features_of_a_snapshot_use_nothing_that_happened_after_it(spark):
+    models = models_of(
+        spark,
+        raw_patients=[{"patient_id": "p", "birth_date": "1970-12-31", "gender": "Female"}],
+        raw_conditions=[diagnosis("p"), diagnosis("p", onset="2024-10-02")],
+        raw_observations=[hba1c("p", "2024-08-01"), hba1c("p", "2024-10-15")],
+        raw_encounters=[
+            visit("p", "EMER", "2023-09-30", type_code="old"),
+            visit("p", "EMER", "2023-10-01", type_code="x"),
+            visit("p", "IMP", "2024-09-21", type_code="y"),
+            visit("p", "EMER", "2024-10-02", type_code="later"),
+        ],
+        raw_medication_requests=[order("p", "a", "2024-10-01"), order("p", "b", "2024-10-02")],
+    )
+    day = date(2024, 10, 1)
+    (features,) = models.point_in_time_features([day]).collect()
+    assert features == (day, "p", "diabetes", 54, 1, 1, 1, 10, 61, 1, 2, "female", "rural", 1)

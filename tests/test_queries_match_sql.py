@@ -4,7 +4,7 @@ import pytest
 
 from carelake.plans.catalog import QUERIES
 from carelake.plans.sql_text import SQL_FOLDER, statement
-from tests.support import assert_same_rows, sql_records
+from tests.support import assert_same_rows, duck_over, sql_records
 
 WITH_SQL = [name for name in QUERIES if (SQL_FOLDER / f"{name}.sql").exists()]
 
@@ -14,3 +14,22 @@ def test_query_matches_sql(spark, tables, name):
     expected = sql_records(tables, statement(name))
     assert expected, "the comparison needs rows"
     assert_same_rows(QUERIES[name](spark, tables), expected)
+
+
+def test_requiring_a_visit_only_demotes_patients_without_one(spark, tables):
+    duck, expected = duck_over(tables), []
+    for feed in ("raw_encounters", "clinic_encounters"):
+        duck.sql(f"CREATE OR REPLACE VIEW raw_encounters AS FROM '{tables}/{feed}.parquet'")
+        mart = duck.sql(
+            f"""SELECT '{feed}' AS encounter_table, * REPLACE (
+                    is_ed_high_utilizer AND (ed_visits_12mo > 0 OR is_ed_high_utilizer IS NULL)
+                        AS is_ed_high_utilizer,
+                    is_ed_super_utilizer AND (ed_visits_12mo > 0 OR is_ed_super_utilizer IS NULL)
+                        AS is_ed_super_utilizer,
+                    is_ip_high_utilizer AND (ip_admissions_12mo > 0 OR is_ip_high_utilizer IS NULL)
+                        AS is_ip_high_utilizer,
+                    if(ed_visits_12mo > 0, utilization_tier, 'no_ed_visits') AS utilization_tier)
+                FROM ({statement("utilization_mart")})"""
+        )
+        expected += [dict(zip(mart.columns, row)) for row in mart.fetchall()]
+    assert_same_rows(QUERIES["utilization_mart_visit_required"](spark, tables), expected)
