@@ -95,6 +95,9 @@ class Matcher(Protocol):
     def anchors(self, data: np.ndarray, units: Units) -> Anchors:
         """Anchors such that two equal windows have a hash in common that is indexed."""
 
+    def content(self, window: bytes) -> bytes:
+        """A spelling of a window that all equal windows share."""
+
     def window_classes(self, excerpts: pa.Array, counts: np.ndarray, leads: np.ndarray) -> np.ndarray:
         """A small number for each window of each excerpt; only equal windows share one."""
 
@@ -181,7 +184,8 @@ def _send_excerpts(matcher: Matcher, shards: int, docs: pa.Table, parcels: pa.Ta
     is_hot = is_among(anchors, shared[answers & _HOT > 0])
     cool = anchors.select(~is_hot)
     singles, windows, window_copies = block.first_copies(_single_windows(anchors.select(is_hot)))
-    window_hashes = map(xxhash.xxh32_intdigest, windows.to_numpy(zero_copy_only=False))
+    contents = map(matcher.content, windows.to_numpy(zero_copy_only=False))
+    window_hashes = map(xxhash.xxh32_intdigest, contents)
     own_verdicts = np.concatenate([copies, window_copies])
     return pa.concat_tables(
         [

@@ -58,6 +58,9 @@ class BlockMatcher:
         count = lead + trail - self.reach + 1
         return Anchors(rolling[start], row, start - lead, count, lead, place % self.block == 0)
 
+    def content(self, window: bytes) -> bytes:
+        return b" ".join(window.split())
+
     def window_classes(self, excerpts: pa.Array, counts: np.ndarray, leads: np.ndarray) -> np.ndarray:
         """Extend all hits of a block together, so that no pairs of hits are ever formed.
 

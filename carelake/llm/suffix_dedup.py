@@ -87,6 +87,9 @@ class SuffixMatcher:
         hashes = minima.repeat(pieces)[np.searchsorted(places, first, "right") - 1]
         return Anchors(hashes, row, first, count, np.zeros_like(row), np.ones(len(row), bool))
 
+    def content(self, window: bytes) -> bytes:
+        return window
+
     def window_classes(self, excerpts: pa.Array, counts: np.ndarray, leads: np.ndarray) -> np.ndarray:
         distinct, codes = arrays.distinct_codes(excerpts)
         text, offsets = arrays.flat_bytes(distinct)
