@@ -9,10 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often the lambdas in there read it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+from carelake.functions.json_text import let
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
