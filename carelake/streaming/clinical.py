@@ -67,13 +67,13 @@ def latest_patients(raw_patients: DataFrame, lake: Lake, settings: RunSettings)
     age = F.expr(staging.age_sql(settings))
     _bring_to_date(lake, CURRENT_PATIENTS, settings, lambda rows: rows.withColumn("age_years", age))
     latest = staging.latest_patients(raw_patients, settings)
-    return keep_current(latest, lake, CURRENT_PATIENTS, ["patient_id"])
+    return keep_current(latest, lake, CURRENT_PATIENTS)
 
 
 def deduplicated_diagnoses(raw_conditions: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep the best copy of each diagnosis, and count the copies. The state is one row for each."""
     best = dedup_conditions(staging.stage_conditions(raw_conditions, lake.read(CHRONIC_CODES)))
-    return keep_current(best, lake, CURRENT_DIAGNOSES, DIAGNOSIS_KEY)
+    return keep_current(best, lake, CURRENT_DIAGNOSES)
 
 
 def care_gap_status(
