@@ -169,7 +169,7 @@ def _score(spark: SparkSession, args: Arguments) -> int:
     saved = lake.location(training.classifier_name(args.trained_on or settings.as_of))
     classifier = GapClassifier.load(spark, saved)
     if classifier.missing_labels:
-        log.error("The classifier never saw the label %s; nothing is scored", classifier.missing_labels)
+        log.error("Nothing is scored: training lacked the label %s", classifier.missing_labels)
         return 1
     with lake.transaction() as transaction:
         models = warehouse.stored_models(transaction, settings)
@@ -295,7 +295,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--dry-run", action="store_true")
 
     option = command("build", _build, lake, catalog, run)
-    option("--models", "--layers", nargs="+", default=warehouse.LAYERS, help="names, layers or tags")
+    option("--models", "--layers", nargs="+", default=warehouse.LAYERS, help="or their tags")
 
     option = command("onboard", _onboard, lake, bundles, catalog, run)
     option("types", nargs="+", help="resource types, such as Procedure")

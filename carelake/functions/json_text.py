@@ -11,6 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carelake.functions.binding import let
+
 # A text nested deeper than this is not accepted.
 MAX_DEPTH = 200
 
@@ -32,19 +34,18 @@ _MEMBER = rf"\G\s*+[{{,]\s*+({_STRING}\s*+:\s*+({_value(MAX_DEPTH)}))"
 _END = r"\G(?:\A\s*+\{)?\s*+\}[ \t\n\r]*+\z"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often ``body`` mentions it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def parse_object(text: Column) -> Column:
     """The ``keys`` and the texts of the ``values``; null unless ``text`` is exactly one object."""
     parsed = F.struct(
         F.json_object_keys(text).alias("keys"),
         F.regexp_extract_all(text, F.lit(f"{_MEMBER}|{_END}"), 2).alias("values"),
     )
-    # The parser ignores what follows the object. The one further match is the end of the text.
-    return let(parsed, lambda p: F.when(F.array_size(p["values"]) - F.array_size(p["keys"]) == 1, p))
+
+    def if_complete(own: Column) -> Column:
+        # The parser ignores what follows the object. The one further match is the end of the text.
+        return F.when(F.array_size(own["values"]) == F.array_size(own["keys"]) + 1, own)
+
+    return let(parsed, if_complete)
 
 
 def is_json_object(text: Column) -> Column:

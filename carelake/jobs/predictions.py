@@ -77,7 +77,9 @@ def read_ranked_predictions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def merge_predictions(transaction: Transaction, predictions: DataFrame, run_date: date) -> DataFrame:
+def merge_predictions(
+    transaction: Transaction, predictions: DataFrame, run_date: date
+) -> DataFrame:
     """Upsert one day's predictions into the score table; return it with each row's ``action``.
 
     Invalid rows, and all rows of a key that was scored in two ways, are set aside with the reason.

@@ -193,7 +193,9 @@ def build_warehouse(
 
 def model_sizes(spark: SparkSession, prefix: str, models: Iterable[Model] = MODELS) -> DataFrame:
     """The rows and patients of registered models, read by name alone."""
-    return union_all(_size_report(model, spark.table(model.catalog_name(prefix))) for model in models)
+    return union_all(
+        _size_report(model, spark.table(model.catalog_name(prefix))) for model in models
+    )
 
 
 def _size_report(model: Model, rows: DataFrame) -> DataFrame:

@@ -46,11 +46,11 @@ class Trees:
     def margins(self, values: np.ndarray) -> np.ndarray:
         """The log-odds of each row of a matrix of features."""
         total, starts = np.full(len(values), self.bias), np.arange(len(values)) * values.shape[1]
-        features, cuts = np.array(self.features), np.array(self.cuts)
+        features, cuts, all_leaves = map(np.array, (self.features, self.cuts, self.leaves))
         is_category = np.isin(features, self.categorical)
         above = np.where(features < 0, np.inf, cuts - is_category / 2)
         up_to = np.where(is_category, cuts, np.inf)
-        for feature, low, high, leaves in zip(features.clip(0), above, up_to, np.array(self.leaves)):
+        for feature, low, high, leaves in zip(features.clip(0), above, up_to, all_leaves):
             node = np.zeros(len(values), np.intp)
             for _ in range(len(feature).bit_length()):
                 value = values.take(starts + feature[node])

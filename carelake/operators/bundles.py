@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.json_text import as_text, elements_at, let, parse_object, value_of
+from carelake.functions.binding import let
+from carelake.functions.json_text import as_text, elements_at, parse_object, value_of
 from carelake.functions.ratios import rounded_ratio
 from carelake.functions.text import first_label
 from carelake.operators.keyed import evaluate_once

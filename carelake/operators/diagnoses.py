@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.json_text import first_element, let, parse_object, text_at
+from carelake.functions.binding import let
+from carelake.functions.json_text import first_element, parse_object, text_at
 from carelake.functions.sql import run_over
 from carelake.functions.times import newest_first
 from carelake.operators.keyed import best_per_key, evaluate_once, summarize

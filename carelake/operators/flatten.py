@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.binding import let
 from carelake.functions.json_text import (
     as_text,
     elements_at,
     first_element,
-    let,
     parse_object,
     text_at,
     value_at,

@@ -19,7 +19,8 @@ HOT_SHARE = 0.0005
 _SKETCH_ITEMS = 10_000
 
 # The tasks' sketches are merged in this many groups, side by side, before they are added up.
-_SKETCH_GROUPS = 256
+# Each group passes on so many items, which leaves out less than 0.025% of the rows for any value.
+_SKETCH_GROUPS, _ITEMS_PER_GROUP = 256, 4000
 
 
 def heavy_hitters(rows: DataFrame, value: Column, share: float) -> DataFrame:
@@ -28,7 +29,7 @@ def heavy_hitters(rows: DataFrame, value: Column, share: float) -> DataFrame:
     One pass fills a fixed-size sketch per task; the values themselves are never shuffled.
     """
     group = F.spark_partition_id() % _SKETCH_GROUPS
-    top = F.call_function("approx_top_k", "value", F.lit(_SKETCH_ITEMS), F.lit(_SKETCH_ITEMS))
+    top = F.call_function("approx_top_k", "value", F.lit(_ITEMS_PER_GROUP), F.lit(_SKETCH_ITEMS))
     return (
         rows.select(value.alias("value"), group.alias("group"))
         .groupBy("group")

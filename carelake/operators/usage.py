@@ -20,7 +20,6 @@ from carelake.operators.events import (
     property_text,
     with_fields,
 )
-from carelake.operators.keyed import evaluate_once
 from carelake.operators.ordered import running_min, with_running
 from carelake.operators.skew import Lookup
 from carelake.session import materialize

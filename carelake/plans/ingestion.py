@@ -28,8 +28,8 @@ def _requested_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every supported resource of every usable bundle, as JSON."""
     resources = _resources(spark, data_dir)
-    identified = resources.withColumn("resource_id", bundles.resource_id(resources["resource_json"]))
-    return identified.select(*_RESOURCE_COLUMNS, "resource_json")
+    own_id = bundles.resource_id(resources["resource_json"])
+    return resources.withColumn("resource_id", own_id).select(*_RESOURCE_COLUMNS, "resource_json")
 
 
 def flatten_patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from carelake.operators.keyed import union_all
 from carelake.plans.context import DEFAULT_RUN, scratch_lake
 from carelake.settings import RunSettings
 from carelake.sources.lake import Lake
-from carelake.sources.tables import literal_rows, read_table
+from carelake.sources.tables import folder_reader, literal_rows, read_table
 
 FURTHER_RESOURCE_TYPES = ("Procedure", "Immunization", "AllergyIntolerance", "DiagnosticReport")
 
@@ -34,9 +34,10 @@ def _prefix(lake: Lake) -> str:
 
 
 def _load_requested_bundles(lake: Lake, data_dir: str, settings: RunSettings) -> None:
-    inputs = [read_table(lake.spark, data_dir, name) for name in ("fhir_bundles", "patient_requests")]
+    read = folder_reader(lake.spark, data_dir)
+    requested = wanted_bundles(read("fhir_bundles"), read("patient_requests"))
     with lake.transaction() as transaction:
-        append_to_raw_tables(transaction, wanted_bundles(*inputs), settings.run_time)
+        append_to_raw_tables(transaction, requested, settings.run_time)
 
 
 def _daily_refresh(

@@ -68,11 +68,11 @@ def strict_tracking_recovery(
         "n_batches": F.count("*"),
         "n_refused_batches": F.count_if(~F.col("accepted")),
     }
-    verdicts = lake.read(tracking.BATCH_VERDICTS).groupBy("attempt")
+    totals = [count.alias(name) for name, count in counts.items()]
     schema = "attempt int, failed boolean, event_id bigint, missing array<string>, n_stored bigint"
     return (
         literal_rows(spark, outcomes, schema)
-        .join(verdicts.agg(*[count.alias(name) for name, count in counts.items()]), "attempt", "left")
+        .join(lake.read(tracking.BATCH_VERDICTS).groupBy("attempt").agg(*totals), "attempt", "left")
         .select(
             "attempt",
             "failed",

@@ -86,7 +86,8 @@ def gap_model_training_record(
     params: BoostingParams = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """The cross-validated and held-out figures that a whole training run saves."""
-    return _train(scratch_lake(spark), data_dir, settings, params, with_cross_validation=True).record
+    run = _train(scratch_lake(spark), data_dir, settings, params, with_cross_validation=True)
+    return run.record
 
 
 def gap_model_cross_validation(

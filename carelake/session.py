@@ -54,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
     It also becomes the context's checkpoint folder if there is none yet. Only a local session
-    may leave the setting out; it then gets a temporary folder.
+    may leave the setting out; it then gets a temporary folder, which goes when it ends.
     """
     context = spark.sparkContext
     with _scratch_lock:
@@ -62,7 +62,8 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not configured and not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder shared by all executors")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="carelake-"))
+            local = f"file:{tempfile.gettempdir()}"
+            context.setCheckpointDir(configured or Files(spark).make_temporary_folder(local))
         return configured or context.getCheckpointDir()
 
 

@@ -37,7 +37,8 @@ class UnreadableValues(ValueError):
 
 
 def as_text_columns(schema: str) -> StructType:
-    return StructType([StructField(name, StringType()) for name in StructType.fromDDL(schema).names])
+    names = StructType.fromDDL(schema).names
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def _typed(field: StructField) -> Column:
@@ -53,7 +54,7 @@ def with_types(texts: DataFrame, schema: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """CSV files with a header. A value that does not fit reads as null, for the caller to reject."""
+    """CSV files with a header. A value that does not fit is null, for the caller to reject."""
     texts = spark.read.schema(as_text_columns(schema)).options(**READ_OPTIONS).csv(path)
     return with_types(texts, schema)
 

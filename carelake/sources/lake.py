@@ -216,7 +216,7 @@ class Transaction(Snapshot):
     def export(self, name: str, write: Callable[[str], None]) -> str:
         """Like ``publish``, for readers who only know the path ``<root>/<name>``.
 
-        That path holds one whole export, from the moment it is written and not only from the commit.
+        That path holds one whole export, as soon as it is written and not only from the commit on.
         The export before it is kept below ``_superseded``.
         """
         files, target = self.lake.files, f"{self.root}/{name}"

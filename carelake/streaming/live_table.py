@@ -18,7 +18,7 @@ def _latest_change() -> list[Column]:
 
 @dataclass(frozen=True)
 class LiveTable:
-    """Changed rows are appended, and readers take the row of each key that ``preference`` puts first.
+    """Changed rows are appended, and readers take each key's first row by ``preference``.
 
     No batch reads or rewrites the table. The maintenance job drops the superseded rows.
     """

@@ -118,7 +118,8 @@ def test_a_loaded_classifier_scores_like_the_saved_one_and_fills_the_score_table
     assert_same_rows(loaded.predict(unseen), run.classifier.predict(unseen))
 
     with lake.transaction() as transaction:
-        scores = training.score_current_gaps(transaction, warehouse.stored_models(lake, RUN), loaded)
+        models = warehouse.stored_models(lake, RUN)
+        scores = training.score_current_gaps(transaction, models, loaded)
     gaps = sql_records(tables, statement("care_gaps"))
     confirmed = sum(gap["days_since_gap_obs"] >= 30 for gap in gaps)
     assert scores.where(F.col("gap_risk_score").between(0, 1)).count() == confirmed
@@ -163,7 +164,8 @@ def test_the_training_record_holds_an_accurate_cross_validation(split, trained):
     (record,), folded = run.record.collect(), records(split.where("NOT is_test"))
     assert (record.n_train, record.n_predictions) == (len(folded), split.count())
     assert len(folded) >= 600 and record.cv_mean_auc >= best_single_feature(folded) - 0.02
-    assert len(record.fold_aucs) == 5 and record.cv_mean_auc == pytest.approx(fmean(record.fold_aucs))
+    assert len(record.fold_aucs) == 5
+    assert record.cv_mean_auc == pytest.approx(fmean(record.fold_aucs))
     assert record.holdout_auc == run.metrics.first().roc_auc
 
 
@@ -205,7 +207,8 @@ def test_a_csv_export_from_pandas_gives_the_same_training_rows(spark, tmp_path):
     read = training.read_training_rows(spark, str(export), "csv")
     assert_same_rows(read, training.read_training_rows(spark, source).replace("", None))
 
-    export.write_text(export.read_text().replace(",1.0\n", ",yes\n", 2).replace(",0.0\n", ",0.5\n", 1))
+    with_words = export.read_text().replace(",1.0\n", ",yes\n", 2)
+    export.write_text(with_words.replace(",0.0\n", ",0.5\n", 1))
     with pytest.raises(UnreadableValues, match="'gap_closed_30d': 3"):
         training.read_training_rows(spark, str(export), "csv")
 

@@ -70,7 +70,7 @@ def test_trained_predictions_are_merged_from_the_lakes_own_export(lake, tables):
     assert not lake.read(SCORES).isEmpty()
 
 
-def test_a_classifier_that_lacks_a_label_fails_and_overwrites_no_score(loaded_lake, tables, tmp_path):
+def test_training_without_a_label_fails_and_overwrites_no_score(loaded_lake, tables, tmp_path):
     outcomes = loaded_lake.spark.read.parquet(table_path(tables, "gap_outcomes"))
     outcomes.where("gap_closed_30d = 0").write.parquet(one_sided := str(tmp_path / "outcomes"))
     scores = loaded_lake.folders(SCORES)
@@ -81,7 +81,8 @@ def test_a_classifier_that_lacks_a_label_fails_and_overwrites_no_score(loaded_la
 
 
 def test_strict_tracking_fails_when_it_refuses_a_batch(lake, tables):
-    assert run(lake.root, "track", "--strict", "--events", table_path(tables, "product_events")) == 1
+    events = table_path(tables, "product_events")
+    assert run(lake.root, "track", "--strict", "--events", events) == 1
 
 
 def test_the_work_list_reports_whom_it_leaves_out(loaded_lake, caplog):

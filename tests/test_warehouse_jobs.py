@@ -68,7 +68,7 @@ def after_load(tables):
     return duck
 
 
-def test_other_sessions_see_later_loads_in_the_views_but_not_in_the_tables(spark, tables, after_load):
+def test_other_sessions_see_later_loads_in_the_views_only(spark, tables, after_load):
     sizes = f"SELECT model, layer, n_rows, n_patients FROM ({statement('build_warehouse')})"
     before, after = (sorted(duck.sql(sizes).fetchall()) for duck in (duck_over(tables), after_load))
     mixed = [new if new[1] == "staging" else old for old, new in zip(before, after)]
