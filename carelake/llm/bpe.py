@@ -15,7 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.arrays import flat_bytes, join_parts
@@ -40,6 +40,12 @@ _REMEMBERED_PAIRS = 500_000
 _FIRM_BORDER = re.compile(rb"[!-~][ \n]")
 
 
+def _common_prefix(first: bytes, second: bytes) -> int:
+    size = min(len(first), len(second))
+    changes = int.from_bytes(first[:size], "big") ^ int.from_bytes(second[:size], "big")
+    return size - (changes.bit_length() + 7) // 8
+
+
 class PrefixCodec:
     """The tokens of a rank file: one line per token, with its bytes in base 64 and its rank."""
 
@@ -94,9 +100,7 @@ class PrefixCodec:
             if pretoken in self._ranks:
                 yield [self._ranks[pretoken]]
                 continue
-            size = min(len(previous), len(pretoken))
-            changes = int.from_bytes(previous[:size], "big") ^ int.from_bytes(pretoken[:size], "big")
-            del table[size - (changes.bit_length() + 7) // 8 + 1 :]
+            del table[_common_prefix(previous, pretoken) + 1 :]
             self.extend_table(table, previous := pretoken)
             ids, end = [], len(pretoken)
             while end:
@@ -127,7 +131,7 @@ def _codec(content: bytes) -> PrefixCodec:
     return PrefixCodec(content)
 
 
-def _packed_ids():
+def _packed_ids() -> Column:
     return F.coalesce("ids", F.lit(b"")).alias("ids")
 
 
@@ -160,7 +164,7 @@ def apply_edits(edits: DataFrame, ranks: str) -> DataFrame:
     """Update ``ids`` for replacing the text's bytes from ``start`` to ``end`` by ``inserted``.
 
     Only the words next to the edit are encoded again, yet the ids equal those of the whole edited
-    text. A null ``start`` appends, a null ``end`` removes nothing, a null ``inserted`` adds nothing.
+    text. A null ``start`` appends, a null ``end`` removes nothing, a null ``inserted`` is empty.
     """
     vocabulary = broadcast_vocabulary(edits.sparkSession, ranks)
     work = set_aside(

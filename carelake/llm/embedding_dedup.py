@@ -1,9 +1,9 @@
 """Groups of near-duplicate embeddings, found through a pivot-permutation index.
 
 A vector is described by its nearest pivots, in order. Close vectors see the pivots in much the same
-order. Each vector is posted in the inverted lists of its first few pivots. Two vectors in a list are
-candidates if they share two of these, and enough of their whole description. Candidates are then
-verified by their exact cosine, so a link may be missed but is never wrong.
+order. Each vector is posted in the inverted lists of its first few pivots. Two vectors in a list
+are candidates if they share two of these, and enough of their whole description. Candidates are
+then verified by their exact cosine, so a link may be missed but is never wrong.
 """
 
 import math
@@ -84,7 +84,7 @@ def _choose_pivots(
 
 
 def _describe(sampled: Broadcast, params: IndexParams, batches: Batches) -> Batches:
-    """Add ``pivots``, nearest first. Fixed random directions stand in for pivots that are lacking."""
+    """Add ``pivots``, nearest first. Fixed random directions stand in for any that are lacking."""
     for batch in batches:
         nearest = np.empty((len(batch), params.described_by), np.int32)
         for size, places in _by_dimension(batch["vector"]).items():
@@ -165,7 +165,9 @@ def _verify(min_cosine: float, sublists: int, params: IndexParams, rows: pa.Reco
             is_link = is_candidate[asking][:, asked] & is_close
             found[order[probes]] += is_link @ copies[order[entries]]
             probe, entry = is_link.nonzero()
-            child, parent = stars(np.append(child, probes[probe]), np.append(parent, entries[entry]))
+            child, parent = stars(
+                np.append(child, probes[probe]), np.append(parent, entries[entry])
+            )
         parents[order[child]] = ids[order[parent]]
     result = pa.record_batch({"id": ids, "parent": parents, "found": found})
     yield result.filter((found > 0) | (parents != ids))

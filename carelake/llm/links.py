@@ -1,4 +1,4 @@
-"""What the near-duplicate operators share: comparing within buckets, and joining links to groups."""
+"""What the near-duplicate operators share: comparing within buckets, and grouping by links."""
 
 import math
 from collections.abc import Callable, Iterator

@@ -168,7 +168,9 @@ def _as_postings(nodes: pa.RecordBatch, buckets: np.ndarray, is_entry, is_probe)
     )
 
 
-def fit_partitioning(nodes: DataFrame, distance: int, partitions: int | None = None) -> Partitioning:
+def fit_partitioning(
+    nodes: DataFrame, distance: int, partitions: int | None = None
+) -> Partitioning:
     """Gather the statistics from all ``nodes``, and take the cheapest number of partitions.
 
     A larger corpus gets fewer and wider partitions: more probes, but far fewer candidates each.

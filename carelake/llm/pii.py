@@ -12,10 +12,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.binding import let
 from carelake.llm.pii_candidates import KINDS, candidates, signs, strict_spans
 from carelake.llm.pii_examples import made_up_examples
 from carelake.llm.rows import named, restore, set_aside, whole_text
-from carelake.llm.spans import as_span, let, redacted, running, sorted_by
+from carelake.llm.spans import as_span, redacted, running, sorted_by
 from carelake.ml.boosting import TreeParams, Trees, fit_isotonic, fit_trees
 from carelake.operators.keyed import evaluate_once
 
@@ -49,10 +50,8 @@ def fit_span_model(
     A candidate is right if it equals a marked span. The trees learn from two thirds of the texts.
     The last third calibrates their margins, per kind; a kind that it lacks is never selected.
     """
-    candidate = F.col("candidate")
-    is_right = F.exists(
-        "spans", lambda span: (span["start"] == candidate["start"]) & (span["end"] == candidate["end"])
-    )
+    start, end = F.col("candidate.start"), F.col("candidate.end")
+    is_right = F.exists("spans", lambda span: (span["start"] == start) & (span["end"] == end))
     examples = (
         _with_candidates(labelled.select(whole_text(), "spans"))
         .withColumn("candidate", F.explode("candidates"))

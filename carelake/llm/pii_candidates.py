@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carelake.llm.spans import as_span, let, matches
+from carelake.functions.binding import let
+from carelake.llm.spans import as_span, matches
 
 KINDS = ("email", "ip", "card", "phone", "ssn")
 
@@ -155,5 +156,7 @@ def strict_spans(text: Column, seen: Column) -> Column:
 
 def candidates(text: Column, seen: Column) -> Column:
     """The loose generators' spans, each with its ``features``."""
-    found = F.concat(*[_proposed(generator, text, seen, _CONTEXT_CHARACTERS) for generator in LOOSE])
-    return F.transform(found, lambda match: as_span(match["kind"], match, features=_features(match)))
+    found = [_proposed(generator, text, seen, _CONTEXT_CHARACTERS) for generator in LOOSE]
+    return F.transform(
+        F.concat(*found), lambda match: as_span(match["kind"], match, features=_features(match))
+    )

@@ -72,8 +72,8 @@ def _sentence(draw: random.Random) -> dict:
     formats = draw.choices([_TELLING, _AMBIGUOUS, {None: _HARMLESS}], [5, 2, 4])[0]
     kind = draw.choice(list(formats))
     value = _value(draw, draw.choice(formats[kind]))
-    cues = [None, None, PERSONAL_CUES if kind else None, IMPERSONAL_CUES if kind != "email" else None]
-    cue = draw.choice(cues)
+    against = IMPERSONAL_CUES if kind != "email" else None
+    cue = draw.choice([None, None, PERSONAL_CUES if kind else None, against])
     before = "".join(f"{_word(draw)}{draw.choice(['', '', ',', '.'])} " for _ in range(3))
     if cue:
         before += draw.choice(cue) + draw.choice([" ", ": ", " number ", " is ", " no. "])

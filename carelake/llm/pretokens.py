@@ -14,6 +14,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from functools import cache, lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -71,7 +72,7 @@ def _special_spans(raw: bytes, offsets: np.ndarray, specials: Sequence[bytes]) -
     if not present:
         return []
     pattern = re.compile(b"|".join(map(re.escape, present)))
-    return [hit.span() for text in zip(offsets, offsets[1:]) for hit in pattern.finditer(raw, *text)]
+    return [hit.span() for text in pairwise(offsets) for hit in pattern.finditer(raw, *text)]
 
 
 def pretoken_offsets(
@@ -151,7 +152,7 @@ class JsonTokenizer:
             or spec["normalizer"]
             or any(strips)
         ):
-            raise ValueError("Only byte-level tokenizers that leave the text as it is are supported")
+            raise ValueError("The tokenizer must be byte-level and leave the text as it is")
         self.specials = {t["content"].encode(): t["id"] for t in spec["added_tokens"]}
         self._model = Tokenizer.from_buffer(content).model
         # Printable bytes stand for themselves; the others take the letters from 256 on, in order.

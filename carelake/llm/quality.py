@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.binding import let
 from carelake.llm.rows import SPACE, restore, set_aside, whole_text
-from carelake.llm.spans import let
 from carelake.operators.skew import Lookup
 from carelake.session import materialize
 
@@ -108,11 +108,13 @@ def _measure(docs: DataFrame) -> DataFrame:
     )
 
 
-def beta_prior(hosts: int, docs: float, squares: float, failed: float, spread: float):
+def beta_prior(
+    hosts: int, docs: float, squares: float, failed: float, spread: float
+) -> tuple[float, float]:
     """The mean and the weight of a beta prior on hosts' failure rates, by the method of moments.
 
-    With ``n`` documents and ``k`` failures per host, the last four are the sums of ``n``, ``n * n``,
-    ``k`` and ``k * k / n``. Variation beyond what chance explains is ascribed to the hosts.
+    With ``n`` documents and ``k`` failures per host, the last four are the sums of ``n``,
+    ``n * n``, ``k`` and ``k * k / n``. Variation that chance cannot explain is ascribed to hosts.
     """
     lightest, heaviest = _PRIOR_WEIGHT
     mean = failed / docs if docs else 0.0

@@ -51,7 +51,7 @@ _VERDICT = np.dtype([("first", "<i4"), ("count", "<i4"), ("source", "<i4")])
 _REPEATED = -1
 
 _LAST_RANK = 2**63 - 1
-_RESULTS = "n_units long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"
+_RESULTS = "n_units long, n_removed long, removed array<struct<start long, end long>>, kept binary"
 
 
 class Units(NamedTuple):
@@ -98,7 +98,9 @@ class Matcher(Protocol):
     def content(self, window: bytes) -> bytes:
         """A spelling of a window that all equal windows share."""
 
-    def window_classes(self, excerpts: pa.Array, counts: np.ndarray, leads: np.ndarray) -> np.ndarray:
+    def window_classes(
+        self, excerpts: pa.Array, counts: np.ndarray, leads: np.ndarray
+    ) -> np.ndarray:
         """A small number for each window of each excerpt; only equal windows share one."""
 
 
@@ -115,7 +117,8 @@ class _Block:
 
     def excerpts(self, anchors: Anchors) -> pa.Array:
         raw = self.data.tobytes()
-        spans = self.units.byte_spans(anchors.first, anchors.first + anchors.count + self.window - 1)
+        ends = anchors.first + anchors.count + self.window - 1
+        spans = self.units.byte_spans(anchors.first, ends)
         texts = (raw[start:end] for start, end in zip(*map(memoryview, spans)))
         return pa.array(texts, pa.binary(), size=len(anchors.first))
 

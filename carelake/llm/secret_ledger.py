@@ -1,10 +1,10 @@
 """Scanning every version of every file for secrets, and never the same content twice.
 
 A text is addressed by its SHA-256. A ledger records which rule versions have been run on each such
-blob, and what they found. A scan only runs the pairs of blob and rule version that the ledger lacks:
-new content gets all rules, and old content gets the rules that are new or changed. Findings are
-then joined back to every path that holds the blob. The ledger keeps positions, never the secrets.
-Only built-in Spark functions are used.
+blob, and what they found. A scan only runs the pairs of blob and rule version that the ledger
+lacks: new content gets all rules, and old content gets the rules that are new or changed. Findings
+are then joined back to every path that holds the blob. The ledger keeps positions, never the
+secrets. Only built-in Spark functions are used.
 """
 
 import hashlib
@@ -139,7 +139,7 @@ class SecretLedger:
         return pairs
 
     def findings(self, versions: DataFrame) -> DataFrame:
-        """Add ``secrets`` to scanned ``versions``: the current rules' spans, by start, then rule."""
+        """Add ``secrets`` to scanned ``versions``: the current rules' spans, by start and rule."""
         current = self._current()
         found = F.filter("findings", lambda span: F.array_contains(current, span["rule_version"]))
         ordered = sorted_by(
@@ -157,7 +157,9 @@ class SecretLedger:
         return restore(joined, {"secrets": F.coalesce("secrets", F.array())})
 
 
-def find_secrets(versions: DataFrame, folder: str, rules: Sequence[SecretRule] = RULES) -> DataFrame:
+def find_secrets(
+    versions: DataFrame, folder: str, rules: Sequence[SecretRule] = RULES
+) -> DataFrame:
     """Bring the ledger in ``folder`` up to date, and add the spans ``secrets`` to every row.
 
     A null text is the empty blob. Rows with the same text, repeated ones included, are scanned

@@ -9,11 +9,11 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carelake.functions.json_text import let
+from carelake.functions.binding import let
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Running sums or maxima of an array of non-negative integers, in logarithmically many passes."""
+    """Running sums or maxima of non-negative integers, in logarithmically many passes."""
 
     def double_reach(partial: Column, step: Column) -> Column:
         reach = F.pow(2, step).cast("int")

@@ -61,7 +61,9 @@ class BlockMatcher:
     def content(self, window: bytes) -> bytes:
         return b" ".join(window.split())
 
-    def window_classes(self, excerpts: pa.Array, counts: np.ndarray, leads: np.ndarray) -> np.ndarray:
+    def window_classes(
+        self, excerpts: pa.Array, counts: np.ndarray, leads: np.ndarray
+    ) -> np.ndarray:
         """Extend all hits of a block together, so that no pairs of hits are ever formed.
 
         Hits stay in one class of ``left[n]`` or ``right[n]`` while they agree on the block and on

@@ -90,7 +90,9 @@ class SuffixMatcher:
     def content(self, window: bytes) -> bytes:
         return window
 
-    def window_classes(self, excerpts: pa.Array, counts: np.ndarray, leads: np.ndarray) -> np.ndarray:
+    def window_classes(
+        self, excerpts: pa.Array, counts: np.ndarray, leads: np.ndarray
+    ) -> np.ndarray:
         distinct, codes = arrays.distinct_codes(excerpts)
         text, offsets = arrays.flat_bytes(distinct)
         return bucket_pointers(text, self.window)[arrays.ranges(offsets[codes], counts)]

@@ -141,9 +141,9 @@ def strict_personal_data(text: str | None) -> list[tuple]:
 
 
 def base_secrets(text: str | None) -> list[tuple]:
-    names = "(?i)(password|passwd|secret|token|api_?key)"
+    name = r"""(?i)(password|passwd|secret|token|api_?key)["']?"""
     rules = {
-        "assign": (names + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 12),
+        "assign": (name + r""" *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 12),
         "access": ("AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 18),
         "hex": ("[0-9a-f]+", lambda m: len(m[0]) >= 16),
     }

@@ -58,7 +58,9 @@ def test_a_larger_corpus_gets_wider_partitions():
     assert (cheapest(10**5), cheapest(10**10)) == (4, 2)
 
 
-@pytest.mark.parametrize("distance, partitions, tile_rows", [(3, None, 40), (3, 2, 40), (5, 3, 999)])
+@pytest.mark.parametrize(
+    "distance, partitions, tile_rows", [(3, None, 40), (3, 2, 40), (5, 3, 999)]
+)
 def test_no_link_is_missed_in_chains_or_in_a_crowd(spark, distance, partitions, tile_rows):
     draw, codes = random.Random(distance), []
 
@@ -89,7 +91,8 @@ def test_one_row_of_each_group_stays_and_so_do_rows_without_an_id(spark):
     docs = documents(spark, rows)
     groups = column(near_copy_groups(docs), "doc_id", "component_id")
     assert groups == {5: 5, 6: 5, None: None, 7: 7, 8: 8, 9: 8}
-    assert [row.doc_id for row in drop_near_copies(docs).orderBy("doc_id").collect()] == [None, 5, 7, 8]
+    kept = drop_near_copies(docs).orderBy("doc_id").collect()
+    assert [row.doc_id for row in kept] == [None, 5, 7, 8]
 
 
 def at_cosine(draw, centres: np.ndarray, cosine: float) -> np.ndarray:

@@ -21,7 +21,8 @@ def test_each_rule_at_its_limit(spark):
         prose(5, 20) + "\nmenu" * 4: "dup_lines",
     }
     verdicts = judge_documents(documents(spark, enumerate(expected))).orderBy("doc_id").collect()
-    assert [(row.failed_rules, row.kept) for row in verdicts] == [(r, not r) for r in expected.values()]
+    assert [row.failed_rules for row in verdicts] == list(expected.values())
+    assert all(row.kept == (not row.failed_rules) for row in verdicts)
 
 
 def test_the_prior_recovers_the_distribution_behind_the_hosts():
@@ -35,7 +36,7 @@ def test_the_prior_recovers_the_distribution_behind_the_hosts():
 def test_a_large_bad_host_loses_its_clean_pages_and_a_small_unlucky_one_does_not(spark):
     pages = {f"https://good{n}.example/": (19, 1) for n in range(20)}
     pages |= {"https://WWW.spam.example/a?b": (6, 34), "unlucky": (1, 2), None: (2, 30)}
-    sources = [(source, n < clean) for source, (clean, bad) in pages.items() for n in range(clean + bad)]
+    sources = [(url, n < clean) for url, (clean, bad) in pages.items() for n in range(clean + bad)]
     rows = [(n, prose(n, 30 if clean else 3), source) for n, (source, clean) in enumerate(sources)]
     docs = documents(spark, rows)
 

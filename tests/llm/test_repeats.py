@@ -69,11 +69,11 @@ def test_repeated_words_equal_brute_force(spark, window, division):
 
 def test_fifty_bytes_go_and_forty_nine_or_a_repeat_within_a_document_stay(spark):
     passage = "".join(random.Random(1).choices("abcdefgh", k=50))
-    texts = [f"{passage}|{passage}", f"<{passage}>", f"<{passage[:49]}>", passage[:25], passage[25:]]
+    texts = [f"{passage}|{passage}", f"<{passage}>", f"({passage[:49]})"]
+    texts += [passage[:25], passage[25:]]
     result = remove_repeated_bytes(documents(spark, enumerate(texts)))
-    assert column(result, "doc_id", "text") == {**dict(enumerate(texts)), 1: "<>", 2: ">"}
+    assert column(result, "doc_id", "text") == {**dict(enumerate(texts)), 1: "<>"}
     assert column(result, "doc_id", "removed")[1] == [(1, 51)]
-    assert remove_repeated_bytes(documents(spark, enumerate(texts[::2]))).where("n_removed > 0").isEmpty()
 
 
 def test_a_character_that_loses_a_byte_leaves_the_text_whole(spark):

@@ -81,7 +81,8 @@ def test_counts_do_not_depend_on_what_is_broadcast(spark, frequent):
 @settings(deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 3), max_size=5), st.integers(0, 60))
 def test_no_subset_is_fuller_than_the_chosen_one(stock, room):
-    sums = (np.dot(list(stock), copies) for copies in product(*[range(n + 1) for n in stock.values()]))
+    subsets = product(*[range(count + 1) for count in stock.values()])
+    sums = (np.dot(list(stock), copies) for copies in subsets)
     chosen = packing.fullest_subset(stock, room)
     assert chosen <= Counter(stock)
     assert sum(chosen.elements()) == max(total for total in sums if total <= room)
@@ -111,5 +112,6 @@ def test_assembled_sequences_hold_every_id_of_every_row_once(spark):
 
 
 def test_a_piece_that_cannot_fit_is_refused(spark):
+    pieces = frame(spark, "doc_id int, piece int, length long", [{}, {"length": 9}])
     with pytest.raises(ValueError, match="2 pieces"):
-        packing.pack_pieces(frame(spark, "doc_id int, piece int, length long", [{}, {"length": 9}]), 8)
+        packing.pack_pieces(pieces, 8)
