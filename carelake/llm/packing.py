@@ -71,43 +71,50 @@ def cut_into_pieces(
     return map_batches(texts, task, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def fullest_subset(stock: Mapping[int, int], room: int) -> Counter:
+def fullest_subset(stock: Mapping[int, int], room: int, spare_short: bool = True) -> Counter:
     """The lengths, with their copies from ``stock``, whose sum comes closest to ``room``.
 
-    Bit ``s`` of ``sums`` tells whether the lengths tried so far can add up to ``s``. Long ones are
-    tried first, which saves the short ones for the gaps that nothing else can close.
+    Bit ``s`` of ``sums`` tells whether the lengths tried so far can add up to ``s``. Of equally
+    full subsets, ``spare_short`` takes one whose shortest piece is longest, which saves the short
+    ones for gaps that nothing else can close. Otherwise the one with the longest piece is taken.
     """
     sums, steps, within_room = 1, [], (2 << room) - 1
-    for length in sorted((length for length in stock if length <= room), reverse=True):
+    for length in sorted((length for length in stock if length <= room), reverse=spare_short):
         for _ in range(min(stock[length], room // length)):
             steps.append((length, sums))
             sums |= sums << length & within_room
-        if sums >> room:
+        if spare_short and sums >> room:
             break
     chosen, missing = Counter(), sums.bit_length() - 1
     for length, earlier_sums in reversed(steps):
-        if not earlier_sums >> missing & 1:
+        is_needed, would_do = not earlier_sums >> missing & 1, earlier_sums << length >> missing & 1
+        if is_needed if spare_short else would_do:
             chosen[length] += 1
             missing -= length
     return chosen
 
 
-def plan_sequences(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
-    """Ways to fill a sequence, each with its number of sequences, that use up all ``counts``.
-
-    A sequence takes the longest piece left and the fullest subset beside it. That filling is
-    repeated while the stock lasts, which leaves fewer than ``capacity`` pieces of some length, and
-    less than half as many as before. So the plan's size depends on the capacity alone.
-    """
-    stock = Counter(counts)
+def _fillings(stock: Counter, capacity: int, spare_short: bool) -> Iterator[tuple[Counter, int]]:
     while stock:
         seed = Counter([max(stock)])
-        filling = seed + fullest_subset(stock - seed, capacity - max(stock))
+        filling = seed + fullest_subset(stock - seed, capacity - max(stock), spare_short)
         repeats = min(stock[length] // copies for length, copies in filling.items())
         stock -= {length: copies * repeats for length, copies in filling.items()}
         yield filling, repeats
 
 
+def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
+    """Ways to fill a sequence, each with its number of sequences, that use up all ``counts``.
+
+    A sequence takes the longest piece left and the fullest subset beside it. That filling is
+    repeated while the stock lasts, which leaves fewer than ``capacity`` pieces of some length, and
+    less than half as many as before. So the plan's size depends on the capacity alone. Neither
+    rule for equally full subsets always wins, so both are tried.
+    """
+    plans = [list(_fillings(Counter(counts), capacity, rule)) for rule in (True, False)]
+    return min(plans, key=lambda plan: sum(repeats for _, repeats in plan))
+
+
 def _slots(counts: Mapping[int, int], capacity: int) -> Iterator[dict]:
     """For each filling and length, which ranks it takes and where the first of them goes."""
     placed, sequence = Counter(), 0

@@ -78,12 +78,13 @@ def test_counts_do_not_depend_on_what_is_broadcast(spark, frequent):
     )
 
 
+@pytest.mark.parametrize("spare_short", [True, False])
 @settings(deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 3), max_size=5), st.integers(0, 60))
-def test_no_subset_is_fuller_than_the_chosen_one(stock, room):
+def test_no_subset_is_fuller_than_the_chosen_one(spare_short, stock, room):
     subsets = product(*[range(count + 1) for count in stock.values()])
     sums = (np.dot(list(stock), copies) for copies in subsets)
-    chosen = packing.fullest_subset(stock, room)
+    chosen = packing.fullest_subset(stock, room, spare_short)
     assert chosen <= Counter(stock)
     assert sum(chosen.elements()) == max(total for total in sums if total <= room)
 
