@@ -14,7 +14,7 @@ from carelake.session import ship_library
 SPACE = r"\x20\x09-\x0D"
 
 # A task works on this many bytes of text at a time, or on one longer text.
-BATCH_BYTES = 8 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 
 Batches = Iterable[pa.RecordBatch]
 
