@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.binding import let
+from carelake.llm.arrays import doubling_steps
 from carelake.llm.rows import SPACE, restore, set_aside, whole_text
 from carelake.operators.skew import Lookup
 from carelake.session import materialize
@@ -72,16 +73,25 @@ def _repeat_words(words: Column) -> Column:
         )
         return F.aggregate(own, F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
-        exact = let(let(F.sort_array(placed), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), exact).otherwise(0)
+    def window(at: Column) -> Column:
+        own = F.concat_ws(" ", *[words[at + step] for step in range(REPEAT_WINDOW)])
+        return F.struct(own.alias("window"), at.alias("start"))
 
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW),
-        lambda at: F.concat_ws(" ", *[words[at + step] for step in range(REPEAT_WINDOW)]),
+    def widen(hashes: Column, shift: Column) -> Column:
+        size = F.size(hashes) - shift
+        halves = F.slice(hashes, 1, size), F.slice(hashes, shift + 1, size)
+        return F.zip_with(*halves, lambda first, second: F.xxhash64(first, second))
+
+    # Hashes of the windows clear most texts. Only the others are compared word for word.
+    last = F.size(words) - REPEAT_WINDOW
+    shifts = F.lit(list(doubling_steps(REPEAT_WINDOW)))
+    hashes = F.aggregate(shifts, F.transform(words, lambda word: F.xxhash64(word)), widen)
+    ordered = F.sort_array(F.transform(F.sequence(F.lit(0), last), window))
+    return (
+        F.when(last < 1, 0)
+        .when(F.size(F.array_distinct(hashes)) > last, 0)
+        .otherwise(let(let(ordered, repeated_starts), covered))
     )
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
 
 
 def _measure(docs: DataFrame) -> DataFrame:
