@@ -4,11 +4,18 @@ A vector is described by its nearest pivots, in order. Close vectors see the piv
 order. Each vector is posted in the inverted lists of its first few pivots. Two vectors in a list
 are candidates if they share two of these, and enough of their whole description. Candidates are
 then verified by their exact cosine, so a link may be missed but is never wrong.
+
+A crowd of near copies that would overflow its lists gets its centre as a pivot. All vectors within
+half the linking angle of that pivot, its *core*, are linked by the triangle inequality. They are
+counted, and compared only with the vectors outside.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.arrays import is_first, offsets_of, slices_within
-from carelake.llm.links import TILE_ROWS, compare_in_buckets, components, stars
+from carelake.llm.links import TILE_ROWS, Forest, compare_in_buckets, components
 from carelake.llm.rows import Batches, map_batches
 from carelake.operators.skew import Lookup
 from carelake.session import materialize
@@ -42,6 +49,12 @@ class IndexParams:
     list_rows: int = 512
     tile_rows: int = TILE_ROWS
 
+    def sized_for(self, rows: int) -> tuple["IndexParams", int]:
+        """These settings with enough pivots for ``rows`` vectors, and the sublists per list."""
+        lists = rows * self.posted_under / self.list_rows
+        pivots = max(self.pivots, math.ceil(math.sqrt(lists)))
+        return replace(self, pivots=pivots), max(math.ceil(lists / pivots), 1)
+
 
 DEFAULT_INDEX = IndexParams()
 
@@ -58,37 +71,63 @@ def _by_dimension(vectors: pa.Array) -> dict[int, np.ndarray]:
     return {size: np.flatnonzero(sizes == size) for size in np.unique(sizes).tolist()}
 
 
-def _separated(sample: np.ndarray, min_cosine: float, limit: int) -> np.ndarray:
-    """Sample vectors that lie twice the linking angle apart.
+class Pivots(NamedTuple):
+    """Unit vectors of one dimension, of which the first ``crowds`` are the centres of crowds."""
+
+    directions: np.ndarray
+    crowds: int
+
 
-    Pivots from one group of near copies would be ordered by noise, and tear that group apart.
+def _select_pivots(sample: np.ndarray, min_cosine: float, limit: int, crowd_size: float) -> Pivots:
+    """The centres of the crowds in ``sample``, then its vectors, all twice the linking angle apart.
+
+    Pivots from one group of near copies would be ordered by noise, and tear that group apart. The
+    distance also means that no two cores can be linked.
     """
-    chosen, count = np.empty_like(sample[:limit]), 0
-    for vector in sample:
-        if count < limit and not (chosen[:count] @ vector > 2 * min_cosine**2 - 1).any():
-            chosen[count], count = vector, count + 1
-    return chosen[:count]
+    is_near = np.stack([sample @ vector >= min_cosine for vector in sample])
+    neighbours = is_near.sum(axis=1)
+    crowded = np.argsort(-neighbours, stable=True)[: (neighbours > crowd_size).sum()]
+    chosen, count = np.empty((limit, sample.shape[1])), 0
+
+    def offer(candidates: Iterable[np.ndarray]) -> int:
+        nonlocal count
+        for candidate in candidates:
+            direction = candidate / np.linalg.norm(candidate)
+            if count < limit and (chosen[:count] @ direction < 2 * min_cosine**2 - 1).all():
+                chosen[count], count = direction, count + 1
+        return count
+
+    crowds = offer(is_near[member] @ sample for member in crowded)
+    return Pivots(chosen[: offer(sample)], crowds)
 
 
 def _choose_pivots(
     nodes: DataFrame, rows: int, widest: int, min_cosine: float, params: IndexParams
-) -> dict[int, np.ndarray]:
+) -> dict[int, Pivots]:
     wanted = max(min(params.sample_rows, _SAMPLE_VALUES // widest), 1)
     draw = F.pmod(F.xxhash64("id"), F.lit(max(rows, 1)))
     sample = nodes.where(draw < wanted).orderBy(draw, "id").limit(wanted).select("vector")
     vectors = sample.toArrow()["vector"].combine_chunks()
+    crowd_size = max(params.tile_rows * len(vectors) / max(rows, 1), 1)
     return {
-        size: _separated(_unit_vectors(vectors.take(places)), min_cosine, params.pivots)
-        for size, places in _by_dimension(vectors).items()
+        size: _select_pivots(_unit_vectors(vectors.take(at)), min_cosine, params.pivots, crowd_size)
+        for size, at in _by_dimension(vectors).items()
     }
 
 
-def _describe(sampled: Broadcast, params: IndexParams, batches: Batches) -> Batches:
-    """Add ``pivots``, nearest first. Fixed random directions stand in for any that are lacking."""
+def _describe(
+    sampled: Broadcast, min_cosine: float, params: IndexParams, batches: Batches
+) -> Batches:
+    """Add ``pivots``, nearest first, and the ``core`` that a vector lies in, if any.
+
+    Fixed random directions stand in for the pivots that the sample could not supply.
+    """
+    core_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
     for batch in batches:
         nearest = np.empty((len(batch), params.described_by), np.int32)
+        core = np.full(len(batch), -1)
         for size, places in _by_dimension(batch["vector"]).items():
-            pivots = sampled.value.get(size, np.empty((0, size)))
+            pivots, crowds = sampled.value.get(size, Pivots(np.empty((0, size)), 0))
             extra = np.random.default_rng(size).normal(size=(params.pivots - len(pivots), size))
             pivots = np.vstack([pivots, extra / np.linalg.norm(extra, axis=1, keepdims=True)])
             for part in slices_within(np.full(len(places), params.pivots), _CELLS_AT_ONCE):
@@ -96,8 +135,18 @@ def _describe(sampled: Broadcast, params: IndexParams, batches: Batches) -> Batc
                 best = distances.argpartition(params.described_by - 1)[:, : params.described_by]
                 order = np.take_along_axis(distances, best, 1).argsort()
                 nearest[places[part]] = np.take_along_axis(best, order, 1)
+                member, crowd = np.nonzero(distances[:, :crowds] <= -core_cosine)
+                core[places[part][member]] = size << 32 | crowd
         offsets = pa.array(offsets_of(np.full(len(batch), params.described_by)), pa.int32())
-        yield batch.append_column("pivots", pa.ListArray.from_arrays(offsets, nearest.ravel()))
+        batch = batch.append_column("pivots", pa.ListArray.from_arrays(offsets, nearest.ravel()))
+        yield batch.append_column("core", pa.array(core, mask=core < 0))
+
+
+def _links_within_cores(described: DataFrame) -> DataFrame:
+    members = described.dropna(subset="core").select("id", "copies", "core")
+    cores = members.groupBy("core").agg(F.min("id").alias("parent"), F.sum("copies").alias("size"))
+    found = (F.col("size") - F.col("copies")).alias("found")
+    return Lookup(cores, ["core"]).join(members).select("id", "parent", found)
 
 
 def _postings(described: DataFrame, sublists: int, params: IndexParams) -> DataFrame:
@@ -121,6 +170,7 @@ class _PivotList:
         self.entries, self.probes = (np.flatnonzero(tile[r]) for r in ("is_entry", "is_probe"))
         self._pivot, self._sublist = tile["pivot"][0].as_py(), tile["sublist"][0].as_py()
         self._sublists, self._params = sublists, params
+        self._is_outside = tile["core"].is_null().to_numpy(zero_copy_only=False)
         self._described, self._describes = self._inverted(tile["pivots"])
         self._posted, self._lists = self._inverted(tile["posted"])
 
@@ -138,6 +188,7 @@ class _PivotList:
         """
         shared = self._describes[self._described[probes].T].sum(axis=0, dtype=np.uint8)
         is_open = (shared >= self._params.min_shared) & (probes[:, None] != self.entries)
+        is_open &= self._is_outside[probes, None] | self._is_outside[self.entries]
         is_candidate = np.zeros_like(is_open)
         for pivots in self._posted[probes].T:
             decides = is_open & self._lists[pivots] & (pivots != self._pivot)[:, None]
@@ -150,25 +201,21 @@ class _PivotList:
 def _verify(min_cosine: float, sublists: int, params: IndexParams, rows: pa.RecordBatch) -> Batches:
     """Per linked vector: the vectors found linked with it here, and the smallest one connected."""
     ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
-    found, parents = np.zeros(len(rows), np.int64), ids.copy()
+    found, forest = np.zeros(len(rows), np.int64), Forest(ids)
     borders = np.append(np.flatnonzero(is_first(rows["tile"].to_numpy())), len(rows))
-    for start, end in zip(borders, borders[1:]):
-        order = start + np.argsort(ids[start:end])
-        tile = rows.take(order)
+    for start, end in pairwise(borders):
+        tile = rows[start:end]
         index, vectors = _PivotList(tile, sublists, params), _unit_vectors(tile["vector"])
-        child = parent = np.zeros(0, np.int64)
         for part in slices_within(np.full(len(index.probes), len(index.entries)), _CELLS_AT_ONCE):
             is_candidate = index.candidates(index.probes[part])
             asking, asked = is_candidate.any(axis=1), is_candidate.any(axis=0)
             probes, entries = index.probes[part][asking], index.entries[asked]
             is_close = vectors[probes] @ vectors[entries].T >= min_cosine
             is_link = is_candidate[asking][:, asked] & is_close
-            found[order[probes]] += is_link @ copies[order[entries]]
+            found[start + probes] += is_link @ copies[start + entries]
             probe, entry = is_link.nonzero()
-            child, parent = stars(
-                np.append(child, probes[probe]), np.append(parent, entries[entry])
-            )
-        parents[order[child]] = ids[order[parent]]
+            forest.link(start + probes[probe], start + entries[entry])
+    parents = forest.smallest_ids()
     result = pa.record_batch({"id": ids, "parent": parents, "found": found})
     yield result.filter((found > 0) | (parents != ids))
 
@@ -203,23 +250,23 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     )
     rows, widest = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
-    pivots = _choose_pivots(nodes, rows, widest or 1, min_cosine, params)
-    indexed = nodes.drop("digest")
-    described = map_batches(
-        indexed,
-        partial(_describe, embeddings.sparkSession.sparkContext.broadcast(pivots), params),
-        indexed.withColumn("pivots", F.lit(None).cast("array<int>")).schema,
+    params, sublists = params.sized_for(rows)
+    pivots = embeddings.sparkSession.sparkContext.broadcast(
+        _choose_pivots(nodes, rows, widest or 1, min_cosine, params)
     )
-
-    sublists = max(math.ceil(rows * params.posted_under / params.pivots / params.list_rows), 1)
-    verified = materialize(
-        compare_in_buckets(
-            _postings(materialize(described), sublists, params),
-            partial(_verify, min_cosine, sublists, params),
-            "id long, parent long, found long",
-            params.tile_rows,
-        )
+    indexed = nodes.drop("digest")
+    schema = ", ".join([*map(" ".join, indexed.dtypes), "pivots array<int>, core long"])
+    describe = partial(_describe, pivots, min_cosine, params)
+    described = materialize(map_batches(indexed, describe, schema))
+
+    compared = compare_in_buckets(
+        _postings(described, sublists, params),
+        partial(_verify, min_cosine, sublists, params),
+        "id long, parent long, found long",
+        params.tile_rows,
+        settled=F.col("core").isNotNull(),
     )
+    verified = materialize(compared.unionByName(_links_within_cores(described)))
     links = verified.where("id != parent").selectExpr("id AS child", "parent")
     linked = (
         nodes.join(verified.groupBy("id").agg(F.sum("found").alias("found")), "id", "left")

@@ -5,12 +5,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.rows import Batches, map_batches
 from carelake.operators.identity import link_to_roots
 from carelake.operators.skew import Lookup
+from carelake.session import ship_library
 
 # A bucket with more postings than this is cut into tiles.
 TILE_ROWS = 4096
@@ -39,36 +40,53 @@ def compare_in_buckets(
     compare: Callable[[pa.RecordBatch], Batches],
     schema: str,
     tile_rows: int = TILE_ROWS,
+    settled: Column | None = None,
 ) -> DataFrame:
     """Bring every probe together with every entry of its bucket, exactly once.
 
     ``postings`` have an ``id``, a ``bucket`` and the flags ``is_entry`` and ``is_probe``.
     ``compare`` gets whole tiles, sorted by ``tile``, and compares within each. Most buckets are one
     tile. An oversized one becomes a grid, with its entries split over the rows and its probes over
-    the columns, so a bucket of any size is shared among tasks and nothing is left out.
+    the columns, so a bucket of any size is shared among tasks and nothing is left out. Two postings
+    that are both ``settled`` need no comparison, and the grid omits the tiles of such pairs.
     """
+    settled = F.lit(False) if settled is None else settled
+
+    def slices_of(rows: Column) -> Column:
+        return F.ceil(F.count_if(rows) / tile_rows).cast("int")
+
     oversized = (
         postings.groupBy("bucket")
-        .agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("slices"))
-        .where("slices > 1")
+        .agg(
+            slices_of(~settled).alias("open_slices"),
+            slices_of(settled).alias("settled_slices"),
+            F.count("*").alias("size"),
+        )
+        .where(F.col("size") > tile_rows)
     )
-    own = F.pmod(F.hash("id"), F.col("slices"))
+    # Open slices are numbered from 0 up, settled ones from -1 down.
+    n_open, n_settled, draw = F.col("open_slices"), F.col("settled_slices"), F.hash("id")
+    own = F.when(settled & (n_settled > 0), -1 - F.pmod(draw, n_settled)).otherwise(
+        F.pmod(draw, n_open)
+    )
+    first = F.when(own < 0, 0).otherwise(-n_settled)
+    others = F.array_remove(F.sequence(first, n_open), n_open)
 
-    def cell(row, column):
+    def cell(row: Column, column: Column) -> Column:
         is_entry, is_probe = F.col("is_entry") & (row == own), F.col("is_probe") & (column == own)
         tile = F.xxhash64("bucket", row, column)
         return F.struct(tile.alias("tile"), is_entry.alias("is_entry"), is_probe.alias("is_probe"))
 
-    slices = F.sequence(F.lit(0), F.col("slices") - 1)
-    cells = F.concat(
-        F.transform(slices, lambda other: cell(own, other)),
-        F.transform(F.array_remove(slices, own), lambda other: cell(other, own)),
+    grid = F.concat(
+        F.transform(others, lambda other: cell(own, other)),
+        F.transform(F.array_remove(others, own), lambda other: cell(other, own)),
     )
+    single = F.array(F.struct(F.col("bucket").alias("tile"), "is_entry", "is_probe"))
+    cells = F.when(F.isnull("size"), single).otherwise(grid)
     tiles = (
         Lookup(oversized, ["bucket"])
         .join(postings, "left")
-        .fillna({"slices": 1})
-        .select(*postings.drop("is_entry", "is_probe").columns, F.inline(cells))
+        .select(*postings.drop("is_entry", "is_probe", "bucket").columns, F.inline(cells))
         .where("is_entry OR is_probe")
         .repartition("tile")
         .sortWithinPartitions("tile")
@@ -81,24 +99,35 @@ def compare_in_buckets(
     return map_batches(tiles, task, schema)
 
 
-def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Reduce links to one per node, from it to the smallest node that it is connected with."""
-    nodes, codes = np.unique(np.concatenate([left, right]), return_inverse=True)
-    left, right = np.split(codes, 2)
-    root = np.arange(len(nodes))
-    while len(left):
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        apart = root[left] != root[right]
-        left, right = root[left[apart]], root[right[apart]]
-    is_child = nodes[root] != nodes
-    return nodes[is_child], nodes[root[is_child]]
+class Forest:
+    """Union-find over the rows of a batch. Rows with the same id are one node."""
+
+    def __init__(self, ids: np.ndarray):
+        self._ids, self._node = np.unique(ids, return_inverse=True)
+        self._root = np.arange(len(self._ids))
+
+    def link(self, rows: np.ndarray, other_rows: np.ndarray) -> None:
+        root, left, right = self._root, self._node[rows], self._node[other_rows]
+        while (apart := root[left] != root[right]).any():
+            left, right = root[left[apart]], root[right[apart]]
+            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(root, root[root]):
+                root[:] = root[root]
+
+    def smallest_ids(self) -> np.ndarray:
+        """For each row, the smallest id that it is connected with."""
+        return self._ids[self._root[self._node]]
+
+    def links(self) -> pa.RecordBatch:
+        """One link per node, to the smallest id that it is connected with."""
+        parents = self._ids[self._root]
+        return pa.record_batch({"child": self._ids, "parent": parents}).filter(self._ids != parents)
 
 
 def _contract(links: pa.Table) -> pa.Table:
-    child, parent = stars(links["child"].to_numpy(), links["parent"].to_numpy())
-    return pa.table({"child": child, "parent": parent})
+    forest = Forest(np.concatenate([links["child"], links["parent"]]))
+    forest.link(*np.split(np.arange(2 * len(links)), 2))
+    return pa.Table.from_batches([forest.links()])
 
 
 def components(stored_links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -107,6 +136,7 @@ def components(stored_links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     Tasks first contract a bounded share of the links each. Chains that span several shares are
     then closed by the distributed star algorithm.
     """
+    ship_library(stored_links.sparkSession)
     shares = max(math.ceil(stored_links.count() / links_per_task), 1)
     contracted = (
         stored_links.withColumn("share", F.pmod(F.hash("child"), F.lit(shares)))

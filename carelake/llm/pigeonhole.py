@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.arrays import ranges, slices_within
-from carelake.llm.links import LINKS, TILE_ROWS, compare_in_buckets, stars
+from carelake.llm.links import LINKS, TILE_ROWS, Forest, compare_in_buckets
 from carelake.llm.rows import Batches, map_batches
 
 # Shuffling one probe costs about as much as verifying this many candidates.
 _PROBE_COST = 50
 
-_PAIRS_AT_ONCE = 1_000_000
+_PAIRS_AT_ONCE = 100_000
 
 _POSTINGS = "id long, code long, bucket long, is_entry boolean, is_probe boolean"
 
@@ -188,21 +188,17 @@ def fit_partitioning(
 
 
 def _verify(distance: int, postings: pa.RecordBatch) -> Batches:
-    entries, probes = (postings.filter(postings[role]) for role in ("is_entry", "is_probe"))
-    tiles, wanted = entries["tile"].to_numpy(), probes["tile"].to_numpy()
-    firsts = np.searchsorted(tiles, wanted)
-    counts = np.searchsorted(tiles, wanted, "right") - firsts
-    child = parent = np.zeros(0, np.int64)
+    entries, probes = (np.flatnonzero(postings[role]) for role in ("is_entry", "is_probe"))
+    tiles, codes = postings["tile"].to_numpy(), postings["code"].to_numpy().view(np.uint64)
+    firsts = np.searchsorted(tiles[entries], tiles[probes])
+    counts = np.searchsorted(tiles[entries], tiles[probes], "right") - firsts
+    forest = Forest(postings["id"].to_numpy())
     for part in slices_within(counts, _PAIRS_AT_ONCE):
-        probe = np.arange(part.start, part.stop).repeat(counts[part])
-        entry = ranges(firsts[part], counts[part])
-        differing = probes["code"].to_numpy()[probe] ^ entries["code"].to_numpy()[entry]
-        is_link = (differing != 0) & (np.bitwise_count(differing.view(np.uint64)) <= distance)
-        child, parent = stars(
-            np.append(child, probes["id"].to_numpy()[probe[is_link]]),
-            np.append(parent, entries["id"].to_numpy()[entry[is_link]]),
-        )
-    yield pa.record_batch({"child": child, "parent": parent})
+        probe = probes[part].repeat(counts[part])
+        entry = entries[ranges(firsts[part], counts[part])]
+        is_link = np.bitwise_count(codes[probe] ^ codes[entry]) <= distance
+        forest.link(probe[is_link], entry[is_link])
+    yield forest.links()
 
 
 def hamming_links(

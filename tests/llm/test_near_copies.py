@@ -1,7 +1,6 @@
 """SimHash and embedding groups against brute force. Texts and vectors are made up for the tests."""
 
 import random
-from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -9,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from carelake.llm import queries
-from carelake.llm.embedding_dedup import DEFAULT_INDEX, near_duplicate_vectors
+from carelake.llm.embedding_dedup import DEFAULT_INDEX, IndexParams, near_duplicate_vectors
 from carelake.llm.links import components
 from carelake.llm.pigeonhole import Partitioning, allocate, fit_partitioning, hamming_links
 from carelake.llm.simhash import drop_near_copies, near_copy_groups
@@ -118,12 +117,15 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_is_linked(sp
     assert len(linked) >= 0.98 * 3000
 
 
-def test_a_crowd_is_counted_exactly_across_sublists_and_tiles(spark):
+@pytest.mark.parametrize("sample_rows", [1, DEFAULT_INDEX.sample_rows])
+def test_a_crowd_is_counted_exactly_whether_or_not_the_sample_finds_its_core(spark, sample_rows):
     draw = np.random.default_rng(5)
     scattered = unit_vectors(draw, 700)
-    crowd = at_cosine(draw, scattered[[0] * 350], 0.995)
-    vectors = np.vstack([scattered, crowd, 3 * crowd[:9], scattered[[1, 1, 2]]]).astype(np.float32)
-    params = replace(DEFAULT_INDEX, list_rows=1, tile_rows=100)
+    shells = {0.995: 350, 0.98: 120}
+    crowd = [at_cosine(draw, scattered[[0] * size], cosine) for cosine, size in shells.items()]
+    copies = [3 * crowd[0][:9], crowd[0][:2], scattered[[1, 1, 2]]]
+    vectors = np.vstack([scattered, *crowd, *copies]).astype(np.float32)
+    params = IndexParams(sample_rows=sample_rows, posted_under=14, list_rows=1, tile_rows=100)
     result = near_duplicate_vectors(vector_table(spark, vectors.tolist()), params=params)
     links = brute.cosine_links(vectors.astype(np.float64))
     roots = brute.smallest_reachable(list(range(len(vectors))), links)
