@@ -32,6 +32,8 @@ class QualityRules:
     max_repeat_percent: int = 30
     max_symbol_percent: int = 20
     max_dup_line_percent: int = 50
+    # Words that equal the word before them.
+    max_stutter_percent: int = 40
     max_host_failure_rate: float = 0.5
 
     def failures(self) -> dict[str, Column]:
@@ -42,6 +44,7 @@ class QualityRules:
             "repetitive": 100 * F.col("n_repeat_words") > self.max_repeat_percent * words,
             "symbols": 100 * F.col("n_symbols") > self.max_symbol_percent * words,
             "dup_lines": 100 * F.col("n_dup_lines") > self.max_dup_line_percent * F.col("n_lines"),
+            "stutter": 100 * F.col("n_stutter") > self.max_stutter_percent * words,
         }
 
     def fails_any(self) -> Column:
@@ -104,6 +107,7 @@ def _measure(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeat_words(words),
         "n_lines": F.size(lines),
+        "n_stutter": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
     }
     return (
         docs.select("doc_id", host_of(F.col("source").cast("string")).alias("host"), whole_text())

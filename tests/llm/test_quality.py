@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from carelake.llm.quality import beta_prior, drop_rejected, host_verdicts, judge_documents
+from carelake.llm.queries import quality_verdicts
 from tests.llm.corpus import documents, prose
-from tests.support import column
+from tests.support import column, sample_tables
 
 
 def test_each_rule_at_its_limit(spark):
@@ -19,6 +20,8 @@ def test_each_rule_at_its_limit(spark):
         prose(4, 20) + "#*$%&": "symbols",
         prose(5, 20) + "\nmenu" * 3: "",
         prose(5, 20) + "\nmenu" * 4: "dup_lines",
+        prose(6, 10) + " a" * 5 + " b" * 5: "",
+        prose(6, 9) + " a" * 5 + " b" * 6: "stutter",
     }
     verdicts = judge_documents(documents(spark, enumerate(expected))).orderBy("doc_id").collect()
     assert [row.failed_rules for row in verdicts] == list(expected.values())
@@ -51,3 +54,12 @@ def test_rows_that_share_an_id_are_judged_apart(spark):
     rows = [(doc_id, text) for doc_id in (1, 1, None) for text in (prose(1, 30), "junk", None)]
     kept = drop_rejected(documents(spark, rows)).orderBy("doc_id").select("doc_id", "text")
     assert kept.collect() == [(doc_id, prose(1, 30)) for doc_id in (None, 1, 1)]
+
+
+def test_verdicts_agree_with_the_labels_of_the_sample_documents(spark):
+    folder = sample_tables("sf0.01")
+    labelled = quality_verdicts(spark, folder).join(
+        spark.read.parquet(f"{folder}/labels.parquet"), "doc_id"
+    )
+    assert labelled.where("quality = 1 AND NOT base_failed AND NOT kept").isEmpty()
+    assert labelled.where("quality = 0 AND kept").isEmpty()
