@@ -120,7 +120,8 @@ def _describe(
 ) -> Batches:
     """Add ``pivots``, nearest first, and the ``core`` that a vector lies in, if any.
 
-    Fixed random directions stand in for the pivots that the sample could not supply.
+    Fixed Gaussian vectors stand in for the pivots that the sample could not supply. They are not
+    scaled to equal length, or in few dimensions they would lie closer together than linked vectors.
     """
     core_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
     for batch in batches:
@@ -129,7 +130,7 @@ def _describe(
         for size, places in _by_dimension(batch["vector"]).items():
             pivots, crowds = sampled.value.get(size, Pivots(np.empty((0, size)), 0))
             extra = np.random.default_rng(size).normal(size=(params.pivots - len(pivots), size))
-            pivots = np.vstack([pivots, extra / np.linalg.norm(extra, axis=1, keepdims=True)])
+            pivots = np.vstack([pivots, extra / math.sqrt(size)])
             for part in slices_within(np.full(len(places), params.pivots), _CELLS_AT_ONCE):
                 distances = -_unit_vectors(batch["vector"].take(places[part])) @ pivots.T
                 best = distances.argpartition(params.described_by - 1)[:, : params.described_by]
@@ -243,6 +244,8 @@ def near_duplicate_vectors(
     component, links with nothing. Neither do vectors of different dimensions link. A row with a
     null id links with nothing, has a null component and is kept. Other columns are ignored.
     """
+    if not 0 < min_cosine <= 1:
+        raise ValueError(f"min_cosine must lie above 0 and not above 1, not {min_cosine}")
     vectors = _usable_vectors(embeddings)
     nodes = materialize(
         vectors.dropna(subset="digest")

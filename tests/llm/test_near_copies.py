@@ -134,6 +134,14 @@ def test_a_crowd_is_counted_exactly_whether_or_not_the_sample_finds_its_core(spa
     ]
 
 
+@pytest.mark.parametrize("dimensions, spanned", [(2, 2), (6, 6), (300, 5)])
+def test_recall_holds_for_vectors_that_span_few_dimensions(spark, dimensions, spanned):
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(800, spanned)) @ draw.normal(size=(spanned, dimensions))
+    found = near_duplicate_vectors(vector_table(spark, vectors.tolist())).groupBy().sum("n_links")
+    assert 0.95 <= found.first()[0] / brute.cosine_links(vectors).sum() <= 1
+
+
 def test_odd_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, -inf]] * 2 + [[1.0, 2.0, 0.0]]
