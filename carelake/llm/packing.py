@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.arrays import binary_column, flat_bytes, offsets_of, ranges
-from carelake.llm.pretokens import ID_TYPE, TextEncoder, broadcast_vocabulary, json_tokenizer
+from carelake.llm.pretokens import ID_TYPE, TextEncoder, broadcast_tokenizer, json_tokenizer
 from carelake.llm.rows import (
     Batches,
     map_batches,
@@ -43,8 +43,7 @@ def cut_into_pieces(
     or empty text is one piece holding ``end_id``. Every row is cut on its own, also if its id is
     null or repeated. Other columns are ignored.
     """
-    vocabulary = broadcast_vocabulary(docs.sparkSession, tokenizer)
-    json_tokenizer(vocabulary.value)
+    vocabulary = broadcast_tokenizer(docs.sparkSession, tokenizer)
 
     def task(batches: Batches) -> Batches:
         model = json_tokenizer(vocabulary.value)

@@ -178,3 +178,10 @@ class JsonTokenizer:
 def json_tokenizer(content: bytes) -> JsonTokenizer:
     """The tokenizer of a file's content, parsed once per worker."""
     return JsonTokenizer(content)
+
+
+def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+    """``broadcast_vocabulary`` for ``json_tokenizer``. An unsupported file is refused at once."""
+    vocabulary = broadcast_vocabulary(spark, path)
+    json_tokenizer(vocabulary.value)
+    return vocabulary

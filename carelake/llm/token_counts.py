@@ -4,7 +4,7 @@ Each distinct pre-token of the corpus is cut into pieces once. A document's coun
 of pieces times frequency over its own pre-tokens.
 
 Word frequencies are extremely skewed, so that join has two halves. The most frequent pre-tokens,
-a fixed number of bounded length, are broadcast and joined where the text is read. The others are
+up to a fixed size, are broadcast and joined where the text is read. The others are
 joined by shuffle, where none is frequent enough to overload a task.
 """
 
@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.arrays import offsets_of, owners
-from carelake.llm.pretokens import broadcast_vocabulary, json_tokenizer, split_texts
+from carelake.llm.pretokens import broadcast_tokenizer, json_tokenizer, split_texts
 from carelake.llm.rows import Batches, map_batches, small_batches, whole_text
 from carelake.session import materialize
 
-# The broadcast half holds at most this many pre-tokens of at most this many bytes: 32 MB.
-FREQUENT_PRETOKENS, _FREQUENT_BYTES = 250_000, 128
+# The broadcast half has this many slots of this many bytes, 32 MB. A long pre-token takes several.
+FREQUENT_PRETOKENS, _SLOT_BYTES = 250_000, 128
 
 
 def _occurrences(vocabulary: Broadcast, batches: Batches) -> Batches:
@@ -52,13 +52,13 @@ def _piece_counts(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
 
 
 def _most_frequent(pieces: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` rows, cut off by a histogram of frequencies so that nothing is sorted."""
-    level = F.floor(F.log2("frequency") * 8)
-    short = pieces.where(F.length("pretoken") <= _FREQUENT_BYTES)
-    levels = sorted(short.groupBy(level).count().collect(), reverse=True)
-    fitting = np.searchsorted(np.cumsum([rows for _, rows in levels]), limit, "right")
-    too_low = levels[fitting][0] if fitting < len(levels) else -1
-    return short.where(level > too_low).select("pretoken", "pieces").toArrow().combine_chunks()
+    """The best use of ``limit`` slots, cut off by a histogram so that nothing is sorted."""
+    slots = F.ceil(F.length("pretoken") / _SLOT_BYTES)
+    level = F.floor(F.log2(F.col("frequency") / slots) * 8)
+    levels = sorted(pieces.groupBy(level).agg(F.sum(slots)).collect(), reverse=True)
+    fitting = np.searchsorted(np.cumsum([needed for _, needed in levels]), limit, "right")
+    chosen = pieces.where(level.isin([value for value, _ in levels[:fitting]]))
+    return chosen.select("pretoken", "pieces").toArrow().combine_chunks()
 
 
 def _frequencies(vocabulary: Broadcast, frequent: Broadcast, batches: Batches) -> Batches:
@@ -68,10 +68,10 @@ def _frequencies(vocabulary: Broadcast, frequent: Broadcast, batches: Batches) -
         distinct, codes, offsets = split_texts(batch["text"], specials)
         places = pc.index_in(distinct, frequent.value["pretoken"])
         pieces = frequent.value["pieces"].take(places).fill_null(0).to_numpy()[codes]
-        keys, blank = batch.select(["doc_id", "digest"]), partial(pa.nulls, len(batch))
+        keys = batch.select(["doc_id", "digest"])
         yield (
             keys.append_column("n_bytes", pc.binary_length(batch["text"]).cast(pa.int64()))
-            .append_column("pretoken", blank(pa.binary()))
+            .append_column("pretoken", pa.nulls(len(batch), pa.binary()))
             .append_column("frequency", pa.array(np.diff(offsets_of(pieces)[offsets])))
         )
         is_rare = pieces == 0
@@ -96,8 +96,7 @@ def count_tokens(
     ``frequent_pretokens`` only divides the work; it never changes a count.
     """
     spark = docs.sparkSession
-    vocabulary = broadcast_vocabulary(spark, tokenizer)
-    json_tokenizer(vocabulary.value)
+    vocabulary = broadcast_tokenizer(spark, tokenizer)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     pieces = materialize(_piece_counts(texts.select("text"), vocabulary))
     frequent = spark.sparkContext.broadcast(_most_frequent(pieces, frequent_pretokens))
