@@ -19,18 +19,21 @@ MAX_DEPTH = 200
 # Below the top level, a path is followed only past siblings that are nested no deeper than this.
 _PATH_DEPTH = 24
 
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\.)*+"'
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 
+# Spark's parser lets control characters and single quotes pass, so the first cut refuses them.
+_STRICT_STRING = r'"[^"\\\x00-\x1f]*(?:\\.[^"\\\x00-\x1f]*)*+"'
 
-def _value(depth: int) -> str:
-    """A pattern for one value. It never backtracks, so it takes linear time and little stack."""
-    container = "(?!)"
+
+def _value(depth: int, string: str = _STRING) -> str:
+    """A pattern for one value. Its loops are possessive: it takes linear time and little stack."""
+    container, plain = "(?!)", r"""[^"'\[\]{}]*"""
     for _ in range(depth):
-        container = rf"""[\[{{](?:[^"'\[\]{{}}]++|{_STRING}|{container})*+[\]}}]"""
-    return rf"(?:{_STRING}|[\w.+-]++|{container})"
+        container = rf"[\[{{]{plain}(?:(?:{string}|{container}){plain})*+[\]}}]"
+    return rf"(?:{string}|{container}|[\w.+-]++)"
 
 
-_MEMBER = rf"\G\s*+[{{,]\s*+({_STRING}\s*+:\s*+({_value(MAX_DEPTH)}))"
+_MEMBER = rf"\G\s*+[{{,]\s*+({_STRICT_STRING}\s*+:\s*+({_value(MAX_DEPTH, _STRICT_STRING)}))"
 _END = r"\G(?:\A\s*+\{)?\s*+\}[ \t\n\r]*+\z"
 
 
@@ -48,21 +51,22 @@ def parse_object(text: Column) -> Column:
     return let(parsed, if_complete)
 
 
-def is_json_object(text: Column) -> Column:
-    return parse_object(text).isNotNull()
-
-
 def member_texts(text: Column) -> Column:
     """Each ``"key": value`` of a well-formed object, in the order of its ``keys``."""
     return F.regexp_extract_all(text, F.lit(_MEMBER), 1)
 
 
-def value_of(text: Column, key: str, depth: int = MAX_DEPTH) -> Column:
-    """The JSON text under ``key`` of well-formed ``text``; empty if that has no such key."""
+def _object_with(key: str, depth: int) -> str:
+    """A pattern for an object, whose group 1 is the last value under ``key``, however escaped."""
     spellings = "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in key)
     value = _value(depth)
     pair = rf'"{spellings}"\s*+:\s*+({value})|{_STRING}\s*+:\s*+{value}'
-    return F.regexp_extract(text, rf"\A\{{(?:\s*+(?:{pair})\s*+,?)*+\}}", 1)
+    return rf"\{{\s*+(?:(?:{pair})\s*+,?\s*+)*+\}}"
+
+
+def value_of(text: Column, key: str, depth: int = MAX_DEPTH) -> Column:
+    """The JSON text under ``key`` of well-formed ``text``; empty if that has no such key."""
+    return F.regexp_extract(text, rf"\A{_object_with(key, depth)}", 1)
 
 
 def member(document: Column, key: Column) -> Column:
@@ -103,10 +107,15 @@ def text_at(document: Column, path: str) -> Column:
     return as_text(value_at(document, path))
 
 
-def elements_at(document: Column, path: str) -> Column:
-    """The JSON texts in the list at ``path`` of a parsed object; none if there is no list."""
-    element = rf"\G\s*+[\[,]\s*+({_value(MAX_DEPTH)})"
-    return F.regexp_extract_all(F.coalesce(value_at(document, path), F.lit("")), F.lit(element), 1)
+def elements_at(document: Column, path: str, key: str | None = None) -> Column:
+    """The JSON texts in the list at ``path`` of a parsed object; none if there is no list.
+
+    With a ``key``, each element is replaced by its value under that key, or else by empty text.
+    """
+    value = _value(MAX_DEPTH)
+    element = f"(?:{_object_with(key, MAX_DEPTH)}|{value})" if key else f"({value})"
+    elements = F.coalesce(value_at(document, path), F.lit(""))
+    return F.regexp_extract_all(elements, F.lit(rf"\G\s*+[\[,]\s*+{element}"), 1)
 
 
 def first_element(document: Column, path: str, wanted: Callable[[Column], Column]) -> Column:

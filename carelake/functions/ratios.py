@@ -17,8 +17,3 @@ def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column
     bottom = F.nullif(denominator, F.lit(0)).cast(WIDE_INTEGER)
     half_step = F.when(top < 0, -bottom).otherwise(bottom)
     return F.call_function("div", top * (2 * scale) + half_step, bottom * 2) / scale
-
-
-def rounded_mean(values: Column, digits: int) -> Column:
-    """Aggregate: the exactly rounded mean of the non-null integers in ``values``."""
-    return rounded_ratio(F.sum(values), F.count(values), digits)

@@ -56,6 +56,8 @@ def ingest(
         return preview(bundles, date_from, date_to)
     if output == "json":
         return export_json(transaction, bundles, date_from, date_to)
+    for table in raw_tables(transaction):
+        transaction.create(raw_name(table.name), table.schema)
     before = {table: transaction.read(raw_name(table.name)) for table in raw_tables(transaction)}
     added = append_to_raw_tables(transaction, bundles, ingested_at, date_from, date_to)
     return union_all(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from carelake.functions.times import read_time
 from carelake.jobs.catalog import announce_loads
 from carelake.jobs.layout import raw_name
+from carelake.jobs.warehouse import APPLIED_LOADS
 from carelake.operators.keyed import union_all
 from carelake.operators.raw_audit import latest_versions, reject_counts, with_version_counts
 from carelake.operators.staging import rejected_rows
@@ -44,10 +45,13 @@ def merge_small_folders(
     transaction: Transaction, name: str, small_bytes: int = SMALL_FOLDER_BYTES
 ) -> None:
     """Merge the small folders that loads and micro-batches have left in a table."""
-    size = transaction.lake.files.size
-    small = [folder for folder in transaction.folders(name) if size(folder) < small_bytes]
-    transaction.merge_folders(name, small)
+    size, before = transaction.lake.files.size, set(transaction.folders(name))
+    transaction.merge_folders(name, [folder for folder in before if size(folder) < small_bytes])
     transaction.after_commit.add(announce_loads)
+    # Loads that the spine reflects already must not look new to its next refresh.
+    after, applied = set(transaction.folders(name)), set(transaction.marker(APPLIED_LOADS, []))
+    if after != before and before - after <= applied:
+        transaction.mark(APPLIED_LOADS, sorted(applied ^ before ^ after))
 
 
 def compact_raw_tables(transaction: Transaction) -> DataFrame:

@@ -24,8 +24,7 @@ def wanted_bundles(bundles: DataFrame, patient_ids: DataFrame) -> DataFrame:
 
 def _resource_texts(body: Column) -> Column:
     """The sender's own text of each entry's resource, empty for none; null for a broken body."""
-    resources = F.transform(elements_at(body, "$.entry"), lambda entry: value_of(entry, "resource"))
-    return F.when(body.isNotNull(), resources)
+    return F.when(body.isNotNull(), elements_at(body, "$.entry", "resource"))
 
 
 def open_bundles(bundles: DataFrame) -> DataFrame:

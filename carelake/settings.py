@@ -53,8 +53,3 @@ class RunSettings:
     @property
     def lookback_start(self) -> date:
         return shift_months(self.as_of, -self.lookback_months)
-
-    @property
-    def date_stamp(self) -> str:
-        """The run date as it appears in the names of exports and saved models."""
-        return f"{self.as_of:%Y%m%d}"

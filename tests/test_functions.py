@@ -5,7 +5,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from carelake.functions.json_text import is_json_object, parse_object, text_at
+from carelake.functions.json_text import parse_object, text_at
 from carelake.functions.ratios import rounded_ratio
 from carelake.functions.text import read_number, surrogate_key
 from carelake.functions.times import hour_start, read_time
@@ -86,7 +86,7 @@ def test_only_exactly_one_well_formed_object_passes(spark):
         '{}],"values":[{}', '{"a": [\'b\']}', '{"a": "\t"}', '{"a": [}]}', "{}\x0b",
     ]
     expected = dict.fromkeys(good, True) | dict.fromkeys(bad, False)
-    assert evaluate(spark, is_json_object, expected) == expected
+    assert evaluate(spark, lambda text: parse_object(text).isNotNull(), expected) == expected
 
 
 def test_text_is_read_only_from_scalars(spark):

@@ -127,6 +127,9 @@ def test_a_refresh_applies_each_load_once_whatever_its_stamp(lake):
     assert refresh() == {"a": "refreshed", "b": "kept"}
     load(lake, datetime(2025, 7, 1, 12), patient("c"))
     assert refresh() == {"a": "kept", "b": "kept", "c": "inserted"}
+    with lake.transaction() as transaction:
+        maintenance.merge_small_folders(transaction, "raw/raw_patients")
+    assert len(lake.folders("raw/raw_patients")) == 1
     version = lake.version()
     assert set(refresh().values()) == {"kept"} and lake.version() == version
 
