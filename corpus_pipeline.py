@@ -5,16 +5,18 @@ the last return the columns of the documents table; any other column is dropped.
 passes through every stage. The operators' docstrings say what happens to nulls and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.packing import cut_into_pieces, pack_pieces
+from carelake.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from carelake.llm.pii import redact_personal_data
 from carelake.llm.quality import drop_rejected
 from carelake.llm.queries import END_ID, TOKENIZER, read_documents
 from carelake.llm.simhash import drop_near_copies
 from carelake.llm.suffix_dedup import remove_repeated_bytes
-from carelake.session import materialize
+from carelake.session import build_session, materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -66,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("sequences", help="new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.sequences)
+
+
+if __name__ == "__main__":
+    main()
