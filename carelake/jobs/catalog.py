@@ -34,30 +34,41 @@ def register_table(lake: Lake, lake_name: str, name: str) -> None:
     spark.catalog.refreshTable(name)
 
 
-def _committed_rows_sql(lake: Lake, name: str, schema: str) -> str:
-    """A raw table's committed folders. Those in the lake itself are named by a single pattern."""
-    home, folders = f"{lake.root}/{raw_name(name)}/", lake.folders(raw_name(name))
-    paths = [folder for folder in folders if not folder.startswith(home)]
-    if loads := [folder.removeprefix(home) for folder in folders if folder.startswith(home)]:
-        paths.append(home + "{" + ",".join(loads) + "}")
-    fields = dict(field.split() for field in schema.split(", "))
-    if not paths:
-        blanks = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in fields.items())
-        return f"SELECT {blanks} WHERE false"
-    return " UNION ALL ".join(
-        f"SELECT {', '.join(fields)} FROM parquet.`{path.replace('`', '``')}`" for path in paths
-    )
-
-
-def _point_raw_views(lake: Lake, prefix: str) -> None:
+def _sync_loads(lake: Lake, table: str, home: str, loads: set[str]) -> None:
+    """Give the external ``table`` one partition per load. No file is listed, moved or removed."""
+    spark = lake.spark
+    listed = spark.sql(f"SHOW PARTITIONS {table}").collect()
+    known = {partition.removeprefix("load=") for (partition,) in listed}
+    if new := [f"PARTITION (load = '{n}') LOCATION {quoted(home + n)}" for n in loads - known]:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(new)}")
+    if gone := [f"PARTITION (load = '{name}')" for name in known - loads]:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(gone)}")
+
+
+def _publish_raw_tables(lake: Lake, prefix: str, redefine: bool) -> None:
+    """Each raw table is a view over its loads, and over the files that the lake started from."""
+    spark = lake.spark
     schemas = {table.name: table.schema for table in raw_tables(lake)}
     schemas["chronic_codes"] = SCHEMAS["chronic_codes"]
 
-    def point(name: str) -> None:
-        rows = _committed_rows_sql(lake, name, schemas[name])
-        lake.spark.sql(f"CREATE OR REPLACE VIEW {prefix}_raw.{name} AS {rows}")
-
-    map_concurrently(lake.spark, point, schemas)
+    def publish(name: str) -> None:
+        view, home = f"{prefix}_raw.{name}", f"{lake.root}/{raw_name(name)}/"
+        folders, table = lake.folders(raw_name(name)), f"{view}_loads"
+        adopted = [folder for folder in folders if not folder.startswith(home)]
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({schemas[name]}, load string) USING parquet "
+            f"PARTITIONED BY (load) LOCATION {quoted(f'{lake.root}/_catalog/raw/{name}')}"
+        )
+        loads = {folder.removeprefix(home) for folder in folders if folder not in adopted}
+        _sync_loads(lake, table, home, loads)
+        # Defining the view lists the adopted files, so a mere load leaves it as it is.
+        if redefine or not adopted:
+            columns = ", ".join(field.split()[0] for field in schemas[name].split(", "))
+            sources = [table, *(f"parquet.`{path.replace('`', '``')}`" for path in adopted)]
+            rows = " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources)
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
+
+    map_concurrently(spark, publish, schemas)
 
 
 def register_raw_tables(lake: Lake, prefix: str) -> None:
@@ -65,11 +76,11 @@ def register_raw_tables(lake: Lake, prefix: str) -> None:
     create_namespace(lake, prefix, "raw")
     with lake.transaction() as transaction:
         transaction.mark(_PREFIXES, sorted({*transaction.marker(_PREFIXES, []), prefix}))
-    _point_raw_views(lake, prefix)
+    _publish_raw_tables(lake, prefix, redefine=True)
 
 
 def announce_loads(lake: Lake) -> None:
     """Let the catalog see the raw tables as they are committed now."""
     for prefix in lake.marker(_PREFIXES, []):
         if lake.spark.catalog.databaseExists(f"{prefix}_raw"):
-            _point_raw_views(lake, prefix)
+            _publish_raw_tables(lake, prefix, redefine=False)

@@ -10,7 +10,7 @@ from carelake.jobs import maintenance, onboarding, spine_refresh, training, ware
 from carelake.jobs.checks import FAILURES
 from carelake.jobs.daily import DailyRefresh
 from carelake.jobs.ingest import ingest
-from carelake.jobs.layout import SCORES, raw_name
+from carelake.jobs.layout import SCORES, initialize, raw_name
 from carelake.jobs.predictions import export_name
 from carelake.jobs.snapshots import GAP_HISTORY, write_gap_snapshots
 from carelake.ml.classifier import BoostingParams
@@ -76,6 +76,29 @@ def test_other_sessions_see_later_loads_in_the_views_only(spark, tables, after_l
     assert [row[1:] for row in seen] == before + mixed and mixed != before
 
 
+def test_the_views_follow_loads_merges_and_compaction_and_no_file_is_lost(spark, tables, tmp_path):
+    lake = initialize(Lake(spark, tmp_path / "a lake's root"), tables)
+    warehouse.build_warehouse(lake, RUN, ["fhir"], "followed")
+    reader, result = spark.newSession(), {"resourceType": "Observation", "id": "o"}
+
+    def rows_seen() -> int:
+        seen = reader.table("followed_raw.raw_observations").count()
+        assert seen == lake.read("raw/raw_observations").count()
+        return seen
+
+    before = rows_seen()
+    for _ in range(2):
+        load(lake, RUN.run_time, result)
+    loaded = lake.read("raw/raw_observations")
+    assert rows_seen() == before + 2
+    with lake.transaction() as transaction:
+        maintenance.merge_small_folders(transaction, "raw/raw_observations")
+    assert rows_seen() == before + 2
+    with lake.transaction() as transaction:
+        maintenance.compact_raw_tables(transaction)
+    assert rows_seen() < before and loaded.count() == before + 2
+
+
 @pytest.mark.parametrize("subcodes", [False, True])
 def test_the_staging_views_hold_what_the_models_do(spark, loaded_lake, subcodes):
     settings = replace(RUN, chronic_subcodes=subcodes)
