@@ -79,7 +79,10 @@ def deduplicated_diagnoses(raw_conditions: DataFrame, lake: Lake) -> DataStreamW
 def care_gap_status(
     raw_observations: DataFrame, lake: Lake, settings: RunSettings
 ) -> DataStreamWriter:
-    """Start every gap of the lake's mart as never measured, and close it as results arrive."""
+    """Start every gap of the lake's mart as never measured, and close it as results arrive.
+
+    The gaps enter the stream's state once, from a second source, so no batch has to look them up.
+    """
 
     def status(measured: DataFrame) -> DataFrame:
         last = F.col("last_relevant_obs_date")
@@ -88,32 +91,25 @@ def care_gap_status(
         )
 
     _bring_to_date(lake, GAP_STATUS, settings, status)
-    bucket = _patient_bucket(lake)
+    taken = F.col("effective_datetime")
+    figures = [
+        F.max(taken).alias("last_relevant_obs_date"),
+        F.count(taken).alias("n_qualifying_rows"),
+        # Every result has a time, so a row without one stands for the gap itself.
+        F.bool_or(taken.isNull()).alias("is_tracked"),
+    ]
     if not lake.has(GAP_STATUS.name):
-        gaps = stored_models(lake, settings).care_gaps.select(*GAP_KEY)
+        never = F.lit(None).cast("timestamp_ntz").alias("effective_datetime")
+        gaps = stored_models(lake, settings).care_gaps.select(*GAP_KEY, never)
         with lake.transaction() as transaction:
-            unmeasured = transaction.append(TRACKED_GAPS, gaps, bucket).withColumns(
-                {
-                    "last_relevant_obs_date": F.lit(None).cast("timestamp_ntz"),
-                    "n_qualifying_rows": F.lit(0).cast("bigint"),
-                }
-            )
+            unmeasured = transaction.replace(TRACKED_GAPS, gaps).groupBy(*GAP_KEY).agg(*figures)
             GAP_STATUS.replace(transaction, status(unmeasured))
 
-    def upsert_status(transaction: Transaction, batch: DataFrame) -> None:
-        changes = Lookup(batch, GAP_KEY)
-        tracked = transaction.read(TRACKED_GAPS, partitions_of(changes.stored, bucket))
-        GAP_STATUS.upsert(transaction, status(changes.join(tracked)))
-
-    measured = (
-        qualifying_observations(staging.stage_observations(raw_observations))
-        .groupBy(*GAP_KEY)
-        .agg(
-            F.max("effective_datetime").alias("last_relevant_obs_date"),
-            F.count("*").alias("n_qualifying_rows"),
-        )
-    )
-    return into_lake(measured, lake, GAP_STATUS.name, upsert_status).outputMode("update")
+    schema = lake.read(TRACKED_GAPS).schema
+    tracked = lake.spark.readStream.schema(schema).parquet(lake.location(TRACKED_GAPS))
+    results = qualifying_observations(staging.stage_observations(raw_observations))
+    measured = results.select(schema.names).union(tracked).groupBy(*GAP_KEY).agg(*figures)
+    return keep_current(status(measured.where("is_tracked")), lake, GAP_STATUS)
 
 
 def readmission_monitor(

@@ -86,6 +86,23 @@ def test_gap_status(loaded_lake, tables, tmp_path):
     assert_same_rows(status, stored_models(loaded_lake, RUN).care_gaps.select(*status.columns))
 
 
+def test_a_later_gap_status_batch_reads_only_its_own_rows(
+    spark, loaded_lake, tables, tmp_path, monkeypatch
+):
+    stream, landing = STREAMS["gap-status"], str(tmp_path / "landing")
+    delivery = read_table(spark, tables, stream.source).limit(50).write.mode("append")
+    delivery.parquet(landing)
+    stream.start(loaded_lake, landing, RUN).awaitTermination()
+    tidy(loaded_lake)
+
+    delivery.parquet(landing)
+    monkeypatch.setattr(Transaction, "read", None)
+    query = stream.start(loaded_lake, landing, RUN)
+    query.awaitTermination()
+    results, gaps = query.lastProgress.sources
+    assert results.numInputRows <= 50 and gaps.numInputRows == 0
+
+
 def test_readmissions(lake, tables, tmp_path):
     raw = replay(lake, tables, "readmissions", tmp_path)
     expected = stays.readmission_counts(stays.recent_stays(staging.stage_encounters(raw, RUN)))
