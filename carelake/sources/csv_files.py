@@ -59,14 +59,16 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return with_types(texts, schema)
 
 
-def read_csv_strictly(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """CSV files of any size with a header, in which every value fits its column or is empty.
-
-    A large file is shared among tasks, unless a quoted line break makes that impossible.
-    """
+def _read_texts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A large file is shared among tasks, unless a quoted line break makes that impossible."""
     is_splittable = spark.read.text(path).where(F.col("value").rlike(_PARTIAL_LINE)).isEmpty()
     options = {**READ_OPTIONS, "multiLine": not is_splittable}
-    texts = spark.read.schema(as_text_columns(schema)).options(**options).csv(path)
+    return spark.read.schema(as_text_columns(schema)).options(**options).csv(path)
+
+
+def read_csv_strictly(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """CSV files of any size with a header, in which every value fits its column or is empty."""
+    texts = _read_texts(spark, path, schema)
     counts = [
         F.count_if((F.trim(field.name) != "") & _typed(field).isNull()).alias(field.name)
         for field in StructType.fromDDL(schema)
@@ -81,5 +83,5 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_patient_ids(spark: SparkSession, path: str) -> DataFrame:
-    """An id list: CSV with the single column ``patient_id``."""
-    return read_csv(spark, path, SCHEMAS["patient_requests"])
+    """An id list of any size: CSV with the single column ``patient_id``."""
+    return _read_texts(spark, path, SCHEMAS["patient_requests"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.jobs.maintenance import merge_small_folders
 from carelake.session import map_concurrently, materialize, scratch_scope, shared_folder
-from carelake.sources.csv_files import read_csv, read_csv_strictly, write_csv
+from carelake.sources.csv_files import read_csv, read_csv_strictly, read_patient_ids, write_csv
 from carelake.sources.lake import ConcurrentChange, Lake
 from carelake.streaming.live_table import LiveTable
 from tests.support import assert_same_rows, column, frame
@@ -111,6 +111,13 @@ def test_csv_files_keep_every_value(spark, tmp_path):
         assert_same_rows(read(spark, str(tmp_path / "csv"), schema), written)
 
 
+def test_one_long_id_list_is_read_by_several_tasks(spark, tmp_path):
+    path = tmp_path / "ids.csv"
+    path.write_text("patient_id\n" + "".join(f"{number:060}\n" for number in range(100_000)))
+    listed = read_patient_ids(spark, str(path))
+    assert listed.rdd.getNumPartitions() > 1 and listed.distinct().count() == 100_000
+
+
 def test_scratch_tables_lie_in_the_configured_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
