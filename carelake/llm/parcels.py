@@ -1,34 +1,43 @@
-"""Shuffling very many tiny records: all that one group sends to another travel as one row.
+"""Shuffling very many tiny records between numbered senders and receivers, in few rows.
 
-A row per record would cost several times the record's own four to twenty bytes.
+A row per record would cost several times the record's own four to twenty bytes. So all that one
+sender has for one receiver is a *parcel*. Parcels shrink as receivers multiply, so neighbouring
+numbers share a *depot*, and all parcels from one depot to another travel as one row, a *crate*.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import zstandard
 
-from carelake.llm.arrays import binary_column, flat_bytes, is_first, join_parts
+from carelake.llm.arrays import binary_column, flat_bytes, is_first, join_parts, offsets_of
+
+CRATES = "depot int, labels binary, records binary, texts binary"
+
+# A parcel's address, and how many bytes of a crate's records and texts are its own.
+_LABEL = np.dtype([("sender", "<i4"), ("receiver", "<i4"), ("records", "<i4"), ("texts", "<i4")])
+
 
-PARCELS = "sender int, receiver int, records binary, texts binary"
+def _borders(ordered: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal values."""
+    return np.append(np.flatnonzero(is_first(ordered)), len(ordered))
 
 
 def pack(
     sender: int, receivers: np.ndarray, records: np.ndarray, texts: pa.Array | None = None
 ) -> pa.Table:
-    """One row per receiver with its ``records`` and, compressed, the text that goes with each."""
+    """One parcel per receiver, with its ``records`` and the text, if any, that goes with each."""
     order = np.argsort(receivers.astype(np.min_scalar_type(receivers.max(initial=0))), stable=True)
     receivers = receivers[order]
-    offsets = np.append(np.flatnonzero(is_first(receivers)), len(order))
-    compressed = [None] * (len(offsets) - 1)
-    if texts is not None:
-        compress = zstandard.ZstdCompressor().compress
-        compressed = map(compress, join_parts(texts, order, offsets).to_numpy(zero_copy_only=False))
+    offsets = _borders(receivers)
+    count = len(offsets) - 1
     return pa.table(
         {
-            "sender": np.full(len(offsets) - 1, sender, np.int32),
+            "sender": np.full(count, sender, np.int32),
             "receiver": receivers[offsets[:-1]].astype(np.int32),
             "records": binary_column(records[order], offsets),
-            "texts": pa.array(compressed, pa.binary()),
+            "texts": pa.repeat(b"", count) if texts is None else join_parts(texts, order, offsets),
         }
     )
 
@@ -40,7 +49,38 @@ def unpack(parcels: pa.Table, record_type: np.dtype) -> tuple[np.ndarray, np.nda
     return data.view(record_type), np.repeat(parcels["sender"].to_numpy(), counts)
 
 
-def unpack_texts(parcels: pa.Table) -> np.ndarray:
-    """The bytes of all texts of ``parcels``, in the order of the records."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    return np.frombuffer(b"".join(map(decompress, parcels["texts"].to_numpy())), np.uint8)
+def crate(parcels: pa.Table, depot_size: int) -> pa.Table:
+    """One row for every ``depot_size`` receivers. Its texts are compressed together."""
+    parcels = parcels.sort_by("receiver")
+    senders, receivers = parcels["sender"].to_numpy(), parcels["receiver"].to_numpy()
+    records, record_offsets = flat_bytes(parcels["records"])
+    texts, text_offsets = flat_bytes(parcels["texts"])
+    labels = [senders, receivers, np.diff(record_offsets), np.diff(text_offsets)]
+    borders = _borders(receivers // depot_size)
+    compress = zstandard.ZstdCompressor().compress
+    spans = pairwise(text_offsets[borders].tolist())
+    compressed = [compress(texts[start:end]) if start < end else None for start, end in spans]
+    return pa.table(
+        {
+            "depot": receivers[borders[:-1]] // depot_size,
+            "labels": binary_column(np.rec.fromarrays(labels, _LABEL), borders),
+            "records": binary_column(records, record_offsets[borders]),
+            "texts": pa.array(compressed, pa.binary()),
+        }
+    )
+
+
+def uncrate(crates: pa.Table) -> pa.Table:
+    """The parcels in ``crates``."""
+    labels = flat_bytes(crates["labels"])[0].view(_LABEL)
+    records = flat_bytes(crates["records"])[0]
+    texts = map(zstandard.ZstdDecompressor().decompress, crates["texts"].drop_null().to_numpy())
+    text_bytes = np.frombuffer(b"".join(texts), np.uint8)
+    return pa.table(
+        {
+            "sender": labels["sender"],
+            "receiver": labels["receiver"],
+            "records": binary_column(records, offsets_of(labels["records"])),
+            "texts": binary_column(text_bytes, offsets_of(labels["texts"])),
+        }
+    )

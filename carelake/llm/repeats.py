@@ -12,9 +12,13 @@ Documents are dealt into *blocks* and anchors into as many *shards*, each a few
 Hashes only decide where text is compared, never whether it is equal. A block sends equal excerpts
 once, so a passage that very many documents share costs its shard one record per block. The windows
 around a hot anchor are dealt out singly, by their whole content.
+
+In a large corpus, a task works off a *depot* of several blocks or shards, one after the other, and
+ships their records together. That keeps the shuffled rows large while the working set stays small.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple, Protocol
 
@@ -27,13 +31,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.llm import arrays
-from carelake.llm.parcels import PARCELS, pack, unpack, unpack_texts
+from carelake.llm.parcels import CRATES, crate, pack, uncrate, unpack
 from carelake.llm.rows import named, restore, set_aside, whole_text
 from carelake.session import ship_library
 
 # The text in a block. A task needs about fifty times as much memory.
 BLOCK_BYTES = 4 * 1024 * 1024
 
+# A depot has at most this many blocks. It has enough once every shuffled row stands for this much
+# text, which outweighs the cost of the row and lets its excerpts compress.
+DEPOT_BLOCKS, _TEXT_PER_CRATE = 8, 32 * 1024
+
 # An anchor is hot from about this many occurrences on.
 HOT_OCCURRENCES = 20_000
 
@@ -202,10 +210,12 @@ def _send_excerpts(matcher: Matcher, shards: int, docs: pa.Table, parcels: pa.Ta
 def _judge_excerpts(matcher: Matcher, parcels: pa.Table) -> pa.Table:
     shard = parcels["receiver"][0].as_py()
     # What a block has settled by itself just passes through, on its way back to that block.
-    passing, parcels = parcels.filter(parcels["texts"].is_null()), parcels.drop_null()
+    is_passing = pc.binary_length(parcels["texts"]).to_numpy() == 0
+    passing, parcels = parcels.filter(is_passing), parcels.filter(~is_passing)
     records, blocks = unpack(parcels, _EXCERPT)
     counts, leads = records["count"].astype(np.int64), records["lead"].astype(np.int64)
-    texts = arrays.binary_column(unpack_texts(parcels), arrays.offsets_of(records["size"]))
+    text_bytes = arrays.flat_bytes(parcels["texts"])[0]
+    texts = arrays.binary_column(text_bytes, arrays.offsets_of(records["size"]))
 
     classes, ranks = matcher.window_classes(texts, counts, leads), records["rank"].repeat(counts)
     earliest = np.full(classes.max(initial=0) + 1, _LAST_RANK)
@@ -265,6 +275,24 @@ def _cut(matcher: Matcher, whole_characters: bool, docs: pa.Table, parcels: pa.T
     )
 
 
+def _depot_size(blocks: int, block_bytes: int, at_most: int) -> int:
+    """Depots of ``n`` blocks put ``n * n`` times as many records into a row."""
+    return max(min(round(math.sqrt(_TEXT_PER_CRATE * blocks / block_bytes)), at_most), 1)
+
+
+def _each(task: Callable[..., pa.Table], key: str, rows: pa.Table, *parcels: pa.Table) -> pa.Table:
+    """Run ``task`` on the ``rows`` of each value of ``key``, with the parcels addressed to it."""
+
+    def own(number: pa.Scalar) -> list[pa.Table]:
+        addressed = [table.filter(pc.equal(table["receiver"], number)) for table in parcels]
+        return [rows.filter(pc.equal(rows[key], number)), *addressed]
+
+    numbers = pc.unique(rows[key])
+    if len(numbers) == 1:
+        return task(rows, *parcels)
+    return pa.concat_tables(task(*own(number)) for number in numbers)
+
+
 def remove_repeats(
     docs: DataFrame,
     matcher: Matcher,
@@ -272,6 +300,7 @@ def remove_repeats(
     as_text: bool = True,
     block_bytes: int = BLOCK_BYTES,
     hot_occurrences: int = HOT_OCCURRENCES,
+    depot_blocks: int = DEPOT_BLOCKS,
 ) -> DataFrame:
     """``docs`` without the windows that also start in a document with a smaller ``doc_id``.
 
@@ -281,29 +310,43 @@ def remove_repeats(
 
     Windows are judged on the input. Repeats within one document stay. Rows that share an id do not
     count against each other, and rows with a null id come after all others. A null text comes back
-    empty. ``block_bytes`` and ``hot_occurrences`` only divide the work and never change a result.
+    empty. The last three parameters only divide the work and never change a result.
     """
     spark = docs.sparkSession
     ship_library(spark)
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK)).alias("rank")
     work = set_aside(docs, rank, whole_text(), without=["text"])
     size = work.agg(F.sum(F.octet_length("text") + F.lit(64).cast("long"))).first()[0] or 0
-    shards = max(math.ceil(size / block_bytes), spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    shards = max(math.ceil(size / block_bytes), cores)
+    depot_size = _depot_size(shards, block_bytes, min(depot_blocks, shards // cores))
 
     # Spark reuses this one shuffle of the texts for all three passes.
-    block = F.pmod(F.xxhash64("rank", "text"), F.lit(shards)).cast("int")
-    blocks = work.withColumn("block", block).groupBy("block")
+    blocks = (
+        work.withColumn("block", F.pmod(F.xxhash64("rank", "text"), F.lit(shards)).cast("int"))
+        .withColumn("depot", F.expr(f"int(block DIV {depot_size})"))
+        .groupBy("depot")
+    )
+
+    def report(texts: pa.Table) -> pa.Table:
+        return crate(_each(partial(_report_anchors, matcher, shards), "block", texts), depot_size)
+
+    def in_shards(crates: DataFrame, task) -> DataFrame:
+        def run(received: pa.Table) -> pa.Table:
+            return crate(_each(task, "receiver", uncrate(received)), depot_size)
+
+        return crates.groupBy("depot").applyInArrow(run, CRATES)
 
-    def in_shards(parcels: DataFrame, task) -> DataFrame:
-        return parcels.groupBy("receiver").applyInArrow(lambda table: task(table), PARCELS)
+    def in_blocks(crates: DataFrame, task, final: StructType | None = None) -> DataFrame:
+        def run(texts: pa.Table, received: pa.Table) -> pa.Table:
+            results = _each(task, "block", texts, uncrate(received))
+            return results if final else crate(results, depot_size)
 
-    def in_blocks(parcels: DataFrame, task, schema: StructType | str) -> DataFrame:
-        pairs = blocks.cogroup(parcels.groupBy("receiver"))
-        return pairs.applyInArrow(lambda texts, table: task(texts, table), schema)
+        return blocks.cogroup(crates.groupBy("depot")).applyInArrow(run, final or CRATES)
 
-    reports = blocks.applyInArrow(lambda texts: _report_anchors(matcher, shards, texts), PARCELS)
+    reports = blocks.applyInArrow(report, CRATES)
     answers = in_shards(reports, partial(_answer_reports, hot_occurrences))
-    excerpts = in_blocks(answers, partial(_send_excerpts, matcher, shards), PARCELS)
+    excerpts = in_blocks(answers, partial(_send_excerpts, matcher, shards))
     verdicts = in_shards(excerpts, partial(_judge_excerpts, matcher))
     schema = StructType([work.schema["row"], *StructType.fromDDL(_RESULTS)])
     cut = in_blocks(verdicts, partial(_cut, matcher, as_text), schema)

@@ -5,10 +5,12 @@ from collections import Counter
 from itertools import compress
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from carelake.llm.parcels import crate, pack, uncrate
 from carelake.llm.substring_dedup import remove_repeated_words
 from carelake.llm.suffix_dedup import bucket_pointers, remove_repeated_bytes
 from tests.llm import brute_force as brute
@@ -18,6 +20,9 @@ from tests.support import column
 # Tiny blocks and hot anchors everywhere, somewhere or nowhere must all give the same result.
 DIVISIONS = [{}, {"block_bytes": 2000, "hot_occurrences": 6}, {"hot_occurrences": 1}]
 
+# Blocks so many that they share depots, and so small that some are empty.
+IN_DEPOTS = {"block_bytes": 250, "hot_occurrences": 9, "depot_blocks": 5}
+
 
 def patchwork(seed: int) -> list[tuple]:
     """Texts cut from a common stock and from very few words, some with null or repeated ids."""
@@ -37,6 +42,17 @@ def survivors(units, mask):
     return compress(units, [not gone for gone in mask])
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 20), st.binary(max_size=5))), st.integers(1, 8))
+def test_parcels_reach_their_depot_in_one_row_and_unchanged(letters, depot_size):
+    receivers = np.array([receiver for receiver, _ in letters], np.int64)
+    records, texts = np.arange(len(letters)), pa.array([text for _, text in letters], pa.binary())
+    parcels = pa.concat_tables([pack(0, receivers, records, texts), pack(1, receivers, records)])
+    crates = crate(parcels, depot_size)
+    assert crates["depot"].to_pylist() == sorted(set(receivers // depot_size))
+    assert uncrate(crates) == parcels.sort_by("receiver")
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 2), max_size=120).map(bytes), st.integers(1, 50))
 def test_bucket_pointers_order_the_suffixes_by_their_first_bytes(text, depth):
@@ -45,7 +61,7 @@ def test_bucket_pointers_order_the_suffixes_by_their_first_bytes(text, depth):
     assert pointers.tolist() == [sorted(prefixes).index(prefix) + 1 for prefix in prefixes]
 
 
-@pytest.mark.parametrize("window, division", [*zip([50] * 3, DIVISIONS), (7, DIVISIONS[1])])
+@pytest.mark.parametrize("window, division", [*zip([50] * 3, DIVISIONS), (7, IN_DEPOTS)])
 def test_repeated_bytes_equal_brute_force(spark, window, division):
     rows = patchwork(window + len(division))
     docs = [(doc_id, (text or "").encode()) for doc_id, text in rows]
@@ -56,7 +72,7 @@ def test_repeated_bytes_equal_brute_force(spark, window, division):
     )
 
 
-@pytest.mark.parametrize("window, division", [*zip([13] * 3, DIVISIONS), (4, DIVISIONS[1])])
+@pytest.mark.parametrize("window, division", [*zip([13] * 3, DIVISIONS), (4, IN_DEPOTS)])
 def test_repeated_words_equal_brute_force(spark, window, division):
     rows = patchwork(window + len(division))
     docs = [(doc_id, tuple(brute.words_of(text))) for doc_id, text in rows]
