@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.arrays import ranges, slices_within
+from carelake.llm.arrays import is_first, ranges, slices_within
 from carelake.llm.links import LINKS, TILE_ROWS, Forest, compare_in_buckets
 from carelake.llm.rows import Batches, map_batches
 
@@ -26,6 +26,9 @@ _PROBE_COST = 50
 
 _PAIRS_AT_ONCE = 100_000
 
+# A tile with this many entries is verified as a matrix, without listing its candidates.
+_CROWDED_ENTRIES = 64
+
 _POSTINGS = "id long, code long, bucket long, is_entry boolean, is_probe boolean"
 
 
@@ -187,12 +190,32 @@ def fit_partitioning(
     return min(options, key=Partitioning.expected_cost)
 
 
+def _close_pairs(
+    codes: np.ndarray, probes: np.ndarray, entries: np.ndarray, distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ``probes`` and ``entries`` of one crowded tile that lie within ``distance``."""
+    entry_codes, step = codes[entries], max(_PAIRS_AT_ONCE // len(entries), 1)
+    for start in range(0, len(probes), step):
+        some = probes[start : start + step]
+        is_link = np.bitwise_count(codes[some, None] ^ entry_codes) <= distance
+        probe, entry = np.divmod(np.flatnonzero(is_link), len(entries))
+        yield some[probe], entries[entry]
+
+
 def _verify(distance: int, postings: pa.RecordBatch) -> Batches:
     entries, probes = (np.flatnonzero(postings[role]) for role in ("is_entry", "is_probe"))
     tiles, codes = postings["tile"].to_numpy(), postings["code"].to_numpy().view(np.uint64)
     firsts = np.searchsorted(tiles[entries], tiles[probes])
     counts = np.searchsorted(tiles[entries], tiles[probes], "right") - firsts
     forest = Forest(postings["id"].to_numpy())
+
+    crowded = np.flatnonzero(counts >= _CROWDED_ENTRIES)
+    for tile in np.split(crowded, np.flatnonzero(is_first(firsts[crowded])))[1:]:
+        own_entries = entries[firsts[tile[0]] :][: counts[tile[0]]]
+        for pairs in _close_pairs(codes, probes[tile], own_entries, distance):
+            forest.link(*pairs)
+
+    counts[crowded] = 0
     for part in slices_within(counts, _PAIRS_AT_ONCE):
         probe = probes[part].repeat(counts[part])
         entry = entries[ranges(firsts[part], counts[part])]

@@ -58,7 +58,7 @@ def test_a_larger_corpus_gets_wider_partitions():
 
 
 @pytest.mark.parametrize(
-    "distance, partitions, tile_rows", [(3, None, 40), (3, 2, 40), (5, 3, 999)]
+    "distance, partitions, tile_rows", [(3, None, 40), (3, 2, 40), (3, 4, 100), (5, 3, 999)]
 )
 def test_no_link_is_missed_in_chains_or_in_a_crowd(spark, distance, partitions, tile_rows):
     draw, codes = random.Random(distance), []
