@@ -30,6 +30,10 @@ from carelake.sources.tables import literal_rows
 
 CAPACITY = 1024
 
+# The ways of planning that are tried: how many long pieces seed a sequence, and whether short
+# pieces are spared in the subset that fills the rest.
+_RULES = ((1, True), (1, False), (2, True))
+
 _SLOTS = "length long, first_rank long, pieces long, copies long, sequence long, offset long"
 
 
@@ -93,10 +97,22 @@ def fullest_subset(stock: Mapping[int, int], room: int, spare_short: bool = True
     return chosen
 
 
-def _fillings(stock: Counter, capacity: int, spare_short: bool) -> Iterator[tuple[Counter, int]]:
+def _longest_that_fit(stock: Counter, room: int, pieces: int) -> Counter:
+    """Up to so many ``pieces``, each the longest that fits beside those before it."""
+    chosen = Counter()
+    for _ in range(pieces):
+        if fitting := [length for length in stock - chosen if length <= room]:
+            chosen[max(fitting)] += 1
+            room -= max(fitting)
+    return chosen
+
+
+def _fillings(
+    stock: Counter, capacity: int, seeds: int, spare_short: bool
+) -> Iterator[tuple[Counter, int]]:
     while stock:
-        seed = Counter([max(stock)])
-        filling = seed + fullest_subset(stock - seed, capacity - max(stock), spare_short)
+        seed = _longest_that_fit(stock, capacity, seeds)
+        filling = seed + fullest_subset(stock - seed, capacity - sum(seed.elements()), spare_short)
         repeats = min(stock[length] // copies for length, copies in filling.items())
         stock -= {length: copies * repeats for length, copies in filling.items()}
         yield filling, repeats
@@ -107,10 +123,12 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[tuple[Count
 
     A sequence takes the longest piece left and the fullest subset beside it. That filling is
     repeated while the stock lasts, which leaves fewer than ``capacity`` pieces of some length, and
-    less than half as many as before. So the plan's size depends on the capacity alone. Neither
-    rule for equally full subsets always wins, so both are tried.
+    less than half as many as before. So the plan's size depends on the capacity alone.
+
+    Perfect early fillings can use up the short pieces and strand those of middle length, which a
+    second seed prevents. No rule always wins, so the shortest of their plans is taken.
     """
-    plans = [list(_fillings(Counter(counts), capacity, rule)) for rule in (True, False)]
+    plans = [list(_fillings(Counter(counts), capacity, *rule)) for rule in _RULES]
     return min(plans, key=lambda plan: sum(repeats for _, repeats in plan))
 
 

@@ -94,6 +94,18 @@ def test_minimum_slack_finds_the_packing_that_best_fit_decreasing_misses():
     assert [sorted(filling.elements()) for filling, _ in plan] == [[2, 3, 5], [3, 3, 4]]
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_small_corpus_takes_no_more_sequences_than_by_best_fit_decreasing(seed):
+    lengths = (np.random.default_rng(seed).lognormal(6.2, 0.8, 600).astype(int) % 1024 + 1).tolist()
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        if max(rooms, default=0) < length:
+            rooms.append(1024)
+        rooms[rooms.index(min(room for room in rooms if room >= length))] -= length
+    plan = packing.plan_sequences(Counter(lengths), 1024)
+    assert sum(repeats for _, repeats in plan) <= len(rooms)
+
+
 def test_the_plan_for_a_trillion_pieces_is_small_and_nearly_without_slack():
     counts = {length: int(10**12 * np.exp(-length / 400) / 400) for length in range(1, 1025)}
     plan, used = list(packing.plan_sequences(counts, 1024)), Counter()
