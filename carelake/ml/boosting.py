@@ -1,17 +1,25 @@
-"""Gradient-boosted trees and isotonic calibration for a bounded set of labelled rows.
+"""Gradient-boosted trees and isotonic calibration, from sums over blocks of rows.
 
-Boosting is sequential: every tree level needs the one before it. Run as one Spark job per level,
-a few hundred trees cost thousands of jobs. So one model is fitted in one place, on histograms, and
-Spark runs many such fits side by side and applies the result to any number of rows.
+A tree is grown from histograms, which add up. So its rows can be kept as compact blocks, in one
+task or spread over many, and no step handles more than one block at a time.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache
+from operator import methodcaller
+from typing import NamedTuple
 
 import numpy as np
 
 # A feature is cut at no more than this many of its quantiles.
-_CUTS = 63
+CUTS = 63
+
+# From this many rows on, a pass over the rows costs more than work on their histograms. Features
+# are then counted jointly, and of two sibling nodes only the smaller one is counted.
+_MANY_ROWS = 20_000
+_JOINT_BINS = 4096
 
 # Keeps the step of a leaf finite when all of its rows are already predicted with certainty.
 _RIDGE = 1.0
@@ -29,6 +37,20 @@ class TreeParams:
     seed: int = 42
 
 
+def _descend(node: np.ndarray, tests: Sequence[np.ndarray | None], width: int = 1) -> np.ndarray:
+    """Move rows from their ``node`` in a level of that ``width`` down through whole levels.
+
+    ``tests`` tell for each node of those levels which rows it would send to its second child.
+    """
+    while tests:
+        second = np.zeros(len(node), bool)
+        for number, passes in enumerate(tests[:width]):
+            if passes is not None:
+                second |= passes & (node == number)
+        node, tests, width = node + node + second.view(np.uint8), tests[width:], 2 * width
+    return node
+
+
 @dataclass(frozen=True)
 class Trees:
     """Complete binary trees whose leaves add up to the log-odds of the label being 1.
@@ -45,17 +67,16 @@ class Trees:
 
     def margins(self, values: np.ndarray) -> np.ndarray:
         """The log-odds of each row of a matrix of features."""
-        total, starts = np.full(len(values), self.bias), np.arange(len(values)) * values.shape[1]
-        features, cuts, all_leaves = map(np.array, (self.features, self.cuts, self.leaves))
-        is_category = np.isin(features, self.categorical)
-        above = np.where(features < 0, np.inf, cuts - is_category / 2)
-        up_to = np.where(is_category, cuts, np.inf)
-        for feature, low, high, leaves in zip(features.clip(0), above, up_to, all_leaves):
-            node = np.zeros(len(values), np.intp)
-            for _ in range(len(feature).bit_length()):
-                value = values.take(starts + feature[node])
-                node = 2 * node + 1 + ((value > low[node]) & (value <= high[node]))
-            total += leaves[node - len(feature)]
+        total, columns = np.full(len(values), self.bias), np.ascontiguousarray(values.T)
+
+        @cache
+        def test(feature: int, cut: float) -> np.ndarray | None:
+            compare = np.equal if feature in self.categorical else np.greater
+            return compare(columns[feature], cut) if feature >= 0 else None
+
+        for features, cuts, leaves in zip(self.features, self.cuts, self.leaves):
+            root = np.zeros(len(values), np.min_scalar_type(len(features)))
+            total += np.take(leaves, _descend(root, list(map(test, features, cuts))))
         return total
 
     def margin_sql(self, array: str) -> str:
@@ -81,78 +102,225 @@ def _bin_edges(values: np.ndarray, is_category: bool) -> np.ndarray:
     edges = np.unique(values)
     if not is_category:
         edges = (edges[:-1] + edges[1:]) / 2
-        if len(edges) > _CUTS:
-            quantiles = np.quantile(values, np.linspace(0, 1, _CUTS + 2)[1:-1], method="lower")
+        if len(edges) > CUTS:
+            quantiles = np.quantile(values, np.linspace(0, 1, CUTS + 2)[1:-1], method="lower")
             edges = np.unique(edges[np.searchsorted(edges, quantiles).clip(max=len(edges) - 1)])
     return np.append(edges, np.inf)
 
 
-class _Bins:
+class BinnedRows(NamedTuple):
+    """Per feature, the bin of each row; and the rows' labels. Most take one byte a row."""
+
+    places: list[np.ndarray]
+    labels: np.ndarray
+
+
+class Bins:
     """The bins of all features, numbered consecutively. Each is one possible split."""
 
-    def __init__(self, values: np.ndarray, categorical: Sequence[int]):
-        edges = [_bin_edges(column, at in categorical) for at, column in enumerate(values.T)]
+    def __init__(self, edges: Sequence[np.ndarray], categorical: Sequence[int]):
+        self.edges, self.categorical = edges, list(categorical)
+        self.sizes = [len(own) for own in edges]
         self.cut = np.concatenate(edges)
-        self.feature = np.repeat(np.arange(len(edges)), [len(own) for own in edges])
+        self.feature = np.repeat(np.arange(len(edges)), self.sizes)
+        self.place = np.concatenate([np.arange(size) for size in self.sizes])
         self.is_category = np.isin(self.feature, categorical)
-        places = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, values.T)])
-        self.of_rows = places + np.searchsorted(self.feature, np.arange(len(edges)))
 
-    def best(
-        self, bins: np.ndarray, node: np.ndarray, nodes: int, residuals: np.ndarray, min_rows: int
-    ) -> np.ndarray:
-        """Per node, the split that removes the most squared error, or -1 if none removes any."""
-        cells = (bins + len(self.cut) * node[:, None]).ravel()
+    def assign(self, values: np.ndarray, labels: np.ndarray) -> BinnedRows:
+        """Bin a matrix of features. An unknown category gets the last bin, which no split takes."""
+        places = []
+        for feature, (edges, column) in enumerate(zip(self.edges, values.T)):
+            place = np.searchsorted(edges, column)
+            if feature in self.categorical:
+                place[edges[place] != column] = len(edges) - 1
+            places.append(place.astype(np.min_scalar_type(len(edges))))
+        return BinnedRows(places, labels.astype(np.uint8))
+
+    def values(self, rows: BinnedRows) -> np.ndarray:
+        """A matrix of features that every split treats like the one that was binned."""
+        return np.column_stack([edges[place] for edges, place in zip(self.edges, rows.places)])
+
+    def best(self, histograms: np.ndarray, min_rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per node, the split that removes the most squared error, or -1 if none removes any.
 
-        def sides(weights: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-            own = np.bincount(cells, weights, nodes * len(self.cut)).reshape(nodes, -1)
+        Also returns whether the node's second child is its smaller one.
+        """
+
+        def sides(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             total = own[:, self.feature == 0].sum(axis=1, keepdims=True)
             taken = np.where(self.is_category, own, total * (self.feature + 1) - own.cumsum(axis=1))
             return taken, total - taken
 
-        rows, other_rows = sides(None)
-        sums, other_sums = sides(residuals.repeat(bins.shape[1]))
+        (rows, other_rows), (sums, other_sums) = map(sides, histograms)
         gain = (sums * other_rows - other_sums * rows) ** 2 / np.maximum(rows * other_rows, 1)
         gain = np.where(np.minimum(rows, other_rows) >= min_rows, gain, 0)
-        return np.where(gain.max(axis=1) > 1e-12, gain.argmax(axis=1), -1)
+        splits = np.where(gain.max(axis=1) > 1e-12, gain.argmax(axis=1), -1)
+        return splits, (splits < 0) | (rows < other_rows)[np.arange(len(splits)), splits]
+
+    def takes(self, rows: BinnedRows, split: int) -> np.ndarray | None:
+        """Whether each row goes to the second child of a split, if there is one."""
+        if split < 0:
+            return None
+        compare = np.equal if self.is_category[split] else np.greater
+        return compare(rows.places[self.feature[split]], int(self.place[split]))
 
-    def takes(self, splits: np.ndarray) -> np.ndarray:
-        """Whether each row goes to the second child of its split."""
-        own = self.of_rows[np.arange(len(splits)), self.feature[splits]]
-        return (splits >= 0) & np.where(self.is_category[splits], own == splits, own > splits)
+
+# The splits and the leaves of each finished tree.
+Grown = Sequence[tuple[list[int], np.ndarray]]
+
+# Adds up what a function returns for each block, once the block has followed the finished trees.
+BlockSum = Callable[[Grown, Callable[["Block"], np.ndarray]], np.ndarray]
+
+
+class Booster:
+    """Stochastic gradient boosting of the logistic loss (Friedman, 2002) on labels of 0 and 1.
+
+    It knows how many ``rows`` and ``positives`` there are, and sees only sums over their blocks.
+    """
+
+    def __init__(self, bins: Bins, rows: int, positives: int, params: TreeParams):
+        self.bins, self.rows, self.params = bins, rows, params
+        self.bias = float(np.log((positives + 0.5) / (rows - positives + 0.5)))
+        # The features that are counted jointly, each with its number of bins.
+        self.bundles: list[dict[int, int]] = []
+        room = _JOINT_BINS if rows >= _MANY_ROWS else 0
+        for feature, size in sorted(enumerate(bins.sizes), key=lambda pair: -pair[1]):
+            roomy = [own for own in self.bundles if math.prod(own.values()) * size <= room]
+            if roomy:
+                roomy[0][feature] = size
+            else:
+                self.bundles.append({feature: size})
+
+    def fit(self, total: BlockSum) -> Trees:
+        """Grow the trees on blocks that are kept anywhere."""
+        bins, grown = self.bins, []
+        model = Trees(self.bias, bins.categorical, [], [], [])
+        for _ in range(self.params.trees):
+            splits = self._splits(total, grown)
+            slope, curvature = total(grown, methodcaller("leaf_sums", splits))
+            leaves = self.params.learning_rate * slope / (curvature + _RIDGE)
+            grown = [*grown, (splits, leaves)]
+            model.features.append([int(bins.feature[at]) if at >= 0 else -1 for at in splits])
+            model.cuts.append([float(bins.cut[at]) if at >= 0 else 0.0 for at in splits])
+            model.leaves.append(leaves.tolist())
+        return model
+
+    def fit_blocks(self, blocks: Sequence["Block"]) -> Trees:
+        """Grow the trees on blocks that are all at hand."""
+        return self.fit(lambda grown, ask: sum(ask(block.follow(grown)) for block in blocks))
+
+    def _splits(self, total: BlockSum, grown: Grown) -> list[int]:
+        """The splits of the next tree, level by level."""
+        splits, nodes, level = [], np.arange(1), None
+        for depth in range(self.params.depth):
+            joint = total(grown, methodcaller("histograms", splits, nodes.tolist()))
+            counted = self._by_feature(joint)
+            if len(nodes) < 2**depth:
+                rest, level = level - counted, np.empty((2, 2**depth, counted.shape[2]))
+                level[:, nodes], level[:, nodes ^ 1] = counted, np.where(rest[0] > 0, rest, 0)
+            else:
+                level = counted
+            best, second_is_smaller = self.bins.best(level, self.params.min_leaf_rows)
+            splits, nodes = splits + best.tolist(), np.arange(2 * len(best))
+            if self.rows >= _MANY_ROWS:
+                nodes = nodes[::2] + second_is_smaller
+        return splits
+
+    def _by_feature(self, joint: np.ndarray) -> np.ndarray:
+        """Histograms over the bins of single features, from those over the bins of bundles."""
+        parts = {}
+        for bundle in self.bundles:
+            width = math.prod(bundle.values())
+            own, joint = joint[:, :, :width], joint[:, :, width:]
+            *leading, last = bundle
+            for feature in leading:
+                own = own.reshape(*own.shape[:2], bundle[feature], -1)
+                parts[feature], own = own.sum(axis=3), own.sum(axis=2)
+            parts[last] = own
+        return np.concatenate([parts[feature] for feature in sorted(parts)], axis=2)
+
+
+class Block:
+    """The rows of a fit from position ``start`` on, and where the trees so far have put them."""
+
+    def __init__(self, booster: Booster, start: int, rows: BinnedRows):
+        self._booster, self._start, self._rows = booster, start, rows
+        self._codes = []
+        for bundle in booster.bundles:
+            code = np.zeros(len(rows.labels), np.min_scalar_type(math.prod(bundle.values())))
+            for feature, size in bundle.items():
+                code = code * size + rows.places[feature]
+            self._codes.append(code)
+        self._margins = np.full(len(rows.labels), booster.bias)
+        self._begin_tree(0)
+
+    def follow(self, grown: Grown) -> "Block":
+        """Add the finished trees that the margins still lack."""
+        for splits, leaves in grown[self._tree :]:
+            self._margins += leaves.take(self._nodes_below(splits))
+            self._begin_tree(self._tree + 1)
+        return self
+
+    def histograms(self, splits: list[int], nodes: list[int]) -> np.ndarray:
+        """Per bin of each bundle, the drawn rows and their residuals in some nodes of a level."""
+        node, (drawn, chances) = self._nodes_below(splits), self._draw()
+        wanted, slots = np.zeros(len(node), bool), np.zeros(len(splits) + 1, np.intp)
+        for slot, number in enumerate(nodes):
+            wanted |= node == number
+            slots[number] = slot
+        chosen = np.flatnonzero(wanted & drawn)
+        residuals = self._rows.labels.take(chosen) - chances.take(chosen)
+        slot, parts = slots.take(node.take(chosen) if len(nodes) > 1 else nodes[0]), []
+        for bundle, codes in zip(self._booster.bundles, self._codes):
+            width = math.prod(bundle.values())
+            cells = codes.take(chosen) + slot * width
+            sums = [np.bincount(cells, own, len(nodes) * width) for own in (None, residuals)]
+            parts.append(np.array(sums, float).reshape(2, len(nodes), width))
+        return np.concatenate(parts, axis=2)
+
+    def leaf_sums(self, splits: list[int]) -> np.ndarray:
+        """Per leaf, the slope and the curvature of the loss on the drawn rows."""
+        drawn, chances = self._draw()
+        leaf = self._nodes_below(splits).astype(np.intp)
+        # The other rows are added up in a second set of leaves, which is faster than removing them.
+        leaf += ~drawn * (leaves := len(splits) + 1)
+        terms = (self._rows.labels - chances, chances * (1 - chances))
+        return np.array([np.bincount(leaf, own, leaves)[:leaves] for own in terms])
+
+    def _begin_tree(self, number: int) -> None:
+        self._tree, self._passed, self._drawn = number, 0, None
+        last_leaf = 2**self._booster.params.depth - 1
+        self._node = np.zeros(len(self._margins), np.min_scalar_type(last_leaf))
+
+    def _nodes_below(self, splits: list[int]) -> np.ndarray:
+        tests = [self._booster.bins.takes(self._rows, split) for split in splits[self._passed :]]
+        self._node, self._passed = _descend(self._node, tests, self._passed + 1), len(splits)
+        return self._node
+
+    def _draw(self) -> tuple[np.ndarray, np.ndarray]:
+        """Whether this tree learns from each row, and the row's chance before it.
+
+        All blocks read one random sequence, so the draw does not depend on where they are cut.
+        """
+        if self._drawn is None:
+            params, skipped = self._booster.params, self._tree * self._booster.rows + self._start
+            random = np.random.Generator(np.random.PCG64(params.seed).advance(skipped))
+            drawn = random.random(len(self._margins)) < params.row_share
+            self._drawn = drawn, 1 / (1 + np.exp(-self._margins))
+        return self._drawn
 
 
 def fit_trees(
     values: np.ndarray, labels: np.ndarray, params: TreeParams, categorical: Sequence[int] = ()
 ) -> Trees:
-    """Stochastic gradient boosting of the logistic loss (Friedman, 2002) on labels of 0 and 1.
+    """Boosted trees for one matrix of features, and labels of 0 and 1.
 
     The ``categorical`` columns hold whole-numbered codes. Splitting off one code equals a split on
     its one-hot column, but takes no memory per row and category.
     """
-    bins = _Bins(values, categorical)
-    bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
-    model = Trees(bias, list(categorical), [], [], [])
-    margins, random = np.full(len(labels), bias), np.random.default_rng(params.seed)
-    for _ in range(params.trees):
-        drawn = np.flatnonzero(random.random(len(labels)) < params.row_share)
-        chances = 1 / (1 + np.exp(-margins[drawn]))
-        residuals, drawn_bins = labels[drawn] - chances, bins.of_rows[drawn]
-        node, levels = np.zeros(len(labels), np.intp), []
-        for depth in range(params.depth):
-            best = bins.best(drawn_bins, node[drawn], 2**depth, residuals, params.min_leaf_rows)
-            node = 2 * node + bins.takes(best[node])
-            levels.append(best)
-        slope, curvature = (
-            np.bincount(node[drawn], weights, 2**params.depth)
-            for weights in (residuals, chances * (1 - chances))
-        )
-        leaves, splits = params.learning_rate * slope / (curvature + _RIDGE), np.concatenate(levels)
-        margins += leaves[node]
-        model.features.append(np.where(splits < 0, -1, bins.feature[splits]).tolist())
-        model.cuts.append(np.where(splits < 0, 0.0, bins.cut[splits]).tolist())
-        model.leaves.append(leaves.tolist())
-    return model
+    edges = [_bin_edges(column, at in categorical) for at, column in enumerate(values.T)]
+    booster = Booster(Bins(edges, categorical), len(labels), int(labels.sum()), params)
+    return booster.fit_blocks([Block(booster, 0, booster.bins.assign(values, labels))])
 
 
 @dataclass(frozen=True)
@@ -174,15 +342,32 @@ class Calibration:
         return float(np.interp(chance, self.chances[around], self.margins[around]))
 
 
-def fit_isotonic(margins: np.ndarray, labels: np.ndarray) -> Calibration:
-    """Pool adjacent margins until the share of positive labels never falls."""
-    levels, level = np.unique(margins, return_inverse=True)
-    pools: list[tuple[float, float, float, int]] = []
-    for last, positives, rows in zip(levels, np.bincount(level, labels), np.bincount(level)):
-        first = last
+# A stretch of margins: its first and its last one, its positive labels and its rows.
+Pool = tuple[float, float, float, int]
+
+
+def pool_adjacent(ascending: Iterable[Pool]) -> list[Pool]:
+    """Pool adjacent margins until the share of positive labels never falls.
+
+    Parts of the order may be pooled first, each by itself; the result stays the same.
+    """
+    pools: list[Pool] = []
+    for first, last, positives, rows in ascending:
         while pools and pools[-1][2] * rows >= positives * pools[-1][3]:
             first, _, more_positives, more_rows = pools.pop()
             positives, rows = positives + more_positives, rows + more_rows
         pools.append((first, last, positives, rows))
+    return pools
+
+
+def calibrate(ascending: Iterable[Pool]) -> Calibration:
+    """The isotonic fit to stretches of margins."""
+    pools = pool_adjacent(ascending)
     points = {float(end): float(hits / rows) for *ends, hits, rows in pools for end in ends}
     return Calibration(list(points), list(points.values()))
+
+
+def fit_isotonic(margins: np.ndarray, labels: np.ndarray) -> Calibration:
+    """The isotonic fit to single rows."""
+    levels, level = np.unique(margins, return_inverse=True)
+    return calibrate(zip(levels, levels, np.bincount(level, labels), np.bincount(level)))

@@ -1,11 +1,11 @@
 """Gradient-boosted trees, calibrated isotonically over folds and averaged.
 
-One Spark job fits the members side by side, each on a bounded set of labelled rows. Feature
-preparation, splitting, scoring and metrics are distributed over all rows.
+The members are fitted side by side on all labelled rows. Feature preparation, splitting, scoring
+and metrics are distributed as well.
 """
 
-import json
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.times import time_literal
-from carelake.ml.boosting import Calibration, TreeParams, Trees, fit_isotonic, fit_trees
-from carelake.ml.features import FEATURES, LABEL, NUMERIC_FEATURES, FeatureEncoder
+from carelake.ml.boosting import TreeParams
+from carelake.ml.features import FEATURES, LABEL, FeatureEncoder
+from carelake.ml.members import CalibratedTrees, feature_matrix, fit_members
 from carelake.ml.metrics import FLAG_THRESHOLD, roc_auc
 from carelake.ml.split import FOLDS, stratified_draw
 from carelake.operators.keyed import union_all
@@ -27,44 +28,26 @@ from carelake.sources.tables import literal_rows
 
 log = logging.getLogger(__name__)
 
-_CATEGORICAL = range(len(NUMERIC_FEATURES), len(FEATURES))
-
 
 @dataclass(frozen=True)
 class BoostingParams(TreeParams):
     """The trees' settings, and how their rows are chosen.
 
     Attributes:
-        max_fit_rows: The labelled rows that a fit uses at most, give or take one for rounding.
-            Of more rows, an equal share of each label is drawn by the hash of their keys.
+        max_fit_rows: Unset, a fit uses every labelled row. For a quick trial on about this many,
+            an equal share of each label is drawn by the hash of their keys.
+        task_rows: The rows that one task may hold, at about 50 bytes each. A fit on more rows
+            keeps them spread over many tasks, and takes a Spark job per tree level.
     """
 
     calibration_folds: int = FOLDS
-    max_fit_rows: int = 500_000
+    max_fit_rows: int | None = None
+    task_rows: int = 8_000_000
 
 
 DEFAULT_BOOSTING = BoostingParams()
 
 
-@dataclass(frozen=True)
-class CalibratedTrees:
-    """Trees fitted without one fold, and the calibration of their margins on that fold."""
-
-    trees: Trees
-    calibration: Calibration
-
-    @classmethod
-    def from_dict(cls, saved: dict) -> "CalibratedTrees":
-        return cls(Trees(**saved["trees"]), Calibration(**saved["calibration"]))
-
-    def chances(self, values: np.ndarray) -> np.ndarray:
-        return self.calibration(self.trees.margins(values))
-
-
-def _matrix(features: pa.Array) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(-1, len(FEATURES))
-
-
 @dataclass(frozen=True)
 class GapClassifier:
     """A fitted classifier with its feature preparation.
@@ -84,7 +67,7 @@ class GapClassifier:
 
         @F.arrow_udf("double")
         def chance(features: pa.Array) -> pa.Array:
-            values, total = _matrix(features), np.zeros(len(features))
+            values, total = feature_matrix(features), np.zeros(len(features))
             for member in members:
                 total += member.chances(values)
             return pa.array(total / max(len(members), 1))
@@ -108,33 +91,6 @@ class GapClassifier:
         )
 
 
-def _fit_members(examples: DataFrame, params: BoostingParams) -> list[CalibratedTrees]:
-    """One member per calibration fold that has rows. ``examples`` are numbered by ``draw``."""
-    folds = params.calibration_folds
-
-    def fit_member(rows: pa.Table) -> pa.Table:
-        # The trees sample rows by their position, so the order is made a function of the keys.
-        rows = rows.sort_by([("draw", "ascending"), (LABEL, "ascending")])
-        values, labels = _matrix(rows["values"].combine_chunks()), rows[LABEL].to_numpy()
-        fold, fitted = rows["fold"][0].as_py(), []
-        unseen = (rows["draw"].to_numpy() - 1) % folds == fold
-        if unseen.any():
-            trees = fit_trees(values[~unseen], labels[~unseen], params, _CATEGORICAL)
-            calibration = fit_isotonic(trees.margins(values[unseen]), labels[unseen])
-            member = json.dumps(asdict(CalibratedTrees(trees, calibration)))
-            fitted.append({"fold": fold, "member": member})
-        return pa.Table.from_pylist(fitted, pa.schema({"fold": pa.int32(), "member": pa.string()}))
-
-    ship_library(examples.sparkSession)
-    members = (
-        examples.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
-        .repartitionById(folds, "fold")
-        .groupBy("fold")
-        .applyInArrow(fit_member, "fold int, member string")
-    )
-    return [CalibratedTrees.from_dict(json.loads(text)) for _, text in sorted(members.collect())]
-
-
 def fit_classifier(
     rows: DataFrame, keys: Sequence[str], params: BoostingParams = DEFAULT_BOOSTING
 ) -> GapClassifier:
@@ -147,13 +103,16 @@ def fit_classifier(
     missing_labels = [label for label in (0, 1) if label not in counts]
     if missing_labels:
         log.warning("No row to fit on has the label %s; all scores will be equal", missing_labels)
-    share = min(params.max_fit_rows / max(sum(counts.values()), 1), 1.0)
-    log.info("Fitting on %.1f%% of %d labelled rows", 100 * share, sum(counts.values()))
+    labelled, limit = sum(counts.values()), params.max_fit_rows
+    share = 1.0 if limit is None else min(limit / max(labelled, 1), 1.0)
+    log.info("Fitting on %.1f%% of %d labelled rows", 100 * share, labelled)
 
     needed = rows.select(*dict.fromkeys([*keys, *FEATURES, LABEL]))
     drawn = stratified_draw(needed, keys, share, params.seed)
     examples = encoder.with_values(drawn).select("draw", "values", LABEL)
-    return GapClassifier(encoder, _fit_members(examples, params), missing_labels)
+    draws = {label: math.ceil(count * share) for label, count in counts.items()}
+    members = fit_members(examples, draws, params, params.calibration_folds, params.task_rows)
+    return GapClassifier(encoder, members, missing_labels)
 
 
 def as_published_scores(predicted: DataFrame, scored_at: datetime) -> DataFrame:
