@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from carelake.ml import boosting, members
 from carelake.ml.boosting import TreeParams, fit_isotonic, fit_trees
-from carelake.ml.classifier import BoostingParams, fit_classifier
+from carelake.ml.classifier import BoostingParams, cross_validate, fit_classifier
 from carelake.ml.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 from carelake.ml.split import stratified_draw
+from tests.support import assert_same_rows
 
 CATEGORIES = range(8, 11)
 
@@ -80,3 +81,11 @@ def test_joint_and_subtracted_histograms_give_the_same_trees(monkeypatch):
     monkeypatch.setattr(boosting, "_MANY_ROWS", len(labels) + 1)
     plain = fit_trees(values, labels, TreeParams(trees=20), CATEGORIES)
     assert np.allclose(quick.margins(values), plain.margins(values), rtol=0, atol=1e-12)
+
+
+def test_cross_validation_needs_no_task_that_holds_a_whole_fit(spark, monkeypatch):
+    split = gaps(spark, 600).withColumn("fold", (F.col("id") % 2).cast("int"))
+    params = BoostingParams(trees=1, depth=2, calibration_folds=2)
+    gathered = cross_validate(split, ["id"], params, folds=2)
+    monkeypatch.delattr(members, "_fit_in_tasks")
+    assert_same_rows(cross_validate(split, ["id"], replace(params, task_rows=0), folds=2), gathered)
