@@ -1,5 +1,6 @@
 """Fitting on all rows, in blocks, within one task or across many. The rows are made up."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -89,3 +90,14 @@ def test_cross_validation_needs_no_task_that_holds_a_whole_fit(spark, monkeypatc
     gathered = cross_validate(split, ["id"], params, folds=2)
     monkeypatch.delattr(members, "_fit_in_tasks")
     assert_same_rows(cross_validate(split, ["id"], replace(params, task_rows=0), folds=2), gathered)
+
+
+def test_fitting_makes_no_wide_copies_of_its_rows():
+    values, labels = matrix(200_000)
+    tracemalloc.start()
+    try:
+        fit_trees(values, labels, TreeParams(trees=2), CATEGORIES)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.25 * values.nbytes
