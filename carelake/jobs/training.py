@@ -1,14 +1,15 @@
 """Training the gap-closure classifier, and scoring today's gaps with it."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.jobs.layout import SCORES
-from carelake.jobs.predictions import export_predictions, read_predictions
+from carelake.jobs.predictions import export_name, export_predictions, read_predictions
 from carelake.ml.classifier import (
     DEFAULT_BOOSTING,
     BoostingParams,
@@ -24,7 +25,7 @@ from carelake.models import ClinicalModels
 from carelake.operators.gaps import GAP_KEY
 from carelake.operators.keyed import upsert
 from carelake.operators.scores import SCORE_COLUMNS
-from carelake.session import materialize
+from carelake.session import map_concurrently, materialize
 from carelake.settings import RunSettings
 from carelake.sources.csv_files import read_csv_strictly
 from carelake.sources.lake import Transaction
@@ -108,19 +109,10 @@ def _training_record(
     )
 
 
-def train_and_score(
-    transaction: Transaction,
-    labelled: DataFrame,
-    settings: RunSettings,
-    params: BoostingParams = DEFAULT_BOOSTING,
-    with_cross_validation: bool = True,
+def _fit_and_publish(
+    transaction: Transaction, split: DataFrame, settings: RunSettings, params: BoostingParams
 ) -> TrainingRun:
-    """Fit and cross-validate on four fifths of ``labelled``, judge on the rest, and score all.
-
-    Predictions, figures and classifier are published under the run date.
-    """
     spark, day = transaction.spark, settings.as_of
-    split = materialize(stratified_split(labelled, GAP_KEY, seed=params.seed))
     classifier = fit_classifier(split.where("NOT is_test"), GAP_KEY, params)
     predicted = materialize(classifier.predict(split).select(*GAP_KEY, LABEL, "is_test", "score"))
     scores = as_published_scores(predicted, settings.run_time)
@@ -134,12 +126,32 @@ def train_and_score(
         *held_out.drop("n_rows").columns,
     )
     metrics = _export_row(transaction, metrics_name(day), metrics)
-    exported, record = export_predictions(transaction, scores, day), None
-    if with_cross_validation:
-        folds = cross_validate(split, GAP_KEY, params)
-        figures = _training_record(folds, metrics, read_predictions(spark, exported), day)
-        record = _export_row(transaction, record_name(day), figures)
-    return TrainingRun(classifier, scores, metrics, record)
+    export_predictions(transaction, scores, day)
+    return TrainingRun(classifier, scores, metrics, None)
+
+
+def train_and_score(
+    transaction: Transaction,
+    labelled: DataFrame,
+    settings: RunSettings,
+    params: BoostingParams = DEFAULT_BOOSTING,
+    with_cross_validation: bool = True,
+) -> TrainingRun:
+    """Fit and cross-validate on four fifths of ``labelled``, judge on the rest, and score all.
+
+    Predictions, figures and classifier are published under the run date.
+    """
+    spark, day = transaction.spark, settings.as_of
+    split = materialize(stratified_split(labelled, GAP_KEY, seed=params.seed))
+    fit = partial(_fit_and_publish, transaction, split, settings, params)
+    if not with_cross_validation:
+        return fit()
+    # One classifier keeps only a core per member busy, so the folds are fitted beside it.
+    validate = partial(cross_validate, split, GAP_KEY, params)
+    run, folds = map_concurrently(spark, lambda step: step(), (fit, validate))
+    exported = read_predictions(spark, transaction.location(export_name(day)))
+    figures = _training_record(folds, run.metrics, exported, day)
+    return replace(run, record=_export_row(transaction, record_name(day), figures))
 
 
 def score_current_gaps(

@@ -1,5 +1,6 @@
 """Fitting on all rows, in blocks, within one task or across many. The rows are made up."""
 
+import threading
 import tracemalloc
 from dataclasses import replace
 
@@ -7,12 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carelake.jobs import training
 from carelake.ml import boosting, members
 from carelake.ml.boosting import TreeParams, fit_isotonic, fit_trees
 from carelake.ml.classifier import BoostingParams, cross_validate, fit_classifier
 from carelake.ml.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 from carelake.ml.split import stratified_draw
-from tests.support import assert_same_rows
+from tests.support import RUN, assert_same_rows
 
 CATEGORIES = range(8, 11)
 
@@ -101,3 +103,19 @@ def test_fitting_makes_no_wide_copies_of_its_rows():
     finally:
         tracemalloc.stop()
     assert peak < 1.25 * values.nbytes
+
+
+def test_training_fits_its_classifier_beside_the_folds(spark, lake, monkeypatch):
+    class BothStarted(Exception):
+        pass
+
+    both = threading.Barrier(2, timeout=30)
+
+    def meet(*_):
+        both.wait()
+        raise BothStarted
+
+    monkeypatch.setattr(training, "fit_classifier", meet)
+    monkeypatch.setattr(training, "cross_validate", meet)
+    with pytest.raises(BothStarted), lake.transaction() as transaction:
+        training.train_and_score(transaction, gaps(spark, 50), RUN)
