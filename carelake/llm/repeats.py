@@ -256,7 +256,8 @@ def _cut(matcher: Matcher, whole_characters: bool, docs: pa.Table, parcels: pa.T
     )
     span_offsets = np.searchsorted(first, block.units.offsets)
     starts, ends = block.units.byte_spans(first, end)
-    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    origins = block.offsets[:-1].repeat(np.diff(span_offsets))
+    spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
     if whole_characters:
         continues = np.append(block.data >> 6 == 0b10, False)
         for _ in range(3):
