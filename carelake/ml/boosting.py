@@ -9,7 +9,6 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache
 from operator import methodcaller
-from typing import NamedTuple
 
 import numpy as np
 
@@ -108,13 +107,6 @@ def _bin_edges(values: np.ndarray, is_category: bool) -> np.ndarray:
     return np.append(edges, np.inf)
 
 
-class BinnedRows(NamedTuple):
-    """Per feature, the bin of each row; and the rows' labels. Most take one byte a row."""
-
-    places: list[np.ndarray]
-    labels: np.ndarray
-
-
 class Bins:
     """The bins of all features, numbered consecutively. Each is one possible split."""
 
@@ -126,19 +118,13 @@ class Bins:
         self.place = np.concatenate([np.arange(size) for size in self.sizes])
         self.is_category = np.isin(self.feature, categorical)
 
-    def assign(self, values: np.ndarray, labels: np.ndarray) -> BinnedRows:
-        """Bin a matrix of features. An unknown category gets the last bin, which no split takes."""
-        places = []
-        for feature, (edges, column) in enumerate(zip(self.edges, values.T)):
-            place = np.searchsorted(edges, column)
-            if feature in self.categorical:
-                place[edges[place] != column] = len(edges) - 1
-            places.append(place.astype(np.min_scalar_type(len(edges))))
-        return BinnedRows(places, labels.astype(np.uint8))
-
-    def values(self, rows: BinnedRows) -> np.ndarray:
-        """A matrix of features that every split treats like the one that was binned."""
-        return np.column_stack([edges[place] for edges, place in zip(self.edges, rows.places)])
+    def assign(self, feature: int, column: np.ndarray) -> np.ndarray:
+        """Bin a feature's values. An unknown category gets the last bin, which no split takes."""
+        edges = self.edges[feature]
+        place = np.searchsorted(edges, column)
+        if feature in self.categorical:
+            place[edges[place] != column] = len(edges) - 1
+        return place
 
     def best(self, histograms: np.ndarray, min_rows: int) -> tuple[np.ndarray, np.ndarray]:
         """Per node, the split that removes the most squared error, or -1 if none removes any.
@@ -157,13 +143,9 @@ class Bins:
         splits = np.where(gain.max(axis=1) > 1e-12, gain.argmax(axis=1), -1)
         return splits, (splits < 0) | (rows < other_rows)[np.arange(len(splits)), splits]
 
-    def takes(self, rows: BinnedRows, split: int) -> np.ndarray | None:
-        """Whether each row goes to the second child of a split, if there is one."""
-        if split < 0:
-            return None
-        compare = np.equal if self.is_category[split] else np.greater
-        return compare(rows.places[self.feature[split]], int(self.place[split]))
 
+# A matrix with a column per row: the row's joint bin in each bundle of features, then its label.
+Packed = np.ndarray
 
 # The splits and the leaves of each finished tree.
 Grown = Sequence[tuple[list[int], np.ndarray]]
@@ -190,6 +172,38 @@ class Booster:
                 roomy[0][feature] = size
             else:
                 self.bundles.append({feature: size})
+        self._code_type = np.min_scalar_type(max(math.prod(own.values()) for own in self.bundles))
+        # A feature's bin is one digit of a joint bin. These are its bundle and the digit's weight.
+        self._digits = {
+            feature: (number, math.prod(list(bundle.values())[at + 1 :]))
+            for number, bundle in enumerate(self.bundles)
+            for at, feature in enumerate(bundle)
+        }
+
+    def pack(self, values: np.ndarray, labels: np.ndarray) -> Packed:
+        """A matrix of features and its labels, in the only form that a fit keeps them in."""
+        rows = np.zeros((len(self.bundles) + 1, len(labels)), self._code_type)
+        for feature, (bundle, weight) in self._digits.items():
+            places = self.bins.assign(feature, values[:, feature])
+            rows[bundle] += places.astype(rows.dtype) * weight
+        rows[-1] = labels
+        return rows
+
+    def view(self, content: bytes | memoryview) -> Packed:
+        """The bytes of packed rows as their matrix, without a copy."""
+        return np.frombuffer(content, self._code_type).reshape(len(self.bundles) + 1, -1)
+
+    def values(self, rows: Packed) -> np.ndarray:
+        """A matrix of features that every split treats like the one that was packed."""
+        edges = enumerate(self.bins.edges)
+        return np.column_stack([own[self._places(rows, feature)] for feature, own in edges])
+
+    def takes(self, rows: Packed, split: int) -> np.ndarray | None:
+        """Whether each row goes to the second child of a split, if there is one."""
+        if split < 0:
+            return None
+        compare = np.equal if self.bins.is_category[split] else np.greater
+        return compare(self._places(rows, self.bins.feature[split]), int(self.bins.place[split]))
 
     def fit(self, total: BlockSum) -> Trees:
         """Grow the trees on blocks that are kept anywhere."""
@@ -209,6 +223,14 @@ class Booster:
         """Grow the trees on blocks that are all at hand."""
         return self.fit(lambda grown, ask: sum(ask(block.follow(grown)) for block in blocks))
 
+    def _places(self, rows: Packed, feature: int) -> np.ndarray:
+        (bundle, weight), size = self._digits[feature], self.bins.sizes[feature]
+        leading = rows[bundle] // weight if weight > 1 else rows[bundle]
+        if feature == next(iter(self.bundles[bundle])):
+            return leading
+        # NumPy divides many times faster than it takes remainders.
+        return leading - leading // size * size
+
     def _splits(self, total: BlockSum, grown: Grown) -> list[int]:
         """The splits of the next tree, level by level."""
         splits, nodes, level = [], np.arange(1), None
@@ -243,15 +265,9 @@ class Booster:
 class Block:
     """The rows of a fit from position ``start`` on, and where the trees so far have put them."""
 
-    def __init__(self, booster: Booster, start: int, rows: BinnedRows):
+    def __init__(self, booster: Booster, start: int, rows: Packed):
         self._booster, self._start, self._rows = booster, start, rows
-        self._codes = []
-        for bundle in booster.bundles:
-            code = np.zeros(len(rows.labels), np.min_scalar_type(math.prod(bundle.values())))
-            for feature, size in bundle.items():
-                code = code * size + rows.places[feature]
-            self._codes.append(code)
-        self._margins = np.full(len(rows.labels), booster.bias)
+        self._margins = np.full(rows.shape[1], booster.bias)
         self._begin_tree(0)
 
     def follow(self, grown: Grown) -> "Block":
@@ -269,9 +285,9 @@ class Block:
             wanted |= node == number
             slots[number] = slot
         chosen = np.flatnonzero(wanted & drawn)
-        residuals = self._rows.labels.take(chosen) - chances.take(chosen)
+        residuals = self._rows[-1].take(chosen) - chances.take(chosen)
         slot, parts = slots.take(node.take(chosen) if len(nodes) > 1 else nodes[0]), []
-        for bundle, codes in zip(self._booster.bundles, self._codes):
+        for bundle, codes in zip(self._booster.bundles, self._rows):
             width = math.prod(bundle.values())
             cells = codes.take(chosen) + slot * width
             sums = [np.bincount(cells, own, len(nodes) * width) for own in (None, residuals)]
@@ -284,7 +300,7 @@ class Block:
         leaf = self._nodes_below(splits).astype(np.intp)
         # The other rows are added up in a second set of leaves, which is faster than removing them.
         leaf += ~drawn * (leaves := len(splits) + 1)
-        terms = (self._rows.labels - chances, chances * (1 - chances))
+        terms = (self._rows[-1] - chances, chances * (1 - chances))
         return np.array([np.bincount(leaf, own, leaves)[:leaves] for own in terms])
 
     def _begin_tree(self, number: int) -> None:
@@ -293,7 +309,7 @@ class Block:
         self._node = np.zeros(len(self._margins), np.min_scalar_type(last_leaf))
 
     def _nodes_below(self, splits: list[int]) -> np.ndarray:
-        tests = [self._booster.bins.takes(self._rows, split) for split in splits[self._passed :]]
+        tests = [self._booster.takes(self._rows, split) for split in splits[self._passed :]]
         self._node, self._passed = _descend(self._node, tests, self._passed + 1), len(splits)
         return self._node
 
@@ -320,7 +336,7 @@ def fit_trees(
     """
     edges = [_bin_edges(column, at in categorical) for at, column in enumerate(values.T)]
     booster = Booster(Bins(edges, categorical), len(labels), int(labels.sum()), params)
-    return booster.fit_blocks([Block(booster, 0, booster.bins.assign(values, labels))])
+    return booster.fit_blocks([Block(booster, 0, booster.pack(values, labels))])
 
 
 @dataclass(frozen=True)

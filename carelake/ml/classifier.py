@@ -36,7 +36,7 @@ class BoostingParams(TreeParams):
     Attributes:
         max_fit_rows: Unset, a fit uses every labelled row. For a quick trial on about this many,
             an equal share of each label is drawn by the hash of their keys.
-        task_rows: The rows that one task may hold, at about 50 bytes each. A fit on more rows
+        task_rows: The rows that one task may hold, at about 25 bytes each. A fit on more rows
             keeps them spread over many tasks, and takes a Spark job per tree level.
     """
 

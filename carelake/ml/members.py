@@ -11,6 +11,7 @@ import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from operator import add, methodcaller
 
 import numpy as np
@@ -26,6 +27,7 @@ from carelake.ml.boosting import (
     Booster,
     Calibration,
     Grown,
+    Packed,
     TreeParams,
     Trees,
     calibrate,
@@ -98,22 +100,30 @@ def _member_bins(examples: DataFrame, folds: int) -> list[Bins]:
     ]
 
 
-def _unseen_margins(booster: Booster, trees: Trees, packed: pa.Scalar) -> pa.RecordBatch:
-    rows = pickle.loads(packed.as_py())
-    margins = trees.margins(booster.bins.values(rows))
-    return pa.record_batch({"margin": margins, "hit": rows.labels > 0})
+def _views(booster: Booster, *columns: pa.Array) -> Iterator[Packed]:
+    """The packed rows in binary columns. Taking them out as scalars would copy them."""
+    for column in columns:
+        column = column.cast(pa.large_binary())
+        _, offsets, content = column.buffers()
+        borders = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
+        yield from (booster.view(memoryview(content)[low:high]) for low, high in pairwise(borders))
+
+
+def _unseen_margins(booster: Booster, trees: Trees, rows: Packed) -> pa.RecordBatch:
+    margins = trees.margins(booster.values(rows))
+    return pa.record_batch({"margin": margins, "hit": rows[-1] > 0})
 
 
 def _fit_in_tasks(blocks: DataFrame, boosters: Sequence[Booster]) -> list[CalibratedTrees]:
-    """One job, with a task per member."""
+    """One job, with a task per member, which reads its blocks where Arrow has put them."""
 
     def fit_member(own: pa.Table) -> pa.Table:
         fold, starts = own["fold"][0].as_py(), own["start"].to_pylist()
-        booster, seen = boosters[fold], sorted(zip(starts, own["seen"]), key=lambda pair: pair[0])
-        trees = booster.fit_blocks(
-            [Block(booster, start, pickle.loads(rows.as_py())) for start, rows in seen]
-        )
-        unseen = pa.Table.from_batches([_unseen_margins(booster, trees, r) for r in own["unseen"]])
+        booster = boosters[fold]
+        seen = sorted(zip(starts, _views(booster, *own["seen"].chunks)), key=lambda pair: pair[0])
+        trees = booster.fit_blocks([Block(booster, start, rows) for start, rows in seen])
+        held_out = _views(booster, *own["unseen"].chunks)
+        unseen = pa.Table.from_batches([_unseen_margins(booster, trees, rows) for rows in held_out])
         calibration = fit_isotonic(unseen["margin"].to_numpy(), unseen["hit"].to_numpy())
         member = pickle.dumps(CalibratedTrees(trees, calibration))
         return pa.table({"fold": pa.array([fold], pa.int32()), "member": [member]})
@@ -156,12 +166,13 @@ def _fit_across_tasks(blocks: DataFrame, booster: Booster) -> CalibratedTrees:
     blocks = blocks.repartitionById(tasks, "block")
     seen = blocks.select("start", "seen").rdd
     trees = _boost_across_tasks(
-        seen.map(lambda row: Block(booster, row.start, pickle.loads(row.seen))), booster
+        seen.map(lambda row: Block(booster, row.start, booster.view(row.seen))), booster
     )
 
     def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_unseen_margins(booster, trees, rows) for rows in batch["unseen"])
+            for rows in _views(booster, batch["unseen"]):
+                yield _unseen_margins(booster, trees, rows)
 
     levels = materialize(
         blocks.select("unseen")
@@ -201,7 +212,7 @@ def fit_members(
         for fold, booster in enumerate(boosters):
             start = sum(outside(fold, min(count, int(earlier[0]))) for count in counts.values())
             seen, unseen = (
-                pickle.dumps(booster.bins.assign(values[own], labels[own]))
+                booster.pack(values[own], labels[own]).tobytes()
                 for own in (earlier % folds != fold, earlier % folds == fold)
             )
             packed.append((fold, block, start, seen, unseen))

@@ -3,9 +3,12 @@
 import threading
 import tracemalloc
 from dataclasses import replace
+from functools import wraps
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from carelake.jobs import training
@@ -49,6 +52,32 @@ def matrix(count: int) -> tuple[np.ndarray, np.ndarray]:
     return values.astype(float), labels.astype(int)
 
 
+@pytest.fixture
+def peak_bytes(monkeypatch, tmp_path):
+    """Gives the most that a function on groups held in a worker, its input included, by name."""
+    apply = GroupedData.applyInArrow
+
+    def apply_traced(groups, function, schema):
+        @wraps(function)
+        def traced(rows):
+            is_table = isinstance(rows, pa.Table)
+            # What Arrow imports on first use must not count.
+            pa.array([0]).take([0])
+            tracemalloc.start()
+            try:
+                result = function(rows) if is_table else iter(list(function(rows)))
+                peak = tracemalloc.get_traced_memory()[1] + (rows.nbytes if is_table else 0)
+            finally:
+                tracemalloc.stop()
+            (tmp_path / f"{peak}.{function.__name__}").touch()
+            return result
+
+        return apply(groups, traced, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", apply_traced)
+    return lambda name: max(int(path.stem) for path in tmp_path.glob(f"*.{name}"))
+
+
 def test_a_large_fit_leaves_out_no_row(spark):
     rows = gaps(spark, 600_000).withColumn(LABEL, (F.col("id") < 50).cast("int"))
     classifier = fit_classifier(rows, ["id"], BoostingParams(trees=1))
@@ -105,6 +134,24 @@ def test_fitting_makes_no_wide_copies_of_its_rows():
     assert peak < 1.25 * values.nbytes
 
 
+def test_a_task_of_cross_validation_holds_its_rows_only_once(spark, monkeypatch, peak_bytes):
+    monkeypatch.setattr(members, "_BLOCK_DRAWS", 2000)
+    split = gaps(spark, 400_000).withColumn("fold", (F.col("id") % 2).cast("int"))
+    folds = cross_validate(split, ["id"], BoostingParams(trees=2, depth=1), folds=2).collect()
+    assert [fold.n_train for fold in folds] == [200_000] * 2
+    assert peak_bytes("fit_member") < 32 * 200_000
+
+
+@pytest.mark.parametrize("count, categories", [(500, 4), (30_000, 255), (70_000, 70_000)])
+def test_packed_rows_keep_the_bin_of_every_feature(count, categories):
+    values, labels = matrix(count)
+    values[:, 8] = np.arange(count) % categories
+    edges = [np.append(np.unique(column), np.inf) for column in values.T]
+    booster = boosting.Booster(boosting.Bins(edges, CATEGORIES), count, 1, TreeParams())
+    rows = booster.view(booster.pack(values, labels).tobytes())
+    assert np.array_equal(booster.values(rows), values) and np.array_equal(rows[-1], labels)
+
+
 def test_training_fits_its_classifier_beside_the_folds(spark, lake, monkeypatch):
     class BothStarted(Exception):
         pass
