@@ -204,21 +204,25 @@ def fit_members(
         rows = sum(outside(fold, count) for count in counts.values())
         boosters.append(Booster(bins, rows, outside(fold, counts.get(1, 0)), params))
 
-    def pack(rows: pa.Table) -> pa.Table:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each batch is packed as it arrives, so a whole block is never held as doubles.
+        draws, parts = [], []
+        for batch in batches:
+            values, labels = feature_matrix(batch["values"]), batch[LABEL].to_numpy()
+            draws.append(batch["draw"].to_numpy() - 1)
+            parts.append([booster.pack(values, labels) for booster in boosters])
+        earlier = np.concatenate(draws)
+        first, own_fold = int(earlier.min()), earlier % folds
         # The trees sample rows by their position, so the order is made a function of the keys.
-        rows = rows.sort_by([("draw", "ascending"), (LABEL, "ascending")])
-        values, labels = feature_matrix(rows["values"].combine_chunks()), rows[LABEL].to_numpy()
-        block, earlier, packed = rows["block"][0].as_py(), rows["draw"].to_numpy() - 1, []
-        for fold, booster in enumerate(boosters):
-            start = sum(outside(fold, min(count, int(earlier[0]))) for count in counts.values())
-            seen, unseen = (
-                booster.pack(values[own], labels[own]).tobytes()
-                for own in (earlier % folds != fold, earlier % folds == fold)
-            )
-            packed.append((fold, block, start, seen, unseen))
-        types = (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
-        columns = [pa.array(column, kind) for column, kind in zip(zip(*packed), types)]
-        return pa.table(columns, ["fold", "block", "start", "seen", "unseen"])
+        order = np.lexsort((np.concatenate([part[0][-1] for part in parts]), earlier))
+        for fold, rows in enumerate(map(np.hstack, zip(*parts))):
+            start = sum(outside(fold, min(count, first)) for count in counts.values())
+            is_seen = own_fold[order] != fold
+            seen, unseen = (rows.take(order[own], axis=1).tobytes() for own in (is_seen, ~is_seen))
+            packed = (fold, first // _BLOCK_DRAWS, start, seen, unseen)
+            types = (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
+            columns = [pa.array([value], kind) for value, kind in zip(packed, types)]
+            yield pa.record_batch(columns, ["fold", "block", "start", "seen", "unseen"])
 
     ship_library(spark)
     blocks = (

@@ -142,6 +142,12 @@ def test_a_task_of_cross_validation_holds_its_rows_only_once(spark, monkeypatch,
     assert peak_bytes("fit_member") < 32 * 200_000
 
 
+def test_packing_never_holds_a_whole_block_as_doubles(spark, peak_bytes):
+    rows = gaps(spark, 80_000).withColumn(LABEL, (F.col("id") % 2).cast("int"))
+    assert len(fit_classifier(rows, ["id"], BoostingParams(trees=1)).members) == 5
+    assert peak_bytes("pack") < 176 * 80_000
+
+
 @pytest.mark.parametrize("count, categories", [(500, 4), (30_000, 255), (70_000, 70_000)])
 def test_packed_rows_keep_the_bin_of_every_feature(count, categories):
     values, labels = matrix(count)
